@@ -1,0 +1,257 @@
+"""All four pages in one order, each request seeing every earlier change to every table.
+
+Requests about different reservations meet only through sailors: a booking or a crew needs its
+sailor to exist, and a sailor can be deleted only while nothing names them. So the two sides are
+decided in turn, each in parallel over its own keys, each against the other's history:
+
+1. decide the sailors page, at first supposing that the stored references stay as they are;
+2. look up how the sailor named by each booking or crew request stood at that moment;
+3. decide the other three pages for the reservations where any such standing is new;
+4. work out which sailors were referenced when their deletion was asked for, and go back to 1.
+
+Once no standing changes, every verdict agrees with all earlier ones, which makes it the verdict of
+applying the requests one at a time. Every pass corrects at least the earliest wrong verdict, and a
+further pass is needed only when a corrected deletion changes yet another one.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keelbook.changes import crews, reservations, sailors, trips
+from keelbook.changes.forms import (
+    ADD_TO_CREW,
+    CREATE_RESERVATION,
+    CREATE_TRIP,
+    CREW_FORMS,
+    DELETE_RESERVATION,
+    DELETE_TRIP,
+    RESERVATION_FORMS,
+    SAILOR_FORMS,
+    TRIP_FORMS,
+    Form,
+    is_for,
+)
+from keelbook.changes.outcomes import Change, net_delta
+from keelbook.changes.reservations import BOOKING, in_first_booking
+from keelbook.functions.rules import first_fault
+from keelbook.functions.sailors import IS_SENIOR
+from keelbook.operators.joins import flag_matches, matching, union_all, unmatched
+from keelbook.operators.ordering import with_preceding
+from keelbook.operators.presence import deleted_keys
+from keelbook.session import concurrently
+from keelbook.sources.ledger import Delta
+from keelbook.sources.registry import Registry
+from keelbook.sources.schema import BOAT_KEY, CREW_KEY, RESERVATION_KEY, SAILORS
+from keelbook.sources.workspace import stage
+
+# For each table of a booking: the column that names a sailor, and what tells its rows apart.
+_MENTIONS = {
+    "reservations": ("responsible", "''"),
+    "crew": ("sailor", "sailor"),
+    "trips": ("skipper", "string(takeoff)"),
+}
+
+
+def change(registry: Registry, requests: DataFrame, forms: Sequence[Form]) -> Change:
+    """Apply the given forms of all pages together."""
+    parsed = (_parse_sailor_requests(requests), _parse_booking_requests(requests, registry))
+    sailor_requests, booking_requests = concurrently(
+        registry.spark, lambda rows: stage(rows.where(is_for(*forms))), parsed
+    )
+
+    def decide_sailors(referenced: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        flagged = flag_matches(sailor_requests, referenced, [key], "is_referenced")
+        decided = sailors.decide(flagged, registry.rows("sailors"))
+        return decided, stage(_standings(booking_requests, decided, registry))
+
+    register, standings = decide_sailors(sailors.referenced_emails(registry), "email")
+    bookings = _decide_bookings(booking_requests, standings, registry)
+    while True:
+        assumed = standings
+        blocked = _referenced_deletes(sailor_requests, bookings, registry)
+        register, standings = decide_sailors(blocked, "request_id")
+        affected = stage(standings.join(assumed, standings.columns, "left_anti"))
+        if affected.isEmpty():
+            return _net_change(register, bookings, registry)
+        redone = matching(booking_requests, affected, RESERVATION_KEY)
+        kept = unmatched(bookings, affected, RESERVATION_KEY)
+        bookings = stage(kept.unionByName(_decide_bookings(redone, standings, registry)))
+
+
+def _parse_sailor_requests(requests: DataFrame) -> DataFrame:
+    return union_all([sailors.parse_creates(requests), sailors.parse_deletes(requests)])
+
+
+def _parse_booking_requests(requests: DataFrame, registry: Registry) -> DataFrame:
+    """The other pages' requests, checked against the tables that no request changes."""
+    new_bookings = reservations.parse_creates(requests).selectExpr("*", "responsible AS sailor")
+    new_trips = trips.parse_creates(requests).selectExpr("*", "skipper AS sailor")
+    return union_all(
+        [
+            flag_matches(new_bookings, registry.rows("boats"), BOAT_KEY, "has_boat"),
+            reservations.parse_deletes(requests),
+            *(crews.parse(requests, form) for form in CREW_FORMS),
+            trips.locate(new_trips, registry),
+            trips.parse_deletes(requests),
+        ]
+    )
+
+
+def _standings(booking_requests: DataFrame, register: DataFrame, registry: Registry) -> DataFrame:
+    """For each request that needs a sailor: `has_sailor` and `is_senior` at that moment."""
+    askers = booking_requests.where(f"reason IS NULL AND {is_for(CREATE_RESERVATION, ADD_TO_CREW)}")
+    moves = register.where("reason IS NULL").selectExpr(
+        "request_id", "email AS sailor", f"struct(adds AS is_present, {IS_SENIOR} AS is_senior) AS move"
+    )
+    history = union_all([askers.select("request_id", "sailor", *RESERVATION_KEY), moves])
+    stored = registry.rows("sailors").selectExpr("email AS sailor", f"{IS_SENIOR} AS was_senior")
+    return (
+        with_preceding(history, ["sailor"], ["request_id"], latest={"last": F.col("move")})
+        .where("move IS NULL")
+        .join(stored.distinct(), "sailor", "left")
+        .selectExpr(
+            "request_id",
+            *RESERVATION_KEY,
+            "coalesce(last.is_present, was_senior IS NOT NULL) AS has_sailor",
+            "coalesce(last.is_senior, was_senior, false) AS is_senior",
+        )
+    )
+
+
+def _decide_bookings(requests: DataFrame, standings: DataFrame, registry: Registry) -> DataFrame:
+    """Decide reservations, then crews, then trips, each against the history of the one before.
+
+    Each row names the `target` table that it is about. An accepted booking gives a second row,
+    without a job, for putting its responsible sailor in the crew.
+    """
+    requests = requests.join(standings.drop(*RESERVATION_KEY), "request_id", "left")
+    on_reservations = is_for(*RESERVATION_FORMS)
+    objection = first_fault(**reservations.CREATE_OBJECTIONS)
+    booked = reservations.decide(
+        requests.where(on_reservations).withColumn("objection", objection), registry
+    )
+    requests = union_all([booked, requests.where(f"NOT {on_reservations}")])
+    placed = stage(_with_booking(requests.where("reason IS NULL"), registry))
+
+    crewed = crews.decide(_crew_moves(placed), registry)
+    new_trips = crewed.where(is_for(CREATE_TRIP)).withColumns(
+        {"is_authorised": F.expr("reason = 'duplicate'"), "reason": first_fault()}
+    )
+    trip_moves = union_all([trips.check_creates(new_trips), placed.where(is_for(DELETE_TRIP))])
+    crew_job = F.expr(f"if({is_for(*CREW_FORMS)}, job, NULL)")
+    targets = {
+        "reservations": placed.where(on_reservations),
+        "crew": crewed.where(f"NOT {is_for(CREATE_TRIP)}").withColumn("job", crew_job),
+        "trips": trips.decide(trip_moves, registry),
+    }
+    judged = (rows.withColumn("target", F.lit(target)) for target, rows in targets.items())
+    return stage(union_all([*judged, requests.where("reason IS NOT NULL")]))
+
+
+def _with_booking(requests: DataFrame, registry: Registry) -> DataFrame:
+    """Add `booking_no`, `has_reservation` and, for crew requests, who is `responsible` by then.
+
+    `requests` are the accepted ones of the reservations page and the open ones of the other two.
+    """
+    stored = registry.records("reservations", "responsible").selectExpr(
+        *RESERVATION_KEY, "struct(true AS adds, responsible) AS stored"
+    )
+    move = f"if({is_for(*RESERVATION_FORMS)}, struct(adds, responsible), NULL)"
+    placed = with_preceding(
+        requests.join(stored, list(RESERVATION_KEY), "left"),
+        RESERVATION_KEY,
+        ["request_id"],
+        totals={"booking_no": F.expr(f"int({is_for(DELETE_RESERVATION)})")},
+        latest={"last": F.expr(move)},
+        sized_by=requests,
+    )
+    state = {
+        "has_reservation": "coalesce(last, stored).adds IS TRUE",
+        "responsible": f"if({is_for(*CREW_FORMS)}, coalesce(last, stored).responsible, responsible)",
+    }
+    return placed.withColumns({n: F.expr(sql) for n, sql in state.items()}).drop("last", "stored")
+
+
+def _crew_moves(placed: DataFrame) -> DataFrame:
+    """Everything that changes a crew or asks about it, as requests for `crews.decide`.
+
+    A booking adds its responsible sailor. A new trip is put as an add of its skipper that always
+    meets an objection: it changes nothing, and is a `duplicate` just if the skipper is authorised.
+    """
+    objection = (
+        F.when(F.expr(is_for(ADD_TO_CREW)), first_fault(**crews.ADD_OBJECTIONS))
+        .when(F.expr("NOT adds"), first_fault(**crews.REMOVE_OBJECTIONS))
+        .when(F.expr(is_for(CREATE_TRIP)), "not_authorised")
+    )
+    moves = placed.where(is_for(*CREW_FORMS, CREATE_RESERVATION, CREATE_TRIP))
+    return moves.withColumn("objection", objection)
+
+
+def _referenced_deletes(
+    sailor_requests: DataFrame, bookings: DataFrame, registry: Registry
+) -> DataFrame:
+    """The ids of requests to delete a sailor whom some record names at that moment."""
+    deletes = sailor_requests.where("reason IS NULL AND NOT adds").select("email", "request_id")
+    certified = registry.rows("certificates").selectExpr("sailor AS email", "1 AS step")
+    steps = _mention_spans(deletes, bookings, registry).selectExpr(
+        "email", "stack(2, since, 1, until, -int(until IS NOT NULL)) AS (request_id, step)"
+    )
+    history = stage(
+        union_all([steps, matching(certified, deletes, ["email"]), deletes])
+        .groupBy("email", "request_id")
+        .agg(F.sum("step").alias("step"))
+    )
+    counted = with_preceding(history, ["email"], ["request_id"], totals={"n_open": F.col("step")})
+    return counted.where("step IS NULL AND n_open > 0").select("request_id")
+
+
+def _mention_spans(emails: DataFrame, bookings: DataFrame, registry: Registry) -> DataFrame:
+    """Each row that ever names one of `emails`, with the requests that made and removed it.
+
+    `since` is null for a stored row and `until` for one that is never removed.
+    """
+    accepted = bookings.where("reason IS NULL")
+    moves = []
+    for target, (sailor, slot) in _MENTIONS.items():
+        stored = in_first_booking(registry.rows(target)).withColumn("adds", F.lit(True))
+        moves.append(
+            union_all([stored, accepted.where(f"target = '{target}'")]).selectExpr(
+                *BOOKING, f"'{target}' || {slot} AS slot", f"{sailor} AS email", "adds", "request_id"
+            )
+        )
+    moves = flag_matches(union_all(moves), emails, ["email"], "is_watched")
+    moves = stage(moves.where("is_watched OR NOT adds").distinct())
+
+    next_removal = {"removed_by": F.expr("if(adds, NULL, request_id)")}
+    backwards = [F.desc_nulls_last("request_id")]
+    cancellations = accepted.where(is_for(DELETE_RESERVATION)).selectExpr(
+        *BOOKING, "request_id AS cancelled_by"
+    )
+    return (
+        with_preceding(moves, [*BOOKING, "slot"], backwards, latest=next_removal)
+        .where("adds")
+        .join(cancellations, list(BOOKING), "left")
+        .selectExpr("email", "request_id AS since", "coalesce(removed_by, cancelled_by) AS until")
+    )
+
+
+def _net_change(register: DataFrame, bookings: DataFrame, registry: Registry) -> Change:
+    """The outcomes, and the tables' changes: of crews and trips only a key's last booking counts."""
+    booked = bookings.where(is_for(*RESERVATION_FORMS))
+    sailed = trips.with_trip_ids(bookings.where(is_for(*TRIP_FORMS)), registry)
+    reserved = net_delta(booked, RESERVATION_KEY, RESERVATION_FORMS)
+
+    def after_cancellations(rows: DataFrame, keys: Sequence[str], forms: Sequence[Form]) -> Delta:
+        delta = net_delta(unmatched(rows, deleted_keys(booked, BOOKING), BOOKING), keys, forms)
+        return Delta(delta.added, [*delta.removed, *reserved.removed])
+
+    deltas = {
+        "sailors": net_delta(register, SAILORS.key, SAILOR_FORMS),
+        "reservations": reserved,
+        "date_intervals": reservations.new_periods(booked.where("reason IS NULL AND adds"), registry),
+        "crew": after_cancellations(bookings.where("target = 'crew'"), CREW_KEY, CREW_FORMS),
+        "trips": after_cancellations(trips.as_trips(sailed), trips.TRIP_KEY, TRIP_FORMS),
+    }
+    return Change(union_all([register, booked, bookings.where(is_for(*CREW_FORMS)), sailed]), deltas)
