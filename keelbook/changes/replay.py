@@ -86,7 +86,9 @@ def _parse_sailor_requests(requests: DataFrame) -> DataFrame:
 
 def _parse_booking_requests(requests: DataFrame, registry: Registry) -> DataFrame:
     """The other pages' requests, checked against the tables that no request changes."""
-    new_bookings = reservations.parse_creates(requests).selectExpr("*", "responsible AS sailor")
+    new_bookings = reservations.parse_creates(requests).selectExpr(
+        "*", "responsible AS sailor", "true AS is_responsible"
+    )
     new_trips = trips.parse_creates(requests).selectExpr("*", "skipper AS sailor")
     return union_all(
         [

@@ -45,17 +45,23 @@ class Backfill:
             dealt = rows.withColumn("delivery", _delivery(rows, n_batches, in_order_of))
             draft = f"{home}/draft-{uuid.uuid4().hex}"
             dealt.write.partitionBy("delivery").parquet(draft)
+            if not self._deliveries(draft):
+                # An empty extract still makes one batch, so that the flow creates its tables.
+                rows.write.parquet(f"{draft}/delivery=0")
             self._files.move(draft, self._waiting)
         self._files.make_folder(self._arrived)
         self.stream = read_feed(registry.spark, table, self._arrived)
 
     def deliver(self) -> bool:
         """Move the next delivery into the feed; false if none is left."""
-        waiting = [name for name in self._files.names(self._waiting) if name.startswith("delivery=")]
+        waiting = self._deliveries(self._waiting)
         if waiting:
             self._files.move(f"{self._waiting}/{waiting[0]}", f"{self._arrived}/{waiting[0]}")
         return bool(waiting)
 
+    def _deliveries(self, folder: str) -> list[str]:
+        return [name for name in self._files.names(folder) if name.startswith("delivery=")]
+
 
 def run_to_end(flow: Flow, backfills: Sequence[Backfill]) -> None:
     """Run a flow until it has taken in all deliveries, each before the next one arrives."""

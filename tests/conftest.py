@@ -1,15 +1,28 @@
-"""One Spark session, and the three sets of tables that most tests read."""
+"""One Spark session, and the sets of tables that most tests read."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from keelbook.session import MAX_GROUP_ROWS, build_session
+from keelbook.session import build_session
 from tests.messy_tables import messy_tables
 from tests.small_club import small_club
-from tests.support import settings, write_tables
+from tests.support import write_tables
+
+# These only shorten the start-up of thousands of tiny jobs.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -17,10 +30,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            **QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Hundreds of tiny jobs finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -51,8 +63,20 @@ def club_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("club"), small_club())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without a row."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
-def split_groups(spark: SparkSession) -> Iterator[None]:
-    """Treat even small groups as too large for one task."""
-    with settings(spark, {MAX_GROUP_ROWS: "40"}):
-        yield
+def for_each(subtests: pytest.Subtests) -> Callable[[Iterable, Callable], None]:
+    """Check several cases side by side, as a tiny job leaves most cores idle; one subtest each."""
+
+    def run(cases: Iterable, check: Callable) -> None:
+        with ThreadPoolExecutor(6) as pool:
+            for case, future in [(case, pool.submit(check, case)) for case in cases]:
+                with subtests.test(str(case)):
+                    future.result()
+
+    return run

@@ -2,9 +2,9 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from keelbook.session import MAX_GROUP_ROWS
 from keelbook.sources.schema import EXTRACTS, FORM_REQUESTS, LOAD_ROWS
 
 INPUTS = (*EXTRACTS, FORM_REQUESTS, LOAD_ROWS)
@@ -62,13 +63,19 @@ def read_tables(data_dir: str) -> Tables:
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the input tables."""
-    with duckdb.connect() as connection:
-        for table in INPUTS:
-            connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
-        result = connection.sql(sql)
+    with _database(data_dir).cursor() as cursor:
+        result = cursor.sql(sql)
         return result.columns, result.fetchall()
 
 
+@cache
+def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for table in INPUTS:
+        connection.read_parquet(f"{data_dir}/{table.name}.parquet").create(table.name)
+    return connection
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a result as tuples, in the order in which Spark gives them."""
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
@@ -100,17 +107,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows_of(result), rows)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with settings of its own, which other tests do not see."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def splitting_groups(spark: SparkSession, max_rows: int) -> SparkSession:
+    """A session that treats even small groups as too large for one task."""
+    return session_with(spark, {MAX_GROUP_ROWS: str(max_rows)})

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -89,26 +90,28 @@ def test_the_messy_requests_meet_every_reason(messy_dir):
     assert [n_reasons[job] for job in JOBS.values()] == [5, 4, 8, 4, 7, 7, 12, 5]
 
 
-@pytest.mark.parametrize("job", JOBS.values())
-def test_one_kind_of_change(spark, messy_dir, tmp_path, job):
-    result = getattr(jobs, job)(spark, messy_dir, store_dir=tmp_path)
-    expected = OneByOne(read_tables(messy_dir)).run([job])
-    assert reasons(result) == [reason for *_, reason in expected.outcomes]
-    assert_store_equals(spark, messy_dir, tmp_path, expected)
+def test_one_kind_of_change(spark, messy_dir, tmp_path, for_each):
+    def check(job):
+        result = getattr(jobs, job)(spark, messy_dir, store_dir=tmp_path / job)
+        expected = OneByOne(read_tables(messy_dir)).run([job])
+        assert reasons(result) == [reason for *_, reason in expected.outcomes]
+        assert_store_equals(spark, messy_dir, tmp_path / job, expected)
 
+    for_each(JOBS.values(), check)
 
-@pytest.mark.parametrize("job", PAGES)
-def test_mixed_changes(spark, messy_dir, tmp_path, job):
-    result = getattr(jobs, job)(spark, messy_dir, store_dir=tmp_path)
-    expected = OneByOne(read_tables(messy_dir)).run(PAGES[job])
-    assert_same_rows(rows_of(result), expected_result(job, expected))
-    assert_store_equals(spark, messy_dir, tmp_path, expected)
 
+def test_mixed_changes_whether_or_not_hot_keys_are_split(spark, messy_dir, tmp_path, for_each):
+    sessions = {"whole": spark, "split": splitting_groups(spark, 60)}
 
-@pytest.mark.parametrize("job", ["maintain_sailors", "maintain_crews", "maintain_trips"])
-def test_splitting_a_hot_key_changes_nothing(spark, messy_dir, tmp_path, split_groups, job):
-    getattr(jobs, job)(spark, messy_dir, store_dir=tmp_path)
-    assert_store_equals(spark, messy_dir, tmp_path, OneByOne(read_tables(messy_dir)).run(PAGES[job]))
+    def check(case):
+        job, layout = case
+        store_dir = tmp_path / job / layout
+        result = getattr(jobs, job)(sessions[layout], messy_dir, store_dir=store_dir)
+        expected = OneByOne(read_tables(messy_dir)).run(PAGES[job])
+        assert_same_rows(rows_of(result), expected_result(job, expected))
+        assert_store_equals(spark, messy_dir, store_dir, expected)
+
+    for_each(product(reversed(PAGES), sessions), check)
 
 
 def test_a_stopped_run_leaves_no_trace_and_later_runs_apply_each_request_once(
@@ -130,9 +133,10 @@ def test_a_stopped_run_leaves_no_trace_and_later_runs_apply_each_request_once(
     trips_page = PAGES["maintain_trips"]
     assert_store_equals(spark, monday, store_dir, OneByOne(read_tables(monday)).run(trips_page))
 
+    expected = OneByOne(read_tables(tuesday)).run(trips_page)
     for _ in range(2):
         jobs.maintain_trips(spark, tuesday, store_dir=store_dir)
-        assert_store_equals(spark, tuesday, store_dir, OneByOne(tables).run(trips_page))
+        assert_store_equals(spark, tuesday, store_dir, expected)
 
 
 def test_new_trips_against_a_stored_one_from_the_first_to_the_fourth(spark, tmp_path):

@@ -1,19 +1,37 @@
 """Every job that has a SQL specification returns exactly what it states."""
 
-import pytest
-
 from keelbook.cli import find_jobs
 from keelbook.specifications import specifications
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, rows_of, run_sql, splitting_groups
 
 JOBS = find_jobs()
 SPECIFICATIONS = specifications()
 
 
-@pytest.mark.parametrize("name", SPECIFICATIONS)
-def test_job_matches_its_sql_on_messy_tables(spark, messy_dir, name):
-    assert_matches_sql(JOBS[name](spark, messy_dir), SPECIFICATIONS[name], messy_dir)
+def matches_sql(spark, data_dir):
+    return lambda job: assert_matches_sql(JOBS[job](spark, data_dir), SPECIFICATIONS[job], data_dir)
 
 
 def test_the_messy_tables_give_every_job_something_to_return(messy_dir):
-    assert [name for name, sql in SPECIFICATIONS.items() if not run_sql(sql, messy_dir)[1]] == []
+    assert [job for job, sql in SPECIFICATIONS.items() if not run_sql(sql, messy_dir)[1]] == []
+
+
+def test_jobs_match_their_sql_on_messy_tables(spark, messy_dir, for_each):
+    for_each(reversed(SPECIFICATIONS), matches_sql(spark, messy_dir))
+
+
+def test_jobs_match_their_sql_when_hot_groups_are_split(spark, messy_dir, for_each):
+    ordered = ("reservation_crew", "reservation_trips", "boat_position_breaks", "append_load_rows")
+    for_each(ordered, matches_sql(splitting_groups(spark, 2), messy_dir))
+
+
+def test_all_jobs_run_on_empty_tables(spark, empty_dir, for_each):
+    def check(job):
+        if job in SPECIFICATIONS:
+            matches_sql(spark, empty_dir)(job)
+        elif job == "full_integrity_audit":
+            assert set(rows_of(JOBS[job](spark, empty_dir), "n_violations")) == {(0,)}
+        else:
+            assert rows_of(JOBS[job](spark, empty_dir)) == []
+
+    for_each(reversed(JOBS), check)
