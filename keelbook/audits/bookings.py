@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from keelbook.functions.rules import all_faults
 from keelbook.functions.sailors import IS_SENIOR
 from keelbook.operators.joins import flag_matches, matching, unmatched
-from keelbook.operators.periods import overlapping_pairs
+from keelbook.operators.periods import entangled_periods, overlapping_pairs
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import BOAT_KEY, CREW_KEY, RESERVATION_KEY
+from keelbook.sources.workspace import stage
 
 STARTS_EARLY = "takeoff < start_date"
 ENDS_LATE = "(arrival > end_date) IS TRUE"
@@ -74,7 +75,8 @@ def overlapping_trips(registry: Registry) -> DataFrame:
 
 def double_bookings(registry: Registry) -> DataFrame:
     """Pairs of reservations that hold one boat at once; a handover on the same day is fine."""
-    held = registry.records("reservations").where("start_date <= end_date")
+    forward = registry.rows("reservations").where("start_date <= end_date")
+    held = stage(entangled_periods(forward, BOAT_KEY, "start_date", "end_date"))
     pairs = overlapping_pairs(held, held, BOAT_KEY, "start_date", "end_date", same_start=True)
     return pairs.selectExpr(
         *BOAT_KEY,

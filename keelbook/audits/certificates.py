@@ -63,7 +63,7 @@ def boats_too_long_for_country(registry: Registry) -> DataFrame:
         .join(boats, list(BOAT_KEY))
         .join(ports.toDF(*ORIGIN, "from_country"), list(ORIGIN), "left")
         .join(ports.toDF(*DESTINATION, "to_country"), list(DESTINATION), "left")
-        .withColumn("country_name", F.expr("stack(2, from_country, nullif(to_country, from_country))"))
+        .selectExpr("*", "stack(2, from_country, nullif(to_country, from_country)) AS country_name")
         .where("country_name IS NOT NULL")
     )
     scope = ("skipper", "country_name")
@@ -78,12 +78,13 @@ def boats_too_long_for_country(registry: Registry) -> DataFrame:
 
 
 def certificate_lapses(registry: Registry) -> DataFrame:
-    """The gaps between a sailor's certificates for a class, and the trips they took off on in them."""
+    """The gaps between a sailor's certificates for a class, and their takeoffs during each."""
     certificates = _certificates(registry).where("expiry_date > issue_date")
     lapses = (
         furthest_reach(certificates, LICENCE, "issued", "expires")
         .where("datediff(until, reach) > 1")
-        .selectExpr("skipper AS sailor", "boat_class", "reach + 1 AS lapse_start", "until - 1 AS lapse_end")
+        .selectExpr(*LICENCE, "reach + 1", "until - 1")
+        .toDF("sailor", "boat_class", "lapse_start", "lapse_end")
     )
     takeoffs = (
         _with_class(registry.records("trips", "skipper", *BOAT_KEY, "takeoff"), registry)

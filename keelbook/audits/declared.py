@@ -101,7 +101,8 @@ def check_faults(table: Table) -> dict[str, str]:
 def _identify(table: Table, rule: Column | None = None) -> list[Column]:
     """The columns that say which record of which table breaks which rule."""
     rules = [] if rule is None else [rule.alias("rule")]
-    return [F.expr(f"'{table.name}' AS table_name"), *rules, encode_key(*table.key).alias("row_key")]
+    row_key = encode_key(*table.key).alias("row_key")
+    return [F.expr(f"'{table.name}' AS table_name"), *rules, row_key]
 
 
 def _faulty(registry: Registry, table: Table, faults: Mapping[str, str]) -> DataFrame:

@@ -30,7 +30,7 @@ Finder = Callable[[Registry], DataFrame]
 class Audit:
     """An audit and, by table, the rules that it checks.
 
-    `find` returns the violations with `table_name`, `rule` and `row_key`; other columns are details.
+    `find` gives the violations with `table_name`, `rule` and `row_key`; other columns are details.
     """
 
     name: str
@@ -83,7 +83,10 @@ AUDITS = (
         {"reservations": ["has_crew"], "certificates": ["has_scope"], "trips": ["has_crossing"]},
     ),
     _of_table(
-        "sailor_subtypes", "sailors", registers.sailors_without_one_subtype, registers.SUBTYPE_FAULTS
+        "sailor_subtypes",
+        "sailors",
+        registers.sailors_without_one_subtype,
+        registers.SUBTYPE_FAULTS,
     ),
     _of_table("boat_length", "boats", registers.boats_over_class_limit),
     _of_table("country_has_location", "countries", registers.flags_without_location),

@@ -42,7 +42,7 @@ def audit_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_mandatory_participation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find reservations without crew, certificates without a country and trips without a crossing."""
+    """Find reservations without crew, certificates without a country, trips without a crossing."""
     return declared.missing_participation(Registry.read(spark, data_dir))
 
 

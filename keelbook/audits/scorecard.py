@@ -29,7 +29,8 @@ def trip_compliance_scorecard(registry: Registry) -> DataFrame:
     trips = flag_matches(trips, overlapping, period, "is_overlapping")
     return (
         with_last_expiry(trips, registry)
-        .groupBy(F.expr("country AS boat_country"), F.expr("trunc(takeoff, 'month') AS takeoff_month"))
+        .selectExpr("*", "country AS boat_country", "trunc(takeoff, 'month') AS takeoff_month")
+        .groupBy("boat_country", "takeoff_month")
         .agg(
             F.expr("count(*) AS n_trips"),
             *(F.expr(f"count_if({fault}) AS {name}") for name, fault in _FAULTS.items()),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keelbook.functions.keys import boat_key_pieces, key_pieces
 from keelbook.functions.rules import all_faults, any_empty, first_fault
 from keelbook.functions.text import clean, strip
+from keelbook.operators.copies import without_copies
 
 
 @dataclass(frozen=True)
@@ -77,8 +78,7 @@ def submitted(requests: DataFrame, form: Form) -> DataFrame:
     """Each submission of a form once, with `job`, `adds` and its cleaned fields; streams too."""
     chosen = requests.where((F.col("page") == form.page) & (cleaned("form_action") == form.action))
     fields = chosen.select("request_id", *(cleaned(name).alias(name) for name in form.fields))
-    # A stream remembers only the id; in a batch `distinct` is faster, as it needs no sort.
-    once = fields.dropDuplicates(["request_id"]) if requests.isStreaming else fields.distinct()
+    once = without_copies(fields, "request_id")
     return once.selectExpr("*", f"'{form.job}' AS job", f"{form.adds} AS adds")
 
 
@@ -106,7 +106,8 @@ def clean_and_route(requests: DataFrame) -> DataFrame:
 
 def decode_keys(requests: DataFrame) -> DataFrame:
     """One row per composite key that a request sent, with its `pieces` if it is well formed."""
-    sent = requests.unpivot("request_id", ["rkey", "boat_key", "from_loc", "to_loc"], "field", "text")
+    key_fields = ["rkey", "boat_key", "from_loc", "to_loc"]
+    sent = requests.unpivot("request_id", key_fields, "field", "text")
     pieces = F.when(F.expr("field = 'boat_key'"), boat_key_pieces(strip("text"))).otherwise(
         key_pieces("text", F.expr("if(field = 'rkey', 4, 2)"))
     )

@@ -58,7 +58,7 @@ def maintain_sailors(
 def ensure_date_intervals(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Add the periods of requested reservations to the date intervals if absent; return them all."""
+    """Add the requested reservations' periods to the date intervals if absent; return them all."""
     ledger = Ledger.open(spark, data_dir, store_dir)
     registry = ledger.current()
     offers = reservations.offered_periods(registry.rows("form_requests"))
@@ -69,7 +69,7 @@ def ensure_date_intervals(
 def create_reservations(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Add each valid booking with its period and its responsible crew member; return the outcomes."""
+    """Add each valid booking with its period and responsible crew member; return the outcomes."""
     ledger = Ledger.open(spark, data_dir, store_dir)
     return apply_requests(ledger, reservations.change, [forms.CREATE_RESERVATION]).select(*_OUTCOME)
 
@@ -86,7 +86,7 @@ def delete_reservations(
 def maintain_reservations(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Apply bookings and cancellations in order; return the reservations with crew and trip counts."""
+    """Apply bookings and cancellations in order; return reservations with crew and trip counts."""
     ledger = Ledger.open(spark, data_dir, store_dir)
     apply_requests(ledger, reservations.change, forms.RESERVATION_FORMS)
     registry = ledger.current()
@@ -160,9 +160,9 @@ def maintain_trips(
 
 
 def replay_all_requests(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, n_commits: int = 1
 ) -> DataFrame:
     """Apply the change requests of all pages in one order; return the outcomes with their job."""
     ledger = Ledger.open(spark, data_dir, store_dir)
-    outcomes = apply_requests(ledger, replay.change, forms.FORMS)
+    outcomes = apply_requests(ledger, replay.change, forms.FORMS, n_commits)
     return outcomes.select("request_id", "job", "kind", "reason")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from keelbook.changes.forms import Form, is_for
 from keelbook.functions.rules import first_fault
 from keelbook.operators.joins import matching, per_key
+from keelbook.operators.ordering import range_bounds
 from keelbook.operators.presence import deleted_keys, surviving_inserts
 from keelbook.sources.ledger import Delta, Ledger
 from keelbook.sources.registry import Registry
-from keelbook.sources.schema import TABLES
 
 OUTCOME_LOG = "request_outcomes"
 
@@ -31,12 +31,19 @@ class Change:
 Handler = Callable[[Registry, DataFrame, Sequence[Form]], Change]
 
 
-def apply_requests(ledger: Ledger, handler: Handler, forms: Sequence[Form]) -> DataFrame:
-    """Apply the submissions of `forms` that have no outcome yet; return all their outcomes."""
-    registry = ledger.current()
-    pending = ledger.unlogged(registry.rows("form_requests"), OUTCOME_LOG, "request_id")
-    change = handler(registry, pending, forms)
-    ledger.commit(change.deltas, {OUTCOME_LOG: outcomes(change.decided)})
+def apply_requests(
+    ledger: Ledger, handler: Handler, forms: Sequence[Form], n_commits: int = 1
+) -> DataFrame:
+    """Apply the submissions of `forms` that have no outcome yet; return all their outcomes.
+
+    With several commits, the requests are taken in that many ranges of ids, and a run that stops
+    loses only the range it was in.
+    """
+    requests = ledger.extracts.rows("form_requests")
+    for last_id in [*range_bounds(requests, "request_id", n_commits), None]:
+        due = requests if last_id is None else requests.where(F.col("request_id") <= last_id)
+        change = handler(ledger.current(), ledger.unlogged(due, OUTCOME_LOG, "request_id"), forms)
+        ledger.commit(change.deltas, {OUTCOME_LOG: outcomes(change.decided)})
     return ledger.store.read(OUTCOME_LOG).where(is_for(*forms))
 
 
@@ -61,7 +68,6 @@ def with_removed_count(
 ) -> DataFrame:
     """Add `n_<table>_removed` to a batch of deletes: the stored records that each took along."""
     name = f"n_{table}_removed"
-    gone = matching(registry.rows(table), deleted_keys(deletes, keys), keys)
-    records = gone.select(*dict.fromkeys((*keys, *TABLES[table].key))).distinct()
-    counted = deletes.join(per_key(records, keys, F.count("*").alias(name)), list(keys), "left")
+    gone = matching(registry.records(table, *keys), deleted_keys(deletes, keys), keys)
+    counted = deletes.join(per_key(gone, keys, F.count("*").alias(name)), list(keys), "left")
     return counted.withColumn(name, F.expr(f"if(reason IS NULL, coalesce({name}, 0), 0)"))

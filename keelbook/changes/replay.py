@@ -39,7 +39,7 @@ from keelbook.functions.rules import first_fault
 from keelbook.functions.sailors import IS_SENIOR
 from keelbook.operators.joins import flag_matches, matching, union_all, unmatched
 from keelbook.operators.ordering import with_preceding
-from keelbook.operators.presence import deleted_keys
+from keelbook.operators.presence import accepted_inserts, deleted_keys
 from keelbook.session import concurrently
 from keelbook.sources.ledger import Delta
 from keelbook.sources.registry import Registry
@@ -105,7 +105,9 @@ def _standings(booking_requests: DataFrame, register: DataFrame, registry: Regis
     """For each request that needs a sailor: `has_sailor` and `is_senior` at that moment."""
     askers = booking_requests.where(f"reason IS NULL AND {is_for(CREATE_RESERVATION, ADD_TO_CREW)}")
     moves = register.where("reason IS NULL").selectExpr(
-        "request_id", "email AS sailor", f"struct(adds AS is_present, {IS_SENIOR} AS is_senior) AS move"
+        "request_id",
+        "email AS sailor",
+        f"struct(adds AS is_present, {IS_SENIOR} AS is_senior) AS move",
     )
     history = union_all([askers.select("request_id", "sailor", *RESERVATION_KEY), moves])
     stored = registry.rows("sailors").selectExpr("email AS sailor", f"{IS_SENIOR} AS was_senior")
@@ -170,8 +172,8 @@ def _with_booking(requests: DataFrame, registry: Registry) -> DataFrame:
         sized_by=requests,
     )
     state = {
-        "has_reservation": "coalesce(last, stored).adds IS TRUE",
-        "responsible": f"if({is_for(*CREW_FORMS)}, coalesce(last, stored).responsible, responsible)",
+        "has_reservation": "nvl(last, stored).adds IS TRUE",
+        "responsible": f"if({is_for(*CREW_FORMS)}, nvl(last, stored).responsible, responsible)",
     }
     return placed.withColumns({n: F.expr(sql) for n, sql in state.items()}).drop("last", "stored")
 
@@ -220,7 +222,11 @@ def _mention_spans(emails: DataFrame, bookings: DataFrame, registry: Registry) -
         stored = in_first_booking(registry.rows(target)).withColumn("adds", F.lit(True))
         moves.append(
             union_all([stored, accepted.where(f"target = '{target}'")]).selectExpr(
-                *BOOKING, f"'{target}' || {slot} AS slot", f"{sailor} AS email", "adds", "request_id"
+                *BOOKING,
+                f"'{target}' || {slot} AS slot",
+                f"{sailor} AS email",
+                "adds",
+                "request_id",
             )
         )
     moves = flag_matches(union_all(moves), emails, ["email"], "is_watched")
@@ -240,7 +246,7 @@ def _mention_spans(emails: DataFrame, bookings: DataFrame, registry: Registry) -
 
 
 def _net_change(register: DataFrame, bookings: DataFrame, registry: Registry) -> Change:
-    """The outcomes, and the tables' changes: of crews and trips only a key's last booking counts."""
+    """The outcomes and the tables' changes; of crews and trips only a key's last booking counts."""
     booked = bookings.where(is_for(*RESERVATION_FORMS))
     sailed = trips.with_trip_ids(bookings.where(is_for(*TRIP_FORMS)), registry)
     reserved = net_delta(booked, RESERVATION_KEY, RESERVATION_FORMS)
@@ -252,8 +258,9 @@ def _net_change(register: DataFrame, bookings: DataFrame, registry: Registry) ->
     deltas = {
         "sailors": net_delta(register, SAILORS.key, SAILOR_FORMS),
         "reservations": reserved,
-        "date_intervals": reservations.new_periods(booked.where("reason IS NULL AND adds"), registry),
+        "date_intervals": reservations.new_periods(accepted_inserts(booked), registry),
         "crew": after_cancellations(bookings.where("target = 'crew'"), CREW_KEY, CREW_FORMS),
         "trips": after_cancellations(trips.as_trips(sailed), trips.TRIP_KEY, TRIP_FORMS),
     }
-    return Change(union_all([register, booked, bookings.where(is_for(*CREW_FORMS)), sailed]), deltas)
+    crewed = bookings.where(is_for(*CREW_FORMS))
+    return Change(union_all([register, booked, crewed, sailed]), deltas)

@@ -11,8 +11,8 @@ from keelbook.functions.conversion import convert
 from keelbook.functions.keys import boat_key_pieces
 from keelbook.functions.rules import any_empty, any_null, first_fault
 from keelbook.functions.sailors import IS_SENIOR
-from keelbook.operators.joins import flag_matches, union_all, unmatched
-from keelbook.operators.presence import decide_by_presence
+from keelbook.operators.joins import flag_matches, matching, union_all, unmatched
+from keelbook.operators.presence import accepted_inserts, decide_by_presence
 from keelbook.sources.ledger import Delta
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import (
@@ -77,7 +77,8 @@ def new_periods(offers: DataFrame, registry: Registry) -> Delta:
 
 def decide(requests: DataFrame, registry: Registry) -> DataFrame:
     """Decide parsed requests that carry their `objection`."""
-    return decide_by_presence(requests, registry.rows("reservations"), RESERVATION_KEY, "request_id")
+    stored = registry.rows("reservations")
+    return decide_by_presence(requests, stored, RESERVATION_KEY, "request_id")
 
 
 def change(registry: Registry, requests: DataFrame, forms: Sequence[Form]) -> Change:
@@ -99,7 +100,7 @@ def change(registry: Registry, requests: DataFrame, forms: Sequence[Form]) -> Ch
         deltas["crew"] = deltas["trips"] = Delta(removed=booked.removed)
     if CREATE_RESERVATION in forms:
         deltas["crew"] = Delta(_responsible_crew(booked, registry), booked.removed)
-        deltas["date_intervals"] = new_periods(decided.where("reason IS NULL AND adds"), registry)
+        deltas["date_intervals"] = new_periods(accepted_inserts(decided), registry)
     else:
         for table in ("crew", "trips"):
             decided = with_removed_count(decided, registry, table, RESERVATION_KEY)
@@ -107,7 +108,8 @@ def change(registry: Registry, requests: DataFrame, forms: Sequence[Form]) -> Ch
 
 
 def _with_period(requests: DataFrame, form: Form) -> DataFrame:
-    flagged = submitted(requests, form).withColumn("has_empty_field", F.expr(any_empty(*form.fields)))
+    has_empty_field = F.expr(any_empty(*form.fields))
+    flagged = submitted(requests, form).withColumn("has_empty_field", has_empty_field)
     return flagged.withColumns({name: convert(name, "date") for name in PERIOD})
 
 
@@ -120,10 +122,10 @@ def _checked_creates(requests: DataFrame, registry: Registry) -> DataFrame:
 
 def _responsible_crew(booked: Delta, registry: Registry) -> DataFrame:
     """A crew row for the responsible sailor of each new reservation, unless one is left there."""
-    crew = registry.rows("crew")
-    for cancelled in booked.removed:
-        crew = unmatched(crew, cancelled, RESERVATION_KEY)
     wanted = booked.added.selectExpr(
         *RESERVATION_KEY, "responsible AS sailor", "true AS is_responsible"
     )
-    return unmatched(wanted, crew, CREW_KEY)
+    left_there = matching(registry.records("crew"), wanted, CREW_KEY)
+    for cancelled in booked.removed:
+        left_there = unmatched(left_there, cancelled, RESERVATION_KEY)
+    return wanted.join(left_there, list(CREW_KEY), "left_anti")

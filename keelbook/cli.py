@@ -44,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds <table>.parquet")
-        command.add_argument("--output", help="a new folder for the result; else a preview is shown")
+        command.add_argument("--output", help="a new folder for the result; else it is previewed")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives one")
         for option in _options(job):
             command.add_argument(

@@ -37,14 +37,15 @@ def predict_unused(registry: Registry, cutoff: date) -> DataFrame:
     """
     described = stage(_describe(registry))
     is_past = F.col("start_date") < cutoff
-    n_past, n_unused = described.where(is_past).selectExpr("count(*)", "count_if(is_unused)").first()
+    past = described.where(is_past)
+    n_past, n_unused = past.selectExpr("count(*)", "count_if(is_unused)").first()
     base_rate = (n_unused + 1) / (n_past + 2)
 
     if n_unused in (0, n_past):
         scored = described.where(~is_past).withColumn("probability", F.lit(base_rate))
     else:
         lift = f"sum(int(is_unused) - {base_rate}D) / (count(*) + {_CLASS_PRIOR}) AS class_lift"
-        lifts = stage(per_key(described.where(is_past), ["boat_class"], F.expr(lift)))
+        lifts = stage(per_key(past, ["boat_class"], F.expr(lift)))
         features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
         rows = described.join(lifts, "boat_class", "left").withColumn("features", features)
         training = rows.where(is_past).selectExpr("features", "double(is_unused) AS label")

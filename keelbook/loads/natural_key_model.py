@@ -34,9 +34,8 @@ def _periods(registry: Registry, reservations: DataFrame) -> DataFrame:
     return reservations.select("start_date", "end_date").distinct()
 
 
-def _trips(registry: Registry) -> DataFrame:
+def _flag_overlaps(trips: DataFrame, registry: Registry) -> DataFrame:
     overlapping = overlapping_periods(registry.rows("trips"), RESERVATION_KEY, "takeoff", "arrival")
-    trips = registry.records("trips", *RESERVATION_KEY, "takeoff", *_TRIP_VALUES)
     return flag_matches(trips, overlapping, overlapping.columns, "is_overlapping")
 
 
@@ -121,7 +120,9 @@ MODEL = (
             "boat_class": Parent("boat_class", {"boat_class": "name"}),
         },
     ),
-    ModelTable("date_interval", _periods, columns=["start_date", "end_date"], after=["reservation"]),
+    ModelTable(
+        "date_interval", _periods, columns=["start_date", "end_date"], after=["reservation"]
+    ),
     ModelTable(
         "reservation",
         extract("reservations"),
@@ -142,7 +143,7 @@ MODEL = (
     ),
     ModelTable(
         "trip",
-        _trips,
+        extract("trips", *RESERVATION_KEY, "takeoff", *_TRIP_VALUES),
         columns=[
             "takeoff",
             *_TRIP_VALUES,
@@ -153,6 +154,7 @@ MODEL = (
         ],
         required=_TRIP_VALUES,
         widths=schema.TRIPS.widths,
+        annotate=_flag_overlaps,
         checks={"takeoff_from_start": "takeoff >= start_date", "no_overlap": "NOT is_overlapping"},
         unique=[[*RESERVATION_KEY, "takeoff"]],
         parents={

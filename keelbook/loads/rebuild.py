@@ -49,10 +49,11 @@ class ModelTable:
 
     Attributes:
         name: The name in the catalog.
-        source: Gives the rows to load, each once, from the extracts and the tables named in `after`.
+        source: Gives the rows to load, each once, from the extracts and the tables in `after`.
         columns: SQL for each column, over the source and what it takes from its parents.
         required: Columns that must not be null (`missing_value`).
         widths: The most code points for each text column (`too_long`).
+        annotate: Adds, from the extracts, columns that only the checks need.
         checks: Conditions that must not be false; the name is the reason.
         unique: Column sets whose non-null values no two source rows may share (`not_unique`).
         parents: By role, the rows that must have been loaded (`<role>_not_loaded`).
@@ -65,6 +66,7 @@ class ModelTable:
     columns: Sequence[str]
     required: Sequence[str] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
+    annotate: Callable[[DataFrame, Registry], DataFrame] | None = None
     checks: Mapping[str, str] = field(default_factory=dict)
     unique: Sequence[Sequence[str]] = ()
     parents: Mapping[str, Parent] = field(default_factory=dict)
@@ -99,7 +101,7 @@ def rebuild(
         args={"namespace": namespace, "home": home},
     )
     for table in model:
-        shown = StructType([f for f in loaded[table.name].schema if f.name not in table.link_columns])
+        shown = loaded[table.name].drop(*table.link_columns).schema
         _publish(spark, f"{namespace}.{table.name}", shown, f"{folder}/{table.name}/verdict=loaded")
     _publish(spark, f"{namespace}.{REFUSED_ROWS}", all_refused.schema, f"{folder}/{REFUSED_ROWS}")
     return _summary(spark, namespace, [table.name for table in model])
@@ -131,7 +133,8 @@ def _load_all(registry: Registry, model: Sequence[ModelTable], folder: str) -> d
 
 def _judge(table: ModelTable, registry: Registry, loaded: Mapping[str, DataFrame]) -> DataFrame:
     """The table's columns for each source row, with its `verdict` and, if refused, why."""
-    source = rows = table.source(registry, *(loaded[name] for name in table.after))
+    source = table.source(registry, *(loaded[name] for name in table.after))
+    rows = table.annotate(source, registry) if table.annotate else source
     faults = {
         "missing_value": any_null(*table.required),
         "too_long": " OR ".join(f"length({name}) > {most}" for name, most in table.widths.items()),
@@ -170,7 +173,9 @@ def _summary(spark: SparkSession, namespace: str, names: Sequence[str]) -> DataF
         spark.range(1).select(F.explode(F.lit(names)).alias("table_name")),
         spark.table(f"{namespace}.{REFUSED_ROWS}").selectExpr("table_name", "false AS is_loaded"),
         *(
-            spark.table(f"{namespace}.{name}").selectExpr(f"'{name}' AS table_name", "true AS is_loaded")
+            spark.table(f"{namespace}.{name}").selectExpr(
+                f"'{name}' AS table_name", "true AS is_loaded"
+            )
             for name in names
         ),
     ]

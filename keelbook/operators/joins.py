@@ -12,17 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key with the given aggregates, fit to be joined to a skewed table.
+def spread(keys: Sequence[str]) -> Column:
+    """An extra grouping column for a table that is about to be joined on `keys`.
 
-    Spark splits a hot join key only if both sides come straight from a shuffle. A plain `groupBy`
-    on the join key would hand its partitions to the join and so rule that out. Grouping by a hash
-    of the key as well gives the same rows, and the join its own shuffle.
+    Spark splits a hot join key only if both sides come straight from a shuffle. An aggregation or
+    window on just the join key would hand its partitions to the join and so rule that out. Adding
+    a hash of the key changes no group, and gives the join a shuffle of its own.
     """
-    spread = F.xxhash64(*keys).alias("_spread")
+    return F.expr(f"xxhash64({', '.join(keys)}) AS _spread")
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key with the given aggregates, fit to be joined to a skewed table."""
     if aggregates:
-        return rows.groupBy(*keys, spread).agg(*aggregates).drop("_spread")
-    return rows.select(*keys, spread).distinct().drop("_spread")
+        return rows.groupBy(*keys, spread(keys)).agg(*aggregates).drop("_spread")
+    return _distinct_keys(rows, keys).drop("_spread")
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,8 +41,18 @@ def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
 
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """All rows, with a column `flag`, never null, that says whether the key occurs in `other`."""
-    found = per_key(other, keys).withColumn(flag, F.lit(True))
-    return rows.join(found, list(keys), "left").withColumn(flag, F.isnotnull(flag))
+    return _flag(rows, per_key(other, keys), flag)
+
+
+def flag_stored(batch: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """`flag_matches` for a batch that is cheap to read twice and much smaller than the table.
+
+    The table is first cut down to the batch's keys. It is shuffled at most once, and not at all if
+    Spark knows the batch to be small.
+    """
+    asked = _distinct_keys(batch, keys)
+    found = _distinct_keys(table, keys).join(asked, asked.columns, "left_semi")
+    return _flag(batch, found.drop("_spread"), flag)
 
 
 def shared_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,3 +64,12 @@ def shared_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys, spread(keys)).distinct()
+
+
+def _flag(rows: DataFrame, found: DataFrame, flag: str) -> DataFrame:
+    marked = found.withColumn(flag, F.lit(True))
+    return rows.join(marked, found.columns, "left").withColumn(flag, F.isnotnull(flag))

@@ -5,13 +5,22 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keelbook.session import max_group_rows
+from keelbook.session import SHUFFLE_PARTITIONS, max_group_rows
 from keelbook.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
 # Group sizes are estimated from about this many rows of a group that is just at the limit.
 _ROWS_SEEN_AT_LIMIT = 1000
+# What a row takes in Parquet, roughly.
+_ROW_BYTES = 40
+
+
+def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group must be split. Input that is small as a whole is not even read."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = int(str(size)) <= max_group_rows(rows.sparkSession) * _ROW_BYTES
+    return not is_small and not large_groups(rows, keys).isEmpty()
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,6 +35,12 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.where(F.col("count") > limit * share).drop("count")
 
 
+def range_bounds(rows: DataFrame, column: str, n_ranges: int) -> list:
+    """The rising values that cut a column into about equal ranges, each the last of its range."""
+    shares = [n / n_ranges for n in range(1, n_ranges)]
+    return (rows.agg(F.percentile_approx(column, shares)).first()[0] or []) if shares else []
+
+
 def numbered(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
     """The rows in order, numbered from 1 without gaps.
 
@@ -74,10 +89,11 @@ def with_preceding(
     """
     totals, latest = dict(totals or {}), dict(latest or {})
     valued = rows.withColumns(totals | latest)
-    if large_groups(rows if sized_by is None else sized_by, keys).isEmpty():
-        return valued.withColumns(_before(Window.partitionBy(*keys).orderBy(*order), totals, latest))
+    if not has_large_group(rows if sized_by is None else sized_by, keys):
+        in_group = Window.partitionBy(*keys).orderBy(*order)
+        return valued.withColumns(_before(in_group, totals, latest))
 
-    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     ranges = valued.repartitionByRange(n_slices, *keys, *order).sortWithinPartitions(*keys, *order)
     sliced = _freeze(ranges).withColumn("_group", F.struct(*keys))
     in_slice = Window.partitionBy("_slice", "_group").orderBy("_position")

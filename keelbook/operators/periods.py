@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelbook.operators.joins import spread
+
 # A period is covered by aligned blocks of these many days, so even centuries take few rows.
 _BLOCK_DAYS = (1, 64, 4096)
 
@@ -45,11 +47,11 @@ def furthest_reach(periods: DataFrame, keys: Sequence[str], first: str, last: st
     step, the answer is `reach`. Steps of a key do not overlap, and a period that reaches no
     further than an earlier one adds none.
     """
-    by_day = Window.partitionBy(*keys).orderBy("since")
+    by_day = Window.partitionBy(*keys, "_spread").orderBy("since")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     steps = (
         periods.dropna(subset=[*keys, first, last])
-        .groupBy(*keys, F.col(first).alias("since"))
+        .groupBy(*keys, spread(keys), F.col(first).alias("since"))
         .agg(F.max(last).alias("reach"))
         .withColumn("earlier_reach", F.max("reach").over(earlier))
         .where("earlier_reach IS NULL OR reach > earlier_reach")
@@ -91,6 +93,20 @@ def overlapping_pairs(
     )
 
 
+def entangled_periods(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """The distinct periods that begin inside an earlier one or reach past the next one's start.
+
+    Every period that overlaps another is among them, and in ordinary data few others are, so this
+    one sort spares the exact tests most of their input.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(start, end)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    distinct = rows.where(f"{end} IS NOT NULL").select(*keys, start, end).distinct()
+    neighbours = {"_reach": F.max(end).over(earlier), "_next": F.lead(start).over(in_order)}
+    tested = distinct.withColumns(neighbours)
+    return tested.where(f"{start} < _reach OR _next < {end}").drop(*neighbours)
+
+
 def overlapping_periods(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """The periods in some pair of `overlapping_pairs`, once or twice, without forming the pairs.
 
@@ -99,8 +115,7 @@ def overlapping_periods(rows: DataFrame, keys: Sequence[str], start: str, end: s
     `b` at that minimum. A running maximum from the left and minimum from the right do the rest.
     """
     period = [*keys, start, end]
-    distinct = rows.where(f"{end} IS NOT NULL").select(*period).distinct()
-    roles = distinct.selectExpr(
+    roles = entangled_periods(rows, keys, start, end).selectExpr(
         "*", f"stack(2, {start}, true, least({start}, {end}), false) AS (_place, _is_first)"
     )
     line = Window.partitionBy(*keys)

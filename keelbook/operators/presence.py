@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.functions.rules import first_fault
-from keelbook.operators.joins import flag_matches
+from keelbook.operators.joins import flag_stored
 from keelbook.operators.ordering import with_preceding
 from keelbook.sources.workspace import stage
 
@@ -43,10 +43,22 @@ def decide_by_presence(
             duplicate="adds AND coalesce(is_present, is_stored)",
             not_found="NOT adds AND NOT coalesce(is_present, is_stored)",
         )
-        ordered = with_preceding(open_requests, keys, [order], latest={"is_present": leaves_present})
-        return ordered.select(*open_requests.columns, F.coalesce(clash, "objection").alias("reason"))
+        ordered = with_preceding(
+            flag_stored(open_requests, stored, keys, "is_stored"),
+            keys,
+            [order],
+            latest={"is_present": leaves_present},
+            sized_by=open_requests,
+        )
+        reason = F.coalesce(clash, "objection").alias("reason")
+        return ordered.select(*open_requests.columns, reason)
+
+    return decide_open(requests, decide)
+
 
-    return decide_open(flag_matches(requests, stored, keys, "is_stored"), decide)
+def accepted_inserts(decided: DataFrame) -> DataFrame:
+    """All accepted inserts, also those that a later delete has undone."""
+    return decided.where("reason IS NULL AND adds")
 
 
 def surviving_inserts(decided: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

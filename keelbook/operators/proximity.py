@@ -65,7 +65,10 @@ def _linked_cubes(placed: DataFrame, side: float, metres: float) -> DataFrame:
     Two cells are apart if the boxes around their points are, and linked if a point taken from
     each are close. Only cells that neither test settles are cut finer and tested again.
     """
-    gaps = (f"greatest(0, first.low_{a} - second.high_{a}, second.low_{a} - first.high_{a})" for a in _AXES)
+    gaps = (
+        f"greatest(0, first.low_{axis} - second.high_{axis}, second.low_{axis} - first.high_{axis})"
+        for axis in _AXES
+    )
     may_touch = f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) < {_chord(metres) + _NOISE}D"
     members = ([f"{cell}.member.{name}" for name in _POINT] for cell in ("first", "second"))
     is_linked = distance_metres(*members) < metres
@@ -107,7 +110,7 @@ def _grid_neighbours(placed: DataFrame, reach: float) -> DataFrame:
     """Items `first < second`, once each, among them all that are within `reach` on every axis."""
     side = 4.0 * reach
     touched = (
-        f"explode(sequence(floor(({a} - {reach}) / {side}), floor(({a} + {reach}) / {side}))) AS {a}"
+        f"explode(sequence(floor(({a} - {reach}) / {side}), floor(({a} + {reach}) / {side}))) {a}"
         for a in _AXES
     )
     home = (f"floor({axis} / {side}) AS {axis}" for axis in _AXES)

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.operators.joins import matching
+from keelbook.sources.workspace import stage
 
 
 def top_with_ties(rows: DataFrame, measure: str) -> DataFrame:
     """All rows whose measure equals the highest one.
 
     Comparing with the maximum avoids a ranking window, which would sort all rows in one task.
+    `rows` are read twice; Spark shares a final aggregation's shuffle, but stage anything costlier.
     """
     return rows.where(F.col(measure) == rows.agg(F.max(measure)).scalar())
 
@@ -24,8 +25,10 @@ def divide(
     Matches are counted rather than tested item by item. An empty divisor asks for nothing, so
     every candidate passes, even one without pairs. All three inputs may hold repeats.
     """
-    n_items = divisor.select(*item).distinct().agg(F.count("*")).scalar()
-    matches = matching(pairs.select(subject, *item), divisor, item).distinct()
+    # Stored, the divisor has a known size, so a small one filters the pairs before any shuffle.
+    items = stage(divisor.select(*item).distinct())
+    n_items = items.agg(F.count("*")).scalar()
+    matches = pairs.select(subject, *item).distinct().join(items, list(item), "left_semi")
     tallies = (
         candidates.selectExpr(subject, "true AS is_candidate", "0 AS n_matched")
         .unionByName(matches.selectExpr(subject, "false AS is_candidate", "1 AS n_matched"))

@@ -35,7 +35,7 @@ def approx_active_sailors(registry: Registry) -> DataFrame:
 
 
 def approx_trip_distance_quantiles(registry: Registry) -> DataFrame:
-    """Each boat class's number of trips and its estimated 50th, 90th and 99th distance percentile."""
+    """Each boat class's number of trips and estimated 50th, 90th and 99th distance percentile."""
     boats = registry.records("boats", "boat_class").where("boat_class IS NOT NULL")
     measured = registry.rows("trips").dropna(subset=ROUTE)
     trips = measured.select("trip_id", *BOAT_KEY, distance_km(ORIGIN, DESTINATION).alias("km"))
@@ -47,7 +47,9 @@ def approx_trip_distance_quantiles(registry: Registry) -> DataFrame:
             F.count("*").alias("n_trips"),
             F.percentile_approx("km", [0.5, 0.9, 0.99], _RANK_ACCURACY).alias("km"),
         )
-        .selectExpr("boat_class", "n_trips", "km[0] AS p50_km", "km[1] AS p90_km", "km[2] AS p99_km")
+        .selectExpr(
+            "boat_class", "n_trips", "km[0] AS p50_km", "km[1] AS p90_km", "km[2] AS p99_km"
+        )
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.functions.sailors import full_name
-from keelbook.operators.joins import flag_matches, matching, per_key, union_all, unmatched
+from keelbook.operators.joins import matching, per_key, union_all, unmatched
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import BOAT_KEY, RESERVATION_KEY
 
@@ -26,11 +26,9 @@ def boats_never_sailed(registry: Registry) -> DataFrame:
 
 def boats_idle_rows(registry: Registry) -> DataFrame:
     """A boat's name once per reservation without a trip, and once if it was never reserved."""
-    reservations = flag_matches(
-        registry.records("reservations"), registry.rows("trips"), RESERVATION_KEY, "is_sailed"
-    )
+    tripless = unmatched(registry.records("reservations"), registry.rows("trips"), RESERVATION_KEY)
     boats = registry.records("boats", "boat_name")
-    unsailed = reservations.where("NOT is_sailed").join(boats, list(BOAT_KEY))
+    unsailed = tripless.join(boats, list(BOAT_KEY))
     never_reserved = unmatched(boats, registry.rows("reservations"), BOAT_KEY)
     return union_all([unsailed, never_reserved]).selectExpr("boat_name AS name")
 

@@ -1,4 +1,4 @@
-"""The networks in the registry: sailors who crew together, and ports linked by trips or nearness."""
+"""The registry's networks: sailors who crew together, and ports linked by trips or nearness."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +47,7 @@ def location_rank(registry: Registry, damping: float = 0.85) -> DataFrame:
 
 
 def fewest_legs_from_country(registry: Registry, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """The fewest sailed legs from any port of a country to each location; null if there is no way."""
+    """The fewest sailed legs from a country's ports to each location; null if out of reach."""
     ports = _ports(registry)
     legs = _between(_legs(registry).select("src", "dst").distinct(), ports)
     reached = hop_counts(ports, legs, ports.where(F.col("country_name") == country))

@@ -95,7 +95,7 @@ def boat_position_breaks(registry: Registry) -> DataFrame:
     )
     left_at = ("previous.to_latitude", "previous.to_longitude")
     return (
-        ordered.where("from_latitude != previous.to_latitude OR from_longitude != previous.to_longitude")
+        ordered.where(" OR ".join(f"{here} != {there}" for here, there in zip(ORIGIN, left_at)))
         .withColumn("gap_km", distance_km(left_at, ORIGIN))
         .where("gap_km IS NOT NULL")
         .selectExpr(

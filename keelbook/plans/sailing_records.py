@@ -7,6 +7,7 @@ from keelbook.operators.joins import matching, per_key, union_all, unmatched
 from keelbook.operators.relational import divide, top_with_ties
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import DESTINATION, ORIGIN, POINT, RESERVATION_KEY
+from keelbook.sources.workspace import stage
 
 DEFAULT_COUNTRY = "Portugal"
 DEFAULT_MIN_CERTIFICATES = 2
@@ -55,7 +56,7 @@ def sailors_with_most_tripless_reservations(registry: Registry) -> DataFrame:
     """Every sailor tied for the most places in crews whose reservation has no trip."""
     ashore = unmatched(registry.rows("crew"), registry.rows("trips"), RESERVATION_KEY)
     counts = ashore.select(*RESERVATION_KEY, "sailor").distinct().groupBy("sailor").count()
-    return top_with_ties(counts, "count").select("sailor")
+    return top_with_ties(stage(counts), "count").select("sailor")
 
 
 def longest_total_trip_duration(registry: Registry) -> DataFrame:
@@ -85,7 +86,8 @@ def report(registry: Registry) -> DataFrame:
     for section, question in sections.items():
         answers = question(registry)
         subject, *details = answers.columns
-        parts.append(answers.selectExpr(f"'{section}' AS section", f"{subject} AS subject", *details))
+        tagged = answers.selectExpr(f"'{section}' AS section", f"{subject} AS subject", *details)
+        parts.append(tagged)
     return union_all(parts)
 
 

@@ -1,9 +1,10 @@
 """The trip view: every trip with its end points, its boat and their three countries."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.operators.joins import matching
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import BOAT_KEY, DESTINATION, ORIGIN, POINT
 
@@ -11,22 +12,35 @@ VIEW_NAME = "trip_info"
 TRIP_COLUMNS = (*BOAT_KEY, *ORIGIN, *DESTINATION, "takeoff")
 
 
-def describe_trips(trips: DataFrame, registry: Registry) -> DataFrame:
-    """`trip_id` and the view's columns for trips whose places, boat and countries are all known."""
+class Dimensions(NamedTuple):
+    """The locations and boats whose country is known, each once and with that country's code."""
+
+    ports: DataFrame
+    boats: DataFrame
+
+
+def dimensions(registry: Registry) -> Dimensions:
+    """Join the countries to the smaller tables first, so the trips need three joins, not six."""
     countries = registry.records("countries", "iso_code")
-    ports = (
-        registry.records("locations", "*")
-        .join(countries, "country_name")
-        .select(*POINT, "iso_code", "country_name", "location_name")
-    )
-    origins = ports.toDF(*ORIGIN, "country_iso_origin", "country_name_origin", "loc_name_origin")
-    destinations = ports.toDF(
-        *DESTINATION, "country_iso_dest", "country_name_dest", "loc_name_dest"
+    ports = registry.records("locations", "*").join(countries, "country_name")
+    boats = registry.rows("boats").join(countries.toDF("country", "country_iso_boat"), "country")
+    return Dimensions(
+        ports.select(*POINT, "iso_code", "country_name", "location_name"),
+        boats.select(*BOAT_KEY, "country_iso_boat").distinct(),
     )
-    located = trips.join(origins, list(ORIGIN)).join(destinations, list(DESTINATION))
+
+
+def describe(trips: DataFrame, known: Dimensions) -> DataFrame:
+    """`trip_id` and the view's columns for trips whose places, boat and countries are all known."""
+
+    def ports(point: tuple[str, str], role: str) -> DataFrame:
+        names = (f"country_iso_{role}", f"country_name_{role}", f"loc_name_{role}")
+        return known.ports.toDF(*point, *names)
+
     return (
-        matching(located, registry.rows("boats"), BOAT_KEY)
-        .join(countries.toDF("country", "country_iso_boat"), "country")
+        trips.join(known.boats, list(BOAT_KEY))
+        .join(ports(ORIGIN, "origin"), list(ORIGIN))
+        .join(ports(DESTINATION, "dest"), list(DESTINATION))
         .selectExpr(
             "trip_id",
             "country_iso_origin",
@@ -45,7 +59,7 @@ def describe_trips(trips: DataFrame, registry: Registry) -> DataFrame:
 
 def trip_info(registry: Registry) -> DataFrame:
     """One row per fully known trip; different trips that look alike all stay."""
-    return describe_trips(registry.records("trips", *TRIP_COLUMNS), registry).drop("trip_id")
+    return describe(registry.records("trips", *TRIP_COLUMNS), dimensions(registry)).drop("trip_id")
 
 
 def publish(registry: Registry) -> DataFrame:

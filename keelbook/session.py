@@ -11,6 +11,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_GROUP_ROWS = "spark.keelbook.maxGroupRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULTS = {
     # A group with more rows than this is split over several tasks.

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelbook.operators.joins import unmatched
+from keelbook.operators.joins import union_all, unmatched
 from keelbook.sources.registry import Registry, as_stored
 from keelbook.sources.schema import DATE_INTERVALS, TABLES
 from keelbook.sources.store import Store
@@ -46,22 +46,29 @@ class Ledger:
         return rows.join(self.store.read(log), key, "left_anti") if log in self.store else rows
 
     def commit(self, deltas: Mapping[str, Delta], logs: Mapping[str, DataFrame]) -> None:
-        """Change tables and extend logs in one step. A stored table that only grows is appended to."""
-        current = self.current()
+        """Change tables and extend logs in one step.
+
+        A table is rewritten only if it loses rows or is not in the store yet.
+        """
         replace, append = {}, dict(logs)
         for name, delta in deltas.items():
-            added = delta.added and as_stored(name, delta.added.select(*TABLES[name].columns))
-            if name in self.store and all(removed.isEmpty() for removed in delta.removed):
-                if added:
-                    append[name] = added
-                continue
-            kept = current.records(name, "*")
-            for removed in delta.removed:
-                kept = unmatched(kept, removed, removed.columns)
-            kept = as_stored(name, kept.select(*TABLES[name].columns))
-            replace[name] = kept.union(added) if added else kept
+            parts = [] if delta.added is None else [delta.added]
+            only_grows = name in self.store and all(keys.isEmpty() for keys in delta.removed)
+            if not only_grows:
+                parts.append(self._without(name, delta.removed))
+            if parts:
+                rows = union_all(part.select(*TABLES[name].columns) for part in parts)
+                (append if only_grows else replace)[name] = as_stored(name, rows)
         self.store.commit(replace, append)
 
+    def _without(self, name: str, removed: Sequence[DataFrame]) -> DataFrame:
+        """A table's records, less the removed ones. Only an extract can still hold copies."""
+        current = self.current()
+        kept = current.rows(name) if name in self.store else current.records(name, "*")
+        for keys in removed:
+            kept = unmatched(kept, keys, keys.columns)
+        return kept
+
     def _open_table(self, name: str) -> DataFrame:
         if name in self.store:
             return self.store.read(name)

@@ -62,4 +62,4 @@ def from_stored(name: str, rows: DataFrame) -> DataFrame:
 
 def as_stored(name: str, rows: DataFrame) -> DataFrame:
     """Rename a table's columns back to their spelling in the files."""
-    return rows.withColumnsRenamed({f.name: f.stored_as for f in TABLES[name].fields if f.stored_as})
+    return rows.withColumnsRenamed({f.name: f.stored_name for f in TABLES[name].fields})

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelbook.operators.ordering import range_bounds
+from keelbook.session import SHUFFLE_PARTITIONS
 from keelbook.sources.files import Files
 from keelbook.sources.registry import Registry, as_stored, from_stored
 from keelbook.sources.schema import TABLES
@@ -51,6 +53,7 @@ class Backfill:
             self._files.move(draft, self._waiting)
         self._files.make_folder(self._arrived)
         self.stream = read_feed(registry.spark, table, self._arrived)
+        self.n_splits = registry.rows(table).rdd.getNumPartitions()
 
     def deliver(self) -> bool:
         """Move the next delivery into the feed; false if none is left."""
@@ -65,7 +68,9 @@ class Backfill:
 
 def run_to_end(flow: Flow, backfills: Sequence[Backfill]) -> None:
     """Run a flow until it has taken in all deliveries, each before the next one arrives."""
-    query = flow.start()
+    # Each state partition costs files in every batch, so a small extract gets only a few.
+    most = int(flow.store.spark.conf.get(SHUFFLE_PARTITIONS))
+    query = flow.start(min(most, 2 * sum(backfill.n_splits for backfill in backfills)))
     try:
         query.processAllAvailable()
         while any([backfill.deliver() for backfill in backfills]):
@@ -79,7 +84,6 @@ def _delivery(rows: DataFrame, n_batches: int, order: str | None) -> Column:
     if order is None:
         number = F.monotonically_increasing_id() % n_batches
     else:
-        shares = [n / n_batches for n in range(1, n_batches + 1)]
-        bounds = rows.agg(F.percentile_approx(order, shares)).first()[0] or []
-        number = sum(((F.col(order) > bound).cast("long") for bound in bounds[:-1]), F.lit(0))
+        bounds = range_bounds(rows, order, n_batches)
+        number = sum(((F.col(order) > bound).cast("long") for bound in bounds), F.lit(0))
     return F.lpad(number.cast("string"), len(str(n_batches)), "0")

@@ -3,16 +3,27 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelbook.operators.joins import matching
+from keelbook.session import SHUFFLE_PARTITIONS
 from keelbook.sources.store import Store
 from keelbook.sources.workspace import stage
 
 _LAST_BATCH = "last_batch"
+_STARTING = Lock()
+
+# Rows may be months late, so no watermark ever clears the state; it is kept on disk, not the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # A keyed table is rewritten whole once it is spread over more folders than this.
 MAX_REVISIONS = 50
@@ -54,36 +65,42 @@ class Flow:
     Attributes:
         stream: The streaming rows.
         store: Holds the tables, and the stream's checkpoint beside them.
-        additions: Gives, for a batch, the rows to add to each table.
-        keyed: The one table among them, if any, whose rows replace those with their key.
-        output_mode: `update` if the stream is an aggregation.
+        additions: Gives, for a batch, the rows to add to each table. Without it, the stream is an
+            aggregation whose changed rows go straight to `keyed`.
+        keyed: The one table, if any, whose added rows replace those with their key.
     """
 
     stream: DataFrame
     store: Store
-    additions: Callable[[DataFrame], Mapping[str, DataFrame]]
+    additions: Callable[[DataFrame], Mapping[str, DataFrame]] | None = None
     keyed: KeyedTable | None = None
-    output_mode: str = "append"
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume; the arguments are those of `DataStreamWriter.trigger`."""
+    def start(self, state_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume, with the trigger arguments of `DataStreamWriter.trigger`.
+
+        The first start fixes `state_partitions` for good; it defaults to the shuffle partitions.
+        """
         writer = (
-            self.stream.writeStream.outputMode(self.output_mode)
+            self.stream.writeStream.outputMode("append" if self.additions else "update")
             .option("checkpointLocation", f"{self.store.root}/checkpoint")
             .foreachBatch(self._commit_batch)
         )
-        with _state_settings(self.store.spark):
+        with _state_settings(self.store.spark, state_partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _commit_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Commit a batch's rows together with its id, so that a repeat of it can be skipped."""
         store = self.store
-        # Even a repeated batch must be read, for Spark to advance its state. Reading it back in
-        # the store's session restores adaptive execution, which stateful streams switch off.
-        batch = stage(rows, store.spark)
         if batch_id <= store.progress.get(_LAST_BATCH, -1):
+            # Spark advances its own state only by computing the batch.
+            rows.write.format("noop").mode("append").save()
             return
-        additions = dict(self.additions(batch))
+        if self.additions:
+            # In the store's session the batch is joined with adaptive execution, which splits hot
+            # keys; the session of a stateful stream has that switched off.
+            additions = dict(self.additions(stage(rows, store.spark)))
+        else:
+            additions = {self.keyed.name: rows}
         if self.keyed:
             additions[self.keyed.name] = self.keyed.revise(store, additions[self.keyed.name])
         store.commit(append=additions, progress={_LAST_BATCH: batch_id})
@@ -92,24 +109,20 @@ class Flow:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Settings for a starting stream, where the deployment has made none.
-
-    No watermark ever clears the state, since rows may be months late, so it is kept on disk rather
-    than on the heap, in one partition per core.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Hold the settings for a stream's state just while it starts and takes its copy of them."""
+    with _STARTING:
+        wanted = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
+        if partitions:
+            wanted[SHUFFLE_PARTITIONS] = str(partitions)
+        before = {name: spark.conf.get(name, None) for name in wanted}
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.loads import text_rows
+from keelbook.operators.copies import without_copies
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import LOCATIONS, POINT
 from keelbook.sources.store import Store
@@ -38,5 +39,5 @@ def location_load_flow(load_rows: DataFrame, registry: Registry, store: Store) -
         )
         return {LOADED_LOCATIONS.name: winners, text_rows.REFUSED_ROWS: text_rows.refused(checked)}
 
-    parsed = text_rows.parse(load_rows, LOCATIONS).dropDuplicates(["load_id"])
+    parsed = without_copies(text_rows.parse(load_rows, LOCATIONS), "load_id")
     return Flow(parsed, store, additions, LOADED_LOCATIONS)

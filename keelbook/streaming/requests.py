@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from keelbook.changes import crews, sailors
 from keelbook.changes.forms import ADD_TO_CREW, with_job
 from keelbook.changes.outcomes import OUTCOME_LOG, outcomes
-from keelbook.operators.joins import flag_matches, matching, union_all, unmatched
+from keelbook.operators.copies import without_copies
+from keelbook.operators.joins import flag_matches, flag_stored, matching, union_all, unmatched
 from keelbook.sources.registry import Registry, as_stored
-from keelbook.sources.schema import CREW, CREW_KEY, SAILORS
+from keelbook.sources.schema import CREW, CREW_KEY, SAILORS, TABLES
 from keelbook.sources.store import Store
 from keelbook.sources.workspace import stage
 from keelbook.streaming.flow import Flow, KeyedTable
@@ -27,11 +28,9 @@ _HOUR_START = """make_timestamp_ntz(
 
 def request_traffic_flow(requests: DataFrame, store: Store) -> Flow:
     """Keep hourly counts of views, changes and unknown actions per page, correcting past hours."""
-    once = requests.select("request_id", "submitted_at", "page", "form_action").dropDuplicates(
-        ["request_id"]
-    )
+    visits = requests.select("request_id", "submitted_at", "page", "form_action")
     counts = (
-        with_job(once)
+        with_job(without_copies(visits, "request_id"))
         .groupBy(F.expr(f"{_HOUR_START} AS hour_start"), "page")
         .agg(
             F.expr("count_if(form_action = '') AS n_views"),
@@ -39,7 +38,7 @@ def request_traffic_flow(requests: DataFrame, store: Store) -> Flow:
             F.expr("count_if(form_action != '' AND job IS NULL) AS n_unknown"),
         )
     )
-    return Flow(counts, store, lambda changed: {TRAFFIC.name: changed}, TRAFFIC, "update")
+    return Flow(counts, store, keyed=TRAFFIC)
 
 
 def sailor_change_flow(requests: DataFrame, registry: Registry, store: Store) -> Flow:
@@ -55,7 +54,7 @@ def sailor_change_flow(requests: DataFrame, registry: Registry, store: Store) ->
 
     def additions(batch: DataFrame) -> dict[str, DataFrame]:
         before = REGISTER.read(store, only=batch)
-        flagged = flag_matches(batch, referenced, SAILORS.key, "is_referenced")
+        flagged = flag_stored(batch, referenced, SAILORS.key, "is_referenced")
         decided = sailors.decide(flagged, before.where("is_present"))
         return {REGISTER.name: _changed_sailors(decided, before), OUTCOME_LOG: outcomes(decided)}
 
@@ -69,7 +68,7 @@ def current_sailors(store: Store) -> DataFrame:
 
 
 def sailor_changes(store: Store) -> DataFrame:
-    """Each email that `sailor_change_flow` has changed: how it stands, and after how many changes."""
+    """Each email that `sailor_change_flow` has changed: how it stands, after how many changes."""
     return (
         REGISTER.read(store)
         .where("n_changes > 0")
@@ -85,14 +84,15 @@ def crew_authorisation_flow(requests: DataFrame, registry: Registry, store: Stor
     """Write each new crew row once, and keep the requests that are invalid or already met aside."""
 
     def additions(batch: DataFrame) -> dict[str, DataFrame]:
-        stored = matching(registry.rows("crew"), batch, CREW_KEY)
-        checked = flag_matches(crews.check_adds(batch, registry), stored, CREW_KEY, "is_stored")
+        known = _named_in(batch, registry)
+        checked = crews.check_adds(batch, known)
+        checked = flag_matches(checked, known.rows("crew"), CREW_KEY, "is_stored")
         reason = F.expr("coalesce(reason, if(is_stored, 'duplicate', objection))")
         judged = stage(checked.select("request_id", *CREW.columns, reason.alias("reason")))
         valid = judged.where("reason IS NULL").drop("reason")
         new = valid.select(*CREW.columns).distinct()
         if CREW_REQUESTS in store:
-            new = unmatched(new, store.read(CREW_REQUESTS), CREW_KEY)
+            new = unmatched(new, matching(store.read(CREW_REQUESTS), new, CREW_KEY), CREW_KEY)
         return {
             NEW_CREW: as_stored("crew", new),
             CREW_REQUESTS: valid,
@@ -103,11 +103,21 @@ def crew_authorisation_flow(requests: DataFrame, registry: Registry, store: Stor
 
 
 def crew_authorisations(store: Store) -> DataFrame:
-    """Each crew row that `crew_authorisation_flow` has added, its first request and their number."""
+    """Each crew row added by `crew_authorisation_flow`, with its first request and their number."""
     tallies = (F.expr("min(request_id) AS first_request_id"), F.expr("count(*) AS n_requests"))
     return store.read(CREW_REQUESTS).groupBy(*CREW_KEY).agg(*tallies)
 
 
+def _named_in(batch: DataFrame, registry: Registry) -> Registry:
+    """Only the records that a batch of crew requests names, so that no whole table is shuffled."""
+    keys = batch.withColumn("email", F.col("sailor"))
+
+    def open_table(name: str) -> DataFrame:
+        return as_stored(name, matching(registry.rows(name), keys, TABLES[name].key))
+
+    return Registry(registry.spark, open_table)
+
+
 def _changed_sailors(decided: DataFrame, before: DataFrame) -> DataFrame:
     """The register's new row for each email with an accepted request."""
     last = "max_by(struct(firstname, surname, subtypes, adds AS is_present), request_id) AS last"

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelbook.operators.copies import without_copies
 from keelbook.operators.joins import matching, union_all
 from keelbook.operators.periods import overlapping_pairs
 from keelbook.plans import trip_view
+from keelbook.session import concurrently
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import RESERVATION_KEY
 from keelbook.sources.store import Store
@@ -22,8 +24,10 @@ _PERIOD = ("trip_id", *RESERVATION_KEY, "takeoff", "arrival")
 
 def trip_info_flow(trips: DataFrame, registry: Registry, store: Store) -> Flow:
     """Add each arriving trip, once, to a stored copy of the trip view."""
-    new_trips = trips.select("trip_id", *trip_view.TRIP_COLUMNS).dropDuplicates(["trip_id"])
-    return Flow(new_trips, store, lambda new: {TRIP_INFO: trip_view.describe_trips(new, registry)})
+    prepared = concurrently(store.spark, stage, trip_view.dimensions(registry))
+    dimensions = trip_view.Dimensions(*prepared)
+    new_trips = without_copies(trips.select("trip_id", *trip_view.TRIP_COLUMNS), "trip_id")
+    return Flow(new_trips, store, lambda new: {TRIP_INFO: trip_view.describe(new, dimensions)})
 
 
 def overlap_alert_flow(trips: DataFrame, store: Store) -> Flow:
@@ -39,7 +43,7 @@ def overlap_alert_flow(trips: DataFrame, store: Store) -> Flow:
             earlier = stage(matching(store.read(SEEN_TRIPS), new, RESERVATION_KEY))
         return {ALERTS: new_clashes(new, earlier), SEEN_TRIPS: new}
 
-    return Flow(trips.select(*_PERIOD).dropDuplicates(["trip_id"]), store, additions)
+    return Flow(without_copies(trips.select(*_PERIOD), "trip_id"), store, additions)
 
 
 def new_clashes(new: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -75,7 +79,7 @@ def reservation_usage_flow(reservations: DataFrame, trips: DataFrame, store: Sto
     """
     bookings = reservations.withColumn("is_booked", F.lit(True))
     usage = (
-        union_all([bookings, trips.select(*_PERIOD).dropDuplicates(["trip_id"])])
+        union_all([bookings, without_copies(trips.select(*_PERIOD), "trip_id")])
         .groupBy(*RESERVATION_KEY)
         .agg(
             F.expr("max(responsible) AS responsible"),
@@ -86,4 +90,4 @@ def reservation_usage_flow(reservations: DataFrame, trips: DataFrame, store: Sto
         )
     )
     booked = usage.where("is_booked").drop("is_booked")
-    return Flow(booked, store, lambda changed: {USAGE.name: changed}, USAGE, output_mode="update")
+    return Flow(booked, store, keyed=USAGE)

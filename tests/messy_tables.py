@@ -18,6 +18,8 @@ WATERS = ["J1", "J2", "J3"]
 PADDING = [" ", "\t\n", "\x1f", "\x85", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"]
 BAD_DATES = ["2024-02-30", "2024-6-1", "2024", "0000-01-01", "2024-06-01T00", "٢٠٢٤-06-01", "x"]
 BAD_NUMBERS = ["1e1", ".5", "5.", "1,5", "", "--1", "1000", "999.9999995", "9" * 45, "1\n", "NaN"]
+EDGE_LENGTHS = ["0.004", "0.005", "999.995", "-1"]
+EDGE_YEARS = ["+01900", "1899", "2147483648", "2020.0"]
 POINTS = [
     (Decimal(latitude), Decimal(longitude))
     for latitude, longitude in [
@@ -38,7 +40,8 @@ class _Generator(Random):
         self.regulars = [f"s{n}@club.example" for n in range(10)] + ["S0@club.example", "l" * 55]
         self.guests = [f"g{n}@club.example" for n in range(16)]
         self.boats = [(self.choice(COUNTRIES), f"B{n}") for n in range(12)]
-        self.boats += [("Portugal", "twin"), ("Avalon", "twin"), ("Dryland", "D"), ("Atlantis", "A")]
+        self.boats += [("Portugal", "twin"), ("Avalon", "twin")]
+        self.boats += [("Dryland", "D"), ("Atlantis", "A")]
         self.bookings = [self._booking() for _ in range(40)]
 
     def tables(self, n_requests: int) -> Tables:
@@ -52,7 +55,7 @@ class _Generator(Random):
             "boats": [self._boat(*key) for key in boats],
             "certificates": [self._certificate(n) for n in range(70)],
             "reservations": [
-                {**key, "responsible": self._odd(self._person(), None)} for key in self.bookings[:30]
+                key | {"responsible": self._odd(self._person(), None)} for key in self.bookings[:30]
             ],
             "crew": [self._crew_row() for _ in range(110)],
             "trips": [self._trip(n) for n in range(-20, 160)],
@@ -60,7 +63,8 @@ class _Generator(Random):
             "load_rows": [self._load_row(n) for n in range(600)],
         }
         for table in INPUTS:
-            rows = list({tuple(row[k] for k in table.key): row for row in tables[table.name]}.values())
+            by_key = {tuple(row[name] for name in table.key): row for row in tables[table.name]}
+            rows = list(by_key.values())
             rows += self.choices(rows, k=len(rows) // 5) if table.has_copies else []
             tables[table.name] = self.sample(rows, len(rows))
         return tables
@@ -188,7 +192,8 @@ class _Generator(Random):
 
     def _number(self, value: object) -> str:
         long_form = f"{value:+.6f}4{'9' * 40}"
-        return self._odd(self._odd(str(value), long_form, f"{value:012.7f}"), *BAD_NUMBERS, rate=0.02)
+        valid = self._odd(str(value), long_form, f"{value:012.7f}")
+        return self._odd(valid, *BAD_NUMBERS, rate=0.02)
 
     def _key(self, *parts: object) -> str:
         text = "||".join(self._odd(str(part), f" {part}\t") for part in parts)
@@ -200,7 +205,8 @@ class _Generator(Random):
         adds, removes = ("add", "remove") if page == "authorised" else ("create", "delete")
         action = self._odd(adds, removes, rate=0.25 if page in ("reservations", "trips") else 0.5)
         is_calm = page == "reservations" or self.random() < 0.5
-        start, end, country, cni = (self.choice(self.bookings) if is_calm else self.bookings[0]).values()
+        booking = self.choice(self.bookings) if is_calm else self.bookings[0]
+        start, end, country, cni = booking.values()
         start, end, cni = self._date(start), self._date(end), self._odd(cni, "c" * 18, rate=0.02)
         takeoff = self.randrange(-2, 60)
         origin, destination = (self._odd(self.choice(POINTS), (1, 1)) for _ in range(2))
@@ -238,8 +244,8 @@ class _Generator(Random):
                 "cni": f"B{self.randrange(20)}",
                 "boat_name": self._odd("Gull", "", WIDE * 15, "b" * 31),
                 "boat_class": self._odd(self.choice(CLASSES), "?", "k" * 25),
-                "boat_length": self._odd(self._number(10), "0.004", "0.005", "999.995", "-1", rate=0.15),
-                "year_of_registr": self._odd("2020", "+01900", "1899", "2147483648", "2020.0", rate=0.15),
+                "boat_length": self._odd(self._number(10), *EDGE_LENGTHS, rate=0.15),
+                "year_of_registr": self._odd("2020", *EDGE_YEARS, rate=0.15),
                 "picture_url": self._odd(None, "u.png", "u" * 301),
             },
             "locations": {

@@ -98,7 +98,7 @@ class OneByOne:
             "sailors": [(email, *values) for email, values in self.sailors.items()],
             "reservations": [(*key, who) for key, who in self.reservations.items()],
             "date_intervals": [(*period, by) for period, by in self.intervals.items()],
-            "crew": [(*key, *member) for key, crew in self.crews.items() for member in crew.items()],
+            "crew": [(*key, *row) for key, crew in self.crews.items() for row in crew.items()],
             "trips": [
                 (trip["trip_id"], *key, *(trip[name] for name in TRIP_VALUES))
                 for key, trips in self.trips.items()

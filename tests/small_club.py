@@ -93,7 +93,7 @@ def small_club() -> Tables:
         ],
         "boats": [_boat(name) for name in BOATS],
         "certificates": [_certificate(n, *values) for n, values in enumerate(CERTIFICATES)],
-        "reservations": [{**reservation_key(b), "responsible": BOOKINGS[b][3][0]} for b in BOOKINGS],
+        "reservations": [reservation_key(b) | {"responsible": BOOKINGS[b][3][0]} for b in BOOKINGS],
         "crew": [
             {**reservation_key(boat), "sailor": sailor, "is_responsible": place == 0}
             for boat, (*_, crew) in BOOKINGS.items()

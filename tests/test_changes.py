@@ -13,7 +13,7 @@ from keelbook.sources.ledger import Ledger
 from tests.messy_tables import messy_tables
 from tests.one_by_one import JOBS, OneByOne
 from tests.small_club import reservation_key, small_club
-from tests.support import assert_same_rows, read_tables, rows_of, write_tables
+from tests.support import assert_same_rows, read_tables, rows_of, splitting_groups, write_tables
 
 CHANGING_TABLES = ("sailors", "reservations", "date_intervals", "crew", "trips")
 PAGES = {
@@ -26,7 +26,7 @@ PAGES = {
 
 
 def assert_store_equals(spark, data_dir, store_dir, expected: OneByOne) -> None:
-    """The outcomes and the written tables are as expected, and no other table should have changed."""
+    """The outcomes and written tables are as expected, and no other table needed to change."""
     ledger = Ledger.open(spark, data_dir, store_dir)
     log = rows_of(ledger.store.read(OUTCOME_LOG), "request_id", "job", "kind", "reason", "trip_id")
     assert_same_rows([row[:4] for row in log], expected.outcomes)
@@ -155,7 +155,7 @@ def test_new_trips_against_a_stored_one_from_the_first_to_the_fourth(spark, tmp_
     assert reasons(jobs.register_trips(spark, data_dir)) == [reason for _, reason in cases]
 
 
-def test_each_page_sees_the_earlier_changes_of_the_others(spark, tmp_path):
+def test_each_page_sees_the_earlier_changes_of_the_others(spark, tmp_path, for_each):
     key, newcomer = key_fields("b1"), {"email": "s7", "sailor": "s7", "responsible": "s7"}
     names = {"firstname": "Gil", "surname": "Hart", "stype": "Senior"}
     cases = [
@@ -175,4 +175,14 @@ def test_each_page_sees_the_earlier_changes_of_the_others(spark, tmp_path):
         (("authorised", "remove", key | {"sailor": "s1"}), "last_authorised"),
     ]
     data_dir = write_tables(tmp_path, with_requests(small_club(), *(form for form, _ in cases)))
-    assert reasons(jobs.replay_all_requests(spark, data_dir)) == [reason for _, reason in cases]
+
+    def check(n_commits):
+        store_dir = tmp_path / f"store-{n_commits}"
+        outcomes = jobs.replay_all_requests(
+            spark, data_dir, store_dir=store_dir, n_commits=n_commits
+        )
+        assert reasons(outcomes) == [reason for _, reason in cases]
+        assert Ledger.open(spark, data_dir, store_dir).store.version == n_commits
+        assert_store_equals(spark, data_dir, store_dir, OneByOne(read_tables(data_dir)).run())
+
+    for_each([1, 2], check)

@@ -26,5 +26,6 @@ def test_a_result_is_shown_or_written(spark, club_dir, tmp_path, capsys):
     assert "Vega" in capsys.readouterr().out
 
     output = str(tmp_path / "answer")
-    cli.main(["skippers_covering_all_locations", club_dir, "--country", "Spain", "--output", output])
+    options = ["--country", "Spain", "--output", output]
+    cli.main(["skippers_covering_all_locations", club_dir, *options])
     assert sorted(rows_of(spark.read.parquet(output))) == [("s2",), ("s6",)]

@@ -14,14 +14,15 @@ def test_active_sailors_are_within_a_few_percent(spark, messy_dir, sample_dir, f
                FROM crew GROUP BY boat_country, ROLLUP (year(start_date))"""
 
     def check(data_dir):
-        estimates = {row[:2]: row[2] for row in rows_of(jobs.approx_active_sailors(spark, data_dir))}
+        result = jobs.approx_active_sailors(spark, data_dir)
+        estimates = {row[:2]: row[2] for row in rows_of(result)}
         truth = {row[:2]: row[2] for row in run_sql(exact, data_dir)[1]}
         assert estimates == pytest.approx(truth, rel=0.03, abs=1)
 
     for_each([messy_dir, sample_dir], check)
 
 
-def test_distance_quantiles_are_within_half_a_percent_in_rank(spark, messy_dir, sample_dir, for_each):
+def test_distance_quantiles_are_close_in_rank(spark, messy_dir, sample_dir, for_each):
     routes = """SELECT DISTINCT trip_id, boat_class,
                        from_latitude, from_longitude, to_latitude, to_longitude
                 FROM trips t JOIN boats b ON b.country = t.boat_country AND b.cni = t.cni"""

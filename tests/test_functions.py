@@ -15,7 +15,8 @@ CONVERSIONS = {
         "2024-02-29": date(2024, 2, 29),
         "0001-01-01": date.min,
         "9999-12-31": date.max,
-        **dict.fromkeys(["2023-02-29", "0000-01-01", "2024", "2024-1-1", "2024-01-01\n"], "bad_type"),
+        **dict.fromkeys(["2023-02-29", "0000-01-01"], "bad_type"),
+        **dict.fromkeys(["2024", "2024-1-1", "2024-01-01\n"], "bad_type"),
     },
     "int": {
         "-2147483648": -(2**31),

@@ -38,7 +38,8 @@ def test_unused_reservations_rank_above_used_ones(spark, sample_dir):
     scored = rows_of(jobs.predict_unused_reservations(spark, sample_dir))
     assert_same_rows([row[:5] for row in scored], [(*key, key not in sailed) for key in newest])
 
-    unused, used = (np.array([row[5] for row in scored if row[4] is flag]) for flag in (True, False))
+    unused = np.array([chance for *_, is_unused, chance in scored if is_unused])
+    used = np.array([chance for *_, is_unused, chance in scored if not is_unused])
     assert np.mean(unused[:, None] > used) >= 0.7
 
 
@@ -104,7 +105,7 @@ def test_segments_are_tight_and_numbered_by_activity(spark, sample_dir, messy_di
 
 def test_what_happens_after_the_cutoff_changes_no_prediction(spark, messy_dir, tmp_path, for_each):
     tables, cutoff = read_tables(messy_dir), day(5)
-    trips = tables["trips"]
+    trips, labels = tables["trips"], ("is_unused", "actual_days")
 
     def delayed(trip):
         is_scored = trip["arrival"] and cutoff <= trip["takeoff"] <= trip["arrival"]
@@ -119,7 +120,7 @@ def test_what_happens_after_the_cutoff_changes_no_prediction(spark, messy_dir, t
     def check(job):
         other_dir = write_tables(tmp_path / job, {**tables, "trips": other_futures[job]})
         ours, others = (
-            rows_of(getattr(jobs, job)(spark, folder, cutoff=cutoff).drop("is_unused", "actual_days"))
+            rows_of(getattr(jobs, job)(spark, folder, cutoff=cutoff).drop(*labels))
             for folder in (messy_dir, other_dir)
         )
         assert ours and None not in {value for row in ours for value in row}

@@ -76,7 +76,7 @@ def test_merging_the_same_boats_again_changes_nothing(spark, tmp_path):
 def test_ids_lead_back_to_the_records_they_stand_for(spark, club_dir):
     jobs.rebuild_id_key_model(spark, club_dir, namespace="club")
     crossings = spark.sql(
-        """SELECT b.cni, b.flag_iso_code, s.email, s.category, p.is_responsible, o.name, d.name, j.name
+        """SELECT cni, flag_iso_code, email, category, is_responsible, o.name, d.name, j.name
            FROM club.trip t
            JOIN club.reservation r USING (reservation_id)
            JOIN club.participates p USING (reservation_id)
@@ -107,7 +107,11 @@ def test_a_rebuild_keeps_refused_rows_and_replaces_what_a_stopped_one_left(
     counts = rebuild(messy_dir)
     refused = rows_of(spark.table("twice.refused_rows"))
     assert Counter(row[0] for row in refused) == Counter({name: n for name, _, n in counts})
-    countries = {json.loads(r)["country_name"]: why for name, why, r in refused if name == "country"}
+    countries = {
+        json.loads(record)["country_name"]: reason
+        for table, reason, record in refused
+        if table == "country"
+    }
     assert (countries["East"], countries["Void"]) == ("not_unique", "missing_value")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):

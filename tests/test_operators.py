@@ -147,7 +147,8 @@ def test_nearness_at_the_poles_the_date_line_and_between_crowded_harbours(spark,
         assert_same_rows(rows_of(proximity.nearby_pairs(rows, 1852)), expected)
 
     def check_groups():
-        found = groups_of([(row[:2], row[2]) for row in rows_of(proximity.proximity_groups(rows, 1852))])
+        labelled = rows_of(proximity.proximity_groups(rows, 1852))
+        found = groups_of([(row[:2], row[2]) for row in labelled])
         assert found == brute_force.components(points, pairs)
         assert [len(found[crowds[n]]) for n in (0, -1)] == [120, 60]
 

@@ -1,7 +1,5 @@
 """Answers worked out by hand, and the cases in which a question is easy to misread."""
 
-from datetime import date
-
 from keelbook.audits import jobs as audits
 from keelbook.plans import jobs, lookups
 from keelbook.sources.registry import Registry
@@ -33,7 +31,9 @@ def test_the_nine_questions(spark, club_dir, for_each):
 
 
 def test_questions_take_parameters(spark, club_dir):
-    spanish = jobs.boats_by_flag_and_responsible(spark, club_dir, iso_code="ESP", surname_ending="a")
+    spanish = jobs.boats_by_flag_and_responsible(
+        spark, club_dir, iso_code="ESP", surname_ending="ega"
+    )
     assert values(spanish) == ["b3"]
     certified = jobs.sailors_with_min_certificates(spark, club_dir, minimum=1)
     assert values(certified) == ["s1", "s2", "s4"]
