@@ -13,6 +13,7 @@ from keelbook.operators.ordering import range_bounds
 from keelbook.operators.presence import deleted_keys, surviving_inserts
 from keelbook.sources.ledger import Delta, Ledger
 from keelbook.sources.registry import Registry
+from keelbook.sources.workspace import scratch_scope
 
 OUTCOME_LOG = "request_outcomes"
 
@@ -42,8 +43,10 @@ def apply_requests(
     requests = ledger.extracts.rows("form_requests")
     for last_id in [*range_bounds(requests, "request_id", n_commits), None]:
         due = requests if last_id is None else requests.where(F.col("request_id") <= last_id)
-        change = handler(ledger.current(), ledger.unlogged(due, OUTCOME_LOG, "request_id"), forms)
-        ledger.commit(change.deltas, {OUTCOME_LOG: outcomes(change.decided)})
+        pending = ledger.unlogged(due, OUTCOME_LOG, "request_id")
+        with scratch_scope(ledger.store.spark):
+            change = handler(ledger.current(), pending, forms)
+            ledger.commit(change.deltas, {OUTCOME_LOG: outcomes(change.decided)})
     return ledger.store.read(OUTCOME_LOG).where(is_for(*forms))
 
 

@@ -91,6 +91,8 @@ def rebuild(
     home = Files(spark, home).qualified(home)
     folder = f"{home}/load-{uuid.uuid4().hex}"
 
+    for name in (*(table.name for table in model), REFUSED_ROWS):
+        _require_external(spark, f"{namespace}.{name}")
     loaded = _load_all(registry, model, folder)
     refused = (f"{folder}/{table.name}/verdict=refused" for table in model)
     all_refused = spark.read.schema(_REFUSED_SCHEMA).parquet(*refused)
@@ -162,6 +164,12 @@ def _judge(table: ModelTable, registry: Registry, loaded: Mapping[str, DataFrame
     )
 
 
+def _require_external(spark: SparkSession, name: str) -> None:
+    """Dropping a managed table would delete its files, and no rebuild makes such a table."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} was not made by a rebuild; drop it or choose another namespace")
+
+
 def _publish(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)

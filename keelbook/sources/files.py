@@ -49,6 +49,10 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this run has made."""
+        self._system.delete(self._path(folder), True)
+
     def remove_at_exit(self, folder: str) -> None:
         """Have a folder that this run has just made removed when the application ends."""
         self._system.deleteOnExit(self._path(folder))

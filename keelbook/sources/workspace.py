@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from keelbook.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -39,10 +44,27 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write `rows` as a scratch table and read it back, in `spark` if that is another session.
 
     Unlike a checkpoint, the table lets later steps skip columns and tells Spark its true size, so
-    joins with it are planned on fact. It is removed when the application ends.
+    joins with it are planned on fact. It is removed at the end of the `scratch_scope` that it was
+    made in, or else when the application ends.
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
-    Files(spark, folder).remove_at_exit(folder)
+    if (scoped := _scoped_folders.get()) is None:
+        Files(spark, folder).remove_at_exit(folder)
+    else:
+        scoped.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch tables that this thread staged inside it."""
+    made_here: list[str] = []
+    token = _scoped_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made_here:
+            Files(spark, folder).remove(folder)

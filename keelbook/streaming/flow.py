@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keelbook.operators.joins import matching
 from keelbook.session import SHUFFLE_PARTITIONS
 from keelbook.sources.store import Store
-from keelbook.sources.workspace import stage
+from keelbook.sources.workspace import scratch_scope, stage
 
 _LAST_BATCH = "last_batch"
 _STARTING = Lock()
@@ -95,17 +95,21 @@ class Flow:
             # Spark advances its own state only by computing the batch.
             rows.write.format("noop").mode("append").save()
             return
+        with scratch_scope(store.spark):
+            store.commit(append=self._rows_to_add(rows), progress={_LAST_BATCH: batch_id})
+        if self.keyed and len(store.folders(self.keyed.name)) > MAX_REVISIONS:
+            self.keyed.replace(store, self.keyed.read(store))
+
+    def _rows_to_add(self, rows: DataFrame) -> dict[str, DataFrame]:
         if self.additions:
             # In the store's session the batch is joined with adaptive execution, which splits hot
             # keys; the session of a stateful stream has that switched off.
-            additions = dict(self.additions(stage(rows, store.spark)))
+            tables = dict(self.additions(stage(rows, self.store.spark)))
         else:
-            additions = {self.keyed.name: rows}
+            tables = {self.keyed.name: rows}
         if self.keyed:
-            additions[self.keyed.name] = self.keyed.revise(store, additions[self.keyed.name])
-        store.commit(append=additions, progress={_LAST_BATCH: batch_id})
-        if self.keyed and len(store.folders(self.keyed.name)) > MAX_REVISIONS:
-            self.keyed.replace(store, self.keyed.read(store))
+            tables[self.keyed.name] = self.keyed.revise(self.store, tables[self.keyed.name])
+        return tables
 
 
 @contextmanager

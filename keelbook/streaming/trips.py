@@ -40,7 +40,10 @@ def overlap_alert_flow(trips: DataFrame, store: Store) -> Flow:
     def additions(new: DataFrame) -> dict[str, DataFrame]:
         earlier = new.limit(0)
         if SEEN_TRIPS in store:
-            earlier = stage(matching(store.read(SEEN_TRIPS), new, RESERVATION_KEY))
+            # The bound lets Parquet skip the files that hold only older reservations.
+            oldest = new.agg(F.min("start_date").cast("string")).first()[0]
+            recent = store.read(SEEN_TRIPS).where(F.col("start_date") >= F.lit(oldest).cast("date"))
+            earlier = stage(matching(recent, new, RESERVATION_KEY))
         return {ALERTS: new_clashes(new, earlier), SEEN_TRIPS: new}
 
     return Flow(without_copies(trips.select(*_PERIOD), "trip_id"), store, additions)

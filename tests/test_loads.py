@@ -122,3 +122,11 @@ def test_a_rebuild_keeps_refused_rows_and_replaces_what_a_stopped_one_left(
     counts = rebuild(club_dir)
     assert {("sailor", 6, 0), ("junior", 2, 0), ("valid_for", 7, 0), ("trip", 4, 0)} < set(counts)
     assert spark.table("twice.refused_rows").isEmpty()
+
+
+def test_a_rebuild_does_not_drop_a_table_whose_files_would_go_with_it(spark, club_dir):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(3).write.saveAsTable("taken.boat")
+    with pytest.raises(ValueError, match="taken.boat"):
+        jobs.rebuild_id_key_model(spark, club_dir, namespace="taken")
+    assert spark.table("taken.boat").count() == 3
