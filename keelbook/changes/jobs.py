@@ -8,8 +8,9 @@ the requests that already have an outcome. Without one it starts a new store in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelbook.changes import crews, forms, replay, reservations, sailors, trips
+from keelbook.changes import crews, forms, reservations, sailors, trips
 from keelbook.changes.outcomes import apply_requests
+from keelbook.changes.replay import all_pages
 from keelbook.functions.sailors import sailor_type
 from keelbook.operators.joins import flag_matches, union_all
 from keelbook.sources.ledger import Ledger
@@ -164,5 +165,5 @@ def replay_all_requests(
 ) -> DataFrame:
     """Apply the change requests of all pages in one order; return the outcomes with their job."""
     ledger = Ledger.open(spark, data_dir, store_dir)
-    outcomes = apply_requests(ledger, replay.change, forms.FORMS, n_commits)
+    outcomes = apply_requests(ledger, all_pages.change, forms.FORMS, n_commits)
     return outcomes.select("request_id", "job", "kind", "reason")

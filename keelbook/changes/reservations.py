@@ -75,12 +75,6 @@ def new_periods(offers: DataFrame, registry: Registry) -> Delta:
     return Delta(firsts.join(registry.rows(DATE_INTERVALS.name), list(PERIOD), "left_anti"))
 
 
-def decide(requests: DataFrame, registry: Registry) -> DataFrame:
-    """Decide parsed requests that carry their `objection`."""
-    stored = registry.rows("reservations")
-    return decide_by_presence(requests, stored, RESERVATION_KEY, "request_id")
-
-
 def change(registry: Registry, requests: DataFrame, forms: Sequence[Form]) -> Change:
     """Apply the given forms of the page.
 
@@ -92,7 +86,8 @@ def change(registry: Registry, requests: DataFrame, forms: Sequence[Form]) -> Ch
         parsed.append(_checked_creates(requests, registry))
     if DELETE_RESERVATION in forms:
         parsed.append(parse_deletes(requests))
-    decided = decide(union_all(parsed), registry)
+    stored = registry.rows("reservations")
+    decided = decide_by_presence(union_all(parsed), stored, RESERVATION_KEY, "request_id")
 
     booked = net_delta(decided, RESERVATION_KEY, forms)
     deltas = {"reservations": booked}

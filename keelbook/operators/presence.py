@@ -31,31 +31,33 @@ def decide_open(requests: DataFrame, decide: Callable[[DataFrame], DataFrame]) -
 def decide_by_presence(
     requests: DataFrame, stored: DataFrame, keys: Sequence[str], order: str
 ) -> DataFrame:
-    """Refuse inserts of a present key as `duplicate` and deletes of an absent one as `not_found`.
-
-    After an insert without objection its key is present, whether it was accepted or a duplicate,
-    and likewise for a delete. So a request need only look at the last such one before it.
-    """
+    """Decide all requests against the keys in `stored`; see `presence_verdicts`."""
 
     def decide(open_requests: DataFrame) -> DataFrame:
-        leaves_present = F.expr("if(objection IS NULL, adds, NULL)")
-        clash = first_fault(
-            duplicate="adds AND coalesce(is_present, is_stored)",
-            not_found="NOT adds AND NOT coalesce(is_present, is_stored)",
-        )
-        ordered = with_preceding(
-            flag_stored(open_requests, stored, keys, "is_stored"),
-            keys,
-            [order],
-            latest={"is_present": leaves_present},
-            sized_by=open_requests,
-        )
-        reason = F.coalesce(clash, "objection").alias("reason")
-        return ordered.select(*open_requests.columns, reason)
+        flagged = flag_stored(open_requests, stored, keys, "is_stored")
+        return presence_verdicts(flagged, keys, order, sized_by=open_requests).drop("is_stored")
 
     return decide_open(requests, decide)
 
 
+def presence_verdicts(
+    requests: DataFrame, keys: Sequence[str], order: str, sized_by: DataFrame
+) -> DataFrame:
+    """Add the `reason` to open requests that carry `is_stored`.
+
+    An insert of a present key is a `duplicate`, and a delete of an absent one is `not_found`.
+    After an insert without objection its key is present, whether it was accepted or a duplicate,
+    and likewise for a delete. So a request need only look at the last such one before it.
+    """
+    leaves_present = {"is_present": F.expr("if(objection IS NULL, adds, NULL)")}
+    clash = first_fault(
+        duplicate="adds AND coalesce(is_present, is_stored)",
+        not_found="NOT adds AND NOT coalesce(is_present, is_stored)",
+    )
+    ordered = with_preceding(requests, keys, [order], latest=leaves_present, sized_by=sized_by)
+    return ordered.withColumn("reason", F.coalesce(clash, "objection")).drop("is_present")
+
+
 def accepted_inserts(decided: DataFrame) -> DataFrame:
     """All accepted inserts, also those that a later delete has undone."""
     return decided.where("reason IS NULL AND adds")
