@@ -32,14 +32,17 @@ def recommend(registry: Registry, cutoff: date, n_suggestions: int) -> DataFrame
     past = registry.rows("trips").where(F.col("takeoff") < cutoff).where("skipper IS NOT NULL")
     visits = stage(past.select("skipper", *DESTINATION).toDF("skipper", *POINT).distinct())
 
+    # Places are matched in tiers of doubling size, so even the widest travelled need few rows.
     wanted = (
         visits.join(ports, list(POINT))
         .groupBy("skipper", "area")
-        .agg(F.count("*").alias("n_known"))
-        .withColumn("place", F.expr(f"explode(sequence(1, n_known + {n_suggestions}))"))
+        .agg(F.count("*").alias("n_known"), (F.count("*") + n_suggestions).alias("last_place"))
+        .withColumn("tier", F.expr("explode(sequence(1, length(bin(last_place))))"))
     )
+    offered = _popularity(ports, visits).withColumn("tier", F.expr("length(bin(place))"))
     scores = (
-        wanted.join(_popularity(ports, visits), ["area", "place"])
+        wanted.join(offered, ["area", "tier"])
+        .where("place <= last_place")
         .groupBy("skipper", *POINT)
         .agg(F.expr("max(n_known * share) AS score"))
         .join(visits, ["skipper", *POINT], "left_anti")

@@ -118,8 +118,8 @@ def page_rank(
 
 def _follow(state: DataFrame, moves: DataFrame, aggregates: Sequence[str]) -> DataFrame:
     """Send each node's state along its moves, which include staying put, and combine arrivals."""
-    arrivals = state.join(moves, "node").groupBy(F.expr("dst AS node"))
-    return arrivals.agg(*map(F.expr, aggregates))
+    arrivals = per_key(state.join(moves, "node"), ["dst"], *map(F.expr, aggregates))
+    return arrivals.withColumnRenamed("dst", "node")
 
 
 def _extrapolate(state: DataFrame) -> tuple[DataFrame, float]:

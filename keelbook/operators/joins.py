@@ -25,7 +25,7 @@ def spread(keys: Sequence[str]) -> Column:
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key with the given aggregates, fit to be joined to a skewed table."""
     if aggregates:
-        return rows.groupBy(*keys, spread(keys)).agg(*aggregates).drop("_spread")
+        return rows.groupBy(spread(keys), *keys).agg(*aggregates).drop("_spread")
     return _distinct_keys(rows, keys).drop("_spread")
 
 
