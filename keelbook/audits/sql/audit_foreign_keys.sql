@@ -22,9 +22,11 @@ links(table_name, rule, row_key, parent, value) AS (
                  [reservation_start_date::TEXT, reservation_end_date::TEXT, boat_country, cni]
           FROM keyed_trips
     UNION SELECT 'trips', 'skipper', row_key, 'sailors', [skipper] FROM keyed_trips
-    UNION SELECT 'trips', 'origin', row_key, 'locations', [from_latitude::TEXT, from_longitude::TEXT]
+    UNION SELECT 'trips', 'origin', row_key, 'locations',
+        [from_latitude::TEXT, from_longitude::TEXT]
           FROM keyed_trips
-    UNION SELECT 'trips', 'destination', row_key, 'locations', [to_latitude::TEXT, to_longitude::TEXT]
+    UNION SELECT 'trips', 'destination', row_key, 'locations',
+        [to_latitude::TEXT, to_longitude::TEXT]
           FROM keyed_trips
     UNION SELECT 'trips', 'crosses', row_key, 'waters', [unnest(crosses)] FROM keyed_trips
 ), parents(parent, value) AS (

@@ -24,7 +24,8 @@ tested(table_name, row_key, faults) AS (
     UNION ALL
     SELECT 'certificates', row_key, MAP {
         'boat_class': boat_class IS NULL, 'expiry_date': expiry_date IS NULL,
-        'valid_for': list_bool_or([e.country_name IS NULL OR e.max_length IS NULL FOR e IN valid_for])
+        'valid_for': list_bool_or([e.country_name IS NULL OR e.max_length IS NULL
+            FOR e IN valid_for])
     } FROM keyed_certificates
     UNION ALL
     SELECT 'reservations', row_key, MAP {'responsible': responsible IS NULL} FROM keyed_reservations

@@ -12,7 +12,8 @@ WITH stripped AS (
     FROM stripped
 ), keyed AS (
     SELECT *, len(r) = 4 AND NOT list_contains(r, '') AS has_key,
-           if(has_key, r[1], NULL) AS key_start, r[2] AS key_end, r[3] AS key_country, r[4] AS key_cni,
+           if(has_key, r[1], NULL) AS key_start, r[2] AS key_end, r[3] AS key_country,
+           r[4] AS key_cni,
            start_date AS start_day, end_date AS end_day, takeoff AS takeoff_day,
            left(boat_key, cut - 1) AS boat_country, substr(boat_key, cut + 2) AS boat_cni
     FROM pieces

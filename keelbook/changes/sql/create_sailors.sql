@@ -8,7 +8,8 @@ WITH checked AS (
     FROM ({{_forms}})
     WHERE page = 'sailors' AND form_action = 'create'
 ), decided AS (
-    SELECT *, coalesce(fault, if(request_id > min(request_id) OVER same, 'duplicate', NULL)) AS reason
+    SELECT *, coalesce(fault, if(request_id > min(request_id) OVER same, 'duplicate', NULL))
+        AS reason
     FROM checked
     WINDOW same AS (PARTITION BY email, fault)
 )

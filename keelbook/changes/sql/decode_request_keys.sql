@@ -1,4 +1,5 @@
-WITH forms AS (SELECT DISTINCT f.*, raw FROM ({{_forms}}) f JOIN form_requests raw USING (request_id))
+WITH forms AS (SELECT DISTINCT f.*, raw
+    FROM ({{_forms}}) f JOIN form_requests raw USING (request_id))
 SELECT request_id, field, is_valid, if(is_valid, pieces, NULL) AS pieces
 FROM (
     SELECT request_id, 'rkey' AS field, has_key AS is_valid, r AS pieces

@@ -102,9 +102,12 @@ def rebuild(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :home",
         args={"namespace": namespace, "home": home},
     )
-    for table in model:
+
+    def publish(table: ModelTable) -> None:
         shown = loaded[table.name].drop(*table.link_columns).schema
         _publish(spark, f"{namespace}.{table.name}", shown, f"{folder}/{table.name}/verdict=loaded")
+
+    concurrently(spark, publish, model)
     _publish(spark, f"{namespace}.{REFUSED_ROWS}", all_refused.schema, f"{folder}/{REFUSED_ROWS}")
     return _summary(spark, namespace, [table.name for table in model])
 

@@ -3,7 +3,8 @@ WITH declared(target_table, column_name, kind, width) AS (
            ('boats', 'boat_name', 'text', 30), ('boats', 'boat_class', 'text', 20),
            ('boats', 'boat_length', 'length', NULL), ('boats', 'year_of_registr', 'int', NULL),
            ('boats', 'picture_url', 'text', 300),
-           ('locations', 'latitude', 'latitude', NULL), ('locations', 'longitude', 'longitude', NULL),
+           ('locations', 'latitude', 'latitude', NULL),
+           ('locations', 'longitude', 'longitude', NULL),
            ('locations', 'location_name', 'text', 80), ('locations', 'country_name', 'text', 70),
            ('crew', 'start_date', 'date', NULL), ('crew', 'end_date', 'date', NULL),
            ('crew', 'boat_country', 'text', 70), ('crew', 'cni', 'text', 17),
@@ -22,7 +23,8 @@ SELECT *, CASE
         regexp_full_match(value, '\d{4}-\d\d-\d\d') AND try_cast(value AS DATE) >= '0001-01-01',
         NULL, 'bad_type'
     )
-    WHEN NOT regexp_full_match(value, if(kind = 'int', '[+-]?\d+', '[+-]?\d+(\.\d+)?')) THEN 'bad_type'
+    WHEN NOT regexp_full_match(value, if(kind = 'int', '[+-]?\d+', '[+-]?\d+(\.\d+)?'))
+        THEN 'bad_type'
     WHEN CASE kind
         WHEN 'int' THEN try_cast(value AS INT) IS NULL
         WHEN 'length' THEN try_cast(value AS DECIMAL(5, 2)) IS NULL

@@ -1,11 +1,13 @@
 WITH country AS (
     SELECT *, length(country_name) <= 70 AND length(iso_code) <= 3 AND length(flag) <= 200
-        AND count(*) OVER (PARTITION BY iso_code) = 1 AND count(*) OVER (PARTITION BY flag) = 1 AS ok
+        AND count(*) OVER (PARTITION BY iso_code) = 1
+            AND count(*) OVER (PARTITION BY flag) = 1 AS ok
     FROM countries
 ), class AS (
     SELECT *, length(class_name) <= 30 AND max_length > 0 AS ok FROM boat_classes
 ), boat AS (
-    SELECT *, length(cni) <= 40 AND length(boat_name) <= 80 AND coalesce(length(picture_url), 0) <= 300
+    SELECT *, length(cni) <= 40 AND length(boat_name) <= 80
+        AND coalesce(length(picture_url), 0) <= 300
         AND boat_length > 0 AND year_of_registr >= 1900 AND count(*) OVER (PARTITION BY cni) = 1
         AND country IN (SELECT country_name FROM country WHERE ok)
         AND boat_class IN (SELECT class_name FROM class WHERE ok) AS ok
@@ -20,7 +22,8 @@ WITH country AS (
     FROM locations
 ), water AS (
     SELECT *, length(jurisdiction_name) <= 80 AND length(jurisdiction_type) <= 30
-        AND (country_name IS NULL OR country_name IN (SELECT country_name FROM country WHERE ok)) AS ok
+        AND (country_name IS NULL OR country_name IN (SELECT country_name
+            FROM country WHERE ok)) AS ok
     FROM jurisdictions
 ), reservation AS (
     SELECT DISTINCT *, end_date >= start_date
@@ -37,7 +40,8 @@ WITH country AS (
         AND (start_date, end_date, country, cni) IN (FROM booked)
         AND skipper IN (SELECT email FROM person WHERE ok)
         AND EXISTS (FROM port WHERE ok AND latitude = from_latitude AND longitude = from_longitude)
-        AND EXISTS (FROM port WHERE ok AND latitude = to_latitude AND longitude = to_longitude) AS ok
+        AND EXISTS (FROM port WHERE ok AND latitude = to_latitude
+            AND longitude = to_longitude) AS ok
     FROM ({{_trips}})
 ), crossing AS (
     SELECT is_owned AND code IN (SELECT jurisdiction_code FROM water WHERE ok) AS ok

@@ -21,7 +21,8 @@ WITH country AS (
     SELECT is_owned AND entry.max_length IS NOT NULL
         AND count(*) OVER (PARTITION BY certificate_id, entry.country_name) = 1
         AND entry.country_name IN (SELECT country_name FROM country WHERE ok) AS ok
-    FROM (SELECT DISTINCT certificate_id, ok AS is_owned, unnest(valid_for) AS entry FROM certificate)
+    FROM (SELECT DISTINCT certificate_id, ok AS is_owned, unnest(valid_for) AS entry
+        FROM certificate)
     WHERE entry IS NOT NULL
 ), boat AS (
     SELECT DISTINCT *, length(cni) <= 17 AND length(boat_name) <= 30 AND length(boat_class) <= 20
@@ -45,11 +46,13 @@ WITH country AS (
     SELECT arrival IS NOT NULL AND length(insurance) <= 50 AND length(skipper) <= 50
         AND takeoff >= start_date
         AND count(*) OVER (PARTITION BY start_date, end_date, country, cni, takeoff) = 1
-        AND trip_id NOT IN (SELECT unnest([first_trip_id, second_trip_id]) FROM ({{audit_trip_overlap}}))
+        AND trip_id NOT IN (SELECT unnest([first_trip_id, second_trip_id])
+            FROM ({{audit_trip_overlap}}))
         AND (start_date, end_date, country, cni) IN (FROM booked)
         AND skipper IN (SELECT email FROM person WHERE ok)
         AND EXISTS (FROM port WHERE ok AND latitude = from_latitude AND longitude = from_longitude)
-        AND EXISTS (FROM port WHERE ok AND latitude = to_latitude AND longitude = to_longitude) AS ok
+        AND EXISTS (FROM port WHERE ok AND latitude = to_latitude
+            AND longitude = to_longitude) AS ok
     FROM ({{_trips}})
 )
 SELECT 'country' AS table_name, {{_tally}} FROM country
@@ -61,7 +64,8 @@ UNION ALL SELECT 'boat_class', {{_tally}} FROM class
 UNION ALL SELECT 'sailing_certificate', {{_tally}} FROM certificate
 UNION ALL SELECT 'valid_for', {{_tally}} FROM scope
 UNION ALL SELECT 'boat', {{_tally}} FROM boat
-UNION ALL SELECT 'date_interval', count(DISTINCT (start_date, end_date)), 0 FROM reservation WHERE ok
+UNION ALL SELECT 'date_interval', count(DISTINCT (start_date, end_date)), 0
+    FROM reservation WHERE ok
 UNION ALL SELECT 'reservation', {{_tally}} FROM reservation
 UNION ALL SELECT 'authorised', {{_tally}} FROM member
 UNION ALL SELECT 'trip', {{_tally}} FROM trip

@@ -3,11 +3,14 @@
 from collections import Counter
 from datetime import datetime
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 
 from keelbook.changes import jobs
+from keelbook.changes.judges import CrewJudge, TripJudge
 from keelbook.changes.outcomes import OUTCOME_LOG
+from keelbook.operators import sequential
 from keelbook.sources.files import Files
 from keelbook.sources.ledger import Ledger
 from tests.messy_tables import messy_tables
@@ -100,7 +103,11 @@ def test_one_kind_of_change(spark, messy_dir, tmp_path, for_each):
     for_each(JOBS.values(), check)
 
 
-def test_mixed_changes_whether_or_not_hot_keys_are_split(spark, messy_dir, tmp_path, for_each):
+def test_mixed_changes_whether_or_not_hot_keys_are_split(
+    spark, messy_dir, tmp_path, monkeypatch, for_each
+):
+    in_slices = Mock(wraps=sequential._judge_in_slices)
+    monkeypatch.setattr(sequential, "_judge_in_slices", in_slices)
     sessions = {"whole": spark, "split": splitting_groups(spark, 60)}
     shorter_dir = write_tables(tmp_path / "shorter", messy_tables(seed=3, n_requests=700))
 
@@ -114,6 +121,7 @@ def test_mixed_changes_whether_or_not_hot_keys_are_split(spark, messy_dir, tmp_p
         assert_store_equals(spark, data_dir, store_dir, expected)
 
     for_each(product(reversed(PAGES), sessions), check)
+    assert {call.args[1].judge for call in in_slices.call_args_list} == {CrewJudge, TripJudge}
 
 
 def test_a_stopped_run_leaves_no_trace_and_later_runs_apply_each_request_once(
