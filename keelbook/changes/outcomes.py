@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keelbook.changes.forms import Form, is_for
 from keelbook.functions.rules import first_fault
-from keelbook.operators.joins import matching, per_key
+from keelbook.operators.joins import per_key
 from keelbook.operators.ordering import range_bounds
 from keelbook.operators.presence import deleted_keys, surviving_inserts
 from keelbook.sources.ledger import Delta, Ledger
@@ -71,6 +71,7 @@ def with_removed_count(
 ) -> DataFrame:
     """Add `n_<table>_removed` to a batch of deletes: the stored records that each took along."""
     name = f"n_{table}_removed"
-    gone = matching(registry.records(table, *keys), deleted_keys(deletes, keys), keys)
-    counted = deletes.join(per_key(gone, keys, F.count("*").alias(name)), list(keys), "left")
+    records = registry.records(table, *keys)
+    counts = per_key(records, keys, F.count("*").alias(name), only=deleted_keys(deletes, keys))
+    counted = deletes.join(counts, list(keys), "left")
     return counted.withColumn(name, F.expr(f"if(reason IS NULL, coalesce({name}, 0), 0)"))

@@ -21,7 +21,9 @@ def encode_key(*columns: str) -> Column:
 def key_pieces(text: Column | str, count: Column | int) -> Column:
     """The stripped pieces of a key; null unless there are exactly `count` and none is empty."""
     pieces = F.transform(F.split(text, re.escape(SEPARATOR)), strip)
-    return F.when((F.size(pieces) == count) & ~F.array_contains(pieces, ""), pieces)
+    # Testing the pieces as the one element of a list splits the text once; `when` would thrice.
+    valid = F.filter(F.array(pieces), lambda p: (F.size(p) == count) & ~F.array_contains(p, ""))
+    return F.get(valid, 0)
 
 
 def boat_key_pieces(text: Column | str) -> Column:

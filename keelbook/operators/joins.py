@@ -22,11 +22,25 @@ def spread(keys: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(keys)}) AS _spread")
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key with the given aggregates, fit to be joined to a skewed table."""
+def per_key(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, only: DataFrame | None = None
+) -> DataFrame:
+    """One row per key with the given aggregates, fit to be joined to a skewed table.
+
+    With `only`, just the keys that occur in that table. If Spark knows it to be small, it drops
+    the other keys' rows as it reads them, so that they are never shuffled.
+    """
+
+    def distinct_keys(table: DataFrame) -> DataFrame:
+        return table.select(spread(keys), *keys).distinct()
+
     if aggregates:
-        return rows.groupBy(spread(keys), *keys).agg(*aggregates).drop("_spread")
-    return _distinct_keys(rows, keys).drop("_spread")
+        groups = rows.groupBy(spread(keys), *keys).agg(*aggregates)
+    else:
+        groups = distinct_keys(rows)
+    if only is not None:
+        groups = groups.join(distinct_keys(only), ["_spread", *keys], "left_semi")
+    return groups.drop("_spread")
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,14 +59,8 @@ def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: s
 
 
 def flag_stored(batch: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """`flag_matches` for a batch that is cheap to read twice and much smaller than the table.
-
-    The table is first cut down to the batch's keys. It is shuffled at most once, and not at all if
-    Spark knows the batch to be small.
-    """
-    asked = _distinct_keys(batch, keys)
-    found = _distinct_keys(table, keys).join(asked, asked.columns, "left_semi")
-    return _flag(batch, found.drop("_spread"), flag)
+    """`flag_matches` for a batch that is cheap to read twice and much smaller than the table."""
+    return _flag(batch, per_key(table, keys, only=batch), flag)
 
 
 def shared_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,10 +74,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.select(*keys, spread(keys)).distinct()
-
-
 def _flag(rows: DataFrame, found: DataFrame, flag: str) -> DataFrame:
     marked = found.withColumn(flag, F.lit(True))
     return rows.join(marked, found.columns, "left").withColumn(flag, F.isnotnull(flag))

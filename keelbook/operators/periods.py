@@ -1,7 +1,7 @@
 """Operators on periods of days.
 
 A key may own any number of periods, but the calendar has only so many days. Each window here runs
-after the rows have been reduced to distinct dates, so its size does not grow with the data.
+after the rows have been reduced to distinct dates or periods, so the calendar bounds its size.
 """
 
 from collections.abc import Mapping, Sequence

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from keelbook.audits import certificates
 from keelbook.audits import jobs as audits
@@ -83,3 +84,11 @@ def test_a_skipper_with_most_trips_is_split_when_certificates_are_matched(large,
     result = certificates.uncovered_crossings(Registry(large, open_table))
     assert len(result.collect()) == 5000
     assert re.search(r"SortMergeJoin\(skew=true\) \[skipper", plan_of(result))
+
+
+def test_a_small_batch_filters_a_table_before_its_first_shuffle(spark, plan_of):
+    table = spark.range(10**9).selectExpr("id % 1000 AS k", "id").distinct()
+    batch = spark.range(3).toDF("k")
+    plan = plan_of(joins.per_key(table, ["k"], F.count("*"), only=batch))
+    from_join_to_scan = plan[plan.index("BroadcastHashJoin") : plan.index("Range (0, 1000000000")]
+    assert "Exchange" not in from_join_to_scan
