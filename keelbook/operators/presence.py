@@ -41,7 +41,7 @@ def decide_by_presence(
 
 
 def presence_verdicts(
-    requests: DataFrame, keys: Sequence[str], order: str, sized_by: DataFrame
+    requests: DataFrame, keys: Sequence[str], order: str, sized_by: DataFrame | None = None
 ) -> DataFrame:
     """Add the `reason` to open requests that carry `is_stored`.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keelbook.operators.joins import matching
+from keelbook.operators.joins import per_key
 from keelbook.session import SHUFFLE_PARTITIONS
 from keelbook.sources.store import Store
 from keelbook.sources.workspace import scratch_scope, stage
@@ -44,10 +44,8 @@ class KeyedTable:
         """The current rows, or just those whose key occurs in `only`."""
         rows = store.read(self.name)
         columns = [name for name in rows.columns if name != "revision"]
-        if only is not None:
-            rows = matching(rows, only, self.key)
         newest = F.max_by(F.struct(*columns), "revision").alias("newest")
-        return rows.groupBy(*self.key).agg(newest).select("newest.*")
+        return per_key(rows, self.key, newest, only=only).select("newest.*")
 
     def revise(self, store: Store, rows: DataFrame) -> DataFrame:
         """Stamp rows, one per key, so that they prevail once appended by the next commit."""

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from keelbook.changes import crews, sailors
 from keelbook.changes.forms import ADD_TO_CREW, with_job
 from keelbook.changes.outcomes import OUTCOME_LOG, outcomes
+from keelbook.functions.rules import first_fault
 from keelbook.operators.copies import without_copies
 from keelbook.operators.joins import flag_matches, flag_stored, matching, union_all, unmatched
+from keelbook.operators.presence import decide_open, presence_verdicts
 from keelbook.sources.registry import Registry, as_stored
 from keelbook.sources.schema import CREW, CREW_KEY, SAILORS, TABLES
 from keelbook.sources.store import Store
@@ -53,10 +55,17 @@ def sailor_change_flow(requests: DataFrame, registry: Registry, store: Store) ->
     referenced = stage(sailors.referenced_emails(registry).distinct())
 
     def additions(batch: DataFrame) -> dict[str, DataFrame]:
-        before = REGISTER.read(store, only=batch)
-        flagged = flag_stored(batch, referenced, SAILORS.key, "is_referenced")
-        decided = sailors.decide(flagged, before.where("is_present"))
-        return {REGISTER.name: _changed_sailors(decided, before), OUTCOME_LOG: outcomes(decided)}
+        before = REGISTER.read(store, only=batch).selectExpr(
+            "email", "is_present AS is_stored", "n_changes"
+        )
+        known = (
+            flag_stored(batch, referenced, SAILORS.key, "is_referenced")
+            .join(before, "email", "left")
+            .fillna({"is_stored": False, "n_changes": 0})
+            .withColumn("objection", first_fault(**sailors.OBJECTIONS))
+        )
+        decided = decide_open(known, lambda rows: presence_verdicts(rows, ["email"], "request_id"))
+        return {REGISTER.name: _changed_sailors(decided), OUTCOME_LOG: outcomes(decided)}
 
     parsed = union_all([sailors.parse_creates(requests), sailors.parse_deletes(requests)])
     return Flow(parsed, store, additions, REGISTER)
@@ -118,17 +127,12 @@ def _named_in(batch: DataFrame, registry: Registry) -> Registry:
     return Registry(registry.spark, open_table)
 
 
-def _changed_sailors(decided: DataFrame, before: DataFrame) -> DataFrame:
+def _changed_sailors(decided: DataFrame) -> DataFrame:
     """The register's new row for each email with an accepted request."""
-    last = "max_by(struct(firstname, surname, subtypes, adds AS is_present), request_id) AS last"
-    changes = (
-        decided.where("reason IS NULL")
-        .groupBy("email")
-        .agg(F.expr(last), F.expr("count(*) AS n_new"), F.expr("max(request_id) AS request_id"))
-    )
-    return changes.join(before.select("email", "n_changes"), "email", "left").selectExpr(
-        "email",
-        "last.*",
-        "coalesce(n_changes, 0) + n_new AS n_changes",
-        "request_id AS last_request_id",
+    summary = (
+        "max_by(struct(firstname, surname, subtypes, adds AS is_present), request_id) AS last",
+        "max(n_changes) + count(*) AS n_changes",
+        "max(request_id) AS last_request_id",
     )
+    changes = decided.where("reason IS NULL").groupBy("email").agg(*map(F.expr, summary))
+    return changes.select("email", "last.*", "n_changes", "last_request_id")
