@@ -28,14 +28,15 @@ _MARKER = (
     r"\A(?:(?:#{1,4} |\*\*|\[|<\|?)\p{L}{1,20}(?::\*\*|\*\*:?|\]:?|\|?>|:|(?=\n|\z))"
     r"|\p{L}{1,20}:)(?: |\n|\z)"
 )
-# What `line`, number `n` of `lines`, emits: its speaker's name; whether it is marked in the style
-# of the first line, and follows a gap; how it ends; and its class of length.
+# What `line`, number `n` of `lines`, emits: its speaker's name; how its marker compares with that
+# of the `opening` line, and whether it follows a gap; how it ends; and its class of length.
 _LINE_FEATURES = (
     r"lower(regexp_extract(markers[n], r'\p{L}+', 0))",
     """concat(
-        CASE WHEN trim(line) = '' THEN 'blank' WHEN first_style = '' THEN 'no markers'
-             WHEN styles[n] = '' THEN 'unmarked' WHEN styles[n] = first_style THEN 'usual'
-             ELSE 'unusual' END,
+        CASE WHEN trim(line) = '' THEN 'blank' WHEN markers[opening] = '' THEN 'no markers'
+             WHEN markers[n] = '' THEN 'unmarked'
+             WHEN markers[n] = markers[opening] AND n > opening THEN 'first speaker again'
+             WHEN styles[n] = styles[opening] THEN 'usual style' ELSE 'other style' END,
         if(trim(get(lines, n - 1)) != '', '', ' after a gap'))""",
     r"regexp_extract(right(rtrim(line), 1), r'[.?!:]', 0)",
     "string(int(log2(length(line) + 1)))",
@@ -155,11 +156,12 @@ def render_chat(turns: Column | str) -> Column:
 def _with_symbols(rows: DataFrame) -> DataFrame:
     """Add the `lines` of `text`, and for each line its `symbols`, one per feature."""
     symbols = ", ".join(f"concat('{n}=', {sql})" for n, sql in enumerate(_LINE_FEATURES))
+    is_filled = "transform(lines, line -> trim(line) != '')"
     return (
         rows.selectExpr("*", r"if(text RLIKE r'\S', split(text, r'\r?\n'), array()) AS lines")
         .selectExpr("*", f"transform(lines, l -> regexp_extract(l, r'{_MARKER}', 0)) AS markers")
         .selectExpr("*", r"transform(markers, m -> regexp_replace(m, r'[\p{L} ]', '')) AS styles")
-        .selectExpr("*", "get(filter(styles, (s, n) -> trim(lines[n]) != ''), 0) AS first_style")
+        .selectExpr("*", f"int(array_position({is_filled}, true)) - 1 AS opening")
         .selectExpr("*", f"transform(lines, (line, n) -> array({symbols})) AS symbols")
     )
 
