@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.operators.joins import per_key
-from keelbook.sources.workspace import stage
+from keelbook.sources.workspace import Relay, stage
 
 _HOPS_PER_PASS = 5
 _RANK_STEPS_PER_PASS = 10
@@ -25,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     around it, so a hub absorbs its neighbours in one pass, and ties are broken by a hash, so a
     chain shrinks by a constant factor per pass however its nodes are named.
     """
-    merges = []
-    remaining = stage(_undirected(edges))
+    merges, passes = [], Relay()
+    remaining = passes.stage(_undirected(edges))
     while not remaining.isEmpty():
         leaders = stage(_leaders(remaining, seed=len(merges)))
         merges.append(leaders)
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(leaders.toDF("dst", "dst_leader"), "dst")
             .selectExpr("src_leader AS src", "dst_leader AS dst")
         )
-        remaining = stage(_undirected(contracted))
+        remaining = passes.stage(_undirected(contracted))
 
     components = (merges.pop() if merges else remaining).toDF("node", "component")
     for leaders in reversed(merges):
@@ -78,11 +78,12 @@ def hop_counts(nodes: DataFrame, edges: DataFrame, sources: DataFrame) -> DataFr
         )
     )
     reached = frontier = sources.selectExpr("node", "0 AS hops")
-    depth = 0
+    depth, passes = 0, Relay()
     while True:
         for _ in range(_HOPS_PER_PASS):
             frontier = _follow(frontier, moves, ["min(hops + length) AS hops"])
-        reached = stage(reached.union(frontier).groupBy("node").agg(F.min("hops").alias("hops")))
+        nearest = reached.union(frontier).groupBy("node").agg(F.min("hops").alias("hops"))
+        reached = passes.stage(nearest)
         depth += _HOPS_PER_PASS
         frontier = reached.where(f"hops = {depth}")
         if frontier.isEmpty():
@@ -107,11 +108,12 @@ def page_rank(
 
     state = moves.where("stays").selectExpr("node", "0D AS total", "1D AS r0")
     largest_residual = 0.0 if state.isEmpty() else 1.0
+    passes = Relay()
     while largest_residual > tolerance / 2:
         for step in range(_RANK_STEPS_PER_PASS):
             kept = [f"sum(if(stays, {name}, 0)) AS {name}" for name in state.columns[1:]]
             state = _follow(state, moves, [*kept, f"sum(r{step} * share) AS r{step + 1}"])
-        state, largest_residual = _extrapolate(stage(state))
+        state, largest_residual = _extrapolate(passes.stage(state))
     mass = state.agg(F.sum("total")).scalar()
     return state.select("node", (F.col("total") / mass).alias("score"))
 

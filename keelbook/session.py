@@ -1,7 +1,9 @@
 """Session settings that the jobs rely on, and a way to run independent Spark actions together."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from contextvars import copy_context
+from graphlib import TopologicalSorter
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -56,8 +58,29 @@ def concurrently(
 ) -> list[Result]:
     """Run a Spark action for each item side by side, so that short ones do not idle the cluster.
 
-    The actions inherit the caller's job group and tags, and are cancelled with them.
+    The actions inherit the caller's job group, tags and scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [_submit(pool, spark, action, item) for item in items]
         return [future.result() for future in running]
+
+
+def when_ready(
+    spark: SparkSession, action: Callable[[Item], None], needs: Mapping[Item, Iterable[Item]]
+) -> None:
+    """Run a Spark action for each item, as soon as those of the items that it needs have ended."""
+    order = TopologicalSorter(needs)
+    order.prepare()
+    running: dict[Future, Item] = {}
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        while order.is_active():
+            running |= {_submit(pool, spark, action, item): item for item in order.get_ready()}
+            for future in wait(running, return_when=FIRST_COMPLETED).done:
+                future.result()
+                order.done(running.pop(future))
+
+
+def _submit(
+    pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[Item], Result], item: Item
+) -> Future[Result]:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)

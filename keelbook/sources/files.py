@@ -1,8 +1,18 @@
 """The few file operations that Spark has no API for, on any file system that it can read."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file as it is now; it compares unequal once it has been written again."""
+
+    path: str
+    size: int
+    modified: int
+
+
 class Files:
     """The file system that holds `location`, as configured in the session."""
 
@@ -24,6 +34,22 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
+    def data_files(self, path: str) -> list[DataFile]:
+        """The file at `path` or all files under it, without those that Spark takes for hidden."""
+        found = []
+        for entry in self._system.listStatus(self._path(path)):
+            name = entry.getPath().toString()
+            if name.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                found += self.data_files(name)
+            else:
+                found.append(DataFile(name, entry.getLen(), entry.getModificationTime()))
+        return found
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

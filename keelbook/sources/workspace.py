@@ -18,14 +18,15 @@ _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", def
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which is
+    removed when the application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="keelbook-"))
+        context.setCheckpointDir(configured or _temporary_folder(spark))
     return context.getCheckpointDir()
 
 
@@ -48,18 +49,28 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     made in, or else when the application ends.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    if (scoped := _scoped_folders.get()) is None:
-        Files(spark, folder).remove_at_exit(folder)
-    else:
-        scoped.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stage_in(new_folder(spark, "scratch"), rows, spark)
+
+
+class Relay:
+    """The scratch tables of an iteration, in which each pass needs only that of the pass before."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Stage `rows`, and then remove the table that this relay staged last."""
+        spark = rows.sparkSession
+        previous, self._folder = self._folder, new_folder(spark, "scratch")
+        staged = _stage_in(self._folder, rows, spark)
+        if previous:
+            Files(spark, previous).remove(previous)
+        return staged
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the scratch tables that this thread staged inside it."""
+    """On leaving the block, remove the scratch tables that were staged inside it."""
     made_here: list[str] = []
     token = _scoped_folders.set(made_here)
     try:
@@ -68,3 +79,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scoped_folders.reset(token)
         for folder in made_here:
             Files(spark, folder).remove(folder)
+
+
+def _stage_in(folder: str, rows: DataFrame, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(folder)
+    if (scoped := _scoped_folders.get()) is None:
+        Files(spark, folder).remove_at_exit(folder)
+    else:
+        scoped.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _temporary_folder(spark: SparkSession) -> str:
+    folder = tempfile.mkdtemp(prefix="keelbook-")
+    Files(spark, folder).remove_at_exit(folder)
+    return folder
