@@ -1,4 +1,4 @@
-"""A tidy sailing club. All people, boats and places in it are made up for the tests."""
+"""A tidy sailing club: the small fixture of FIXTURES.md, under made-up names."""
 
 from datetime import date, datetime
 from decimal import Decimal
