@@ -12,15 +12,11 @@ Order = Sequence[Column | str]
 
 # Group sizes are estimated from about this many rows of a group that is just at the limit.
 _ROWS_SEEN_AT_LIMIT = 1000
-# What a row takes in Parquet, roughly.
-_ROW_BYTES = 40
 
 
 def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group must be split. Input that is small as a whole is not even read."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    is_small = int(str(size)) <= max_group_rows(rows.sparkSession) * _ROW_BYTES
-    return not is_small and not large_groups(rows, keys).isEmpty()
+    """Whether some group must be split. Rows are counted, as a hot key takes hardly any bytes."""
+    return not large_groups(rows, keys).isEmpty()
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

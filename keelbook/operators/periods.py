@@ -1,7 +1,7 @@
 """Operators on periods of days.
 
 A key may own any number of periods, but the calendar has only so many days. Each window here runs
-after the rows have been reduced to distinct dates or periods, so the calendar bounds its size.
+after the rows have been reduced to one per day, so the calendar bounds its size.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelbook.operators.joins import spread
+from keelbook.operators.joins import matching, spread
+from keelbook.operators.tiles import tiled_join
+from keelbook.sources.workspace import stage
 
 # A period is covered by aligned blocks of these many days, so even centuries take few rows.
 _BLOCK_DAYS = (1, 64, 4096)
@@ -84,9 +86,9 @@ def overlapping_pairs(
         renamed = (F.col(c).alias(f"{prefix}_{c}") for c in rows.columns if c not in keys)
         return rows.select(*keys, *renamed, F.explode(blocks).alias("_block"))
 
+    covering = side(firsts.where(f"{start} < {end}"), "first", inside)
     return (
-        side(firsts.where(f"{start} < {end}"), "first", inside)
-        .join(side(seconds, "second", around), [*keys, "_block"])
+        tiled_join(covering, side(seconds, "second", around), [*keys, "_block"])
         .where(f"first_{start} < second_{end}")
         .where(f"first_{start} < second_{start} OR first_{end} < second_{end}")
         .drop("_block")
@@ -94,39 +96,44 @@ def overlapping_pairs(
 
 
 def entangled_periods(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """The distinct periods that begin inside an earlier one or reach past the next one's start.
+    """The distinct periods that begin on a day on which some period meets another.
 
     Every period that overlaps another is among them, and in ordinary data few others are, so this
-    one sort spares the exact tests most of their input.
+    spares the exact tests most of their input. Only each day's furthest end is put in order.
     """
-    in_order = Window.partitionBy(*keys).orderBy(start, end)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    distinct = rows.where(f"{end} IS NOT NULL").select(*keys, start, end).distinct()
-    neighbours = {"_reach": F.max(end).over(earlier), "_next": F.lead(start).over(in_order)}
-    tested = distinct.withColumns(neighbours)
-    return tested.where(f"{start} < _reach OR _next < {end}").drop(*neighbours)
+    periods = rows.where(f"{end} IS NOT NULL").select(*keys, start, end)
+    days = periods.groupBy(*keys, start).agg(F.min(end).alias("_near"), F.max(end).alias("_far"))
+    by_day = Window.partitionBy(*keys).orderBy(start)
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    neighbours = {"_reach": F.max("_far").over(earlier), "_next": F.lead(start).over(by_day)}
+    meeting = days.withColumns(neighbours).where(f"{start} < _reach OR least(_next, _near) < _far")
+    return matching(periods, meeting, [*keys, start]).distinct()
 
 
 def overlapping_periods(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """The periods in some pair of `overlapping_pairs`, once or twice, without forming the pairs.
 
     A period `a` pairs with a later `b` exactly if `a.start < least(b.start, b.end)` and
-    `b.start < a.end`. So each distinct period is put on a line twice: as `a` at its start and as
-    `b` at that minimum. A running maximum from the left and minimum from the right do the rest.
+    `b.start < a.end`. So each distinct period is put on a line of days twice: as `a` at its start
+    and as `b` at that minimum. A running maximum from the left and minimum from the right, over
+    one row per day, do the rest.
     """
-    period = [*keys, start, end]
-    roles = entangled_periods(rows, keys, start, end).selectExpr(
-        "*", f"stack(2, {start}, true, least({start}, {end}), false) AS (_place, _is_first)"
+    roles = stage(entangled_periods(rows, keys, start, end)).selectExpr(
+        "*", f"stack(2, {start}, true, least({start}, {end}), false) AS (_day, _is_first)"
+    )
+    days = roles.groupBy(*keys, spread(keys), "_day").agg(
+        F.expr(f"max(if(_is_first, {end}, NULL)) AS _end"),
+        F.expr(f"min(if(_is_first, NULL, {start})) AS _start"),
+    )
+    line = Window.partitionBy(*keys, "_spread").rowsBetween(Window.unboundedPreceding, -1)
+    partners = days.select(
+        *keys,
+        "_day",
+        F.max("_end").over(line.orderBy("_day")).alias("_latest_end"),
+        F.min("_start").over(line.orderBy(F.desc("_day"))).alias("_next_start"),
     )
-    line = Window.partitionBy(*keys)
-    rightwards = line.orderBy("_place", "_is_first")
-    leftwards = line.orderBy(F.desc("_place"), F.desc("_is_first"))
-    partners = {
-        "_latest_end": F.expr(f"max(if(_is_first, {end}, NULL))").over(rightwards),
-        "_next_start": F.expr(f"min(if(_is_first, NULL, {start}))").over(leftwards),
-    }
     has_partner = f"if(_is_first, _next_start < {end}, {start} < _latest_end)"
-    return roles.withColumns(partners).where(has_partner).select(*period)
+    return roles.join(partners, [*keys, "_day"]).where(has_partner).select(*keys, start, end)
 
 
 def _block(index: str, size: int) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keelbook.functions.geo import EARTH_RADIUS_METRES, cartesian_columns, distance_metres
 from keelbook.operators.graph import with_component
 from keelbook.operators.joins import matching, shared_values, union_all, unmatched
+from keelbook.operators.tiles import tiled_join
 from keelbook.sources.workspace import stage
 
 _POINT = ("latitude", "longitude")
@@ -114,11 +115,9 @@ def _grid_neighbours(placed: DataFrame, reach: float) -> DataFrame:
         for a in _AXES
     )
     home = (f"floor({axis} / {side}) AS {axis}" for axis in _AXES)
-    return (
-        placed.selectExpr("item AS first", *touched)
-        .join(placed.selectExpr("item AS second", *home), list(_AXES))
-        .where("first < second")
-    )
+    firsts = placed.selectExpr("item AS first", *touched)
+    seconds = placed.selectExpr("item AS second", *home)
+    return tiled_join(firsts, seconds, _AXES).where("first < second")
 
 
 def _cell(side: float) -> Column:
