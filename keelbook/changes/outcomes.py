@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.changes.forms import Form, is_for
+from keelbook.changes.trip_ids import used_range
 from keelbook.functions.rules import first_fault
 from keelbook.operators.joins import per_key
 from keelbook.operators.ordering import range_bounds
@@ -23,10 +24,14 @@ DETAILS = ("trip_id", "n_crew_removed", "n_trips_removed")
 
 @dataclass(frozen=True)
 class Change:
-    """The requests with their `job` and final `reason`, and what the accepted ones do to tables."""
+    """The requests with their `job` and final `reason`, and what the accepted ones do to tables.
+
+    `trip_ids` is the range of used ids, if the change has given out any.
+    """
 
     decided: DataFrame
     deltas: Mapping[str, Delta]
+    trip_ids: Mapping[str, int] | None = None
 
 
 Handler = Callable[[Registry, DataFrame, Sequence[Form]], Change]
@@ -46,7 +51,10 @@ def apply_requests(
         pending = ledger.unlogged(due, OUTCOME_LOG, "request_id")
         with scratch_scope(ledger.store.spark):
             change = handler(ledger.current(), pending, forms)
-            ledger.commit(change.deltas, {OUTCOME_LOG: outcomes(change.decided)})
+            trip_ids = change.trip_ids
+            if trip_ids is None and "trips" in change.deltas:
+                trip_ids = used_range(ledger.current())
+            ledger.commit(change.deltas, {OUTCOME_LOG: outcomes(change.decided)}, trip_ids)
     return ledger.store.read(OUTCOME_LOG).where(is_for(*forms))
 
 

@@ -11,7 +11,7 @@ from keelbook.functions.conversion import convert
 from keelbook.functions.keys import boat_key_pieces
 from keelbook.functions.rules import any_empty, any_null, first_fault
 from keelbook.functions.sailors import IS_SENIOR
-from keelbook.operators.joins import flag_matches, matching, union_all, unmatched
+from keelbook.operators.joins import flag_stored, matching, union_all, unmatched
 from keelbook.operators.presence import accepted_inserts, decide_by_presence
 from keelbook.sources.ledger import Delta
 from keelbook.sources.registry import Registry
@@ -22,6 +22,7 @@ from keelbook.sources.schema import (
     RESERVATION_KEY,
     RESERVATIONS,
 )
+from keelbook.sources.workspace import stage
 
 PERIOD = DATE_INTERVALS.key
 
@@ -110,9 +111,10 @@ def _with_period(requests: DataFrame, form: Form) -> DataFrame:
 
 def _checked_creates(requests: DataFrame, registry: Registry) -> DataFrame:
     seniors = registry.rows("sailors").where(IS_SENIOR).selectExpr("email AS responsible")
-    creates = flag_matches(parse_creates(requests), registry.rows("boats"), BOAT_KEY, "has_boat")
-    creates = flag_matches(creates, seniors, ["responsible"], "is_senior")
-    return creates.withColumn("objection", first_fault(**CREATE_OBJECTIONS))
+    creates = stage(parse_creates(requests))
+    known = flag_stored(creates, registry.rows("boats"), BOAT_KEY, "has_boat")
+    known = flag_stored(known, seniors, ["responsible"], "is_senior", keys_from=creates)
+    return known.withColumn("objection", first_fault(**CREATE_OBJECTIONS))
 
 
 def _responsible_crew(booked: Delta, registry: Registry) -> DataFrame:

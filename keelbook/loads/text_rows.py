@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelbook.functions.conversion import conversion_problem, convert
 from keelbook.functions.rules import any_null, first_fault
-from keelbook.operators.joins import flag_matches, union_all
+from keelbook.operators.joins import flag_stored, union_all
 from keelbook.operators.presence import decide_by_presence
 from keelbook.session import concurrently
 from keelbook.sources.ledger import Delta, Ledger
@@ -20,6 +20,7 @@ from keelbook.sources.schema import (
     Field,
     Table,
 )
+from keelbook.sources.workspace import stage
 
 TARGETS = (BOATS, LOCATIONS, CREW)
 
@@ -70,12 +71,12 @@ def parse(load_rows: DataFrame, table: Table) -> DataFrame:
 
 
 def check_parents(parsed: DataFrame, table: Table, registry: Registry) -> DataFrame:
-    """Refuse, as `unknown_parent`, the parsed rows with a foreign key that matches nothing."""
+    """Refuse, as `unknown_parent`, the staged rows with a foreign key that matches nothing."""
     rows = parsed
     for name, foreign_key in table.foreign_keys.items():
         parent = TABLES[foreign_key.parent]
         parents = registry.rows(parent.name).select(*parent.key).toDF(*foreign_key.columns)
-        rows = flag_matches(rows, parents, foreign_key.columns, f"has_{name}")
+        rows = flag_stored(rows, parents, foreign_key.columns, f"has_{name}", keys_from=parsed)
     fault = first_fault(unknown_parent=" OR ".join(f"NOT has_{n}" for n in table.foreign_keys))
     return rows.withColumn("reason", F.coalesce("reason", fault)).select(*parsed.columns)
 
@@ -91,7 +92,7 @@ def append(ledger: Ledger) -> DataFrame:
     pending = ledger.unlogged(registry.records("load_rows", "*"), LOAD_LOG, "load_id")
 
     def decide(table: Table) -> DataFrame:
-        checked = check_parents(parse(pending, table), table, registry)
+        checked = check_parents(stage(parse(pending, table)), table, registry)
         inserts = checked.withColumns({"adds": F.lit(True), "objection": first_fault()})
         return decide_by_presence(inserts, registry.rows(table.name), table.key, "load_id")
 
@@ -112,20 +113,22 @@ def append(ledger: Ledger) -> DataFrame:
 def merge_boats(ledger: Ledger) -> DataFrame:
     """Let each boat's last usable row replace or add it; return the boats with `merge_result`."""
     registry = ledger.current()
-    checked = check_parents(parse(registry.rows("load_rows"), BOATS), BOATS, registry)
+    checked = check_parents(stage(parse(registry.rows("load_rows"), BOATS)), BOATS, registry)
     details = f"struct({', '.join(name for name in BOATS.columns if name not in BOAT_KEY)})"
     usable = checked.where("reason IS NULL")
     sent = usable.groupBy(*BOAT_KEY).agg(F.expr(f"max_by({details}, load_id) AS sent"))
     stored = registry.records("boats", "*").selectExpr(*BOAT_KEY, f"{details} AS stored")
     result = first_fault(inserted="stored IS NULL", updated="sent != stored", unchanged="true")
-    merged = (
+    merged = stage(
         stored.join(sent, list(BOAT_KEY), "full")
         .withColumns({"boat": F.coalesce("sent", "stored"), "merge_result": result})
         .select(*BOAT_KEY, "boat.*", "merge_result")
     )
     unusable = ledger.unlogged(refused(checked).distinct(), UNUSABLE_BOATS, "load_id")
-    ledger.store.commit(replace={"boats": merged}, append={UNUSABLE_BOATS: unusable})
-    return ledger.store.read("boats")
+    updated = merged.where("merge_result = 'updated'").select(*BOAT_KEY)
+    delta = Delta(merged.where("merge_result != 'unchanged'"), removed=[updated])
+    ledger.commit({"boats": delta}, {UNUSABLE_BOATS: unusable})
+    return merged
 
 
 def _text_of(field: Field) -> str:

@@ -58,9 +58,18 @@ def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: s
     return _flag(rows, per_key(other, keys), flag)
 
 
-def flag_stored(batch: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """`flag_matches` for a batch that is cheap to read twice and much smaller than the table."""
-    return _flag(batch, per_key(table, keys, only=batch), flag)
+def flag_stored(
+    batch: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    flag: str,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """`flag_matches` for a batch that is much smaller than the table, which is cut down first.
+
+    That reads the batch twice, unless `keys_from` has the same keys and is cheaper to read.
+    """
+    return _flag(batch, per_key(table, keys, only=batch if keys_from is None else keys_from), flag)
 
 
 def shared_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,10 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelbook.operators.joins import union_all, unmatched
-from keelbook.sources.registry import Registry, as_stored
+from keelbook.operators.joins import matching, union_all, unmatched
+from keelbook.session import SHUFFLE_PARTITIONS, concurrently
+from keelbook.sources.files import Files
+from keelbook.sources.pruning import may_match
+from keelbook.sources.registry import Registry, as_stored, from_stored
 from keelbook.sources.schema import DATE_INTERVALS, TABLES
-from keelbook.sources.store import Store
+from keelbook.sources.store import PART, Store
+
+EXTRACTS_DIR = "extracts_dir"
 
 
 @dataclass(frozen=True)
@@ -24,7 +29,7 @@ class Delta:
 class Ledger:
     """The current state of the registry.
 
-    The extracts are never written to. A changed table is kept in the store, in the same layout,
+    The extracts are never written to. A changed table is kept in the store, with the same columns,
     and from then on takes the extract's place. Each commit also logs the requests that it dealt
     with, which is how a rerun knows to leave them out.
     """
@@ -35,39 +40,62 @@ class Ledger:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, store_dir: str | None = None) -> Ledger:
-        return cls(Registry.read(spark, data_dir), Store(spark, store_dir))
+        """The store notes where its extracts are, so that it can later be read on its own."""
+        store = Store(spark, store_dir)
+        store.notes[EXTRACTS_DIR] = Files(spark, str(data_dir)).qualified(str(data_dir))
+        return cls(Registry.read(spark, data_dir), store)
 
     def current(self) -> Registry:
         """The tables with all changes committed so far."""
-        return Registry(self.extracts.spark, self._open_table)
+        return Registry(self.extracts.spark, self._open_table, self.store.progress)
 
     def unlogged(self, rows: DataFrame, log: str, key: str) -> DataFrame:
         """The rows whose key is not yet in the named log."""
         return rows.join(self.store.read(log), key, "left_anti") if log in self.store else rows
 
-    def commit(self, deltas: Mapping[str, Delta], logs: Mapping[str, DataFrame]) -> None:
-        """Change tables and extend logs in one step.
+    def commit(
+        self,
+        deltas: Mapping[str, Delta],
+        logs: Mapping[str, DataFrame],
+        progress: Mapping[str, int] | None = None,
+    ) -> None:
+        """Change tables, extend logs and record progress in one step.
 
-        A table is rewritten only if it loses rows or is not in the store yet.
+        A table is written whole only the first time, as parts that each hold a range of its sort
+        key. After that, just the parts that lose a row are written again.
         """
-        replace, append = {}, dict(logs)
+        spark, stored = self.store.spark, [name for name in deltas if name in self.store]
+        losing = concurrently(spark, lambda name: self._parts_losing(name, deltas[name]), stored)
+        retired, append = dict(zip(stored, losing)), dict(logs)
         for name, delta in deltas.items():
-            parts = [] if delta.added is None else [delta.added]
-            only_grows = name in self.store and all(keys.isEmpty() for keys in delta.removed)
-            if not only_grows:
-                parts.append(self._without(name, delta.removed))
-            if parts:
-                rows = union_all(part.select(*TABLES[name].columns) for part in parts)
-                (append if only_grows else replace)[name] = as_stored(name, rows)
-        self.store.commit(replace, append)
-
-    def _without(self, name: str, removed: Sequence[DataFrame]) -> DataFrame:
-        """A table's records, less the removed ones. Only an extract can still hold copies."""
-        current = self.current()
-        kept = current.rows(name) if name in self.store else current.records(name, "*")
-        for keys in removed:
-            kept = unmatched(kept, keys, keys.columns)
-        return kept
+            if (rows := self._rows_to_write(name, delta, retired.get(name))) is not None:
+                append[name] = as_stored(name, rows)
+        self.store.commit(append=append, retire=retired, progress=progress)
+
+    def _parts_losing(self, name: str, delta: Delta) -> list[str]:
+        """The parts that hold a removed key. Only key columns in the keys' range are read."""
+        if not delta.removed:
+            return []
+        rows = from_stored(name, self.store.read(name, with_part=True), PART)
+        leading = TABLES[name].sort_key[0]
+        hits = (matching(rows.where(may_match(k, leading)), k, k.columns) for k in delta.removed)
+        return [row[PART] for row in union_all(hits).select(PART).distinct().collect()]
+
+    def _rows_to_write(self, name: str, delta: Delta, parts: list[str] | None) -> DataFrame | None:
+        """What is added, with what stays of the retired `parts` or, given None, of the extract."""
+        table, pieces = TABLES[name], [] if delta.added is None else [delta.added]
+        if parts is None:
+            pieces.append(_without(self.current().records(name, "*"), delta.removed))
+        elif parts:
+            pieces.append(_without(from_stored(name, self.store.read(name, parts)), delta.removed))
+        if not pieces:
+            return None
+        rows = union_all(piece.select(*table.columns) for piece in pieces)
+        if not table.sort_key:
+            return rows
+        n_parts = [int(self.store.spark.conf.get(SHUFFLE_PARTITIONS))] if parts is None else []
+        ranges = rows.repartitionByRange(*n_parts, *table.sort_key)
+        return ranges.sortWithinPartitions(*table.sort_key)
 
     def _open_table(self, name: str) -> DataFrame:
         if name in self.store:
@@ -76,3 +104,9 @@ class Ledger:
             periods = self.extracts.rows("reservations").select(*DATE_INTERVALS.key).distinct()
             return periods.selectExpr("*", "bigint(NULL) AS inserted_by")
         return as_stored(name, self.extracts.rows(name))
+
+
+def _without(rows: DataFrame, removed: Sequence[DataFrame]) -> DataFrame:
+    for keys in removed:
+        rows = unmatched(rows, keys, keys.columns)
+    return rows

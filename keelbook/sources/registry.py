@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,19 @@ class Registry:
     to one `Registry` are answered from the same state.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
-        """`open_table` gives a table as it is stored, such as `spark.table` for a catalog."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        progress: Mapping[str, int] | None = None,
+    ):
+        """`open_table` gives a table as it is stored, such as `spark.table` for a catalog.
+
+        `progress` holds what earlier changes have recorded beside the tables.
+        """
         apply_defaults(spark)
         self.spark = spark
+        self.progress = progress or {}
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
         self._lock = Lock()
@@ -55,9 +64,9 @@ class Registry:
         return rows.distinct() if table.has_copies else rows
 
 
-def from_stored(name: str, rows: DataFrame) -> DataFrame:
-    """Rename a table's columns from their spelling in the files to the library's."""
-    return rows.selectExpr(*(f"{f.stored_name} AS {f.name}" for f in TABLES[name].fields))
+def from_stored(name: str, rows: DataFrame, *others: str) -> DataFrame:
+    """A table's columns, renamed from their spelling in the files to the library's, and `others`."""
+    return rows.selectExpr(*(f"{f.stored_name} AS {f.name}" for f in TABLES[name].fields), *others)
 
 
 def as_stored(name: str, rows: DataFrame) -> DataFrame:

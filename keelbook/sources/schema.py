@@ -50,7 +50,10 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """An input table. The rules are keyed by name; a check is a SQL condition that must hold."""
+    """An input table. The rules are keyed by name; a check is a SQL condition that must hold.
+
+    A table from which rows can be deleted is stored in order of its `sort_key`.
+    """
 
     name: str
     key: tuple[str, ...]
@@ -59,6 +62,7 @@ class Table:
     foreign_keys: Mapping[str, ForeignKey] = field(default_factory=dict)
     checks: Mapping[str, str] = field(default_factory=dict)
     has_copies: bool = True
+    sort_key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -125,6 +129,7 @@ LOCATIONS = Table(
 SAILORS = Table(
     "sailors",
     key=("email",),
+    sort_key=("email",),
     fields=(
         Field("email", width=100),
         Field("firstname", width=60),
@@ -137,6 +142,7 @@ SAILORS = Table(
 BOATS = Table(
     "boats",
     key=BOAT_KEY,
+    sort_key=BOAT_KEY,
     fields=(
         Field("country", width=70),
         Field("cni", width=17),
@@ -180,6 +186,7 @@ CERTIFICATES = Table(
 RESERVATIONS = Table(
     "reservations",
     key=RESERVATION_KEY,
+    sort_key=RESERVATION_KEY,
     fields=(
         Field("start_date", "date"),
         Field("end_date", "date"),
@@ -197,6 +204,7 @@ RESERVATIONS = Table(
 CREW = Table(
     "crew",
     key=CREW_KEY,
+    sort_key=CREW_KEY,
     fields=(
         Field("start_date", "date"),
         Field("end_date", "date"),
@@ -214,6 +222,7 @@ CREW = Table(
 TRIPS = Table(
     "trips",
     key=("trip_id",),
+    sort_key=(*RESERVATION_KEY, "takeoff", "trip_id"),
     fields=(
         Field("trip_id", "bigint"),
         Field("start_date", "date", stored_as="reservation_start_date"),

@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +12,9 @@ from keelbook.session import concurrently
 from keelbook.sources.files import Files
 from keelbook.sources.workspace import new_folder
 
+PART = "_part"
+MAX_PART_ROWS = 2_000_000
+
 
 class Store:
     """The written results of a job.
@@ -18,7 +22,8 @@ class Store:
     Every write goes to a new folder under `data/`. A numbered file under `commits/` then names
     the folders that make up each table. Readers follow the latest such file, so they never see a
     run that stopped half way, and no file that a plan may still read is overwritten or removed.
-    A store has one writer at a time.
+    Each data file is a part, which a commit can retire on its own. A store has one writer at a
+    time. `notes` are saved with the next commit.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -28,6 +33,7 @@ class Store:
         self._files = Files(spark, self.root)
         self._tables: dict[str, dict] = {}
         self.progress: dict[str, int] = {}
+        self.notes: dict = {}
         self.version = 0
         commits = [n for n in self._files.names(f"{self.root}/commits") if n.endswith(".json")]
         if commits:
@@ -37,15 +43,16 @@ class Store:
         return name in self._tables
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table; none if it was never written."""
+        """The Parquet folders that make up a table, or of some just the parts that are left."""
         entry = self._tables.get(name, {"folders": []})
         return [f"{self.root}/{folder}" for folder in entry["folders"]]
 
-    def read(self, name: str) -> DataFrame:
-        """A table as of the latest commit."""
+    def read(self, name: str, parts: Sequence[str] = (), with_part: bool = False) -> DataFrame:
+        """A table as of the latest commit, or some `parts` of it, as the column `PART` names them."""
         schema = StructType.fromJson(self._tables[name]["schema"])
-        rows = self.spark.read.schema(schema).parquet(*self.folders(name))
-        return rows.select(*schema.names)
+        paths = [unquote(part) for part in parts] or self.folders(name)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows.selectExpr(*schema.names, *[f"_metadata.file_path AS {PART}"] * with_part)
 
     def commit(
         self,
@@ -53,10 +60,12 @@ class Store:
         append: Mapping[str, DataFrame] | None = None,
         progress: Mapping[str, int] | None = None,
         partition_by: Mapping[str, str] | None = None,
+        retire: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
         """Replace some tables, add rows to others and record progress, all in one step.
 
         `partition_by` names, for a replaced table, the column by which its files are laid out.
+        `retire` names, for a table that is appended to, the parts that it no longer holds.
         Raises `FileExistsError` if another writer has committed since the store was opened.
         """
         append = append or {}
@@ -65,22 +74,37 @@ class Store:
 
         def write(name: str) -> dict:
             folder = f"data/{name}/{attempt}"
-            layout = (partition_by or {}).get(name)
-            written[name].write.parquet(f"{self.root}/{folder}", partitionBy=layout)
-            earlier = self._tables[name]["folders"] if name in append and name in self else []
+            writer = written[name].write.option("maxRecordsPerFile", MAX_PART_ROWS)
+            writer.parquet(f"{self.root}/{folder}", partitionBy=(partition_by or {}).get(name))
+            earlier = self._without(name, (retire or {}).get(name, ())) if name in append else []
             return {"schema": written[name].schema.jsonValue(), "folders": [*earlier, folder]}
 
         state = {
             "version": self.version + 1,
             "tables": self._tables | dict(zip(written, concurrently(self.spark, write, written))),
             "progress": {**self.progress, **(progress or {})},
+            "notes": self.notes,
         }
         draft = f"{self.root}/commits/{attempt}.draft"
         self._files.write_text(draft, json.dumps(state))
         self._files.move(draft, f"{self.root}/commits/{state['version']:09d}.json")
         self._adopt(state)
 
+    def _without(self, name: str, parts: Sequence[str]) -> list[str]:
+        """A table's entries, less the parts; a folder that loses one is replaced by its others."""
+        retired = {"/".join(part.split("/")[-4:]) for part in parts}
+        broken = {part.rpartition("/")[0] for part in retired}
+        entries = []
+        for entry in self._tables[name]["folders"] if name in self else []:
+            if entry in broken:
+                files = self._files.names(f"{self.root}/{entry}")
+                entries += [f"{entry}/{file}" for file in files if file.endswith(".parquet")]
+            else:
+                entries.append(entry)
+        return [entry for entry in entries if entry not in retired]
+
     def _adopt(self, state: dict) -> None:
         self.version = state["version"]
         self._tables = state["tables"]
         self.progress = state["progress"]
+        self.notes = state.get("notes", {})

@@ -13,8 +13,10 @@ from keelbook.changes.outcomes import OUTCOME_LOG
 from keelbook.operators import sequential
 from keelbook.sources.files import Files
 from keelbook.sources.ledger import Ledger
+from keelbook.sources.store import Store
 from tests.messy_tables import messy_tables
 from tests.one_by_one import JOBS, OneByOne
+from tests.planting import trip
 from tests.small_club import reservation_key, small_club
 from tests.support import assert_same_rows, read_tables, rows_of, splitting_groups, write_tables
 
@@ -196,3 +198,83 @@ def test_each_page_sees_the_earlier_changes_of_the_others(spark, tmp_path, for_e
         assert_store_equals(spark, data_dir, store_dir, OneByOne(read_tables(data_dir)).run())
 
     for_each([1, 2], check)
+
+
+def trip_deletion(takeoff: int) -> tuple[str, str, dict]:
+    return "trips", "delete", key_fields("b1") | {"takeoff": f"2025-06-{takeoff:02}"}
+
+
+@pytest.fixture
+def judged_ids(monkeypatch):
+    """For each time that a Python judge is run, the requests that it is given."""
+    judge, given = sequential._judge, []
+
+    def recording(rows, *arguments):
+        given.append(sorted(n for (n,) in rows_of(rows, "request_id") if n is not None))
+        return judge(rows, *arguments)
+
+    monkeypatch.setattr(sequential, "_judge", recording)
+    return given
+
+
+def test_removals_from_crews_need_no_python(spark, messy_dir, judged_ids):
+    assert "last_authorised" in reasons(jobs.deauthorise_sailors(spark, messy_dir))
+    assert judged_ids == []
+
+
+def test_only_requests_that_meet_another_reach_a_judge(spark, tmp_path, judged_ids):
+    def crew_move(boat, action, sailor):
+        return "authorised", action, key_fields(boat) | {"sailor": sailor}
+
+    cases = [
+        (new_trip(2, 3), "overlap"),
+        (new_trip(4, 6), None),
+        (new_trip(6, 9), None),
+        (new_trip(8, 12), "overlap"),
+        (trip_deletion(20), "not_found"),
+        (crew_move("b2", "remove", "s2"), None),
+        (crew_move("b2", "add", "s3"), None),
+        (crew_move("b5", "remove", "s4"), "last_authorised"),
+        (crew_move("b5", "add", "s4"), "duplicate"),
+    ]
+    club = small_club()
+    club["crew"] = [row for row in club["crew"] if (row["cni"], row["sailor"]) != ("b5", "s6")]
+    data_dir = write_tables(tmp_path, with_requests(club, *(form for form, _ in cases)))
+    assert reasons(jobs.replay_all_requests(spark, data_dir)) == [reason for _, reason in cases]
+    assert judged_ids == [[7, 8], [2, 3]]
+
+
+def test_a_confirmed_slice_is_not_judged_again(spark, tmp_path, judged_ids):
+    chain = [new_trip(n, n + 2) for n in range(5, 17)]
+    data_dir = write_tables(tmp_path, with_requests(small_club(), *chain))
+    outcomes = jobs.register_trips(splitting_groups(spark, 3), data_dir)
+    assert reasons(outcomes) == [None, "overlap"] * 6
+    assert [ids[0] for ids in judged_ids if ids] == [0, 3, 6, 9]
+
+
+def test_deleting_one_trip_rewrites_one_part_and_its_id_is_not_used_again(spark, tmp_path):
+    others = [trip(n, 1, 2, cni=f"c{n}") for n in range(5, 400)]
+    club = small_club() | {"trips": [*others, trip(400, 1, 4)]}
+    forms = [trip_deletion(1), new_trip(4, 5), trip_deletion(4), new_trip(4, 5), trip_deletion(1)]
+    forms[-1][2]["rkey"] = forms[-1][2]["rkey"].replace("b1", "c200")
+    store_dir, parts = tmp_path / "a store", []
+    for n_sent in range(1, 6):
+        data_dir = write_tables(tmp_path / str(n_sent), with_requests(club, *forms[:n_sent]))
+        job = jobs.delete_trips if n_sent % 2 else jobs.register_trips
+        job(spark, data_dir, store_dir=store_dir)
+        parts.append(set(Store(spark, store_dir).read("trips").inputFiles()))
+
+    store = Store(spark, store_dir)
+    assert len(parts[-2]) > 5 and len(parts[-2] - parts[-1]) == len(parts[-1] - parts[-2]) == 1
+    stored_ids = rows_of(spark.read.parquet(*store.folders("trips")), "trip_id")
+    assert sorted(stored_ids) == [(n,) for n in (*range(5, 200), *range(201, 400), 402)]
+    issued = rows_of(store.read(OUTCOME_LOG).orderBy("request_id"), "trip_id")
+    assert issued == [(None,), (401,), (None,), (402,), (None,)]
+
+
+def test_new_trip_ids_go_below_the_stored_ones_if_there_is_no_room_above(spark, tmp_path):
+    club = small_club() | {"trips": [trip(2**63 - 2, 1, 2), trip(-7, 2, 3)]}
+    data_dir = write_tables(tmp_path, with_requests(club, new_trip(4, 5), new_trip(5, 6)))
+    jobs.register_trips(spark, data_dir, store_dir=tmp_path / "store")
+    stored = Store(spark, tmp_path / "store").read("trips")
+    assert sorted(rows_of(stored, "trip_id")) == [(-9,), (-8,), (-7,), (2**63 - 2,)]

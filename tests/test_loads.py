@@ -69,6 +69,8 @@ def test_merging_the_same_boats_again_changes_nothing(spark, tmp_path):
     changed = {(row[1], row[2], row[-1]) for row in first if row[-1] != "unchanged"}
     assert changed == {("b7", "Later", "inserted"), ("b3", "Tern", "updated")}
     assert_same_rows(second, [(*row[:-1], "unchanged") for row in first])
+    stored = spark.read.parquet(*Store(spark, tmp_path / "store").folders("boats"))
+    assert_same_rows(rows_of(stored), [row[:-1] for row in first])
     unusable = Store(spark, tmp_path / "store").read(text_rows.UNUSABLE_BOATS)
     assert rows_of(unusable, "load_id", "reason") == [(3, "check_failed")]
 
