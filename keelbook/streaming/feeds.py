@@ -1,76 +1,120 @@
 """Input tables as streams of files, and the backfill that sends an extract through one."""
 
+import json
+import math
+import re
 import uuid
+from collections import deque
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from keelbook.operators.ordering import range_bounds
-from keelbook.session import SHUFFLE_PARTITIONS
 from keelbook.sources.files import Files
-from keelbook.sources.registry import Registry, as_stored, from_stored
+from keelbook.sources.registry import from_stored
 from keelbook.sources.schema import TABLES
 from keelbook.sources.store import Store
 from keelbook.streaming.flow import Flow
 
 DEFAULT_BATCHES = 3
+DEFAULT_BATCH_BYTES = 4 << 30
 
+_MAX_FILE_ROWS = 1_000_000
+_SOURCES = "_sources.json"
 
-def read_feed(spark: SparkSession, table: str, folder: str) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
+
+@dataclass(frozen=True)
+class Pace:
+    """Waiting rows come in about `n_batches` batches, or in more if one would be too large.
+
+    A batch is at least one file, of up to a million rows, and else at most `max_batch_bytes`.
+    """
+
+    n_batches: int = DEFAULT_BATCHES
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES
+
+
+def read_feed(
+    spark: SparkSession, table: str, folder: str, max_batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the table's declared schema.
+
+    Files beyond `max_batch_bytes` wait for the next batch.
+    """
     reader = spark.readStream.schema(TABLES[table].stored_schema)
-    return from_stored(table, reader.option("recursiveFileLookup", "true").parquet(folder))
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+    return from_stored(table, reader.parquet(folder))
 
 
 class Backfill:
     """An extract cut into deliveries that arrive in a feed one after the other.
 
-    The rows are not altered. Deliveries wait in the store until they are moved into the feed's
-    folder, so a run that was stopped goes on with those that are left.
+    Every start looks for files of the extract that are new or have changed, and cuts those into a
+    further intake, which notes where it came from. Rows of a changed file thus come again, and the
+    flows drop them like any copy. An intake's files wait in the store until they are moved into
+    the feed's folder, so a run that was stopped goes on with those that are left.
     """
 
     def __init__(
         self,
-        registry: Registry,
+        data_dir: str,
         table: str,
+        columns: Sequence[str],
         store: Store,
-        n_batches: int = DEFAULT_BATCHES,
+        pace: Pace,
         in_order_of: str | None = None,
     ):
-        """Deal the rows out in turn or, with `in_order_of`, in rising ranges of that column."""
-        home = f"{store.root}/feeds/{table}"
-        self._waiting, self._arrived = f"{home}/waiting", f"{home}/arrived"
-        self._files = Files(registry.spark, home)
-        if not self._files.exists(self._waiting):
-            rows = as_stored(table, registry.rows(table))
-            dealt = rows.withColumn("delivery", _delivery(rows, n_batches, in_order_of))
-            draft = f"{home}/draft-{uuid.uuid4().hex}"
-            dealt.write.partitionBy("delivery").parquet(draft)
-            if not self._deliveries(draft):
-                # An empty extract still makes one batch, so that the flow creates its tables.
-                rows.write.parquet(f"{draft}/delivery=0")
-            self._files.move(draft, self._waiting)
-        self._files.make_folder(self._arrived)
-        self.stream = read_feed(registry.spark, table, self._arrived)
-        self.n_splits = registry.rows(table).rdd.getNumPartitions()
+        """Send only `columns`, in the extract's order or else in rising order of `in_order_of`."""
+        self._spark, self._table = store.spark, TABLES[table]
+        self._source, self._home = f"{data_dir}/{table}.parquet", f"{store.root}/feeds/{table}"
+        self._files = Files(self._spark, self._home)
+        self._take_in(columns, pace.n_batches, in_order_of)
+
+        waiting = self._files.data_files(f"{self._home}/waiting")
+        self._waiting = deque(sorted(waiting, key=lambda file: _place_in_line(file.path)))
+        even_share = sum(file.size for file in waiting) / pace.n_batches
+        self._batch_bytes = min(pace.max_batch_bytes, even_share)
+        self._files.make_folder(f"{self._home}/arrived")
+        self.stream = read_feed(self._spark, table, f"{self._home}/arrived", pace.max_batch_bytes)
 
     def deliver(self) -> bool:
-        """Move the next delivery into the feed; false if none is left."""
-        waiting = self._deliveries(self._waiting)
-        if waiting:
-            self._files.move(f"{self._waiting}/{waiting[0]}", f"{self._arrived}/{waiting[0]}")
-        return bool(waiting)
-
-    def _deliveries(self, folder: str) -> list[str]:
-        return [name for name in self._files.names(folder) if name.startswith("delivery=")]
-
-
-def run_to_end(flow: Flow, backfills: Sequence[Backfill]) -> None:
+        """Move the next batch of files into the feed; false if none is left."""
+        room, any_moved = self._batch_bytes, False
+        while self._waiting and (self._waiting[0].size <= room or not any_moved):
+            file = self._waiting.popleft()
+            self._files.move(file.path, f"{self._home}/arrived/{file.path.rpartition('/')[2]}")
+            room, any_moved = room - file.size, True
+        return any_moved
+
+    def _take_in(self, columns: Sequence[str], n_batches: int, order: str | None) -> None:
+        """Add the extract's files that no intake has had yet, in one atomic step."""
+        files, waiting = self._files, f"{self._home}/waiting"
+        files.make_folder(waiting)
+        notes = [files.read_text(f"{waiting}/{name}/{_SOURCES}") for name in files.names(waiting)]
+        taken = {tuple(file) for note in notes for file in json.loads(note)}
+        source_files = Files(self._spark, self._source)
+        new = [file for file in source_files.data_files(self._source) if file not in taken]
+        if notes and not new:
+            return
+
+        reader = self._spark.read.schema(self._table.stored_schema)
+        if source_files.is_folder(self._source):
+            reader = reader.option("basePath", self._source)
+        rows = reader.parquet(*([file.path for file in new] if notes else [self._source]))
+        file_rows = min(_MAX_FILE_ROWS, math.ceil(rows.count() / n_batches))
+        rows = rows.select(*(f.stored_name for f in self._table.fields if f.name in columns))
+        draft = f"{self._home}/draft-{uuid.uuid4().hex}"
+        writer = (rows.orderBy(order) if order else rows).write
+        writer.option("maxRecordsPerFile", file_rows).parquet(draft)
+        files.write_text(f"{draft}/{_SOURCES}", json.dumps(new))
+        files.move(draft, f"{waiting}/{len(notes):09d}")
+
+
+def run_to_end(
+    flow: Flow, backfills: Sequence[Backfill], state_partitions: int | None = None
+) -> None:
     """Run a flow until it has taken in all deliveries, each before the next one arrives."""
-    # Each state partition costs files in every batch, so a small extract gets only a few.
-    most = int(flow.store.spark.conf.get(SHUFFLE_PARTITIONS))
-    query = flow.start(min(most, 2 * sum(backfill.n_splits for backfill in backfills)))
+    query = flow.start(state_partitions)
     try:
         query.processAllAvailable()
         while any([backfill.deliver() for backfill in backfills]):
@@ -79,11 +123,6 @@ def run_to_end(flow: Flow, backfills: Sequence[Backfill]) -> None:
         query.stop()
 
 
-def _delivery(rows: DataFrame, n_batches: int, order: str | None) -> Column:
-    """Each row's delivery, as text that sorts in the order of arrival."""
-    if order is None:
-        number = F.monotonically_increasing_id() % n_batches
-    else:
-        bounds = range_bounds(rows, order, n_batches)
-        number = sum(((F.col(order) > bound).cast("long") for bound in bounds), F.lit(0))
-    return F.lpad(number.cast("string"), len(str(n_batches)), "0")
+def _place_in_line(path: str) -> tuple[int, ...]:
+    """The numbers of a file's intake, of the task that wrote it, and among that task's files."""
+    return tuple(map(int, re.search(r"/(\d+)/part-(\d+)-[^/]*c(\d+)\.[^/]*$", path).groups()))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelbook.operators.joins import per_key
 from keelbook.session import SHUFFLE_PARTITIONS
+from keelbook.sources.pruning import may_match
 from keelbook.sources.store import Store
 from keelbook.sources.workspace import scratch_scope, stage
 
@@ -34,7 +35,8 @@ class KeyedTable:
     """A table in which rows are replaced by key.
 
     A batch appends only the rows that it changes, and a reader takes the newest row of each key,
-    so the cost of writing follows the size of the batch rather than that of the table.
+    so the cost of writing follows the size of the batch rather than that of the table. The bulk
+    of the table lies in order of its key, so a lookup reads only around the keys it asks for.
     """
 
     name: str
@@ -43,6 +45,8 @@ class KeyedTable:
     def read(self, store: Store, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key occurs in `only`."""
         rows = store.read(self.name)
+        if only is not None:
+            rows = rows.where(may_match(only, self.key[0]))
         columns = [name for name in rows.columns if name != "revision"]
         newest = F.max_by(F.struct(*columns), "revision").alias("newest")
         return per_key(rows, self.key, newest, only=only).select("newest.*")
@@ -53,7 +57,7 @@ class KeyedTable:
 
     def replace(self, store: Store, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        store.commit(replace={self.name: self.revise(store, rows)})
+        store.commit(replace={self.name: self.revise(store, rows.orderBy(*self.key))})
 
 
 @dataclass(frozen=True)
@@ -64,26 +68,28 @@ class Flow:
         stream: The streaming rows.
         store: Holds the tables, and the stream's checkpoint beside them.
         additions: Gives, for a batch, the rows to add to each table. Without it, the stream is an
-            aggregation whose changed rows go straight to `keyed`.
-        keyed: The one table, if any, whose added rows replace those with their key.
+            aggregation whose changed rows go straight to its one keyed table.
+        keyed: The tables whose added rows replace those with their key.
     """
 
     stream: DataFrame
     store: Store
     additions: Callable[[DataFrame], Mapping[str, DataFrame]] | None = None
-    keyed: KeyedTable | None = None
+    keyed: Sequence[KeyedTable] = ()
 
     def start(self, state_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
         """Start or resume, with the trigger arguments of `DataStreamWriter.trigger`.
 
-        The first start fixes `state_partitions` for good; it defaults to the shuffle partitions.
+        The first start fixes `state_partitions` for good. It defaults to one per core, as each
+        costs files in every batch; choose more for a state that will outgrow today's cluster.
         """
         writer = (
             self.stream.writeStream.outputMode("append" if self.additions else "update")
             .option("checkpointLocation", f"{self.store.root}/checkpoint")
             .foreachBatch(self._commit_batch)
         )
-        with _state_settings(self.store.spark, state_partitions):
+        spark = self.store.spark
+        with _state_settings(spark, state_partitions or spark.sparkContext.defaultParallelism):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _commit_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -95,8 +101,9 @@ class Flow:
             return
         with scratch_scope(store.spark):
             store.commit(append=self._rows_to_add(rows), progress={_LAST_BATCH: batch_id})
-        if self.keyed and len(store.folders(self.keyed.name)) > MAX_REVISIONS:
-            self.keyed.replace(store, self.keyed.read(store))
+        for table in self.keyed:
+            if len(store.folders(table.name)) > MAX_REVISIONS:
+                table.replace(store, table.read(store))
 
     def _rows_to_add(self, rows: DataFrame) -> dict[str, DataFrame]:
         if self.additions:
@@ -104,19 +111,18 @@ class Flow:
             # keys; the session of a stateful stream has that switched off.
             tables = dict(self.additions(stage(rows, self.store.spark)))
         else:
-            tables = {self.keyed.name: rows}
-        if self.keyed:
-            tables[self.keyed.name] = self.keyed.revise(self.store, tables[self.keyed.name])
+            tables = {self.keyed[0].name: rows}
+        for table in self.keyed:
+            tables[table.name] = table.revise(self.store, tables[table.name])
         return tables
 
 
 @contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Hold the settings for a stream's state just while it starts and takes its copy of them."""
     with _STARTING:
         wanted = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
-        if partitions:
-            wanted[SHUFFLE_PARTITIONS] = str(partitions)
+        wanted[SHUFFLE_PARTITIONS] = str(partitions)
         before = {name: spark.conf.get(name, None) for name in wanted}
         for name, value in wanted.items():
             spark.conf.set(name, value)

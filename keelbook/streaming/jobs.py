@@ -1,15 +1,24 @@
 """Entry points that send the tables in `data_dir` through a flow and return what it has stored.
 
-Given the `store_dir` of a run that was stopped, a job resumes it. For a live feed, build the flow
-over `feeds.read_feed` or any other stream, and call its `start`.
+Given the `store_dir` of an earlier run, a job resumes it and takes in what the tables have gained
+since. `feeds.Pace` explains `n_batches` and `max_batch_bytes`, and `Flow.start` explains
+`state_partitions`. For a live feed, build the flow over `feeds.read_feed` or any other stream, and
+call its `start`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.sources.registry import Registry
+from keelbook.sources.schema import LOAD_ROWS, RESERVATIONS
 from keelbook.sources.store import Store
 from keelbook.streaming import locations, requests, trips
-from keelbook.streaming.feeds import DEFAULT_BATCHES, Backfill, run_to_end
+from keelbook.streaming.feeds import (
+    DEFAULT_BATCH_BYTES,
+    DEFAULT_BATCHES,
+    Backfill,
+    Pace,
+    run_to_end,
+)
 
 
 def stream_trip_info(
@@ -18,11 +27,14 @@ def stream_trip_info(
     *,
     store_dir: str | None = None,
     n_batches: int = DEFAULT_BATCHES,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep a stored copy of the trip view current as trips arrive."""
-    registry, store = Registry.read(spark, data_dir), Store(spark, store_dir)
-    feed = Backfill(registry, "trips", store, n_batches)
-    run_to_end(trips.trip_info_flow(feed.stream, registry, store), [feed])
+    store, pace = Store(spark, store_dir), Pace(n_batches, max_batch_bytes)
+    feed = Backfill(data_dir, "trips", trips.VIEW_COLUMNS, store, pace)
+    flow = trips.trip_info_flow(feed.stream, Registry.read(spark, data_dir), store)
+    run_to_end(flow, [feed], state_partitions)
     return store.read(trips.TRIP_INFO)
 
 
@@ -32,11 +44,13 @@ def stream_overlap_alerts(
     *,
     store_dir: str | None = None,
     n_batches: int = DEFAULT_BATCHES,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Raise an alert whenever an arriving trip clashes with another of its reservation."""
-    registry, store = Registry.read(spark, data_dir), Store(spark, store_dir)
-    feed = Backfill(registry, "trips", store, n_batches)
-    run_to_end(trips.overlap_alert_flow(feed.stream, store), [feed])
+    store, pace = Store(spark, store_dir), Pace(n_batches, max_batch_bytes)
+    feed = Backfill(data_dir, "trips", trips.PERIOD_COLUMNS, store, pace)
+    run_to_end(trips.overlap_alert_flow(feed.stream, store), [feed], state_partitions)
     return store.read(trips.ALERTS)
 
 
@@ -46,12 +60,15 @@ def stream_reservation_usage(
     *,
     store_dir: str | None = None,
     n_batches: int = DEFAULT_BATCHES,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Match arriving reservations with arriving trips to track which bookings have been sailed."""
-    registry, store = Registry.read(spark, data_dir), Store(spark, store_dir)
-    booked = Backfill(registry, "reservations", store, n_batches)
-    sailed = Backfill(registry, "trips", store, n_batches)
-    run_to_end(trips.reservation_usage_flow(booked.stream, sailed.stream, store), [booked, sailed])
+    store, pace = Store(spark, store_dir), Pace(n_batches, max_batch_bytes)
+    booked = Backfill(data_dir, "reservations", RESERVATIONS.columns, store, pace)
+    sailed = Backfill(data_dir, "trips", trips.PERIOD_COLUMNS, store, pace)
+    flow = trips.reservation_usage_flow(booked.stream, sailed.stream, store)
+    run_to_end(flow, [booked, sailed], state_partitions)
     return trips.USAGE.read(store)
 
 
@@ -61,11 +78,13 @@ def stream_request_traffic(
     *,
     store_dir: str | None = None,
     n_batches: int = DEFAULT_BATCHES,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep hourly counts of page views, change requests and unknown actions."""
-    registry, store = Registry.read(spark, data_dir), Store(spark, store_dir)
-    feed = Backfill(registry, "form_requests", store, n_batches)
-    run_to_end(requests.request_traffic_flow(feed.stream, store), [feed])
+    store, pace = Store(spark, store_dir), Pace(n_batches, max_batch_bytes)
+    feed = Backfill(data_dir, "form_requests", requests.TRAFFIC_COLUMNS, store, pace)
+    run_to_end(requests.request_traffic_flow(feed.stream, store), [feed], state_partitions)
     return requests.TRAFFIC.read(store)
 
 
@@ -75,11 +94,14 @@ def stream_sailor_changes(
     *,
     store_dir: str | None = None,
     n_batches: int = DEFAULT_BATCHES,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the sailor register current from arriving forms; return the emails that changed."""
-    registry, store = Registry.read(spark, data_dir), Store(spark, store_dir)
-    feed = Backfill(registry, "form_requests", store, n_batches, in_order_of="request_id")
-    run_to_end(requests.sailor_change_flow(feed.stream, registry, store), [feed])
+    store, pace = Store(spark, store_dir), Pace(n_batches, max_batch_bytes)
+    feed = Backfill(data_dir, "form_requests", requests.SAILOR_COLUMNS, store, pace, "request_id")
+    flow = requests.sailor_change_flow(feed.stream, Registry.read(spark, data_dir), store)
+    run_to_end(flow, [feed], state_partitions)
     return requests.sailor_changes(store)
 
 
@@ -89,11 +111,14 @@ def stream_crew_authorisations(
     *,
     store_dir: str | None = None,
     n_batches: int = DEFAULT_BATCHES,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Validate arriving requests to join a crew and insert each new authorisation once."""
-    registry, store = Registry.read(spark, data_dir), Store(spark, store_dir)
-    feed = Backfill(registry, "form_requests", store, n_batches)
-    run_to_end(requests.crew_authorisation_flow(feed.stream, registry, store), [feed])
+    store, pace = Store(spark, store_dir), Pace(n_batches, max_batch_bytes)
+    feed = Backfill(data_dir, "form_requests", requests.CREW_COLUMNS, store, pace)
+    flow = requests.crew_authorisation_flow(feed.stream, Registry.read(spark, data_dir), store)
+    run_to_end(flow, [feed], state_partitions)
     return requests.crew_authorisations(store)
 
 
@@ -103,9 +128,12 @@ def stream_location_loads(
     *,
     store_dir: str | None = None,
     n_batches: int = DEFAULT_BATCHES,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Load arriving raw location rows into the typed table, setting bad rows aside."""
-    registry, store = Registry.read(spark, data_dir), Store(spark, store_dir)
-    feed = Backfill(registry, "load_rows", store, n_batches)
-    run_to_end(locations.location_load_flow(feed.stream, registry, store), [feed])
+    store, pace = Store(spark, store_dir), Pace(n_batches, max_batch_bytes)
+    feed = Backfill(data_dir, "load_rows", LOAD_ROWS.columns, store, pace)
+    flow = locations.location_load_flow(feed.stream, Registry.read(spark, data_dir), store)
+    run_to_end(flow, [feed], state_partitions)
     return locations.LOADED_LOCATIONS.read(store)

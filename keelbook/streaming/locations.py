@@ -40,4 +40,4 @@ def location_load_flow(load_rows: DataFrame, registry: Registry, store: Store) -
         return {LOADED_LOCATIONS.name: winners, text_rows.REFUSED_ROWS: text_rows.refused(checked)}
 
     parsed = without_copies(text_rows.parse(load_rows, LOCATIONS), "load_id")
-    return Flow(parsed, store, additions, LOADED_LOCATIONS)
+    return Flow(parsed, store, additions, [LOADED_LOCATIONS])

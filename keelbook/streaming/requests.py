@@ -1,15 +1,18 @@
 """Flows over arriving form submissions. They apply the same rules as the batch change jobs."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.changes import crews, sailors
-from keelbook.changes.forms import ADD_TO_CREW, with_job
+from keelbook.changes.forms import ADD_TO_CREW, CREATE_SAILOR, with_job
 from keelbook.changes.outcomes import OUTCOME_LOG, outcomes
 from keelbook.functions.rules import first_fault
 from keelbook.operators.copies import without_copies
-from keelbook.operators.joins import flag_matches, flag_stored, matching, union_all, unmatched
+from keelbook.operators.joins import flag_stored, matching, per_key, union_all, unmatched
 from keelbook.operators.presence import decide_open, presence_verdicts
+from keelbook.sources.pruning import may_match
 from keelbook.sources.registry import Registry, as_stored
 from keelbook.sources.schema import CREW, CREW_KEY, SAILORS, TABLES
 from keelbook.sources.store import Store
@@ -18,10 +21,18 @@ from keelbook.streaming.flow import Flow, KeyedTable
 
 TRAFFIC = KeyedTable("request_traffic", ("hour_start", "page"))
 REGISTER = KeyedTable("sailor_register", SAILORS.key)
+OUTCOMES = KeyedTable(OUTCOME_LOG, ("request_id",))
+SAILOR_REQUESTS = "sailor_requests"
 NEW_CREW = "new_crew"
 CREW_REQUESTS = "crew_requests"
 REFUSED_CREW_REQUESTS = "refused_crew_requests"
 
+# What each flow needs of a request.
+_ROUTING = ("request_id", "page", "form_action")
+TRAFFIC_COLUMNS = (*_ROUTING, "submitted_at")
+SAILOR_COLUMNS = (*_ROUTING, *CREATE_SAILOR.fields)
+CREW_COLUMNS = (*_ROUTING, *ADD_TO_CREW.fields)
+
 # Built from its parts, since `date_trunc` would shift the hours that the session's time zone skips.
 _HOUR_START = """make_timestamp_ntz(
     year(submitted_at), month(submitted_at), day(submitted_at), hour(submitted_at), 0, 0
@@ -30,7 +41,7 @@ _HOUR_START = """make_timestamp_ntz(
 
 def request_traffic_flow(requests: DataFrame, store: Store) -> Flow:
     """Keep hourly counts of views, changes and unknown actions per page, correcting past hours."""
-    visits = requests.select("request_id", "submitted_at", "page", "form_action")
+    visits = requests.select(*TRAFFIC_COLUMNS)
     counts = (
         with_job(without_copies(visits, "request_id"))
         .groupBy(F.expr(f"{_HOUR_START} AS hour_start"), "page")
@@ -40,14 +51,15 @@ def request_traffic_flow(requests: DataFrame, store: Store) -> Flow:
             F.expr("count_if(form_action != '' AND job IS NULL) AS n_unknown"),
         )
     )
-    return Flow(counts, store, keyed=TRAFFIC)
+    return Flow(counts, store, keyed=[TRAFFIC])
 
 
 def sailor_change_flow(requests: DataFrame, registry: Registry, store: Store) -> Flow:
-    """Keep the sailor register current and log each outcome. Batches must follow `request_id`.
+    """Keep the sailor register current and log each outcome.
 
     The register starts as the stored sailors. It keeps deleted ones, with `is_present` false, and
-    counts each email's changes.
+    counts each email's changes. Batches should follow `request_id`. If a request comes late all
+    the same, its email's requests are decided again from the start and their outcomes revised.
     """
     if REGISTER.name not in store:
         history = ("true AS is_present", "0L AS n_changes", "bigint(NULL) AS last_request_id")
@@ -58,17 +70,28 @@ def sailor_change_flow(requests: DataFrame, registry: Registry, store: Store) ->
         before = REGISTER.read(store, only=batch).selectExpr(
             "email", "is_present AS is_stored", "n_changes"
         )
+        due = batch
+        if (redone := _overtaking_requests(batch, store)) is not None:
+            at_outset = matching(registry.records("sailors"), redone, SAILORS.key)
+            before = unmatched(before, redone, SAILORS.key).union(
+                at_outset.selectExpr("email", "true", "0L")
+            )
+            due = batch.unionByName(redone)
         known = (
-            flag_stored(batch, referenced, SAILORS.key, "is_referenced")
+            flag_stored(due, referenced, SAILORS.key, "is_referenced")
             .join(before, "email", "left")
             .fillna({"is_stored": False, "n_changes": 0})
             .withColumn("objection", first_fault(**sailors.OBJECTIONS))
         )
         decided = decide_open(known, lambda rows: presence_verdicts(rows, ["email"], "request_id"))
-        return {REGISTER.name: _changed_sailors(decided), OUTCOME_LOG: outcomes(decided)}
+        return {
+            REGISTER.name: _changed_sailors(decided),
+            OUTCOMES.name: outcomes(decided),
+            SAILOR_REQUESTS: batch.where("reason IS NULL"),
+        }
 
     parsed = union_all([sailors.parse_creates(requests), sailors.parse_deletes(requests)])
-    return Flow(parsed, store, additions, REGISTER)
+    return Flow(parsed, store, additions, [REGISTER, OUTCOMES])
 
 
 def current_sailors(store: Store) -> DataFrame:
@@ -93,15 +116,18 @@ def crew_authorisation_flow(requests: DataFrame, registry: Registry, store: Stor
     """Write each new crew row once, and keep the requests that are invalid or already met aside."""
 
     def additions(batch: DataFrame) -> dict[str, DataFrame]:
-        known = _named_in(batch, registry)
+        ranges = {"start_date": may_match(batch, "start_date")}
+        ranges["email"] = may_match(batch.selectExpr("sailor AS email"), "email")
+        known = _within(ranges, registry)
         checked = crews.check_adds(batch, known)
-        checked = flag_matches(checked, known.rows("crew"), CREW_KEY, "is_stored")
+        checked = flag_stored(checked, known.rows("crew"), CREW_KEY, "is_stored", keys_from=batch)
         reason = F.expr("coalesce(reason, if(is_stored, 'duplicate', objection))")
         judged = stage(checked.select("request_id", *CREW.columns, reason.alias("reason")))
         valid = judged.where("reason IS NULL").drop("reason")
         new = valid.select(*CREW.columns).distinct()
         if CREW_REQUESTS in store:
-            new = unmatched(new, matching(store.read(CREW_REQUESTS), new, CREW_KEY), CREW_KEY)
+            earlier = store.read(CREW_REQUESTS).where(ranges["start_date"])
+            new = unmatched(new, matching(earlier, new, CREW_KEY), CREW_KEY)
         return {
             NEW_CREW: as_stored("crew", new),
             CREW_REQUESTS: valid,
@@ -117,16 +143,29 @@ def crew_authorisations(store: Store) -> DataFrame:
     return store.read(CREW_REQUESTS).groupBy(*CREW_KEY).agg(*tallies)
 
 
-def _named_in(batch: DataFrame, registry: Registry) -> Registry:
-    """Only the records that a batch of crew requests names, so that no whole table is shuffled."""
-    keys = batch.withColumn("email", F.col("sailor"))
+def _within(ranges: Mapping[str, Column], registry: Registry) -> Registry:
+    """The tables, each read only where the first column of its key is in the given range."""
 
     def open_table(name: str) -> DataFrame:
-        return as_stored(name, matching(registry.rows(name), keys, TABLES[name].key))
+        return as_stored(name, registry.rows(name).where(ranges[TABLES[name].key[0]]))
 
     return Registry(registry.spark, open_table)
 
 
+def _overtaking_requests(batch: DataFrame, store: Store) -> DataFrame | None:
+    """All requests so far of the emails for which the batch comes late; None if it is in order."""
+    if SAILOR_REQUESTS not in store:
+        return None
+    so_far = store.read(SAILOR_REQUESTS)
+    # While batches are in order, Parquet's statistics answer this without reading a row.
+    ahead = so_far.where(F.col("request_id") > batch.agg(F.min("request_id")).first()[0])
+    if ahead.isEmpty():
+        return None
+    firsts = per_key(batch, SAILORS.key, F.min("request_id").alias("first_in_batch"))
+    overtaking = ahead.join(firsts, "email").where("request_id > first_in_batch")
+    return stage(matching(so_far, overtaking, SAILORS.key))
+
+
 def _changed_sailors(decided: DataFrame) -> DataFrame:
     """The register's new row for each email with an accepted request."""
     summary = (

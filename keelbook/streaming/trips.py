@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from keelbook.operators.copies import without_copies
 from keelbook.operators.joins import matching, union_all
 from keelbook.operators.periods import overlapping_pairs
+from keelbook.operators.tiles import tiled_join
 from keelbook.plans import trip_view
 from keelbook.session import concurrently
+from keelbook.sources.pruning import may_match
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import RESERVATION_KEY
 from keelbook.sources.store import Store
@@ -19,14 +21,16 @@ ALERTS = "overlap_alerts"
 SEEN_TRIPS = "seen_trips"
 USAGE = KeyedTable("reservation_usage", RESERVATION_KEY)
 
-_PERIOD = ("trip_id", *RESERVATION_KEY, "takeoff", "arrival")
+# What the flows need of a trip.
+VIEW_COLUMNS = ("trip_id", *trip_view.TRIP_COLUMNS)
+PERIOD_COLUMNS = ("trip_id", *RESERVATION_KEY, "takeoff", "arrival")
 
 
 def trip_info_flow(trips: DataFrame, registry: Registry, store: Store) -> Flow:
     """Add each arriving trip, once, to a stored copy of the trip view."""
     prepared = concurrently(store.spark, stage, trip_view.dimensions(registry))
     dimensions = trip_view.Dimensions(*prepared)
-    new_trips = without_copies(trips.select("trip_id", *trip_view.TRIP_COLUMNS), "trip_id")
+    new_trips = without_copies(trips.select(*VIEW_COLUMNS), "trip_id")
     return Flow(new_trips, store, lambda new: {TRIP_INFO: trip_view.describe(new, dimensions)})
 
 
@@ -40,13 +44,12 @@ def overlap_alert_flow(trips: DataFrame, store: Store) -> Flow:
     def additions(new: DataFrame) -> dict[str, DataFrame]:
         earlier = new.limit(0)
         if SEEN_TRIPS in store:
-            # The bound lets Parquet skip the files that hold only older reservations.
-            oldest = new.agg(F.min("start_date").cast("string")).first()[0]
-            recent = store.read(SEEN_TRIPS).where(F.col("start_date") >= F.lit(oldest).cast("date"))
+            recent = store.read(SEEN_TRIPS).where(may_match(new, "start_date"))
             earlier = stage(matching(recent, new, RESERVATION_KEY))
-        return {ALERTS: new_clashes(new, earlier), SEEN_TRIPS: new}
+        in_order = new.sortWithinPartitions("start_date")
+        return {ALERTS: new_clashes(new, earlier), SEEN_TRIPS: in_order}
 
-    return Flow(without_copies(trips.select(*_PERIOD), "trip_id"), store, additions)
+    return Flow(without_copies(trips.select(*PERIOD_COLUMNS), "trip_id"), store, additions)
 
 
 def new_clashes(new: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -54,11 +57,11 @@ def new_clashes(new: DataFrame, earlier: DataFrame) -> DataFrame:
     everything = new.unionByName(earlier)
     day = [*RESERVATION_KEY, "takeoff"]
     partners = union_all([new.withColumn("is_new", F.lit(True)), earlier])
-    same_day = (
-        new.selectExpr(*day, "trip_id AS first_trip_id")
-        .join(partners.withColumnRenamed("trip_id", "second_trip_id"), day)
-        .where("is_new IS NULL OR first_trip_id < second_trip_id")
-    )
+    same_day = tiled_join(
+        new.selectExpr(*day, "trip_id AS first_trip_id"),
+        partners.selectExpr(*day, "trip_id AS second_trip_id", "is_new"),
+        day,
+    ).where("is_new IS NULL OR first_trip_id < second_trip_id")
     overlaps = union_all(
         overlapping_pairs(firsts, seconds, RESERVATION_KEY, "takeoff", "arrival")
         for firsts, seconds in ((new, everything), (earlier, new))
@@ -82,7 +85,7 @@ def reservation_usage_flow(reservations: DataFrame, trips: DataFrame, store: Sto
     """
     bookings = reservations.withColumn("is_booked", F.lit(True))
     usage = (
-        union_all([bookings, without_copies(trips.select(*_PERIOD), "trip_id")])
+        union_all([bookings, without_copies(trips.select(*PERIOD_COLUMNS), "trip_id")])
         .groupBy(*RESERVATION_KEY)
         .agg(
             F.expr("max(responsible) AS responsible"),
@@ -93,4 +96,4 @@ def reservation_usage_flow(reservations: DataFrame, trips: DataFrame, store: Sto
         )
     )
     booked = usage.where("is_booked").drop("is_booked")
-    return Flow(booked, store, keyed=USAGE)
+    return Flow(booked, store, keyed=[USAGE])

@@ -3,16 +3,23 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from keelbook.changes.outcomes import OUTCOME_LOG
 from keelbook.loads.text_rows import REFUSED_ROWS
 from keelbook.sources.store import Store
 from keelbook.specifications import specifications
 from keelbook.streaming import flow, jobs, requests
 from tests.one_by_one import OneByOne
-from tests.support import assert_matches_sql, assert_same_rows, read_tables, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    read_tables,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 SPECIFICATIONS = specifications()
 JOBS = [name for name in vars(jobs) if name.startswith("stream_")]
@@ -21,7 +28,7 @@ JOBS = [name for name in vars(jobs) if name.startswith("stream_")]
 def check_sailors(result, store, data_dir):
     state = OneByOne(read_tables(data_dir)).run(["create_sailors", "delete_sailors"])
     assert_same_rows(rows_of(requests.current_sailors(store)), state.table("sailors"))
-    assert_same_rows([row[:4] for row in rows_of(store.read(OUTCOME_LOG))], state.outcomes)
+    assert_same_rows([row[:4] for row in rows_of(requests.OUTCOMES.read(store))], state.outcomes)
 
     accepted = {}
     for request_id, _, kind, _ in state.outcomes:
@@ -59,6 +66,13 @@ SIDE_TABLES = {
 }
 
 
+def assert_complete(job, result, store, data_dir):
+    if job in SPECIFICATIONS:
+        assert_matches_sql(result, SPECIFICATIONS[job], data_dir)
+    if job in SIDE_TABLES:
+        SIDE_TABLES[job](result, store, data_dir)
+
+
 def test_flows_resume_after_stops_just_before_and_just_after_a_commit(
     spark, messy_dir, tmp_path, monkeypatch, for_each
 ):
@@ -85,9 +99,39 @@ def test_flows_resume_after_stops_just_before_and_just_after_a_commit(
 
         store = Store(spark, store_dir)
         assert list(store.progress.values()) >= [3]
-        if job in SPECIFICATIONS:
-            assert_matches_sql(result, SPECIFICATIONS[job], messy_dir)
-        if job in SIDE_TABLES:
-            SIDE_TABLES[job](result, store, messy_dir)
+        assert_complete(job, result, store, messy_dir)
+
+    for_each(JOBS, check)
+
+
+def test_a_later_run_takes_in_what_the_tables_have_gained(spark, messy_dir, tmp_path, for_each):
+    """The files are written again with twice the rows, so many requests come out of order."""
+    tables = read_tables(messy_dir)
+
+    def check(job):
+        streamed = ["form_requests", "load_rows"]
+        if job not in SIDE_TABLES:
+            streamed += ["trips", "reservations"]
+        for state in (tables | {name: tables[name][::2] for name in streamed}, tables):
+            data_dir = write_tables(tmp_path / job / "data", state)
+            options = {"store_dir": tmp_path / job / "store", "n_batches": 1, "state_partitions": 2}
+            result = getattr(jobs, job)(spark, data_dir, **options)
+        assert_complete(job, result, Store(spark, options["store_dir"]), messy_dir)
 
     for_each(JOBS, check)
+
+
+def test_only_new_files_and_used_columns_are_sent_in_bounded_batches(spark, messy_dir, tmp_path):
+    rows = pq.read_table(f"{messy_dir}/form_requests.parquet")
+    folder = tmp_path / "data" / "form_requests.parquet"
+    folder.mkdir(parents=True)
+    options = {"store_dir": tmp_path, "n_batches": 1, "max_batch_bytes": 1, "state_partitions": 2}
+    for pieces in ({"a": rows[:100], "b": rows[100:200]}, {"c": rows[200:]}, {}):
+        for name, piece in pieces.items():
+            pq.write_table(piece, folder / f"{name}.parquet")
+        result = jobs.stream_request_traffic(spark, str(folder.parent), **options)
+
+    assert_matches_sql(result, SPECIFICATIONS["stream_request_traffic"], messy_dir)
+    assert list(Store(spark, tmp_path).progress.values()) == [2]
+    sent = pq.read_table(tmp_path / "feeds" / "form_requests" / "arrived")
+    assert (len(sent), set(sent.column_names)) == (len(rows), set(requests.TRAFFIC_COLUMNS))
