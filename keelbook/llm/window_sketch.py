@@ -55,7 +55,9 @@ def suspected_repeats(
         return _as_masks(entries["doc_id"][repeated], entries["position"][repeated])
 
     return (
-        docs.mapInArrow(sketch_parts, "shard long, entries binary")
+        # In a fixed order, a task that is run again deals each window to the same shard.
+        docs.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(sketch_parts, "shard long, entries binary")
         .groupBy("shard")
         .applyInArrow(merge_and_estimate, "doc_id long, block int, mask long")
         .groupBy("doc_id", "block")
