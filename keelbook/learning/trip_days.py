@@ -11,8 +11,8 @@ from keelbook.sources.registry import Registry
 from keelbook.sources.schema import BOAT_KEY, DESTINATION, ORIGIN
 from keelbook.sources.workspace import stage
 
-# A class with fewer past trips than this is given the line of the whole fleet.
-_MIN_CLASS_TRIPS = 30
+# The fleet's line counts as much as this many of a class's own past trips.
+_FLEET_WEIGHT = 5
 
 _LINE = (
     "coalesce(regr_slope(actual_days, km), 0) AS days_per_km",
@@ -24,17 +24,23 @@ def predict_days(registry: Registry, cutoff: date) -> DataFrame:
     """Predict the duration of the trips that take off on or after `cutoff`.
 
     Each class of boat has its own speed, so a least-squares line from distance to days is fitted
-    per class, in one aggregation. Trips last whole days, and so do the predictions.
+    per class, in one aggregation. Each line is drawn towards that of the whole fleet, the more so
+    the fewer trips it rests on. Trips last whole days, and so do the predictions.
     """
     trips = stage(_describe(registry))
     is_past = F.col("takeoff") < cutoff
     past = trips.where(is_past)
     fleet_line = past.selectExpr(*_LINE).first().asDict()
     lines = per_key(past, ["boat_class"], F.expr("count(*) AS n_trips"), *map(F.expr, _LINE))
+    trust = F.expr(f"n_trips / (n_trips + {_FLEET_WEIGHT})")
+    blended = {
+        name: fleet + F.coalesce(trust * (F.col(name) - fleet), F.lit(0.0))
+        for name, fleet in fleet_line.items()
+    }
     return (
         trips.where(~is_past)
-        .join(lines.where(F.col("n_trips") >= _MIN_CLASS_TRIPS), "boat_class", "left")
-        .fillna(fleet_line)
+        .join(lines, "boat_class", "left")
+        .withColumns(blended)
         .selectExpr(
             "trip_id",
             "actual_days",

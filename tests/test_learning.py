@@ -8,6 +8,8 @@ import numpy as np
 from keelbook.learning import jobs
 from keelbook.learning.jobs import DEFAULT_CUTOFF
 from tests.one_by_one import key_of
+from tests.planting import june, trip
+from tests.small_club import small_club
 from tests.support import assert_same_rows, day, read_tables, rows_of, run_sql, write_tables
 
 
@@ -51,7 +53,22 @@ def test_trip_days_beat_the_mean_by_far(spark, sample_dir):
     assert_same_rows([row[:2] for row in scored], run_sql(newest, sample_dir)[1])
 
     _, actual, predicted = np.array(scored).T
-    assert np.abs(predicted - actual).mean() <= 0.4 * np.abs(actual.mean() - actual).mean()
+    past = run_sql(newest.replace("takeoff >= '2025", "takeoff < '2025"), sample_dir)[1]
+    training_mean = np.mean([days for _, days in past])
+    assert np.abs(predicted - actual).mean() <= 0.4 * np.abs(training_mean - actual).mean()
+
+
+def test_every_further_trip_of_a_class_moves_its_prediction_a_little(spark, tmp_path, for_each):
+    def check(case):
+        n_slow_trips, expected_days = case
+        fleet = [trip(n, 1, 1, cni="b2") for n in range(10, 1000)]
+        slow = [trip(-n, 1, 21) for n in range(n_slow_trips)]
+        tables = small_club() | {"trips": [*fleet, *slow, trip(1, 9, 9)]}
+        data_dir = write_tables(tmp_path / str(n_slow_trips), tables)
+        scored = jobs.predict_trip_days(spark, data_dir, cutoff=june(9))
+        assert rows_of(scored, "predicted_days") == [(expected_days,)]
+
+    for_each([(0, 0), (1, 3), (5, 10), (29, 17), (30, 17)], check)
 
 
 def test_suggestions_hit_more_often_than_the_most_visited_ports(spark, sample_dir):
