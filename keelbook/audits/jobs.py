@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelbook.audits import bookings, certificates, declared, full, registers, scorecard
 from keelbook.functions.geo import NAUTICAL_MILE_METRES
 from keelbook.loads import text_rows
-from keelbook.sources.registry import Registry
+from keelbook.opening import open_registry
 from keelbook.sources.store import Store
 
 
@@ -13,116 +13,116 @@ def full_integrity_audit(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Check every rule over all extracts, store the violations and return a count per rule."""
-    return full.run_audits(Registry.read(spark, data_dir), Store(spark, store_dir))
+    return full.run_audits(open_registry(spark, data_dir), Store(spark, store_dir))
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that occur more than once in an extract."""
-    return declared.repeated_keys(Registry.read(spark, data_dir))
+    return declared.repeated_keys(open_registry(spark, data_dir))
 
 
 def audit_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find different records that share a value meant to be unique."""
-    return declared.shared_second_keys(Registry.read(spark, data_dir))
+    return declared.shared_second_keys(open_registry(spark, data_dir))
 
 
 def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nulls in required columns."""
-    return declared.missing_values(Registry.read(spark, data_dir))
+    return declared.missing_values(open_registry(spark, data_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find records whose foreign keys lead nowhere."""
-    return declared.orphans(Registry.read(spark, data_dir))
+    return declared.orphans(open_registry(spark, data_dir))
 
 
 def audit_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find records that break a value check or a text width."""
-    return declared.failed_checks(Registry.read(spark, data_dir))
+    return declared.failed_checks(open_registry(spark, data_dir))
 
 
 def audit_mandatory_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find reservations without crew, certificates without a country, trips without a crossing."""
-    return declared.missing_participation(Registry.read(spark, data_dir))
+    return declared.missing_participation(open_registry(spark, data_dir))
 
 
 def audit_load_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find raw load values that do not fit their column's type, precision or width."""
-    return text_rows.domain_problems(Registry.read(spark, data_dir).rows("load_rows"))
+    return text_rows.domain_problems(open_registry(spark, data_dir).rows("load_rows"))
 
 
 def audit_sailor_subtypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sailors who are not exactly one of junior and senior."""
-    return registers.sailors_without_one_subtype(Registry.read(spark, data_dir))
+    return registers.sailors_without_one_subtype(open_registry(spark, data_dir))
 
 
 def audit_boat_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find boats that are longer than their class allows."""
-    return registers.boats_over_class_limit(Registry.read(spark, data_dir))
+    return registers.boats_over_class_limit(open_registry(spark, data_dir))
 
 
 def audit_country_has_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find countries that register boats but have no location."""
-    return registers.flags_without_location(Registry.read(spark, data_dir))
+    return registers.flags_without_location(open_registry(spark, data_dir))
 
 
 def audit_location_spacing(
     spark: SparkSession, data_dir: str, *, metres: float = NAUTICAL_MILE_METRES
 ) -> DataFrame:
     """Find all pairs of locations that are too close, by default under one nautical mile."""
-    return registers.close_locations(Registry.read(spark, data_dir), metres)
+    return registers.close_locations(open_registry(spark, data_dir), metres)
 
 
 def audit_jurisdiction_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find jurisdictions whose type disagrees with their having a country."""
-    return registers.misassigned_jurisdictions(Registry.read(spark, data_dir))
+    return registers.misassigned_jurisdictions(open_registry(spark, data_dir))
 
 
 def audit_responsible_sailor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find reservations that lack exactly one senior, authorised responsible sailor."""
-    return bookings.responsible_sailor_problems(Registry.read(spark, data_dir))
+    return bookings.responsible_sailor_problems(open_registry(spark, data_dir))
 
 
 def audit_skipper_authorised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find trips whose skipper is not in the reservation's crew."""
-    return bookings.unauthorised_skippers(Registry.read(spark, data_dir))
+    return bookings.unauthorised_skippers(open_registry(spark, data_dir))
 
 
 def audit_trip_within_reservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find trips that start before or end after their reservation."""
-    return bookings.trips_outside_reservation(Registry.read(spark, data_dir))
+    return bookings.trips_outside_reservation(open_registry(spark, data_dir))
 
 
 def audit_trip_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of trips of one reservation that overlap in time."""
-    return bookings.overlapping_trips(Registry.read(spark, data_dir))
+    return bookings.overlapping_trips(open_registry(spark, data_dir))
 
 
 def double_booked_boats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of reservations that hold the same boat at the same time."""
-    return bookings.double_bookings(Registry.read(spark, data_dir))
+    return bookings.double_bookings(open_registry(spark, data_dir))
 
 
 def audit_expired_certificate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find trips whose skipper's certificates for the class had all expired before arrival."""
-    return certificates.expired_certificates(Registry.read(spark, data_dir))
+    return certificates.expired_certificates(open_registry(spark, data_dir))
 
 
 def audit_certificate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find crossings that no certificate of the skipper covers for that class and those dates."""
-    return certificates.uncovered_crossings(Registry.read(spark, data_dir))
+    return certificates.uncovered_crossings(open_registry(spark, data_dir))
 
 
 def trip_country_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find trips from or to a country where the skipper may not sail a boat that long."""
-    return certificates.boats_too_long_for_country(Registry.read(spark, data_dir))
+    return certificates.boats_too_long_for_country(open_registry(spark, data_dir))
 
 
 def certificate_lapses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the gaps between a sailor's certificates for a class, and the trips made in them."""
-    return certificates.certificate_lapses(Registry.read(spark, data_dir))
+    return certificates.certificate_lapses(open_registry(spark, data_dir))
 
 
 def trip_compliance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per flag and month, the trips that break the crew, period, overlap or licence rule."""
-    return scorecard.trip_compliance_scorecard(Registry.read(spark, data_dir))
+    return scorecard.trip_compliance_scorecard(open_registry(spark, data_dir))

@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,16 +16,24 @@ from keelbook.plans import jobs as plans
 from keelbook.session import build_session
 from keelbook.streaming import jobs as streaming
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+_DATA_DIR_HELP = (
+    "the folder that holds <table>.parquet; questions, audits and models also take a store of"
+    " changes or the folder of a rebuilt model"
+)
+
 # How an option's text becomes a value, by the type of the job's parameter; others stay text.
 _PARSERS = {
     int: int,
+    int | None: int,
     float: float,
     date: date.fromisoformat,
     Sequence | None: lambda text: text.split(SEPARATOR),
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs() -> Jobs:
     """Every job by name. A job takes a session, the folder of the tables and keyword options."""
     return {
         name: job
@@ -35,15 +43,15 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword parameters."""
     parser = argparse.ArgumentParser(prog="keelbook", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds <table>.parquet")
+        command.add_argument("data_dir", help=_DATA_DIR_HELP)
         command.add_argument("--output", help="a new folder for the result; else it is previewed")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives one")
         for option in _options(job):
@@ -56,9 +64,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    parsed = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run the job that the arguments name, one of `jobs` or else of the registry's."""
+    parsed = build_parser(jobs).parse_args(arguments)
     options = {option.name: getattr(parsed, option.name) for option in _options(parsed.job)}
     result = parsed.job(build_session(parsed.master), parsed.data_dir, **options)
     if parsed.output:

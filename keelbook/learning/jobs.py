@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.learning import destinations, segments, trip_days, unused_reservations
-from keelbook.sources.registry import Registry
+from keelbook.opening import open_registry
 
 DEFAULT_CUTOFF = date(2025, 1, 1)
 
@@ -14,23 +14,23 @@ def predict_unused_reservations(
     spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learn which reservations are never sailed, and score those from the cut-off on."""
-    return unused_reservations.predict_unused(Registry.read(spark, data_dir), cutoff)
+    return unused_reservations.predict_unused(open_registry(spark, data_dir), cutoff)
 
 
 def predict_trip_days(
     spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learn how long trips take from route and boat, and predict those from the cut-off on."""
-    return trip_days.predict_days(Registry.read(spark, data_dir), cutoff)
+    return trip_days.predict_days(open_registry(spark, data_dir), cutoff)
 
 
 def recommend_destinations(
     spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF, n_suggestions: int = 5
 ) -> DataFrame:
     """Suggest new destinations to each skipper from the trips made before the cut-off."""
-    return destinations.recommend(Registry.read(spark, data_dir), cutoff, n_suggestions)
+    return destinations.recommend(open_registry(spark, data_dir), cutoff, n_suggestions)
 
 
 def segment_sailors(spark: SparkSession, data_dir: str, *, n_segments: int = 5) -> DataFrame:
     """Divide all sailors into segments by how much they crew and skipper."""
-    return segments.segment(Registry.read(spark, data_dir), n_segments)
+    return segments.segment(open_registry(spark, data_dir), n_segments)

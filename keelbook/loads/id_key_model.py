@@ -8,7 +8,7 @@ of the extracts, so that no two collapse into one.
 from pyspark.sql import DataFrame
 
 from keelbook.functions.sailors import IS_JUNIOR, IS_SENIOR
-from keelbook.loads.rebuild import ModelTable, Parent, extract
+from keelbook.loads.rebuild import Model, ModelTable, Parent, extract
 from keelbook.sources import schema
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import BOAT_KEY, DESTINATION, ORIGIN, POINT, RESERVATION_KEY
@@ -54,7 +54,7 @@ def _certificate_waters(registry: Registry) -> DataFrame:
     return registry.records("certificates", "valid_in").selectExpr("certificate_id", elements)
 
 
-MODEL = (
+_TABLES = (
     ModelTable(
         "country",
         extract("countries"),
@@ -192,3 +192,49 @@ MODEL = (
         },
     ),
 )
+
+_AS_EXTRACTS = {
+    "countries": "SELECT *, name AS country_name FROM {country}",
+    "boat_classes": "SELECT * FROM {boat_class}",
+    "jurisdictions": """
+        SELECT jurisdiction_code, j.name AS jurisdiction_name, type AS jurisdiction_type,
+            c.name AS country_name
+        FROM {jurisdiction} j LEFT JOIN {country} c USING (iso_code)""",
+    "locations": """
+        SELECT latitude, longitude, l.name AS location_name, c.name AS country_name
+        FROM {location} l JOIN {country} c USING (iso_code)""",
+    "sailors": "SELECT *, first_name AS firstname, array(category) AS subtypes FROM {sailor}",
+    "boats": """
+        SELECT *, name AS boat_name, class_name AS boat_class, length AS boat_length FROM {boat}""",
+    "certificates": """
+        SELECT *, email AS sailor, class_name AS boat_class
+        FROM {certificate} JOIN {sailor} USING (sailor_id) LEFT JOIN (
+            SELECT certificate_id, sort_array(collect_list(jurisdiction_code)) AS valid_in
+            FROM {valid_in} JOIN {jurisdiction} USING (jurisdict_id) GROUP BY ALL
+        ) USING (certificate_id)""",
+    "reservations": """
+        SELECT *, boat_cni AS cni FROM {reservation} LEFT JOIN (
+            SELECT reservation_id, min(email) AS responsible
+            FROM {participates} JOIN {sailor} USING (sailor_id) WHERE is_responsible GROUP BY ALL
+        ) USING (reservation_id)""",
+    "crew": """
+        SELECT *, boat_cni AS cni, email AS sailor
+        FROM {participates}
+        JOIN {reservation} USING (reservation_id) JOIN {sailor} USING (sailor_id)""",
+    "trips": """
+        SELECT trip_id, start_date, end_date, country, boat_cni AS cni, takeoff_date AS takeoff,
+            arrival_date AS arrival, email AS skipper, insurance_ref AS insurance, crosses,
+            origin.latitude AS from_latitude, origin.longitude AS from_longitude,
+            dest.latitude AS to_latitude, dest.longitude AS to_longitude
+        FROM {trip} JOIN {reservation} USING (reservation_id)
+        JOIN {sailor} ON sailor_id = skipper_id
+        JOIN {location} origin ON origin.location_id = start_location
+        JOIN {location} dest ON dest.location_id = end_location
+        LEFT JOIN (
+            SELECT trip_id,
+                sort_array(collect_list((sequence_no, jurisdiction_code AS code))).code AS crosses
+            FROM {crosses} JOIN {jurisdiction} USING (jurisdict_id) GROUP BY trip_id
+        ) USING (trip_id)""",
+}
+
+MODEL = Model(NAMESPACE, _TABLES, _AS_EXTRACTS)

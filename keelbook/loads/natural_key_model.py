@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from keelbook.functions.sailors import IS_JUNIOR, IS_SENIOR
-from keelbook.loads.rebuild import ModelTable, Parent, extract
+from keelbook.loads.rebuild import Model, ModelTable, Parent, extract
 from keelbook.operators.joins import flag_matches
 from keelbook.operators.periods import overlapping_periods
 from keelbook.sources import schema
@@ -39,7 +39,7 @@ def _flag_overlaps(trips: DataFrame, registry: Registry) -> DataFrame:
     return flag_matches(trips, overlapping, overlapping.columns, "is_overlapping")
 
 
-MODEL = (
+_TABLES = (
     ModelTable(
         "country",
         extract("countries"),
@@ -163,5 +163,50 @@ MODEL = (
             "origin": Parent("location", dict(zip(ORIGIN, POINT))),
             "destination": Parent("location", dict(zip(DESTINATION, POINT))),
         },
+        link_columns=["trip_id"],
     ),
 )
+
+_AS_EXTRACTS = {
+    "countries": "SELECT *, name AS country_name FROM {country}",
+    "boat_classes": "SELECT *, name AS class_name FROM {boat_class}",
+    "locations": "SELECT *, name AS location_name FROM {location}",
+    "sailors": """
+        SELECT s.*, array(if(j.email IS NULL, 'Senior', 'Junior')) AS subtypes
+        FROM {sailor} s LEFT JOIN {junior} j ON j.email = s.email""",
+    "boats": """
+        SELECT *, name AS boat_name, length AS boat_length, year AS year_of_registr FROM {boat}""",
+    "certificates": """
+        SELECT * FROM {sailing_certificate} LEFT JOIN (
+            SELECT sailor, issue_date,
+                sort_array(collect_list(struct(country_name, max_length))) AS valid_for
+            FROM {valid_for} GROUP BY ALL
+        ) USING (sailor, issue_date)""",
+    "reservations": "SELECT * FROM {reservation}",
+    "crew": """
+        SELECT *, sailor = responsible AS is_responsible
+        FROM (SELECT *, boat_country AS country FROM {authorised})
+        JOIN {reservation} USING (start_date, end_date, country, cni)""",
+    "trips": """
+        SELECT *, reservation_start_date AS start_date, reservation_end_date AS end_date,
+            boat_country AS country
+        FROM {trip}""",
+}
+
+# Every loaded trip has its boat, so the boats need no join.
+_TRIP_INFO = """
+    WITH ports AS (
+        SELECT l.*, c.iso_code
+        FROM {namespace}.location l JOIN {namespace}.country c ON c.name = l.country_name
+    )
+    SELECT origin.iso_code AS country_iso_origin, origin.country_name AS country_name_origin,
+        dest.iso_code AS country_iso_dest, dest.country_name AS country_name_dest,
+        origin.name AS loc_name_origin, dest.name AS loc_name_dest, cni AS cni_boat,
+        home.iso_code AS country_iso_boat, boat_country AS country_name_boat,
+        takeoff AS trip_start_date
+    FROM {namespace}.trip
+    JOIN {namespace}.country home ON home.name = boat_country
+    JOIN ports origin ON origin.latitude = from_latitude AND origin.longitude = from_longitude
+    JOIN ports dest ON dest.latitude = to_latitude AND dest.longitude = to_longitude"""
+
+MODEL = Model(NAMESPACE, _TABLES, _AS_EXTRACTS, views={"trip_info": _TRIP_INFO})

@@ -9,7 +9,7 @@ earlier or a stopped run left is replaced without a file being removed.
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from graphlib import TopologicalSorter
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,16 @@ from pyspark.sql.types import StructType
 
 from keelbook.functions.rules import any_null, first_fault
 from keelbook.operators.joins import shared_values, union_all
-from keelbook.session import concurrently
+from keelbook.session import concurrently, when_ready
 from keelbook.sources.files import Files
 from keelbook.sources.registry import Registry
+from keelbook.sources.store import Store
 from keelbook.sources.workspace import shared_dir
 
 REFUSED_ROWS = "refused_rows"
+MODEL_NAME = "model"
+LOAD_DIR = "load_dir"
+SCHEMAS = "schemas"
 _REFUSED_SCHEMA = "table_name string, reason string, record string"
 
 
@@ -57,7 +61,7 @@ class ModelTable:
         checks: Conditions that must not be false; the name is the reason.
         unique: Column sets whose non-null values no two source rows may share (`not_unique`).
         parents: By role, the rows that must have been loaded (`<role>_not_loaded`).
-        link_columns: Source columns that children match on, though the table does not show them.
+        link_columns: Source columns that lead back to the extracts; the catalog hides them.
         after: Model tables that `source` reads.
     """
 
@@ -74,27 +78,43 @@ class ModelTable:
     after: Sequence[str] = ()
 
 
+@dataclass(frozen=True)
+class Model:
+    """A set of constrained tables.
+
+    Attributes:
+        as_extracts: For each extract, SQL over `{table}`s that gives back its loaded records.
+        views: SQL over the tables in `{namespace}`, for views that stay in the catalog.
+    """
+
+    name: str
+    tables: Sequence[ModelTable]
+    as_extracts: Mapping[str, str]
+    views: Mapping[str, str] = field(default_factory=dict)
+
+
 def extract(name: str, *columns: str) -> Callable[[Registry], DataFrame]:
     """A source that gives an extract's records: their key and `columns`, or else all columns."""
     return lambda registry: registry.records(name, *(columns or "*"))
 
 
 def rebuild(
-    registry: Registry, model: Sequence[ModelTable], namespace: str, output_dir: str | None = None
+    registry: Registry, model: Model, namespace: str, output_dir: str | None = None
 ) -> DataFrame:
     """Drop, re-create and load a model's tables; return the rows loaded and refused per table.
 
     The namespace also gets a table `refused_rows`, with each refused row as JSON and its reason.
+    Its folder notes the latest complete load, so that questions can be put to that folder too.
     """
     spark = registry.spark
     home = f"{output_dir or shared_dir(spark)}/{namespace}"
     home = Files(spark, home).qualified(home)
     folder = f"{home}/load-{uuid.uuid4().hex}"
 
-    for name in (*(table.name for table in model), REFUSED_ROWS):
+    for name in (*(table.name for table in model.tables), REFUSED_ROWS):
         _require_external(spark, f"{namespace}.{name}")
-    loaded = _load_all(registry, model, folder)
-    refused = (f"{folder}/{table.name}/verdict=refused" for table in model)
+    loaded = _load_all(registry, model.tables, folder)
+    refused = (f"{folder}/{table.name}/verdict=refused" for table in model.tables)
     all_refused = spark.read.schema(_REFUSED_SCHEMA).parquet(*refused)
     all_refused.write.parquet(f"{folder}/{REFUSED_ROWS}")
 
@@ -107,39 +127,52 @@ def rebuild(
         shown = loaded[table.name].drop(*table.link_columns).schema
         _publish(spark, f"{namespace}.{table.name}", shown, f"{folder}/{table.name}/verdict=loaded")
 
-    concurrently(spark, publish, model)
+    concurrently(spark, publish, model.tables)
     _publish(spark, f"{namespace}.{REFUSED_ROWS}", all_refused.schema, f"{folder}/{REFUSED_ROWS}")
-    return _summary(spark, namespace, [table.name for table in model])
+    for name, sql in model.views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {sql.format(namespace=namespace)}")
+    latest = Store(spark, home)
+    latest.notes = {
+        MODEL_NAME: model.name,
+        LOAD_DIR: folder.removeprefix(f"{home}/"),
+        SCHEMAS: {name: rows.schema.toDDL() for name, rows in loaded.items()},
+    }
+    latest.commit()
+    return _summary(spark, namespace, [table.name for table in model.tables])
 
 
 def _load_all(registry: Registry, model: Sequence[ModelTable], folder: str) -> dict[str, DataFrame]:
-    """Load the tables in order of dependence, those that are independent side by side."""
+    """Load the tables side by side, each as soon as its own parents are there."""
     spark = registry.spark
     tables = {table.name: table for table in model}
+    sources: dict[str, tuple[DataFrame, DataFrame]] = {}
     loaded: dict[str, DataFrame] = {}
 
-    def load(name: str) -> DataFrame:
-        judged = _judge(tables[name], registry, loaded)
+    def prepare(name: str) -> None:
+        table = tables[name]
+        source = table.source(registry, *(loaded[earlier] for earlier in table.after))
+        sources[name] = source, table.annotate(source, registry) if table.annotate else source
+
+    def load(name: str) -> None:
+        judged = _judge(tables[name], *sources[name], loaded)
         judged.write.partitionBy("verdict").parquet(f"{folder}/{name}")
         for verdict in ("loaded", "refused"):
             Files(spark, folder).make_folder(f"{folder}/{name}/verdict={verdict}")
         schema = judged.drop("table_name", "reason", "record", "verdict").schema
-        return spark.read.schema(schema).parquet(f"{folder}/{name}/verdict=loaded")
+        loaded[name] = spark.read.schema(schema).parquet(f"{folder}/{name}/verdict=loaded")
 
-    order = TopologicalSorter(
-        {t.name: {*t.after, *(parent.table for parent in t.parents.values())} for t in model}
-    )
-    order.prepare()
-    while ready := order.get_ready():
-        loaded.update(zip(ready, concurrently(spark, load, ready)))
-        order.done(*ready)
+    needs = {(prepare, t.name): [(load, earlier) for earlier in t.after] for t in model}
+    for table in model:
+        parents = ((load, parent.table) for parent in table.parents.values())
+        needs[load, table.name] = [(prepare, table.name), *parents]
+    when_ready(spark, lambda step: call(*step), needs)
     return loaded
 
 
-def _judge(table: ModelTable, registry: Registry, loaded: Mapping[str, DataFrame]) -> DataFrame:
-    """The table's columns for each source row, with its `verdict` and, if refused, why."""
-    source = table.source(registry, *(loaded[name] for name in table.after))
-    rows = table.annotate(source, registry) if table.annotate else source
+def _judge(
+    table: ModelTable, source: DataFrame, rows: DataFrame, loaded: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The table's columns for the annotated source `rows`, each with its `verdict` and why."""
     faults = {
         "missing_value": any_null(*table.required),
         "too_long": " OR ".join(f"length({name}) > {most}" for name, most in table.widths.items()),

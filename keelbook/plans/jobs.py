@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.functions.geo import NAUTICAL_MILE_METRES
+from keelbook.opening import open_registry
 from keelbook.plans import (
     estimates,
     fleet_usage,
@@ -16,13 +17,12 @@ from keelbook.plans import (
     trip_view,
 )
 from keelbook.plans.sailing_records import DEFAULT_COUNTRY
-from keelbook.sources.registry import Registry
 from keelbook.sources.store import Store
 
 
 def trip_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of every trip with its origin, destination, boat and their countries."""
-    return trip_view.publish(Registry.read(spark, data_dir))
+    return trip_view.publish(open_registry(spark, data_dir))
 
 
 def trip_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,22 +32,22 @@ def trip_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count trips and boats between countries, with totals by origin, by destination and in all."""
-    return trip_view.country_traffic_totals(trip_view.trip_info(Registry.read(spark, data_dir)))
+    return trip_view.country_traffic_totals(trip_view.trip_info(open_registry(spark, data_dir)))
 
 
 def boats_used_in_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the boats that have been out on some trip."""
-    return fleet_usage.boats_used_in_trips(Registry.read(spark, data_dir))
+    return fleet_usage.boats_used_in_trips(open_registry(spark, data_dir))
 
 
 def boats_idle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name a boat once per reservation that was never sailed, and once if never reserved."""
-    return fleet_usage.boats_idle_rows(Registry.read(spark, data_dir))
+    return fleet_usage.boats_idle_rows(open_registry(spark, data_dir))
 
 
 def boats_never_sailed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the boats that have never been out on any trip."""
-    return fleet_usage.boats_never_sailed(Registry.read(spark, data_dir))
+    return fleet_usage.boats_never_sailed(open_registry(spark, data_dir))
 
 
 def boats_by_flag_and_responsible(
@@ -58,55 +58,55 @@ def boats_by_flag_and_responsible(
     surname_ending: str = fleet_usage.DEFAULT_SURNAME_ENDING,
 ) -> DataFrame:
     """Name a flag's boats that were reserved by a responsible sailor with a surname ending."""
-    registry = Registry.read(spark, data_dir)
+    registry = open_registry(spark, data_dir)
     return fleet_usage.boats_by_flag_and_responsible(registry, iso_code, surname_ending)
 
 
 def skippers_without_class_certificate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the skippers who sailed a class of boat for which they hold no certificate."""
-    return fleet_usage.skippers_without_class_certificate(Registry.read(spark, data_dir))
+    return fleet_usage.skippers_without_class_certificate(open_registry(spark, data_dir))
 
 
 def fleet_usage_report(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Answer the four questions on boat use and store the answers in place of the last report."""
-    answers = fleet_usage.report(Registry.read(spark, data_dir))
+    answers = fleet_usage.report(open_registry(spark, data_dir))
     return _record(Store(spark, store_dir), "fleet_usage_report", answers)
 
 
 def countries_with_most_boats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the country, or all tied countries, with the most registered boats."""
-    return sailing_records.countries_with_most_boats(Registry.read(spark, data_dir))
+    return sailing_records.countries_with_most_boats(open_registry(spark, data_dir))
 
 
 def sailors_with_min_certificates(
     spark: SparkSession, data_dir: str, *, minimum: int = sailing_records.DEFAULT_MIN_CERTIFICATES
 ) -> DataFrame:
     """Find the sailors who hold at least a given number of certificates."""
-    return sailing_records.sailors_with_min_certificates(Registry.read(spark, data_dir), minimum)
+    return sailing_records.sailors_with_min_certificates(open_registry(spark, data_dir), minimum)
 
 
 def skippers_covering_all_locations(
     spark: SparkSession, data_dir: str, *, country: str = DEFAULT_COUNTRY
 ) -> DataFrame:
     """Find the sailors who have skippered trips touching every location of a country."""
-    return sailing_records.skippers_covering_all_locations(Registry.read(spark, data_dir), country)
+    return sailing_records.skippers_covering_all_locations(open_registry(spark, data_dir), country)
 
 
 def skipper_country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each skipper and country, the locations reached and those there are."""
-    return sailing_records.skipper_country_coverage(Registry.read(spark, data_dir))
+    return sailing_records.skipper_country_coverage(open_registry(spark, data_dir))
 
 
 def sailors_with_most_tripless_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sailors most often authorised on reservations that were never sailed."""
-    return sailing_records.sailors_with_most_tripless_reservations(Registry.read(spark, data_dir))
+    return sailing_records.sailors_with_most_tripless_reservations(open_registry(spark, data_dir))
 
 
 def longest_total_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the skippers and reservations with the longest summed trip time."""
-    longest = sailing_records.longest_total_trip_duration(Registry.read(spark, data_dir))
+    longest = sailing_records.longest_total_trip_duration(open_registry(spark, data_dir))
     return longest.withColumnsRenamed(
         {
             "start_date": "reservation_start_date",
@@ -120,142 +120,142 @@ def sailing_records_report(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Answer the five questions on records and store the answers in place of the last report."""
-    answers = sailing_records.report(Registry.read(spark, data_dir))
+    answers = sailing_records.report(open_registry(spark, data_dir))
     return _record(Store(spark, store_dir), "sailing_records_report", answers)
 
 
 def list_sailors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all sailors with their type, in name order."""
-    return listings.list_sailors(Registry.read(spark, data_dir))
+    return listings.list_sailors(open_registry(spark, data_dir))
 
 
 def list_seniors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sailors who may be responsible for a reservation, labelled and in name order."""
-    return listings.list_seniors(Registry.read(spark, data_dir))
+    return listings.list_seniors(open_registry(spark, data_dir))
 
 
 def list_boats(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all boats in order, with the key and label used to choose each."""
-    return listings.list_boats(Registry.read(spark, data_dir))
+    return listings.list_boats(open_registry(spark, data_dir))
 
 
 def list_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all locations in order, with the key and label used to choose each."""
-    return listings.list_locations(Registry.read(spark, data_dir))
+    return listings.list_locations(open_registry(spark, data_dir))
 
 
 def list_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all reservations, newest first, with boat, responsible sailor, key and label."""
-    return listings.list_reservations(Registry.read(spark, data_dir))
+    return listings.list_reservations(open_registry(spark, data_dir))
 
 
 def latest_reservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the newest listed reservation, which the pages select by default."""
-    return listings.latest_reservation(Registry.read(spark, data_dir))
+    return listings.latest_reservation(open_registry(spark, data_dir))
 
 
 def reservation_crew(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every reservation's authorised sailors with their type, in name order."""
-    return lookups.reservation_crew(Registry.read(spark, data_dir))
+    return lookups.reservation_crew(open_registry(spark, data_dir))
 
 
 def eligible_skippers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List who may skipper a trip of each reservation, in name order."""
-    return lookups.eligible_skippers(Registry.read(spark, data_dir))
+    return lookups.eligible_skippers(open_registry(spark, data_dir))
 
 
 def reservation_responsible(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the responsible sailor of every reservation."""
-    return lookups.reservation_responsible(Registry.read(spark, data_dir))
+    return lookups.reservation_responsible(open_registry(spark, data_dir))
 
 
 def crew_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the authorised sailors of every reservation."""
-    return lookups.crew_size(Registry.read(spark, data_dir))
+    return lookups.crew_size(open_registry(spark, data_dir))
 
 
 def reservation_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every reservation's trips, latest first, with the skipper's name and both end points."""
-    return lookups.reservation_trips(Registry.read(spark, data_dir))
+    return lookups.reservation_trips(open_registry(spark, data_dir))
 
 
 def crew_candidates(
     spark: SparkSession, data_dir: str, *, reservation: Sequence | None = None
 ) -> DataFrame:
     """List the sailors who can still be added to a reservation, by default the latest."""
-    return lookups.crew_candidates(Registry.read(spark, data_dir), reservation)
+    return lookups.crew_candidates(open_registry(spark, data_dir), reservation)
 
 
 def skipper_is_authorised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the skippers proposed on the trips page are in their reservations' crews."""
-    registry = Registry.read(spark, data_dir)
+    registry = open_registry(spark, data_dir)
     return lookups.skipper_is_authorised(registry, lookups.proposed_skippers(registry))
 
 
 def reservation_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every view of the authorisation page with the responsible sailor and crew size."""
-    return lookups.reservation_lookups(Registry.read(spark, data_dir))
+    return lookups.reservation_lookups(open_registry(spark, data_dir))
 
 
 def sailor_peak_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most reservations each sailor is authorised on at once, and when."""
-    return occupancy.sailor_peak_bookings(Registry.read(spark, data_dir))
+    return occupancy.sailor_peak_bookings(open_registry(spark, data_dir))
 
 
 def boat_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the days reserved, sailed, and reserved but unused, for each boat and year."""
-    return occupancy.boat_utilisation(Registry.read(spark, data_dir))
+    return occupancy.boat_utilisation(open_registry(spark, data_dir))
 
 
 def boats_at_sea_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the boats at sea, takeoffs and arrivals for each flag and day."""
-    return occupancy.boats_at_sea_daily(Registry.read(spark, data_dir))
+    return occupancy.boats_at_sea_daily(open_registry(spark, data_dir))
 
 
 def boat_position_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find trips that start somewhere other than where the boat's previous trip ended."""
-    return occupancy.boat_position_breaks(Registry.read(spark, data_dir))
+    return occupancy.boat_position_breaks(open_registry(spark, data_dir))
 
 
 def crew_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group sailors who are linked, directly or through others, by having crewed together."""
-    return networks.crew_communities(Registry.read(spark, data_dir))
+    return networks.crew_communities(open_registry(spark, data_dir))
 
 
 def location_merge_groups(
     spark: SparkSession, data_dir: str, *, metres: float = NAUTICAL_MILE_METRES
 ) -> DataFrame:
     """Group locations that are too close, directly or in chains, and name one to keep."""
-    return networks.location_merge_groups(Registry.read(spark, data_dir), metres)
+    return networks.location_merge_groups(open_registry(spark, data_dir), metres)
 
 
 def location_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score locations by their importance in the network of trips."""
-    return networks.location_rank(Registry.read(spark, data_dir))
+    return networks.location_rank(open_registry(spark, data_dir))
 
 
 def fewest_legs_from_country(
     spark: SparkSession, data_dir: str, *, country: str = DEFAULT_COUNTRY
 ) -> DataFrame:
     """Count the fewest sailed legs that lead from a country's ports to each location."""
-    return networks.fewest_legs_from_country(Registry.read(spark, data_dir), country)
+    return networks.fewest_legs_from_country(open_registry(spark, data_dir), country)
 
 
 def approx_active_sailors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different sailors are authorised under each flag, per year and in all."""
-    return estimates.approx_active_sailors(Registry.read(spark, data_dir))
+    return estimates.approx_active_sailors(open_registry(spark, data_dir))
 
 
 def approx_trip_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the long tail of trip distances for each boat class."""
-    return estimates.approx_trip_distance_quantiles(Registry.read(spark, data_dir))
+    return estimates.approx_trip_distance_quantiles(open_registry(spark, data_dir))
 
 
 def approx_frequent_routes(
     spark: SparkSession, data_dir: str, *, share: float = estimates.DEFAULT_ROUTE_SHARE
 ) -> DataFrame:
     """Find the routes that carry at least a given share of all trips, a thousandth by default."""
-    return estimates.frequent_routes(Registry.read(spark, data_dir), share)
+    return estimates.frequent_routes(open_registry(spark, data_dir), share)
 
 
 def _record(store: Store, name: str, answers: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ class Registry:
 
 
 def from_stored(name: str, rows: DataFrame, *others: str) -> DataFrame:
-    """A table's columns, renamed from their spelling in the files to the library's, and `others`."""
+    """A table's columns, renamed from the files' spelling to the library's, and `others`."""
     return rows.selectExpr(*(f"{f.stored_name} AS {f.name}" for f in TABLES[name].fields), *others)
 
 

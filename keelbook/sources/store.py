@@ -48,7 +48,7 @@ class Store:
         return [f"{self.root}/{folder}" for folder in entry["folders"]]
 
     def read(self, name: str, parts: Sequence[str] = (), with_part: bool = False) -> DataFrame:
-        """A table as of the latest commit, or some `parts` of it, as the column `PART` names them."""
+        """A table as of the latest commit, or some of the `parts` that the column `PART` names."""
         schema = StructType.fromJson(self._tables[name]["schema"])
         paths = [unquote(part) for part in parts] or self.folders(name)
         rows = self.spark.read.schema(schema).parquet(*paths)
