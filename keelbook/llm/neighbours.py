@@ -123,7 +123,7 @@ def _route(queries: DataFrame, layout: Layout, n_probe: int, k: int) -> DataFram
 def _scan(
     index: VectorIndex, visits: DataFrame, k: int, significance: float, exclude_own_id: bool
 ) -> DataFrame:
-    """Each visit's best `k` at or above its `floor`. A busy shard is copied per block of queries."""
+    """Each visit's best `k` at or above its `floor`. A shard is copied per block of queries."""
     shared = share(visits.sparkSession, index.layout)
     shares = _plausible_shares(index.layout, significance)
 

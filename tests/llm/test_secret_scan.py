@@ -35,7 +35,7 @@ def made_up_files(seed, n):
         lambda: (False, of(WORDS, 4)[:24], "src/app.py"),
     ]
     made = [kinds[number % len(kinds)]() for number in range(n)]
-    rows = [(k, f"{prose(rng, 9)} {x} {prose(rng, 9)}", path) for k, (_, x, path) in enumerate(made)]
+    rows = [(k, f"{prose(rng, 9)} {x} {prose(rng, 9)}", at) for k, (_, x, at) in enumerate(made)]
     return rows, {number: is_secret for number, (is_secret, _, _) in enumerate(made)}
 
 
@@ -85,7 +85,7 @@ def test_the_report_shows_only_the_start_of_even_a_very_long_value(spark, forest
     assert rows_of(scan_secrets(documents(spark, [], FILES), forest)) == []
 
 
-@pytest.mark.parametrize(("findings", "score"), [([], 1.0), ([("x", None, None, None, False)], 0.0)])
+@pytest.mark.parametrize(("findings", "score"), [([], 1), ([("x", None, None, None, False)], 0)])
 def test_no_labels_keep_every_candidate_and_one_class_is_learned(spark, words, findings, score):
     plain = fit_secret_forest(spark.createDataFrame(findings, FINDINGS), words, n_trees=2)
     docs = documents(spark, [(1, "a" * 20, "p")], FILES)

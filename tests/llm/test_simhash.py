@@ -42,7 +42,9 @@ def test_crowded_buckets_are_split_without_losing_a_pair(spark, max_distance, ma
     ]
 
 
-@pytest.mark.parametrize("repeats", [[], [(3, "a b c d", "y"), (3, "a b c d", "x"), (5, None, "x")]])
+@pytest.mark.parametrize(
+    "repeats", [[], [(3, "a b c d", "y"), (3, "a b c d", "x"), (5, None, "x")]]
+)
 def test_exactly_one_row_of_each_group_stays(spark, repeats):
     kept = [(3, "a b c d", "x"), (3, "other text", "x"), (5, None, "x"), (None, "alone", "x")]
     dropped = [(None, "A b c d", "x"), (4, "a  B c d", "x"), (6, "", "x")]
