@@ -30,7 +30,7 @@ _BYTE_KIND = bytes(
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The JSON of a tokenizer file on the driver, in `folder` or else in `$TOKENIZER_DIR`."""
+    """The JSON of a local tokenizer file, in `folder` or else in `$TOKENIZER_DIR`."""
     return Path(folder or os.environ[TOKENIZER_DIR], name).read_text(encoding="utf-8")
 
 

@@ -7,7 +7,7 @@ with the greatest cosine, and is rejected if it is much further from it than tha
 texts are. Short texts are always further away, so that limit depends on the text's size.
 
 Only the clustering works on a sample. Document frequencies and limits come from every labelled
-text, and reach the driver as tables of fixed size. Prediction needs no shuffle.
+text, and are collected as tables of fixed size. Prediction needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -103,7 +103,7 @@ def fit_language_model(
     *,
     centroids_per_language: int = 4,
     sample_per_language: int = 1000,
-    rejection_ratio: float = 0.7,
+    rejection_ratio: float = 0.4,
 ) -> LanguageModel:
     """Learn from the columns `text` and `lang`.
 
