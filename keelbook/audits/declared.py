@@ -4,16 +4,17 @@ A violation names its `table_name`, its `rule` and the record's key as one text,
 possible, copies are dropped after the test, so that only violating rows are shuffled.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.functions.keys import encode_key
 from keelbook.functions.rules import all_faults, any_null
-from keelbook.operators.joins import shared_values, union_all, unmatched
+from keelbook.operators.joins import flag_matches, matching, shared_values, union_all, unmatched
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import (
+    BOATS,
     CERTIFICATES,
     EXTRACTS,
     RESERVATION_KEY,
@@ -24,6 +25,18 @@ from keelbook.sources.schema import (
     Table,
 )
 
+_LIMITED_COUNTRIES = "array_compact(array_distinct(valid_for).country_name)"
+_MODEL_FAULTS = {
+    "boat_classes": {"short_class_name": "length(class_name) > 30"},
+    "certificates": {
+        "one_limit_per_country": f"{_LIMITED_COUNTRIES} != array_distinct({_LIMITED_COUNTRIES})",
+        "short_country_names": "exists(valid_for, entry -> length(entry.country_name) > 70)",
+        "named_waters": "exists(valid_in, code -> code IS NULL)",
+    },
+    "trips": {"named_waters": "exists(crosses, code -> code IS NULL)"},
+}
+MODEL_RULES = {"boats": ["one_boat_per_cni"], **_MODEL_FAULTS}
+
 
 def repeated_keys(registry: Registry) -> DataFrame:
     """Keys that occur in more than one row, exact copies included, with `n_rows`."""
@@ -60,12 +73,15 @@ def failed_checks(registry: Registry) -> DataFrame:
 
 
 def orphans(registry: Registry) -> DataFrame:
-    """Records with a foreign key that matches no row. One with a null in it passes."""
-    return union_all(
-        _orphans(registry, table, foreign_key).select(*_identify(table, F.lit(rule)))
-        for table in EXTRACTS
-        for rule, foreign_key in table.foreign_keys.items()
-    ).distinct()
+    """Records with a foreign key that matches no row. One with a null in it passes.
+
+    All references to one growing table meet it in one join, whichever tables they come from. The
+    three fixed tables are stacked and serve as one parent.
+    """
+    referenced = {key.parent for table in EXTRACTS for key in table.foreign_keys.values()}
+    fixed = [table for table in EXTRACTS if not table.has_copies]
+    growing = ([table] for table in EXTRACTS if table.has_copies and table.name in referenced)
+    return union_all(_orphans(registry, parents) for parents in (fixed, *growing)).distinct()
 
 
 def missing_participation(registry: Registry) -> DataFrame:
@@ -81,6 +97,18 @@ def missing_participation(registry: Registry) -> DataFrame:
     )
 
 
+def model_faults(registry: Registry) -> DataFrame:
+    """Breaches of `MODEL_RULES`, which the extracts do not declare but a rebuild enforces."""
+    boats = registry.records("boats")
+    twice_registered = matching(boats, shared_values(boats, ["cni"]), ["cni"])
+    return union_all(
+        [
+            twice_registered.select(*_identify(BOATS, F.lit("one_boat_per_cni"))),
+            *(_faulty(registry, TABLES[name], faults) for name, faults in _MODEL_FAULTS.items()),
+        ]
+    )
+
+
 def missing_value_faults(table: Table) -> dict[str, str]:
     """By rule name, the SQL conditions under which a row lacks a required value."""
     faults = {f.stored_name: any_null(f.name) for f in table.fields if f.required}
@@ -111,11 +139,34 @@ def _faulty(registry: Registry, table: Table, faults: Mapping[str, str]) -> Data
     return rows.select(*_identify(table, F.explode(all_faults(**faults)))).distinct()
 
 
-def _orphans(registry: Registry, table: Table, foreign_key: ForeignKey) -> DataFrame:
-    links = [f"link_{n}" for n in range(len(foreign_key.columns))]
-    value = "explode({})" if foreign_key.in_list else "{}"
-    values = (f"{value.format(c)} AS {link}" for c, link in zip(foreign_key.columns, links))
-    children = registry.rows(table.name).selectExpr(*table.key, *values)
-    parent = TABLES[foreign_key.parent]
-    parents = registry.rows(parent.name).select(*parent.key).toDF(*links)
-    return unmatched(children.where(f"NOT ({any_null(*links)})"), parents, links)
+def _orphans(registry: Registry, parents: Sequence[Table]) -> DataFrame:
+    """The broken references to some tables whose keys have the same types."""
+    link = ["parent", *(f"link_{n}" for n in range(len(parents[0].key)))]
+    known = union_all(
+        registry.rows(parent.name).selectExpr(f"'{parent.name}'", *parent.key).toDF(*link)
+        for parent in parents
+    )
+    names = {parent.name for parent in parents}
+    references = []
+    for table in EXTRACTS:
+        lists = [_links(rule, k) for rule, k in table.foreign_keys.items() if k.parent in names]
+        if lists:
+            links = F.expr(f"inline(concat({', '.join(lists)}))")
+            stacked = registry.rows(table.name).select(*_identify(table), links)
+            references.append(stacked.toDF("table_name", "row_key", "rule", *link))
+    complete = union_all(references).where(f"NOT ({any_null(*link)})")
+    # Spark would push an anti join down into each part of the union, but not an outer join.
+    broken = flag_matches(complete, known, link, "is_known").where("NOT is_known")
+    return broken.select("table_name", "rule", "row_key")
+
+
+def _links(rule: str, foreign_key: ForeignKey) -> str:
+    """SQL for the list of a row's references under one rule: the rule, the parent and its key."""
+
+    def link(*values: str) -> str:
+        key = ", ".join(f"{value} AS link_{n}" for n, value in enumerate(values))
+        return f"struct('{rule}' AS rule, '{foreign_key.parent}' AS parent, {key})"
+
+    if foreign_key.in_list:
+        return f"transform(coalesce({foreign_key.columns[0]}, array()), entry -> {link('entry')})"
+    return f"array({link(*foreign_key.columns)})"

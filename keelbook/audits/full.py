@@ -77,6 +77,7 @@ AUDITS = (
     _across_extracts("unique", declared.shared_second_keys, lambda table: table.second_keys),
     _across_extracts("not_null", declared.missing_values, declared.missing_value_faults),
     _across_extracts("checks", declared.failed_checks, declared.check_faults),
+    Audit("model_rules", declared.model_faults, declared.MODEL_RULES),
     Audit(
         "mandatory_participation",
         declared.missing_participation,

@@ -1,24 +1,86 @@
 """The full audit finds what the single audits find, and stores it."""
 
+import json
 from collections import Counter
+from decimal import Decimal
+
+import pytest
 
 from keelbook.audits import full, jobs
+from keelbook.loads import jobs as loads
+from keelbook.sources.registry import Registry
+from keelbook.sources.schema import TABLES
 from keelbook.sources.store import Store
 from keelbook.specifications import specifications
-from tests.support import rows_of, run_sql
+from tests.planting import club_with, like_first, trip
+from tests.support import rows_of, run_sql, write_tables
+
+# The extract behind each model table that can refuse a record for a fault of its own.
+EXTRACT_OF = {
+    "country": "countries",
+    **dict.fromkeys(("participates", "authorised"), "crew"),
+    **dict.fromkeys(("certificate", "sailing_certificate"), "certificates"),
+    **dict.fromkeys(("valid_for", "valid_in"), "certificates"),
+    **dict.fromkeys(("trip", "crosses"), "trips"),
+    **{name: f"{name}s" for name in ("boat", "sailor", "location", "jurisdiction", "reservation")},
+    "boat_class": "boat_classes",
+}
+
 
+@pytest.fixture(scope="module")
+def audited(spark, messy_dir, tmp_path_factory):
+    """The counts and the stored violations of the messy tables."""
+    store_dir = tmp_path_factory.mktemp("audit")
+    counts = rows_of(jobs.full_integrity_audit(spark, messy_dir, store_dir=store_dir))
+    return counts, rows_of(Store(spark, store_dir).read(full.VIOLATIONS))
 
-def test_counts_and_stored_violations_agree_with_each_audit(spark, messy_dir, tmp_path):
-    counts = rows_of(jobs.full_integrity_audit(spark, messy_dir, store_dir=tmp_path))
-    stored = rows_of(Store(spark, tmp_path).read(full.VIOLATIONS))
+
+def test_counts_and_stored_violations_agree_with_each_audit(messy_dir, audited):
+    counts, stored = audited
     assert Counter({row[:3]: row[3] for row in counts}) == Counter(row[:3] for row in stored)
 
     expected = {}
-    for audit in full.AUDITS:
+    for audit in (audit for audit in full.AUDITS if audit.name != "model_rules"):
         _, rows = run_sql(specifications()[f"audit_{audit.name}"], messy_dir)
         if audit.name == "trip_overlap":
             rows = {trip_id for row in rows for trip_id in row[:2]}
         if audit.name == "location_spacing":
             rows = {point for row in rows for point in (row[:2], row[2:4])}
         expected[audit.name] = len(rows)
-    assert Counter(row[0] for row in stored) == expected
+    assert Counter(row[0] for row in stored if row[0] != "model_rules") == expected
+
+
+@pytest.mark.parametrize("rebuild", [loads.rebuild_natural_key_model, loads.rebuild_id_key_model])
+def test_each_record_refused_for_its_own_fault_is_reported(spark, messy_dir, audited, rebuild):
+    rebuild(spark, messy_dir, namespace="audited")
+    refused = set()
+    for table, reason, record in rows_of(spark.table("audited.refused_rows")):
+        if not reason.endswith("_not_loaded"):
+            values, name = json.loads(record, parse_float=Decimal), EXTRACT_OF[table]
+            key = (values[column] for column in TABLES[name].key)
+            texts = (f"{value:.6f}" if isinstance(value, Decimal) else str(value) for value in key)
+            refused.add((name, "||".join(texts)))
+    assert len(refused) > 50 and refused - {(row[1], row[3]) for row in audited[1]} == set()
+
+
+def test_rules_that_only_a_rebuild_enforces_are_reported(spark, tmp_path):
+    def limits(number, *metres):
+        entries = [{"country_name": "Spain", "max_length": Decimal(m)} for m in metres]
+        return like_first("certificates", certificate_id=number, valid_for=entries)
+
+    planted = {
+        "boats": [like_first("boats", country="Spain"), like_first("boats", cni="B2")] * 2,
+        "boat_classes": [{"class_name": "c" * n, "max_length": Decimal(1)} for n in (30, 31)],
+        "certificates": [limits(8, 10, 12), limits(9, 10, 10)],
+        "trips": [trip(5, 4, 5, crosses=["PRT", None])],
+    }
+    registry = Registry.read(spark, write_tables(tmp_path / "data", club_with(planted)))
+    store = Store(spark, tmp_path / "store")
+    full.run_audits(registry, store, [one for one in full.AUDITS if one.name == "model_rules"])
+    assert sorted(rows_of(store.read(full.VIOLATIONS), "rule", "row_key")) == [
+        ("named_waters", "5"),
+        ("one_boat_per_cni", "Portugal||b1"),
+        ("one_boat_per_cni", "Spain||b1"),
+        ("one_limit_per_country", "8"),
+        ("short_class_name", "c" * 31),
+    ]

@@ -10,6 +10,8 @@ from keelbook.audits import jobs as audits
 from keelbook.operators import joins
 from keelbook.plans import jobs as plans
 from keelbook.sources.registry import Registry
+from keelbook.sources.store import Store
+from keelbook.streaming.flow import KeyedTable
 from tests.small_club import small_club
 from tests.support import session_with, write_tables
 
@@ -92,3 +94,18 @@ def test_a_small_batch_filters_a_table_before_its_first_shuffle(spark, plan_of):
     plan = plan_of(joins.per_key(table, ["k"], F.count("*"), only=batch))
     from_join_to_scan = plan[plan.index("BroadcastHashJoin") : plan.index("Range (0, 1000000000")]
     assert "Exchange" not in from_join_to_scan
+
+
+@pytest.mark.parametrize(
+    ("n_keys", "pushed"),
+    [(2, r"In\(k, \[500,501\]\)"), (99, r"GreaterThanOrEqual\(k,500\), LessThanOrEqual\(k,598\)")],
+)
+def test_a_batch_looks_up_only_the_range_of_its_keys(large, tmp_path, plan_of, n_keys, pushed):
+    table, store = KeyedTable("counts", ["k"]), Store(large, tmp_path)
+    table.replace(store, large.range(10_000).toDF("k"))
+    found = table.read(store, only=large.range(500, 500 + n_keys).toDF("k"))
+    assert found.count() == n_keys and re.search(f"PushedFilters: .*{pushed}", plan_of(found))
+
+
+def test_all_references_to_a_table_share_one_join(large, club_dir, plan_of):
+    assert plan_of(audits.audit_foreign_keys(large, club_dir)).count("SortMergeJoin") == 5
