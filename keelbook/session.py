@@ -32,6 +32,10 @@ def build_session(
     builder = (
         SparkSession.builder.appName("keelbook")
         .config("spark.ui.enabled", "false")
+        # With no web page to show them, plans need no long description, and the jobs load no
+        # classes of their own that sessions would have to keep apart.
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))

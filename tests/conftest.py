@@ -19,10 +19,8 @@ QUICK_START = {
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
     ),
     "spark.buffer.pageSize": "1m",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
 }
 
 

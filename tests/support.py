@@ -33,6 +33,15 @@ _ARROW_TYPES = {
     ),
 }
 
+# Spark's names for DuckDB's types, where they differ. DuckDB sums integers in 128 bits.
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "INTEGER": "int",
+    "HUGEINT": "bigint",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
 Tables = Mapping[str, list[dict]]
 
 
@@ -101,9 +110,11 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """A result has the columns and rows of a DuckDB statement."""
+    """A result has the columns, types and rows of a DuckDB statement."""
     columns, rows = run_sql(sql, data_dir)
-    assert result.columns == columns
+    with _database(data_dir).cursor() as cursor:
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in cursor.sql(sql).types]
+    assert result.dtypes == list(zip(columns, types))
     assert_same_rows(rows_of(result), rows)
 
 
