@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.changes.forms import Form, is_for
-from keelbook.changes.trip_ids import used_range
+from keelbook.changes.trip_ids import free_ids
 from keelbook.functions.rules import first_fault
 from keelbook.operators.joins import per_key
 from keelbook.operators.ordering import range_bounds
@@ -26,7 +26,7 @@ DETAILS = ("trip_id", "n_crew_removed", "n_trips_removed")
 class Change:
     """The requests with their `job` and final `reason`, and what the accepted ones do to tables.
 
-    `trip_ids` is the range of used ids, if the change has given out any.
+    `trip_ids` are the ids left free, if the change has given out any.
     """
 
     decided: DataFrame
@@ -53,7 +53,7 @@ def apply_requests(
             change = handler(ledger.current(), pending, forms)
             trip_ids = change.trip_ids
             if trip_ids is None and "trips" in change.deltas:
-                trip_ids = used_range(ledger.current())
+                trip_ids = free_ids(ledger.current())
             ledger.commit(change.deltas, {OUTCOME_LOG: outcomes(change.decided)}, trip_ids)
     return ledger.store.read(OUTCOME_LOG).where(is_for(*forms))
 

@@ -1,40 +1,51 @@
-"""Ids for new trips. The range of all ids ever used is recorded, so none is given out twice."""
+"""Ids for new trips. They are taken off a recorded range of free ones, so none is given twice."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelbook.operators.ordering import numbered
 from keelbook.operators.presence import accepted_inserts
 from keelbook.sources.registry import Registry
 
-_LOWEST, _HIGHEST = "lowest_trip_id", "highest_trip_id"
-_BIGINTS = range(-(2**63), 2**63)
+_FIRST_FREE, _LAST_FREE = "first_free_trip_id", "last_free_trip_id"
+_BIGINT_END = 2**63
 
 
-def used_range(registry: Registry) -> dict[str, int]:
-    """The lowest and highest id that any trip has had, to be recorded as progress."""
-    if _HIGHEST in registry.progress:
-        return {name: registry.progress[name] for name in (_LOWEST, _HIGHEST)}
-    ends = (f"coalesce(min(trip_id), 0) AS {_LOWEST}", f"coalesce(max(trip_id), 0) AS {_HIGHEST}")
-    return registry.rows("trips").selectExpr(*ends).first().asDict()
+def free_ids(registry: Registry) -> dict[str, int]:
+    """A range of ids that no trip has ever had, to be recorded before any trip is deleted.
+
+    It lies above all stored ids or, if they come near the end of `bigint`, in a wide gap of theirs.
+    """
+    if _FIRST_FREE in registry.progress:
+        return {name: registry.progress[name] for name in (_FIRST_FREE, _LAST_FREE)}
+    # The top eight bits cut the ids into at most 256 stretches.
+    stretches = registry.rows("trips").groupBy(F.shiftright("trip_id", 56))
+    spans = stretches.agg(F.min("trip_id"), F.max("trip_id")).collect()
+    used = sorted(trip_id for span in spans for trip_id in span[1:])
+    gap = max([0, *used]), _BIGINT_END
+    if gap[0] > _BIGINT_END // 2:
+        gaps = zip([-_BIGINT_END, *used[1::2]], [*used[::2], _BIGINT_END])
+        gap = max(gaps, key=lambda ends: ends[1] - ends[0])
+    return {_FIRST_FREE: gap[0] + 1, _LAST_FREE: gap[1] - 1}
 
 
 def with_trip_ids(decided: DataFrame, registry: Registry) -> tuple[DataFrame, dict[str, int]]:
-    """Give each accepted trip a new `trip_id`, in order of the requests; also the new `used_range`.
+    """Give each accepted trip a new `trip_id`, in order of the requests; also the ids left free.
 
-    The ids lie above the used range or, if there is no room, below it. Raises `OverflowError` if
-    there is none there either.
+    The request ids serve as a counter, which needs no sort, unless they lie so far apart that this
+    would waste the range. Raises `OverflowError` once the range is used up.
     """
-    used = used_range(registry)
-    first, last = accepted_inserts(decided).agg(F.min("request_id"), F.max("request_id")).first()
-    if first is None:
-        return decided.selectExpr("*", "bigint(NULL) AS trip_id"), used
-    span = last - first
-    if used[_HIGHEST] + 1 + span in _BIGINTS:
-        start = used[_HIGHEST] + 1
-        used[_HIGHEST] = start + span
-    elif used[_LOWEST] - 1 - span in _BIGINTS:
-        start = used[_LOWEST] = used[_LOWEST] - 1 - span
+    free, accepted = free_ids(registry), accepted_inserts(decided).select("request_id")
+    ends = ("coalesce(min(request_id), 0)", "coalesce(max(request_id), -1)", "count(*)")
+    first, last, n_trips = accepted.selectExpr(*ends).first()
+    room = free[_LAST_FREE] - free[_FIRST_FREE] + 1
+    if n_trips > room:
+        raise OverflowError(f"there is no room for {n_trips} more trip ids")
+    if (n_taken := last - first + 1) <= room >> 16:
+        place = F.expr(f"if(reason IS NULL AND adds, request_id - ({first}L) + 1, NULL)")
+        placed = decided.withColumn("trip_id", place)
     else:
-        raise OverflowError(f"there is no room for {span + 1} more trip ids")
-    counted_on = f"bigint(CAST(request_id AS decimal(20)) + {start - first}BD)"
-    return decided.selectExpr("*", f"if(reason IS NULL AND adds, {counted_on}, NULL) trip_id"), used
+        places = numbered(accepted, ["request_id"], "trip_id")
+        placed, n_taken = decided.join(places, "request_id", "left"), n_trips
+    identified = placed.withColumn("trip_id", F.col("trip_id") + (free[_FIRST_FREE] - 1))
+    return identified, free | {_FIRST_FREE: free[_FIRST_FREE] + n_taken}

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime
 from itertools import product
+from random import Random
 from unittest.mock import Mock
 
 import pytest
@@ -89,6 +90,16 @@ def new_trip(takeoff: int, arrival: int, **fields: str) -> tuple[str, str, dict]
     return "trips", "create", key_fields("b1") | dates | usual | fields
 
 
+def crew_move(boat: str, action: str, sailor: str) -> tuple[str, str, dict]:
+    return "authorised", action, key_fields(boat) | {"sailor": sailor}
+
+
+def club_with_a_crew_of_one() -> dict:
+    """On b5 only s4 is left, who is not responsible, so nothing but the crew's size holds them."""
+    club = small_club()
+    return club | {"crew": [r for r in club["crew"] if (r["cni"], r["sailor"]) != ("b5", "s6")]}
+
+
 def test_the_messy_requests_meet_every_reason(messy_dir):
     outcomes = OneByOne(read_tables(messy_dir)).run().outcomes
     n_reasons = Counter(job for job, _ in {(job, reason) for _, job, _, reason in outcomes})
@@ -111,18 +122,26 @@ def test_mixed_changes_whether_or_not_hot_keys_are_split(
     in_slices = Mock(wraps=sequential._judge_in_slices)
     monkeypatch.setattr(sequential, "_judge_in_slices", in_slices)
     sessions = {"whole": spark, "split": splitting_groups(spark, 60)}
-    shorter_dir = write_tables(tmp_path / "shorter", messy_tables(seed=3, n_requests=700))
+    pick = Random(1).choice
+    moves = [crew_move("b5", pick(["add", "remove"]), pick(["s3", "s4", "s5"])) for _ in range(200)]
+    own_tables = {
+        ("replay_all_requests", "split"): messy_tables(seed=3, n_requests=700),
+        ("maintain_crews", "chained"): with_requests(club_with_a_crew_of_one(), *moves),
+    }
 
     def check(case):
         job, layout = case
         store_dir = tmp_path / job / layout
-        data_dir = shorter_dir if case == ("replay_all_requests", "split") else messy_dir
-        result = getattr(jobs, job)(sessions[layout], data_dir, store_dir=store_dir)
+        data_dir = messy_dir
+        if case in own_tables:
+            data_dir = write_tables(tmp_path / layout, own_tables[case])
+        session = sessions.get(layout, sessions["split"])
+        result = getattr(jobs, job)(session, data_dir, store_dir=store_dir)
         expected = OneByOne(read_tables(data_dir)).run(PAGES[job])
         assert_same_rows(rows_of(result), expected_result(job, expected))
         assert_store_equals(spark, data_dir, store_dir, expected)
 
-    for_each(product(reversed(PAGES), sessions), check)
+    for_each([("maintain_crews", "chained"), *product(reversed(PAGES), sessions)], check)
     assert {call.args[1].judge for call in in_slices.call_args_list} == {CrewJudge, TripJudge}
 
 
@@ -223,9 +242,6 @@ def test_removals_from_crews_need_no_python(spark, messy_dir, judged_ids):
 
 
 def test_only_requests_that_meet_another_reach_a_judge(spark, tmp_path, judged_ids):
-    def crew_move(boat, action, sailor):
-        return "authorised", action, key_fields(boat) | {"sailor": sailor}
-
     cases = [
         (new_trip(2, 3), "overlap"),
         (new_trip(4, 6), None),
@@ -237,8 +253,7 @@ def test_only_requests_that_meet_another_reach_a_judge(spark, tmp_path, judged_i
         (crew_move("b5", "remove", "s4"), "last_authorised"),
         (crew_move("b5", "add", "s4"), "duplicate"),
     ]
-    club = small_club()
-    club["crew"] = [row for row in club["crew"] if (row["cni"], row["sailor"]) != ("b5", "s6")]
+    club = club_with_a_crew_of_one()
     data_dir = write_tables(tmp_path, with_requests(club, *(form for form, _ in cases)))
     assert reasons(jobs.replay_all_requests(spark, data_dir)) == [reason for _, reason in cases]
     assert judged_ids == [[7, 8], [2, 3]]
@@ -272,9 +287,11 @@ def test_deleting_one_trip_rewrites_one_part_and_its_id_is_not_used_again(spark,
     assert issued == [(None,), (401,), (None,), (402,), (None,)]
 
 
-def test_new_trip_ids_go_below_the_stored_ones_if_there_is_no_room_above(spark, tmp_path):
-    club = small_club() | {"trips": [trip(2**63 - 2, 1, 2), trip(-7, 2, 3)]}
-    data_dir = write_tables(tmp_path, with_requests(club, new_trip(4, 5), new_trip(5, 6)))
-    jobs.register_trips(spark, data_dir, store_dir=tmp_path / "store")
-    stored = Store(spark, tmp_path / "store").read("trips")
-    assert sorted(rows_of(stored, "trip_id")) == [(-9,), (-8,), (-7,), (2**63 - 2,)]
+def test_new_trip_ids_find_room_when_ids_reach_both_ends_of_their_type(spark, tmp_path):
+    ends = (-(2**63), -(2**62), 2**63 - 1)
+    club = small_club() | {"trips": [trip(trip_id, 1, 2) for trip_id in ends]}
+    tables = with_requests(club, new_trip(4, 5), new_trip(5, 6))
+    tables["form_requests"][1]["request_id"] = 2**63 - 1
+    jobs.register_trips(spark, write_tables(tmp_path, tables), store_dir=tmp_path / "store")
+    stored = rows_of(Store(spark, tmp_path / "store").read("trips"), "trip_id")
+    assert sorted(stored) == sorted((n,) for n in (*ends, ends[1] + 1, ends[1] + 2))
