@@ -6,7 +6,7 @@ partition counts its own windows and sends every shard its part of those counts
 shard adds the parts up into its counters and answers for the windows that they came from.
 Collisions can only raise an estimate, so no repeated window is missed.
 
-A window costs about seven bytes of shuffle here, against nearly a hundred as text.
+A window costs about six bytes of shuffle here, against some seventy as text.
 """
 
 from collections.abc import Iterator
@@ -39,7 +39,8 @@ def suspected_repeats(
     about one unique window in four hundred is suspected as well.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(shuffle_partitions(docs.sparkSession), n_bytes // _TEXT_BYTES_PER_SHARD)
+    n_tasks = shuffle_partitions(docs.sparkSession)
+    n_shards = n_tasks * (n_bytes // (n_tasks * _TEXT_BYTES_PER_SHARD) + 1)
 
     def sketch_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _TEXT_BYTES_PER_PART):
@@ -57,7 +58,8 @@ def suspected_repeats(
     return (
         # In a fixed order, a task that is run again deals each window to the same shard.
         docs.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(sketch_parts, "shard long, entries binary")
+        .mapInArrow(sketch_parts, "shard int, entries binary")
+        .repartitionById(n_tasks, "shard")
         .groupBy("shard")
         .applyInArrow(merge_and_estimate, "doc_id long, block int, mask long")
         .groupBy("doc_id", "block")
@@ -109,7 +111,7 @@ def _sparse_sketch(rows: pa.RecordBatch, window: int, n_shards: int) -> pa.Recor
     shards = (np.where(counts, hashes, by_place) >> np.uint64(32)).astype(np.int64) % n_shards
 
     dealt = np.sort(shards << 32 | np.arange(len(hashes)))
-    shards, order = dealt >> 32, dealt & 0xFFFFFFFF
+    shards, order = (dealt >> 32).astype(np.int32), dealt & 0xFFFFFFFF
     entries = np.empty(len(order), _ENTRY)
     for name, values in zip(_ENTRY.names, (hashes * (counts > 0), counts, doc_ids, positions)):
         entries[name] = values[order]
