@@ -64,7 +64,7 @@ def sailor_change_flow(requests: DataFrame, registry: Registry, store: Store) ->
     if REGISTER.name not in store:
         history = ("true AS is_present", "0L AS n_changes", "bigint(NULL) AS last_request_id")
         REGISTER.replace(store, registry.records("sailors", "*").selectExpr("*", *history))
-    referenced = stage(sailors.referenced_emails(registry).distinct())
+    referenced = stage(sailors.referenced_emails(registry).distinct().orderBy("email"))
 
     def additions(batch: DataFrame) -> dict[str, DataFrame]:
         before = REGISTER.read(store, only=batch).selectExpr(
@@ -77,8 +77,9 @@ def sailor_change_flow(requests: DataFrame, registry: Registry, store: Store) ->
                 at_outset.selectExpr("email", "true", "0L")
             )
             due = batch.unionByName(redone)
+        mentions = referenced.where(may_match(batch, "email"))
         known = (
-            flag_stored(due, referenced, SAILORS.key, "is_referenced")
+            flag_stored(due, mentions, SAILORS.key, "is_referenced")
             .join(before, "email", "left")
             .fillna({"is_stored": False, "n_changes": 0})
             .withColumn("objection", first_fault(**sailors.OBJECTIONS))
