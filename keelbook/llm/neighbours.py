@@ -28,7 +28,7 @@ from keelbook.llm.vector_index import (
     usable_vectors,
 )
 
-_QUERIES_PER_BLOCK = 512
+_QUERIES_PER_STEP = 512
 _VALUES_PER_STEP = 1 << 21
 # Allows for the rounding of single precision, so that no tie is abandoned.
 _ROUNDING = 1e-5
@@ -113,8 +113,8 @@ def _route(queries: DataFrame, layout: Layout, n_probe: int, k: int) -> DataFram
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _QUERIES_PER_BLOCK):
-                yield visits_of(batch.slice(start, _QUERIES_PER_BLOCK), shared())
+            for start in range(0, len(batch), _QUERIES_PER_STEP):
+                yield visits_of(batch.slice(start, _QUERIES_PER_STEP), shared())
 
     schema = "query_id long, vector array<double>, shard long, lists array<int>, is_first boolean"
     return queries.mapInArrow(route, schema)
@@ -128,12 +128,18 @@ def _scan(
     shares = _plausible_shares(index.layout, significance)
 
     def scan_shard(queries: pa.Table, parts: pa.Table) -> pa.Table:
-        search = _BlockSearch(queries.sort_by("query_id"), shared(), shares, k, exclude_own_id)
-        for part in parts.sort_by("list").to_pylist():
-            search.scan(part)
-        return pa.table(search.results())
-
-    n_blocks = F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("n_blocks")
+        queries, found = queries.sort_by("query_id"), []
+        in_order = parts.sort_by("list").to_pylist()
+        for start in range(0, len(queries) or 1, _QUERIES_PER_STEP):
+            some = queries.slice(start, _QUERIES_PER_STEP)
+            search = _BlockSearch(some, shared(), shares, k, exclude_own_id)
+            for part in in_order:
+                search.scan(part)
+            found.append(pa.table(search.results()))
+        return pa.concat_tables(found)
+
+    # Blocks of queries as large as the shards move the least data for the pairs that they cover.
+    n_blocks = F.ceil(F.count("*") / index.layout.shard_rows).alias("n_blocks")
     loads = settle(visits.groupBy("shard").agg(n_blocks))
     asking = visits.join(loads, "shard").selectExpr(
         "shard AS asked_shard",
