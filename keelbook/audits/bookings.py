@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from keelbook.functions.rules import all_faults
 from keelbook.functions.sailors import IS_SENIOR
-from keelbook.operators.joins import flag_matches, matching, unmatched
-from keelbook.operators.periods import entangled_periods, overlapping_pairs
+from keelbook.operators.joins import flag_matches, matching, shared_values, union_all, unmatched
+from keelbook.operators.periods import entangled_periods, overlapping_pairs, overlapping_periods
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import BOAT_KEY, CREW_KEY, RESERVATION_KEY
 from keelbook.sources.workspace import stage
@@ -14,11 +14,14 @@ from keelbook.sources.workspace import stage
 STARTS_EARLY = "takeoff < start_date"
 ENDS_LATE = "(arrival > end_date) IS TRUE"
 
+_NAMED_FAULTS = {
+    "responsible_not_in_crew": "NOT is_in_crew",
+    "responsible_not_senior": "NOT is_senior",
+}
 RESPONSIBLE_FAULTS = {
     "not_one_flagged": "n_flagged IS DISTINCT FROM 1",
     "flagged_not_senior": "n_flagged = 1 AND NOT flagged_is_senior",
-    "responsible_not_in_crew": "NOT is_in_crew",
-    "responsible_not_senior": "NOT is_senior",
+    **_NAMED_FAULTS,
 }
 
 
@@ -28,21 +31,24 @@ def responsible_sailor_problems(registry: Registry) -> DataFrame:
     The responsible sailor is recorded twice, on the reservation and as a flag in its crew, and
     both records are checked.
     """
-    seniors = registry.rows("sailors").where(IS_SENIOR).selectExpr("email AS sailor")
     flagged = registry.records("crew", "is_responsible").where("is_responsible")
     flags = (
-        flag_matches(flagged, seniors, ["sailor"], "is_senior")
+        flag_matches(flagged, _seniors(registry), ["sailor"], "is_senior")
         .groupBy(*RESERVATION_KEY)
         .agg(F.expr("count(*) AS n_flagged"), F.expr("bool_and(is_senior) AS flagged_is_senior"))
     )
-    named = registry.records("reservations", "responsible").toDF(*CREW_KEY)
-    named = flag_matches(named, registry.rows("crew"), CREW_KEY, "is_in_crew")
-    named = flag_matches(named, seniors, ["sailor"], "is_senior")
+    named = _named_responsibles(registry)
     return named.join(flags, list(RESERVATION_KEY), "left").select(
         *RESERVATION_KEY, F.explode(all_faults(**RESPONSIBLE_FAULTS)).alias("problem")
     )
 
 
+def unfit_responsibles(registry: Registry) -> DataFrame:
+    """Of those problems, just the two with the sailor whom the reservation itself names."""
+    problem = F.explode(all_faults(**_NAMED_FAULTS)).alias("problem")
+    return _named_responsibles(registry).select(*RESERVATION_KEY, problem)
+
+
 def unauthorised_skippers(registry: Registry) -> DataFrame:
     """Trips whose skipper is missing or not in the reservation's crew."""
     crew = registry.rows("crew").withColumnRenamed("sailor", "skipper")
@@ -86,3 +92,23 @@ def double_bookings(registry: Registry) -> DataFrame:
         "second_end_date AS second_end",
         "datediff(least(first_end_date, second_end_date), second_start_date) AS overlap_days",
     )
+
+
+def double_booked_reservations(registry: Registry) -> DataFrame:
+    """The keys in any pair of `double_bookings`, some repeatedly, without forming the pairs."""
+    forward = registry.rows("reservations").where("start_date <= end_date")
+    staggered = overlapping_periods(forward, BOAT_KEY, "start_date", "end_date")
+    overnight = registry.records("reservations").where("start_date < end_date")
+    first_day = [*BOAT_KEY, "start_date"]
+    simultaneous = matching(overnight, shared_values(overnight, first_day), first_day)
+    return union_all([staggered, simultaneous]).select(*RESERVATION_KEY)
+
+
+def _seniors(registry: Registry) -> DataFrame:
+    return registry.rows("sailors").where(IS_SENIOR).selectExpr("email AS sailor")
+
+
+def _named_responsibles(registry: Registry) -> DataFrame:
+    named = registry.records("reservations", "responsible").toDF(*CREW_KEY)
+    named = flag_matches(named, registry.rows("crew"), CREW_KEY, "is_in_crew")
+    return flag_matches(named, _seniors(registry), ["sailor"], "is_senior")

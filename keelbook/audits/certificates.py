@@ -29,14 +29,15 @@ def with_last_expiry(trips: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
+def trips_after_expiry(registry: Registry) -> DataFrame:
+    """The rows of trips, copies included, that arrive after their `last_expiry`."""
+    return with_last_expiry(registry.rows("trips"), registry).where("last_expiry < arrival")
+
+
 def expired_certificates(registry: Registry) -> DataFrame:
     """Trips whose skipper had certificates for the class, all of which expired before arrival."""
-    return (
-        with_last_expiry(registry.rows("trips"), registry)
-        .where("last_expiry < arrival")
-        .select("trip_id", *LICENCE, "arrival", "last_expiry")
-        .distinct()
-    )
+    late = trips_after_expiry(registry)
+    return late.select("trip_id", *LICENCE, "arrival", "last_expiry").distinct()
 
 
 def uncovered_crossings(registry: Registry) -> DataFrame:

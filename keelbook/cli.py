@@ -15,6 +15,7 @@ from keelbook.loads import jobs as loads
 from keelbook.plans import jobs as plans
 from keelbook.session import build_session
 from keelbook.streaming import jobs as streaming
+from keelbook.workflows import jobs as workflows
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
 
@@ -37,7 +38,7 @@ def find_jobs() -> Jobs:
     """Every job by name. A job takes a session, the folder of the tables and keyword options."""
     return {
         name: job
-        for module in (loads, plans, changes, audits, streaming, learning)
+        for module in (loads, plans, changes, audits, streaming, learning, workflows)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

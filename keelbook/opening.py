@@ -1,6 +1,7 @@
 """Opening the registry from any folder that holds it, so that questions see what jobs wrote."""
 
 from collections.abc import Callable
+from functools import cache, partial
 from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +32,27 @@ def open_registry(spark: SparkSession, folder: str) -> Registry:
     return Registry.read(spark, folder)
 
 
+def model_tables(spark: SparkSession, folder: str) -> Callable[[str], DataFrame]:
+    """Opens a rebuilt model's own tables by name, all from the latest rebuild in its folder."""
+    home = Store(spark, folder)
+    if MODEL_NAME not in home.notes:
+        raise FileNotFoundError(f"{folder} holds no rebuilt model")
+    return cache(partial(_loaded, home))
+
+
+def _loaded(home: Store, table: str) -> DataFrame:
+    reader = home.spark.read.schema(home.notes[SCHEMAS][table])
+    return reader.parquet(f"{home.root}/{home.notes[LOAD_DIR]}/{table}/verdict=loaded")
+
+
 def _from_model(home: Store) -> Callable[[str], DataFrame]:
     """Opens each extract as the model's tables give it back."""
     spark, notes = home.spark, home.notes
 
-    def loaded(table: str) -> DataFrame:
-        reader = spark.read.schema(notes[SCHEMAS][table])
-        return reader.parquet(f"{home.root}/{notes[LOAD_DIR]}/{table}/verdict=loaded")
-
     def open_table(name: str) -> DataFrame:
         sql = _MODELS[notes[MODEL_NAME]].as_extracts.get(name, "SELECT 1 WHERE false")
         used = {table for _, table, _, _ in Formatter().parse(sql) if table}
-        rows = spark.sql(sql, **{table: loaded(table) for table in used})
+        rows = spark.sql(sql, **{table: _loaded(home, table) for table in used})
         return rows.selectExpr(
             *(
                 f"CAST({f.name if f.name in rows.columns else 'NULL'} AS {f.type}) {f.stored_name}"

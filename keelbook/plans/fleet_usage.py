@@ -64,15 +64,19 @@ def skippers_without_class_certificate(registry: Registry) -> DataFrame:
 
 def report(registry: Registry) -> DataFrame:
     """The answers to the four usage questions, as `section` and `answer`."""
-    sections = {
-        "used": boats_used_in_trips,
-        "idle": boats_idle_rows,
-        "responsible": boats_by_flag_and_responsible,
-        "uncertified": skippers_without_class_certificate,
-    }
+    return by_section(
+        used=boats_used_in_trips(registry),
+        idle=boats_idle_rows(registry),
+        responsible=boats_by_flag_and_responsible(registry),
+        uncertified=skippers_without_class_certificate(registry),
+    )
+
+
+def by_section(**sections: DataFrame) -> DataFrame:
+    """Tables of one column as a single one of `section` and `answer`."""
     return union_all(
-        question(registry).toDF("answer").select(F.lit(section).alias("section"), "answer")
-        for section, question in sections.items()
+        answers.toDF("answer").select(F.lit(section).alias("section"), "answer")
+        for section, answers in sections.items()
     )
 
 

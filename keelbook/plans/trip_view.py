@@ -11,6 +11,24 @@ from keelbook.sources.schema import BOAT_KEY, DESTINATION, ORIGIN, POINT
 VIEW_NAME = "trip_info"
 TRIP_COLUMNS = (*BOAT_KEY, *ORIGIN, *DESTINATION, "takeoff")
 
+# The same view as text that a store can keep. Stored tables hold each record once.
+STORED_TABLES = ("trips", "locations", "boats", "countries")
+STORED_SQL = """
+    WITH ports AS (SELECT * FROM locations JOIN countries USING (country_name)),
+    fleet AS (
+        SELECT country AS boat_country, cni, iso_code
+        FROM boats JOIN countries ON country_name = country
+    )
+    SELECT origin.iso_code AS country_iso_origin, origin.country_name AS country_name_origin,
+        dest.iso_code AS country_iso_dest, dest.country_name AS country_name_dest,
+        origin.location_name AS loc_name_origin, dest.location_name AS loc_name_dest,
+        cni AS cni_boat, fleet.iso_code AS country_iso_boat, boat_country AS country_name_boat,
+        takeoff AS trip_start_date
+    FROM trips
+    JOIN fleet USING (boat_country, cni)
+    JOIN ports origin ON origin.latitude = from_latitude AND origin.longitude = from_longitude
+    JOIN ports dest ON dest.latitude = to_latitude AND dest.longitude = to_longitude"""
+
 
 class Dimensions(NamedTuple):
     """The locations and boats whose country is known, each once and with that country's code."""
