@@ -54,17 +54,23 @@ class Files:
         self._system.mkdirs(self._path(folder))
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def read_bytes(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file; fails if there is one."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
