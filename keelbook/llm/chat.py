@@ -10,14 +10,16 @@ Features, training counts, turns and rendering are built-in Spark; only Viterbi
 
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook.llm.batches import bounds_of, share
+from keelbook.llm.model_files import read_model, write_model
 from keelbook.llm.steps import settle
 
 MAX_ROLES = 32
@@ -41,6 +43,7 @@ _LINE_FEATURES = (
     r"regexp_extract(right(rtrim(line), 1), r'[.?!:]', 0)",
     "string(int(log2(length(line) + 1)))",
 )
+_KIND = "transcript model"
 _SMOOTHING = 0.1
 _SPANS = pa.list_(pa.struct({"role": pa.string(), "first": pa.int32(), "n_lines": pa.int32()}))
 
@@ -78,6 +81,17 @@ class TranscriptModel:
             state = came_from[line, state]
         return turns[::-1]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file, so that later jobs parse without the labels."""
+        names = {"roles": self.roles, "symbols": self.symbols}
+        tables = {"transitions": self.transitions, "emissions": self.emissions}
+        write_model(spark, path, _KIND, names, **tables)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The model that was saved at `path`."""
+        return cls(**read_model(spark, path, _KIND))
+
 
 def fit_transcript_model(labelled: DataFrame, *, max_symbols: int = 10_000) -> TranscriptModel:
     """Count transitions and emissions over every line of the labelled transcripts.

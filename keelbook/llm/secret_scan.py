@@ -10,10 +10,11 @@ Everything is built-in Spark. The trained forest is a table of nodes that a SQL
 
 import json
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelbook.llm.documents import text_hash
@@ -85,6 +86,19 @@ class SecretForest:
 
         return F.aggregate(F.lit(self.roots), F.lit(0.0), add_tree) / len(self.roots)
 
+    def save(self, path: str) -> None:
+        """Write the forest to a new folder, so that later scans need no labelled secrets."""
+        self.dictionary.write.parquet(f"{path}/dictionary")
+        trees = json.dumps({"nodes": self.nodes, "roots": self.roots, "depth": self.depth})
+        Files(self.dictionary.sparkSession, path).write_text(f"{path}/trees.json", trees)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The forest that was saved at `path`."""
+        trees = json.loads(Files(spark, path).read_text(f"{path}/trees.json"))
+        dictionary = spark.read.schema("fragment string").parquet(f"{path}/dictionary")
+        return cls(**trees, dictionary=dictionary)
+
 
 def common_words(docs: DataFrame, n_words: int = 50_000) -> DataFrame:
     """A dictionary from the corpus: its commonest runs of 4 to 15 ASCII letters, as `word`."""

@@ -14,12 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook.llm.batches import bounds_of, share
+from keelbook.llm.model_files import read_model, write_model
 from keelbook.llm.steps import settle
 
+_KIND = "vector index layout"
+_PARTS = "shard long, list long, ids binary, norms binary, blocks array<binary>, originals binary"
 _KMEANS_STEPS = 8
 _SAMPLE_ROWS_PER_LIST = 32
 _CALIBRATION_QUERIES = 256
@@ -99,6 +102,28 @@ class VectorIndex:
         )
         return cls(settle(_as_parts(listed, layout)), layout)
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. The layout comes last, and so marks it as complete."""
+        layout = self.layout
+        sizes = {"shard_rows": layout.shard_rows, "n_probe": layout.n_probe}
+        self.parts.write.parquet(f"{path}/parts")
+        write_model(
+            self.parts.sparkSession,
+            f"{path}/layout.npz",
+            _KIND,
+            {**sizes, "n_blocks": len(layout.rotation)},
+            centroids=layout.centroids,
+            rotation=np.hstack(layout.rotation),
+            list_bounds=layout.list_bounds,
+        )
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VectorIndex:
+        """The index that was saved at `path`, to be searched without building it again."""
+        layout = read_model(spark, f"{path}/layout.npz", _KIND)
+        layout["rotation"] = np.array_split(layout["rotation"], layout.pop("n_blocks"), axis=1)
+        return cls(spark.read.schema(_PARTS).parquet(f"{path}/parts"), Layout(**layout))
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """`vec_id` and `vector`, in double precision, once for each id.
@@ -197,9 +222,5 @@ def _as_parts(listed: DataFrame, layout: Layout) -> DataFrame:
     return (
         listed.withColumn("shard", F.floor(place / layout.shard_rows))
         .groupBy("shard", "list")
-        .applyInArrow(
-            column_blocks,
-            "shard long, list long, ids binary, norms binary, blocks array<binary>,"
-            " originals binary",
-        )
+        .applyInArrow(column_blocks, _PARTS)
     )

@@ -7,7 +7,12 @@ import numpy as np
 import pytest
 
 from keelbook.llm import jobs
-from keelbook.llm.language import MAX_LANGUAGES, fit_language_model, identify_language
+from keelbook.llm.language import (
+    MAX_LANGUAGES,
+    LanguageModel,
+    fit_language_model,
+    identify_language,
+)
 from tests.llm.corpora import documents, prose, sample_rows
 from tests.support import rows_of
 
@@ -101,3 +106,12 @@ def test_the_job_is_accurate_on_the_held_out_sample_documents(spark, sample_dir)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
     assert np.mean([row.rejected for row in rows]) < 0.02
+
+
+def test_a_saved_model_gives_the_same_verdicts(spark, model, tmp_path):
+    rng, path = random.Random(3), str(tmp_path / "languages.npz")
+    texts = [None, "ωψ ξζ θφ " * 50, *(prose(rng, 40, parts) for _, parts in SYLLABLES)]
+    model.save(spark, path)
+    found = verdicts(spark, LanguageModel.open(spark, path), texts)
+    assert found == verdicts(spark, model, texts)
+    assert [rejected for *_, rejected in found] == [True] * 2 + [False] * 4

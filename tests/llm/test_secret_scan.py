@@ -9,7 +9,13 @@ import string
 
 import pytest
 
-from keelbook.llm.secret_scan import candidates, common_words, fit_secret_forest, scan_secrets
+from keelbook.llm.secret_scan import (
+    SecretForest,
+    candidates,
+    common_words,
+    fit_secret_forest,
+    scan_secrets,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -95,3 +101,11 @@ def test_no_labels_keep_every_candidate_and_one_class_is_learned(spark, words, f
 def test_the_dictionary_is_the_commonest_words_with_ties_by_spelling(spark):
     docs = documents(spark, [(1, "Keel keel, mast boom the the the"), (2, None)])
     assert rows_of(common_words(docs, 2)) == [("keel",), ("boom",)]
+
+
+def test_a_saved_forest_gives_the_same_scores(spark, forest, tmp_path):
+    path, docs = str(tmp_path / "forest"), documents(spark, made_up_files(seed=3, n=28)[0], FILES)
+    forest.save(path)
+    found = rows_of(scan_secrets(docs, SecretForest.open(spark, path)))
+    assert len(found) == 28
+    assert_same_rows(found, rows_of(scan_secrets(docs, forest)))
