@@ -10,7 +10,6 @@ Features, training counts, turns and rendering are built-in Spark; only Viterbi
 
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -81,17 +80,6 @@ class TranscriptModel:
             state = came_from[line, state]
         return turns[::-1]
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new file, so that later jobs parse without the labels."""
-        names = {"roles": self.roles, "symbols": self.symbols}
-        tables = {"transitions": self.transitions, "emissions": self.emissions}
-        write_model(spark, path, _KIND, names, **tables)
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Self:
-        """The model that was saved at `path`."""
-        return cls(**read_model(spark, path, _KIND))
-
 
 def fit_transcript_model(labelled: DataFrame, *, max_symbols: int = 10_000) -> TranscriptModel:
     """Count transitions and emissions over every line of the labelled transcripts.
@@ -125,6 +113,17 @@ def fit_transcript_model(labelled: DataFrame, *, max_symbols: int = 10_000) -> T
     return TranscriptModel(roles, symbols, _transitions(counts, number_of), emissions)
 
 
+def save_transcript_model(spark: SparkSession, model: TranscriptModel, path: str) -> None:
+    """Write the model to a new file, so that later jobs parse without the labels."""
+    names = {"roles": model.roles, "symbols": model.symbols}
+    write_model(spark, path, _KIND, names, transitions=model.transitions, emissions=model.emissions)
+
+
+def open_transcript_model(spark: SparkSession, path: str) -> TranscriptModel:
+    """The model that was saved at `path`."""
+    return TranscriptModel(**read_model(spark, path, _KIND))
+
+
 def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
     """All rows and columns, with `turns`: the `role` and `content` of each turn of `text`.
 

@@ -12,7 +12,6 @@ text, and are collected as tables of fixed size. Prediction needs no shuffle.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -100,20 +99,6 @@ class LanguageModel:
         limit = np.interp(size**0.5, *self.limits[language]) if language in self.limits else 0
         return language, score, bool(score < limit), size
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new file, so that later batches or a stream are judged alike."""
-        limits = {language: np.stack(curve).tolist() for language, curve in self.limits.items()}
-        facts = {"languages": self.languages, "limits": limits}
-        write_model(spark, path, _KIND, facts, idf=self.vectoriser.idf, centroids=self.centroids)
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Self:
-        """The model that was saved at `path`."""
-        saved = read_model(spark, path, _KIND)
-        limits = {language: tuple(np.array(curve)) for language, curve in saved["limits"].items()}
-        vectoriser = Vectoriser(idf=saved["idf"])
-        return cls(vectoriser, saved["centroids"], tuple(saved["languages"]), limits)
-
 
 def fit_language_model(
     labelled: DataFrame,
@@ -158,6 +143,21 @@ def identify_language(spark: SparkSession, model: LanguageModel, text: Column |
     return nearest_centroid.asNondeterministic()(text)
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write the model to a new file, so that later batches of texts are judged alike."""
+    limits = {language: np.stack(curve).tolist() for language, curve in model.limits.items()}
+    facts = {"languages": model.languages, "limits": limits}
+    write_model(spark, path, _KIND, facts, idf=model.vectoriser.idf, centroids=model.centroids)
+
+
+def open_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that was saved at `path`."""
+    saved = read_model(spark, path, _KIND)
+    limits = {language: tuple(np.array(curve)) for language, curve in saved["limits"].items()}
+    vectoriser = Vectoriser(idf=saved["idf"])
+    return LanguageModel(vectoriser, saved["centroids"], tuple(saved["languages"]), limits)
+
+
 def _fit_vectoriser(rows: DataFrame) -> Vectoriser:
     """Each task counts the texts per bucket; one bucket more counts all texts."""
     plain = Vectoriser()

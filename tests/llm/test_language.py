@@ -9,9 +9,10 @@ import pytest
 from keelbook.llm import jobs
 from keelbook.llm.language import (
     MAX_LANGUAGES,
-    LanguageModel,
     fit_language_model,
     identify_language,
+    open_language_model,
+    save_language_model,
 )
 from tests.llm.corpora import documents, prose, sample_rows
 from tests.support import rows_of
@@ -111,7 +112,7 @@ def test_the_job_is_accurate_on_the_held_out_sample_documents(spark, sample_dir)
 def test_a_saved_model_gives_the_same_verdicts(spark, model, tmp_path):
     rng, path = random.Random(3), str(tmp_path / "languages.npz")
     texts = [None, "ωψ ξζ θφ " * 50, *(prose(rng, 40, parts) for _, parts in SYLLABLES)]
-    model.save(spark, path)
-    found = verdicts(spark, LanguageModel.open(spark, path), texts)
+    save_language_model(spark, model, path)
+    found = verdicts(spark, open_language_model(spark, path), texts)
     assert found == verdicts(spark, model, texts)
     assert [rejected for *_, rejected in found] == [True] * 2 + [False] * 4
