@@ -4,20 +4,31 @@ import json
 import os
 import string
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from keelbook.llm.batches import as_binaries, bounds_of, flat_bytes
+from keelbook.llm.memo import Memo
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
-_MEMO_BYTES = 160 << 20
-_MEMO_ENTRY_BYTES = 130
 _PIECES_PER_CALL = 256
 
+# Latin, Greek and Cyrillic letters after at most one space, which the tokenizer never splits.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+# A byte that UTF-8 never uses.
+_DIVIDER = 0xFF
+# How a byte-level vocabulary spells each byte: the invisible ones are moved to U+0100 and on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.array(
+    [0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)], "<u2"
+)
+
 _OTHER, _SPACE, _ALPHANUMERIC, _PUNCTUATION, _NON_ASCII = range(5)
 _BYTE_KIND = bytes(
     _NON_ASCII if byte > 127
@@ -47,8 +58,10 @@ class Encoder:
         definition = json.loads(tokenizer_json)
         self._added = [token["content"].encode() for token in definition["added_tokens"]]
         self._by_pieces = _is_plain_byte_level(definition)
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -59,6 +72,11 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _merger(self) -> Tokenizer:
+        """The tokenizer's merges alone, without its split into words."""
+        return Tokenizer(self._tokenizer.model)
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         """For each id, how many bytes of text it stands for."""
@@ -72,18 +90,14 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' bounds among them. Null is empty."""
         if not self._by_pieces:
-            return self._run(texts.fill_null("").to_pylist())
+            return _run(self._tokenizer, texts.fill_null("").to_pylist())
         data, bounds = flat_bytes(texts)
         cuts = self._safe_cuts(data, bounds)
         pieces = as_binaries(data, cuts).dictionary_encode()
-        ids, id_bounds = flat_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
+        packed = self._memo.get(pieces.dictionary, self._packed_ids)
+        ids, id_bounds = flat_bytes(packed.take(pieces.indices))
         return ids.view(np.int32), id_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _run(self, inputs: list, **options: bool) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **options)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-        return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-
     def _safe_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The texts' bounds, and the places within them at which the tokenizer is sure to cut.
 
@@ -108,33 +122,46 @@ class Encoder:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece, as the bytes of 32-bit integers."""
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        packed = np.array([*map(self._memo.get, pieces), None], object)[:-1]
-        is_new = np.equal(packed, None)
-        if new := pieces[is_new].tolist():
-            words = [piece.decode() for piece in new]
-            calls = [words[n : n + _PIECES_PER_CALL] for n in range(0, len(new), _PIECES_PER_CALL)]
-            ids, _ = self._run(calls, is_pretokenized=True)
-            piece_bounds = bounds_of(np.fromiter(map(len, new), np.int64))
-            id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), piece_bounds)
-            packed[is_new] = as_binaries(ids, id_bounds).to_numpy(zero_copy_only=False)
-            self._memo.update(zip(new, packed[is_new]))
-            self._memo_bytes += _MEMO_ENTRY_BYTES * len(new) + piece_bounds[-1] + ids.nbytes
-        return pa.array(packed, pa.large_binary())
+        is_word = pc.match_substring_regex(pieces.cast(pa.string()), _ONE_WORD)
+        is_other = pc.invert(is_word)
+        packed = pc.replace_with_mask(pieces, is_word, self._merge(pieces.filter(is_word)))
+        return pc.replace_with_mask(packed, is_other, self._tokenize(pieces.filter(is_other)))
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Single words need no split, so many go as one, with a divider that merges with none."""
+        data, bounds = flat_bytes(words)
+        spelled = _SPELLING[np.insert(data, bounds[1:], _DIVIDER)].tobytes().decode("utf-16-le")
+        starts = (bounds + np.arange(len(bounds)))[:-1:_PIECES_PER_CALL].tolist()
+        ids, _ = _run(self._merger, [spelled[a:b] for a, b in pairwise([*starts, None])])
+        is_divider = ids == self._tokenizer.token_to_id(chr(_DIVIDER))
+        ends = np.flatnonzero(is_divider) - np.arange(len(words))
+        return as_binaries(ids[~is_divider], np.append(0, ends))
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        words = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        calls = [words[n : n + _PIECES_PER_CALL] for n in range(0, len(words), _PIECES_PER_CALL)]
+        ids, _ = _run(self._tokenizer, calls, is_pretokenized=True)
+        _, piece_bounds = flat_bytes(pieces)
+        return as_binaries(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), piece_bounds))
+
+
+def _run(tokenizer: Tokenizer, inputs: list, **options: bool) -> tuple[np.ndarray, np.ndarray]:
+    encodings = tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **options)
+    ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+    return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether the tokens spell the text byte for byte, after the usual split into words."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         model.get("type") == "BPE"
         and not any(model.get(extra) for extra in extras)
         and sum(len(token) == 1 for token in model["vocab"]) == 256
+        and sum(chr(_DIVIDER) in token for token in model["vocab"]) == 1
         and definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)

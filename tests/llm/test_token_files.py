@@ -54,6 +54,11 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(definition, ids_of):
     check()
 
 
+def test_every_character_is_encoded_alike_inside_a_word(definition, ids_of):
+    texts = [f"{c}{c} a{c}b {c}e" for c in map(chr, range(0x600))]
+    assert encoded(Encoder(definition), texts) == [ids_of(text) for text in texts]
+
+
 def test_another_kind_of_tokenizer_is_given_whole_texts():
     definition = read_tokenizer("word_bpe_49k.json")
     tokenizer = Tokenizer.from_str(definition)
