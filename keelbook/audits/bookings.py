@@ -73,7 +73,9 @@ def overlapping_trips(registry: Registry) -> DataFrame:
     Trips with the same takeoff clash on their second key instead and are not paired here.
     """
     trips = registry.records("trips", *RESERVATION_KEY, "takeoff", "arrival")
-    return overlapping_pairs(trips, trips, RESERVATION_KEY, "takeoff", "arrival").select(
+    raw = registry.rows("trips")
+    pairs = overlapping_pairs(trips, trips, RESERVATION_KEY, "takeoff", "arrival", sized_by=raw)
+    return pairs.select(
         *("first_trip_id", "second_trip_id", *RESERVATION_KEY),
         *("first_takeoff", "first_arrival", "second_takeoff", "second_arrival"),
     )

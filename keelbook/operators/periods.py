@@ -68,14 +68,19 @@ def overlapping_pairs(
     start: str,
     end: str,
     same_start: bool = False,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Pairs of one key in which each period starts strictly before the other ends.
 
     The period from `firsts` starts earlier or, with `same_start`, starts on the same day and ends
     earlier. Other columns are prefixed `first_` and `second_`. The join is on the key and on the
     days inside the first period, so periods that are apart in time are never compared.
+
+    The work is laid out by the periods' lengths and numbers. `sized_by` may name a table that is
+    cheaper to measure and holds all rows of both sides, such as one that still has its copies.
     """
-    longest = firsts.agg(F.max(F.datediff(end, start))).first()[0] or 0
+    measured = firsts if sized_by is None else sized_by
+    longest = measured.agg(F.max(F.datediff(end, start))).first()[0] or 0
     sizes = [size for size in _BLOCK_DAYS if size == 1 or size <= longest]
     inside = _covering_blocks(
         f"unix_date({start}) + {0 if same_start else 1}", f"unix_date({end})", sizes
@@ -87,8 +92,9 @@ def overlapping_pairs(
         return rows.select(*keys, *renamed, F.explode(blocks).alias("_block"))
 
     covering = side(firsts.where(f"{start} < {end}"), "first", inside)
+    bounded_by = None if sized_by is None else sized_by.select(*keys)
     return (
-        tiled_join(covering, side(seconds, "second", around), [*keys, "_block"])
+        tiled_join(covering, side(seconds, "second", around), [*keys, "_block"], bounded_by)
         .where(f"first_{start} < second_{end}")
         .where(f"first_{start} < second_{start} OR first_{end} < second_{end}")
         .drop("_block")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelbook.operators.joins import union_all
 from keelbook.session import SHUFFLE_PARTITIONS, max_group_rows
 from keelbook.sources.workspace import stage
 
@@ -19,10 +20,18 @@ _PAIRS_PER_ROW = 10
 _ROWS_SEEN_PER_TILE = 50
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inner join on `keys`. Estimated sizes decide only where a pair is made, never whether."""
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], bounded_by: DataFrame | None = None
+) -> DataFrame:
+    """The inner join on `keys`. Estimated sizes decide only where a pair is made, never whether.
+
+    `bounded_by` is a cheaper table of some of the keys, whose groups are at least as large as those
+    of either side. The sides themselves are then measured only if it has a crowded group.
+    """
     keys = list(keys)
-    crowded = _crowded_keys(left, right, keys)
+    if bounded_by is not None and _crowded_keys(bounded_by.columns, bound=bounded_by).isEmpty():
+        return left.join(right, keys)
+    crowded = _crowded_keys(keys, left=left, right=right)
     if crowded.isEmpty():
         return left.join(right, keys)
     crowded = stage(crowded)
@@ -42,14 +51,14 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return pairs.drop("_left_band", "_right_band")
 
 
-def _crowded_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that need several tiles, with `_n_left` and `_n_right`, the bands of each side."""
-    band_rows = math.isqrt(_PAIRS_PER_ROW * max_group_rows(left.sparkSession))
+def _crowded_keys(keys: list[str], **sides: DataFrame) -> DataFrame:
+    """The keys that need several tiles, with `_n_<side>`, the number of bands of each side."""
+    rows = union_all(table.selectExpr(*keys, f"'{side}' AS _side") for side, table in sides.items())
+    band_rows = math.isqrt(_PAIRS_PER_ROW * max_group_rows(rows.sparkSession))
     share = min(1.0, _ROWS_SEEN_PER_TILE / band_rows)
-    both = left.selectExpr(*keys, "'left' AS _side").union(right.selectExpr(*keys, "'right'"))
     n_bands = (
         F.expr(f"greatest(1, ceil(count_if(_side = '{side}') / {share * band_rows}D)) AS _n_{side}")
-        for side in ("left", "right")
+        for side in sides
     )
-    sizes = both.sample(share, seed=0).groupBy(*keys).agg(*n_bands)
-    return sizes.where("_n_left > 1 OR _n_right > 1")
+    sizes = rows.sample(share, seed=0).groupBy(*keys).agg(*n_bands)
+    return sizes.where(" OR ".join(f"_n_{side} > 1" for side in sides))
