@@ -140,24 +140,27 @@ def _faulty(registry: Registry, table: Table, faults: Mapping[str, str]) -> Data
 
 
 def _orphans(registry: Registry, parents: Sequence[Table]) -> DataFrame:
-    """The broken references to some tables whose keys have the same types."""
+    """The broken references to some tables whose keys have the same types.
+
+    A record's key travels in its own columns, and is written as a text only if it is reported.
+    """
     link = ["parent", *(f"link_{n}" for n in range(len(parents[0].key)))]
     known = union_all(
         registry.rows(parent.name).selectExpr(f"'{parent.name}'", *parent.key).toDF(*link)
         for parent in parents
     )
     names = {parent.name for parent in parents}
-    references = []
+    references, row_keys = [], []
     for table in EXTRACTS:
         lists = [_links(rule, k) for rule, k in table.foreign_keys.items() if k.parent in names]
         if lists:
-            links = F.expr(f"inline(concat({', '.join(lists)}))")
-            stacked = registry.rows(table.name).select(*_identify(table), links)
-            references.append(stacked.toDF("table_name", "row_key", "rule", *link))
+            origin, links = f"'{table.name}' AS table_name", f"inline(concat({', '.join(lists)}))"
+            references.append(registry.rows(table.name).selectExpr(origin, *table.key, links))
+            row_keys.append(F.when(F.col("table_name") == table.name, encode_key(*table.key)))
     complete = union_all(references).where(f"NOT ({any_null(*link)})")
     # Spark would push an anti join down into each part of the union, but not an outer join.
     broken = flag_matches(complete, known, link, "is_known").where("NOT is_known")
-    return broken.select("table_name", "rule", "row_key")
+    return broken.select("table_name", "rule", F.coalesce(*row_keys).alias("row_key"))
 
 
 def _links(rule: str, foreign_key: ForeignKey) -> str:
