@@ -1,5 +1,6 @@
 """The eight change forms, and how raw submissions are cleaned and routed to them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,9 +55,22 @@ CREW_FORMS = (ADD_TO_CREW, REMOVE_FROM_CREW)
 TRIP_FORMS = (CREATE_TRIP, DELETE_TRIP)
 FORMS = (*SAILOR_FORMS, *RESERVATION_FORMS, *CREW_FORMS, *TRIP_FORMS)
 
+_TABLES_ADDED_TO = {
+    CREATE_SAILOR: ("sailors",),
+    CREATE_RESERVATION: ("reservations", "crew", "date_intervals"),
+    ADD_TO_CREW: ("crew",),
+    CREATE_TRIP: ("trips",),
+}
 _CASELESS_FIELDS = ("form_action", "stype")
 
 
+def growing_tables(forms: Sequence[Form]) -> set[str]:
+    """The tables that the forms add to; none if any of the forms deletes."""
+    if not all(form.adds for form in forms):
+        return set()
+    return {table for form in forms for table in _TABLES_ADDED_TO[form]}
+
+
 def cleaned(field: str) -> Column:
     """A field without white space at its ends, empty if not sent, lower case where case is moot."""
     return F.lower(clean(field)) if field in _CASELESS_FIELDS else clean(field)

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.changes.forms import Form, is_for
+from keelbook.changes.forms import Form, growing_tables, is_for
 from keelbook.changes.trip_ids import free_ids
 from keelbook.functions.rules import first_fault
 from keelbook.operators.joins import per_key
@@ -50,7 +51,8 @@ def apply_requests(
         due = requests if last_id is None else requests.where(F.col("request_id") <= last_id)
         pending = ledger.unlogged(due, OUTCOME_LOG, "request_id")
         with scratch_scope(ledger.store.spark):
-            change = handler(ledger.current(), pending, forms)
+            decide = partial(handler, ledger.current(), pending, forms)
+            change = ledger.while_copying(growing_tables(forms), decide)
             trip_ids = change.trip_ids
             if trip_ids is None and "trips" in change.deltas:
                 trip_ids = free_ids(ledger.current())

@@ -96,7 +96,9 @@ def append(ledger: Ledger) -> DataFrame:
         inserts = checked.withColumns({"adds": F.lit(True), "objection": first_fault()})
         return decide_by_presence(inserts, registry.rows(table.name), table.key, "load_id")
 
-    decided = dict(zip((t.name for t in TARGETS), concurrently(registry.spark, decide, TARGETS)))
+    names = [table.name for table in TARGETS]
+    judged = ledger.while_copying(names, lambda: concurrently(registry.spark, decide, TARGETS))
+    decided = dict(zip(names, judged))
     has_target = F.col("target_table").isin(*decided).eqNullSafe(True)
     strays = pending.where(~has_target).withColumn("reason", F.lit("bad_shape"))
     verdicts = union_all(rows.select(*strays.columns) for rows in (*decided.values(), strays))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.operators.joins import matching, union_all, unmatched
-from keelbook.session import SHUFFLE_PARTITIONS, concurrently
+from keelbook.session import SHUFFLE_PARTITIONS, Result, concurrently
 from keelbook.sources.files import Files
 from keelbook.sources.pruning import may_match
 from keelbook.sources.registry import Registry, as_stored, from_stored
@@ -53,6 +55,19 @@ class Ledger:
         """The rows whose key is not yet in the named log."""
         return rows.join(self.store.read(log), key, "left_anti") if log in self.store else rows
 
+    def while_copying(self, growing: Iterable[str], decide: Callable[[], Result]) -> Result:
+        """Run `decide`, and meanwhile copy the extracts to which the next commit will only add.
+
+        That first write of a table is the costly one, and it need not wait for any verdict. Nobody
+        sees the copies before the commit. Tables that are in the store already are left alone.
+        """
+
+        def copy(name: str) -> None:
+            self.store.prepare(name, as_stored(name, self._rows_to_write(name, Delta(), None)))
+
+        copies = [partial(copy, name) for name in growing if name not in self.store]
+        return concurrently(self.store.spark, operator.call, [decide, *copies])[0]
+
     def commit(
         self,
         deltas: Mapping[str, Delta],
@@ -62,11 +77,15 @@ class Ledger:
         """Change tables, extend logs and record progress in one step.
 
         A table is written whole only the first time, as parts that each hold a range of its sort
-        key. After that, just the parts that lose a row are written again.
+        key. After that, just the parts that lose a row are written again. Raises `ValueError` for a
+        removal from a table that `while_copying` was told would only grow.
         """
+        copied = {name: [] for name in deltas if name in self.store.prepared}
+        if any(deltas[name].removed for name in copied):
+            raise ValueError("a table that was copied ahead of its commit can only gain rows")
         spark, stored = self.store.spark, [name for name in deltas if name in self.store]
         losing = concurrently(spark, lambda name: self._parts_losing(name, deltas[name]), stored)
-        retired, append = dict(zip(stored, losing)), dict(logs)
+        retired, append = dict(zip(stored, losing)) | copied, dict(logs)
         for name, delta in deltas.items():
             if (rows := self._rows_to_write(name, delta, retired.get(name))) is not None:
                 append[name] = as_stored(name, rows)

@@ -32,6 +32,7 @@ class Store:
         self.root = str(root or new_folder(spark, "store"))
         self._files = Files(spark, self.root)
         self._tables: dict[str, dict] = {}
+        self.prepared: dict[str, str] = {}
         self.progress: dict[str, int] = {}
         self.notes: dict = {}
         self.version = 0
@@ -57,6 +58,10 @@ class Store:
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows.selectExpr(*schema.names, *[f"_metadata.file_path AS {PART}"] * with_part)
 
+    def prepare(self, name: str, rows: DataFrame) -> None:
+        """Write a new table's first rows. They appear with the next commit that appends to it."""
+        self.prepared[name] = self._write(name, rows, self._new_attempt())
+
     def commit(
         self,
         replace: Mapping[str, DataFrame] | None = None,
@@ -73,12 +78,10 @@ class Store:
         """
         append = append or {}
         written = {**(replace or {}), **append}
-        attempt = f"{self.version + 1:09d}-{uuid.uuid4().hex}"
+        attempt = self._new_attempt()
 
         def write(name: str) -> dict:
-            folder = f"data/{name}/{attempt}"
-            writer = written[name].write.option("maxRecordsPerFile", MAX_PART_ROWS)
-            writer.parquet(f"{self.root}/{folder}", partitionBy=(partition_by or {}).get(name))
+            folder = self._write(name, written[name], attempt, (partition_by or {}).get(name))
             earlier = self._without(name, (retire or {}).get(name, ())) if name in append else []
             return {"schema": written[name].schema.jsonValue(), "folders": [*earlier, folder]}
 
@@ -92,13 +95,25 @@ class Store:
         self._files.write_text(draft, json.dumps(state))
         self._files.move(draft, f"{self.root}/commits/{state['version']:09d}.json")
         self._adopt(state)
+        self.prepared = {name: path for name, path in self.prepared.items() if name not in written}
+
+    def _new_attempt(self) -> str:
+        return f"{self.version + 1:09d}-{uuid.uuid4().hex}"
+
+    def _write(self, name: str, rows: DataFrame, attempt: str, by: str | None = None) -> str:
+        folder = f"data/{name}/{attempt}"
+        writer = rows.write.option("maxRecordsPerFile", MAX_PART_ROWS)
+        writer.parquet(f"{self.root}/{folder}", partitionBy=by)
+        return folder
 
     def _without(self, name: str, parts: Sequence[str]) -> list[str]:
         """A table's entries, less the parts; a folder that loses one is replaced by its others."""
+        if name not in self:
+            return [self.prepared[name]] if name in self.prepared else []
         retired = {"/".join(part.split("/")[-4:]) for part in parts}
         broken = {part.rpartition("/")[0] for part in retired}
         entries = []
-        for entry in self._tables[name]["folders"] if name in self else []:
+        for entry in self._tables[name]["folders"]:
             if entry in broken:
                 files = self._files.names(f"{self.root}/{entry}")
                 entries += [f"{entry}/{file}" for file in files if file.endswith(".parquet")]

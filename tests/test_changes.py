@@ -13,7 +13,7 @@ from keelbook.changes.judges import CrewJudge, TripJudge
 from keelbook.changes.outcomes import OUTCOME_LOG
 from keelbook.operators import sequential
 from keelbook.sources.files import Files
-from keelbook.sources.ledger import Ledger
+from keelbook.sources.ledger import Delta, Ledger
 from keelbook.sources.store import Store
 from tests.messy_tables import messy_tables
 from tests.one_by_one import JOBS, OneByOne
@@ -170,6 +170,21 @@ def test_a_stopped_run_leaves_no_trace_and_later_runs_apply_each_request_once(
         assert_store_equals(spark, tuesday, store_dir, expected)
 
 
+def test_an_extract_copied_ahead_appears_with_its_commit_and_only_once(spark, club_dir, tmp_path):
+    ledger = Ledger.open(spark, club_dir, tmp_path)
+    sailors = ledger.current().rows("sailors")
+    assert ledger.while_copying(["sailors"], sailors.count) == 6
+    assert "sailors" not in ledger.store and "sailors" not in Store(spark, tmp_path)
+    with pytest.raises(ValueError, match="only gain rows"):
+        ledger.commit({"sailors": Delta(removed=[sailors.select("email")])}, logs={})
+
+    first = sailors.where("email = 's1'")
+    for email in ("s7", "s8"):
+        ledger.commit({"sailors": Delta(first.replace("s1", email, "email"))}, logs={})
+    stored = rows_of(Store(spark, tmp_path).read("sailors"), "email")
+    assert sorted(stored) == [(f"s{n}",) for n in range(1, 9)]
+
+
 def test_new_trips_against_a_stored_one_from_the_first_to_the_fourth(spark, tmp_path):
     cases = [
         (new_trip(3, 6), "overlap"),
