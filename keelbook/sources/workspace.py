@@ -2,15 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelbook.session import SHUFFLE_PARTITIONS
 from keelbook.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
@@ -41,15 +43,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, spark: SparkSession | None = None, *, bucket_by: Sequence[str] = ()
+) -> DataFrame:
     """Write `rows` as a scratch table and read it back, in `spark` if that is another session.
 
     Unlike a checkpoint, the table lets later steps skip columns and tells Spark its true size, so
     joins with it are planned on fact. It is removed at the end of the `scratch_scope` that it was
     made in, or else when the application ends.
+
+    A table with `bucket_by` is later grouped or joined on those columns without a shuffle. Writing
+    it needs none either, but each task makes a file for every bucket that its rows fall into.
     """
     spark = spark or rows.sparkSession
-    return _stage_in(new_folder(spark, "scratch"), rows, spark)
+    return _stage_in(new_folder(spark, "scratch"), rows, spark, bucket_by)
 
 
 class Relay:
@@ -58,11 +65,11 @@ class Relay:
     def __init__(self) -> None:
         self._folder: str | None = None
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, *, bucket_by: Sequence[str] = ()) -> DataFrame:
         """Stage `rows`, and then remove the table that this relay staged last."""
         spark = rows.sparkSession
         previous, self._folder = self._folder, new_folder(spark, "scratch")
-        staged = _stage_in(self._folder, rows, spark)
+        staged = _stage_in(self._folder, rows, spark, bucket_by)
         if previous:
             Files(spark, previous).remove(previous)
         return staged
@@ -81,13 +88,36 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Files(spark, folder).remove(folder)
 
 
-def _stage_in(folder: str, rows: DataFrame, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(folder)
+def bucket_count(spark: SparkSession) -> int:
+    """The buckets of a scratch table: one for each task of a shuffle, as far as Spark allows."""
+    return min(int(spark.conf.get(name)) for name in (SHUFFLE_PARTITIONS, _MAX_BUCKETS))
+
+
+def _stage_in(
+    folder: str, rows: DataFrame, spark: SparkSession, bucket_by: Sequence[str]
+) -> DataFrame:
+    if bucket_by:
+        staged = _write_buckets(folder, rows, spark, bucket_by)
+    else:
+        rows.write.parquet(folder)
+        staged = spark.read.schema(rows.schema).parquet(folder)
     if (scoped := _scoped_folders.get()) is None:
         Files(spark, folder).remove_at_exit(folder)
     else:
         scoped.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return staged
+
+
+def _write_buckets(
+    folder: str, rows: DataFrame, spark: SparkSession, keys: Sequence[str]
+) -> DataFrame:
+    """Only a catalog table has buckets. Once it is opened, its entry is no longer needed."""
+    name = f"scratch_{uuid.uuid4().hex}"
+    rows.write.bucketBy(bucket_count(spark), *keys).saveAsTable(name, "parquet", path=folder)
+    try:
+        return spark.table(name).alias("scratch")
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def _temporary_folder(spark: SparkSession) -> str:
