@@ -2,7 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -52,6 +52,36 @@ def text_slices(
         yield from (batch[rows] for rows in bounded_slices(_sizes(batch["text"]), max_bytes))
 
 
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each key of a stream that is sorted by `keys`, never null, with its rows batch by batch."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = (batch[key].dictionary_encode().indices.to_numpy() for key in keys)
+            for start, end in pairwise([*run_starts(*numbers).tolist(), len(batch)]):
+                yield batch[start:end]
+
+    return groupby(pieces(), lambda rows: tuple(rows[key][0].as_py() for key in keys))
+
+
+def split_words(texts: pa.Array, spelling: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in order, and the texts' bounds among them. Null has no words.
+
+    `spelling` says for each byte what it is in a word, or is a space where it separates words.
+    """
+    data, bounds = flat_bytes(texts)
+    spelled = np.frombuffer(data.tobytes().translate(spelling), np.uint8)
+    inside = spelled != ord(" ")
+    opens = np.append(True, ~inside)
+    opens[bounds] = True
+    opens = opens[:-1] & inside
+    letters = spelled[inside]
+    words = as_binaries(letters, np.append(np.flatnonzero(opens[inside]), len(letters)))
+    return words, np.searchsorted(np.flatnonzero(opens), bounds)
+
+
 def utf8(texts: pa.Array) -> Iterator[bytes]:
     """Each text as bytes, on which `split` and `lower` know only ASCII. Null is empty."""
     for rows in bounded_slices(_sizes(texts), SLICE_BYTES):

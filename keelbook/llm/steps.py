@@ -1,6 +1,7 @@
 """Ending a step of a long job, so that its scratch space is free before the next one begins."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +12,24 @@ from keelbook.sources.workspace import scratch_scope, stage
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and have Spark release the shuffles that led to them."""
-    spark = rows.sparkSession
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark drops an action's shuffle files as soon as the action has ended."""
     apply_defaults(spark)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return stage(rows)
+        yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def settle(rows: DataFrame, *, bucket_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` to the shared folder and have Spark release the shuffles that led to them."""
+    with releasing_shuffles(rows.sparkSession):
+        return stage(rows, bucket_by=bucket_by)
+
+
 def settle_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Settle what `build` returns, and remove the scratch tables that it made on the way."""
     outside = copy_context()

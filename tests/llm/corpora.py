@@ -1,7 +1,9 @@
 """Small corpora for the tests. Every text here is made up."""
 
+import io
 import random
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow.parquet as pq
@@ -12,7 +14,8 @@ from tests.support import assert_same_rows, rows_of
 # Names that the operators use for columns of their own, and some that need quoting.
 CLASHING = (
     "row text_hash fingerprint component segment slot size rate rated draw weight suspects owned "
-    "shard ids start score verdict value key lines symbols listed_id a.b"
+    "shard ids start score verdict value key lines symbols listed_id a.b vector salt part term n "
+    "host wrapper shape found"
 ).split()
 
 ODD_TEXTS = [
@@ -41,6 +44,19 @@ def documents(
     return table.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
 
 
+def write_table(spark: SparkSession, folder, name: str, rows: Iterable[tuple], schema: str) -> str:
+    """Write the rows, with those extra columns, where a job will look for the table `name`."""
+    documents(spark, rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def sample_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of one of the sample tables."""
     read = pq.read_table(f"{data_dir}/{table}.parquet")
@@ -50,7 +66,7 @@ def sample_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
 def assert_matches_statement(result: DataFrame, sql: str, data_dir: str) -> None:
     """A result has the columns and rows of a DuckDB statement over the sample texts."""
     with duckdb.connect() as database:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "embeddings"):
             database.read_parquet(f"{data_dir}/{table}.parquet").create(table)
         expected = database.sql(sql)
         assert result.columns == expected.columns
