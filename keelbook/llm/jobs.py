@@ -1,16 +1,20 @@
 """The operators as jobs over a folder of tables, with the settings for production.
 
-The tables are `documents` (doc_id, text, lang, source), `benchmark` (item_id, text) and
-`embeddings` (vec_id, embedding). Each job reports on every row; where an operator's output is
-text or token ids, the report has a digest of it.
+The tables are `documents` (doc_id, text, lang, source), `benchmark` (item_id, text), `embeddings`
+(vec_id, embedding, label) and `pages` (page_id, url, html). Each job reports on every row; where an
+operator rewrites a document or turns it into token ids, the report has a digest of the outcome.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook.llm import mixing
 from keelbook.llm.decontamination import contamination
+from keelbook.llm.divergence import source_divergences
 from keelbook.llm.encoding import read_tokenizer
+from keelbook.llm.html_extraction import extract_main_text, infer_wrappers
 from keelbook.llm.language import fit_language_model, identify_language
 from keelbook.llm.neighbours import nearest_neighbours
 from keelbook.llm.phrase_index import PhraseIndex
@@ -19,6 +23,7 @@ from keelbook.llm.steps import settle
 from keelbook.llm.substrings import remove_repeated_windows
 from keelbook.llm.token_counts import PieceAutomaton, token_counts
 from keelbook.llm.token_files import ids_checksum, read_token_files, write_token_files
+from keelbook.llm.vector_codes import encode_vectors, fit_codebooks
 from keelbook.llm.vector_index import VectorIndex
 from keelbook.sources.workspace import new_folder
 
@@ -152,3 +157,34 @@ def token_output(
 ) -> DataFrame:
     """Write the documents' token ids as ORC, and list each one's place and checksum from there."""
     return exported_tokens(read_table(spark, data_dir, "documents"), output_dir, tokenizer_dir)
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's 16-byte code and error, its label's error, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = fit_codebooks(vectors, n_parts=16, n_entries=64, rounds=2, scale=256)
+    coded = settle(encode_vectors(vectors, codebooks).drop("embedding"))
+    by_label = settle(coded.groupBy("label").agg(F.sum("error")).toDF("summed", "label_error"))
+    written = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return coded.join(by_label, F.expr("label <=> summed")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(written.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, found with a wrapper that is inferred from its host's pages."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    text = F.array_join("blocks", " ")
+    return extract_main_text(pages, infer_wrappers(pages)).select(
+        "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the ten terms that mark it."""
+    docs = read_table(spark, data_dir, "documents")
+    return source_divergences(docs, min_documents=10, n_marking_terms=10)

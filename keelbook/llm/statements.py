@@ -1,6 +1,7 @@
 """Plain DuckDB SQL for the jobs whose result SQL can state. It is written to be obviously right.
 
-The statements read views named `documents` and `benchmark`, and take `doc_id` to be unique.
+The statements read views named `documents`, `benchmark` and `embeddings`. They take `doc_id` and
+`vec_id` to be unique, and all vectors to have one length.
 """
 
 SUBSTRING_DEDUP = r"""
@@ -55,3 +56,76 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit,
 FROM split LEFT JOIN hits ON id = doc_id
 WHERE NOT is_item
 """
+
+_NEAREST_ENTRIES = """
+    SELECT vec_id, label, part, entry, sum((x - y) * (x - y)) AS distance
+    FROM components JOIN {books} USING (part, place) GROUP BY vec_id, label, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+"""
+
+_MOVED_ENTRIES = f"""
+    SELECT part, entry, place, coalesce(mean, y) AS y FROM {{books}} LEFT JOIN (
+        SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM ({_NEAREST_ENTRIES}) JOIN components USING (vec_id, part) GROUP BY ALL
+    ) USING (part, entry, place)
+"""
+
+VECTOR_COMPRESSION = f"""
+WITH kept AS (
+    SELECT vec_id, label, embedding, row_number() OVER (ORDER BY vec_id) - 1 AS row_no
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), components AS MATERIALIZED (
+    SELECT vec_id, label, row_no, place, place // (len(embedding) // 16) AS part,
+        floor(256 * embedding[place + 1]::DOUBLE)::BIGINT AS x
+    FROM kept, unnest(range(len(embedding))) AS places(place)
+), first_books AS MATERIALIZED (
+    SELECT part, row_no AS entry, place, x AS y FROM components WHERE row_no < 64
+), second_books AS MATERIALIZED ({_MOVED_ENTRIES.format(books="first_books")}
+), final_books AS MATERIALIZED ({_MOVED_ENTRIES.format(books="second_books")}
+), coded AS (
+    SELECT vec_id, label, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+        sum(distance)::BIGINT AS error
+    FROM ({_NEAREST_ENTRIES.format(books="final_books")}) GROUP BY vec_id, label
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(y::VARCHAR, ',' ORDER BY part, entry, place)) FROM final_books)
+        AS codebooks_sha256
+FROM coded
+"""
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), uses AS (
+    SELECT doc_id, lang, source, unnest(terms) AS term FROM texts
+), kept AS (
+    SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT doc_id) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), counts AS (
+    SELECT lang, source, term, count(doc_id)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), overall AS (
+    SELECT lang, term, 1 + 1000000000 * (sum(n) + 2) // sum(sum(n) + 2) OVER (PARTITION BY lang) q
+    FROM counts GROUP BY lang, term
+), findings AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+        coalesce(sum((x.p - y.p) * (x.p - y.p) // (x.p + y.p)), 0) AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source != b.source
+    LEFT JOIN shares x ON x.lang = a.lang AND x.source = a.source
+    LEFT JOIN shares y ON y.lang = b.lang AND y.source = b.source AND y.term = x.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares JOIN overall USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 10
+"""
