@@ -50,7 +50,7 @@ def flags_without_location(registry: Registry) -> DataFrame:
 
 def close_locations(registry: Registry, metres: float = NAUTICAL_MILE_METRES) -> DataFrame:
     """Pairs of locations that are less than `metres` apart."""
-    return nearby_pairs(registry.records("locations"), metres)
+    return nearby_pairs(registry.rows("locations"), metres)
 
 
 def misassigned_jurisdictions(registry: Registry) -> DataFrame:

@@ -26,13 +26,13 @@ def distance_km(first: Point, second: Point) -> Column:
     return distance_metres(first, second) / 1000
 
 
-def cartesian_columns(point: Point) -> dict[str, Column]:
+def cartesian_sql(point: Point) -> dict[str, str]:
     """`x`, `y` and `z` in metres from the centre, where neither poles nor longitude 180 matter."""
     latitude, longitude = (f"radians({degrees})" for degrees in point)
     return {
-        "x": F.expr(f"{EARTH_RADIUS_METRES}D * cos({latitude}) * cos({longitude})"),
-        "y": F.expr(f"{EARTH_RADIUS_METRES}D * cos({latitude}) * sin({longitude})"),
-        "z": F.expr(f"{EARTH_RADIUS_METRES}D * sin({latitude})"),
+        "x": f"{EARTH_RADIUS_METRES}D * cos({latitude}) * cos({longitude})",
+        "y": f"{EARTH_RADIUS_METRES}D * cos({latitude}) * sin({longitude})",
+        "z": f"{EARTH_RADIUS_METRES}D * sin({latitude})",
     }
 
 

@@ -1,48 +1,58 @@
 """Points that lie close together, found through a grid of cubes laid through the globe.
 
-Inputs are distinct points in the columns `latitude` and `longitude`. A straight line is never
-longer than the way over the surface, so the grid loses no pair, at the poles or anywhere else.
+Inputs are points in the columns `latitude` and `longitude`. A straight line is never longer than
+the way over the surface, so the grid loses no pair, at the poles or anywhere else.
 """
 
 import math
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.functions.geo import EARTH_RADIUS_METRES, cartesian_columns, distance_metres
+from keelbook.functions.geo import EARTH_RADIUS_METRES, cartesian_sql, distance_metres
 from keelbook.operators.graph import with_component
 from keelbook.operators.joins import matching, shared_values, union_all, unmatched
-from keelbook.operators.tiles import tiled_join
+from keelbook.operators.tiles import is_crowded, tiled_join
 from keelbook.sources.workspace import stage
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 _POINT = ("latitude", "longitude")
 _AXES = ("x", "y", "z")
+_REACHES_PER_CUBE = 4.0
 
 # Lengths below this many metres are floating-point noise.
 _NOISE = 1e-6
 
 
 def nearby_pairs(points: DataFrame, metres: float) -> DataFrame:
-    """Each pair of points strictly closer than `metres`, the lower one first, and its distance."""
-    placed = points.withColumns({**cartesian_columns(_POINT), "item": F.struct(*_POINT)})
+    """Each pair of points strictly closer than `metres`, the lower one first, and its distance.
+
+    Copies of a point count once. The cubes are sized by one scan of the points as they lie, and
+    the sides of the join are measured and cut into tiles only if that shows a crowded one.
+    """
+    points = points.selectExpr(*_POINT)
+    axes = cartesian_sql(_POINT).values()
+    crowded = is_crowded(points.selectExpr(*_home_cube(axes, metres)))
+    placed = points.distinct().selectExpr("struct(*) AS item", *_cartesian())
     first, second = ([f"{side}_{name}" for name in _POINT] for side in ("first", "second"))
     return (
-        _grid_neighbours(placed, metres)
-        .select("first.*", "second.*")
-        .toDF(*first, *second)
+        _grid_neighbours(placed, metres, tiled_join if crowded else _plain_join)
+        .selectExpr(*(f"{name.replace('_', '.')} AS {name}" for name in (*first, *second)))
         .withColumn("metres", distance_metres(first, second))
-        .where(F.col("metres") < metres)
+        .where(f"metres < {metres!r}D")
     )
 
 
 def proximity_groups(points: DataFrame, metres: float) -> DataFrame:
-    """The points with a `component` shared by those linked through steps shorter than `metres`."""
+    """Distinct points, with a `component` shared by those linked in steps under `metres`."""
     placed, links = _cube_graph(points, metres)
     return with_component(placed, "cube", links).select(*points.columns, "component")
 
 
 def crowded_points(points: DataFrame, metres: float) -> DataFrame:
-    """The points that have another one strictly closer than `metres`."""
+    """Of distinct points, those that have another one strictly closer than `metres`."""
     placed, links = _cube_graph(points, metres)
     linked = links.selectExpr("explode(array(src, dst)) AS cube")
     crowded = linked.union(shared_values(placed, ["cube"]).select("cube"))
@@ -56,7 +66,7 @@ def _cube_graph(points: DataFrame, metres: float) -> tuple[DataFrame, DataFrame]
     are so small that all points in one are close to each other.
     """
     side = _chord(metres) / math.sqrt(3) - _NOISE
-    placed = stage(points.withColumns(cartesian_columns(_POINT)).withColumn("cube", _cell(side)))
+    placed = stage(points.selectExpr("*", *_cartesian()).withColumn("cube", _cell(side)))
     return placed, _linked_cubes(placed, side, metres)
 
 
@@ -107,17 +117,28 @@ def _boxes(placed: DataFrame, parent_side: float, side: float) -> DataFrame:
     return cells.groupBy("cube", "parent", "cell").agg(F.expr(item)).select("parent", "item")
 
 
-def _grid_neighbours(placed: DataFrame, reach: float) -> DataFrame:
+def _grid_neighbours(placed: DataFrame, reach: float, join: Join = tiled_join) -> DataFrame:
     """Items `first < second`, once each, among them all that are within `reach` on every axis."""
-    side = 4.0 * reach
+    side = _REACHES_PER_CUBE * reach
     touched = (
         f"explode(sequence(floor(({a} - {reach}) / {side}), floor(({a} + {reach}) / {side}))) {a}"
         for a in _AXES
     )
-    home = (f"floor({axis} / {side}) AS {axis}" for axis in _AXES)
     firsts = placed.selectExpr("item AS first", *touched)
-    seconds = placed.selectExpr("item AS second", *home)
-    return tiled_join(firsts, seconds, _AXES).where("first < second")
+    seconds = placed.selectExpr("item AS second", *_home_cube(_AXES, reach))
+    return join(firsts, seconds, _AXES).where("first < second")
+
+
+def _plain_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return left.join(right, list(keys))
+
+
+def _home_cube(position: Iterable[str], reach: float) -> list[str]:
+    return [f"floor({at} / {_REACHES_PER_CUBE * reach}) AS {a}" for at, a in zip(position, _AXES)]
+
+
+def _cartesian() -> list[str]:
+    return [f"{sql} AS {axis}" for axis, sql in cartesian_sql(_POINT).items()]
 
 
 def _cell(side: float) -> Column:

@@ -5,6 +5,7 @@ of pairs to one task. Here such a key's pairs are cut into tiles, which are spre
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from keelbook.sources.workspace import stage
 _PAIRS_PER_ROW = 10
 # Sizes are estimated from about this many rows of a side that just fills a tile.
 _ROWS_SEEN_PER_TILE = 50
+_MAX_FETCHED = 10_000
 
 
 def tiled_join(
@@ -29,12 +31,11 @@ def tiled_join(
     of either side. The sides themselves are then measured only if it has a crowded group.
     """
     keys = list(keys)
-    if bounded_by is not None and _crowded_keys(bounded_by.columns, bound=bounded_by).isEmpty():
+    if bounded_by is not None and not is_crowded(bounded_by):
         return left.join(right, keys)
-    crowded = _crowded_keys(keys, left=left, right=right)
+    crowded = stage(_crowded_keys(keys, left=left, right=right))
     if crowded.isEmpty():
         return left.join(right, keys)
-    crowded = stage(crowded)
     tile = [*keys, "_left_band", "_right_band"]
     n_tasks = int(left.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
@@ -51,13 +52,32 @@ def tiled_join(
     return pairs.drop("_left_band", "_right_band")
 
 
+def is_crowded(keys: DataFrame) -> bool:
+    """Whether some row of `keys` seems to come so often that its pairs would fill several tiles.
+
+    A sample of at most `_MAX_FETCHED` hashes is counted on the spot, which spares a shuffle.
+    """
+    share, n_seen = _sampling(keys)
+    sample = keys.sample(share, seed=0).selectExpr("xxhash64(*) AS key")
+    fetched = sample.take(_MAX_FETCHED + 1)
+    if len(fetched) <= _MAX_FETCHED:
+        return max(Counter(fetched).values(), default=0) > n_seen
+    return not sample.groupBy("key").count().where(f"count > {n_seen}D").isEmpty()
+
+
+def _sampling(rows: DataFrame) -> tuple[float, float]:
+    """The share of rows to look at, and how many of them a side has that just fills a tile."""
+    band_rows = math.isqrt(_PAIRS_PER_ROW * max_group_rows(rows.sparkSession))
+    share = min(1.0, _ROWS_SEEN_PER_TILE / band_rows)
+    return share, share * band_rows
+
+
 def _crowded_keys(keys: list[str], **sides: DataFrame) -> DataFrame:
     """The keys that need several tiles, with `_n_<side>`, the number of bands of each side."""
     rows = union_all(table.selectExpr(*keys, f"'{side}' AS _side") for side, table in sides.items())
-    band_rows = math.isqrt(_PAIRS_PER_ROW * max_group_rows(rows.sparkSession))
-    share = min(1.0, _ROWS_SEEN_PER_TILE / band_rows)
+    share, n_seen = _sampling(rows)
     n_bands = (
-        F.expr(f"greatest(1, ceil(count_if(_side = '{side}') / {share * band_rows}D)) AS _n_{side}")
+        F.expr(f"greatest(1, ceil(count_if(_side = '{side}') / {n_seen}D)) AS _n_{side}")
         for side in sides
     )
     sizes = rows.sample(share, seed=0).groupBy(*keys).agg(*n_bands)
