@@ -15,6 +15,11 @@ Value = TypeVar("Value")
 
 MAX_SHARED_BYTES = 512 << 20
 SLICE_BYTES = 2 << 20
+# The spelling of words that lie between ASCII white space and are left as they are.
+AT_WHITE_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
@@ -105,6 +110,25 @@ def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def rough_hashes(strings: pa.Array) -> np.ndarray:
+    """32 bits from each string's length and its first and last eight bytes."""
+    data, bounds = flat_bytes(strings)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    word_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    mixed, own_bytes = sizes.astype(np.uint64), _LOW_BYTES[np.minimum(sizes, 8)]
+    for places in (starts, np.maximum(starts, bounds[1:] - 8)):
+        mixed = (mixed * _HASH_MULTIPLIER + (word_at[places] & own_bytes)) * _HASH_MULTIPLIER
+        mixed ^= mixed >> np.uint64(32)
+    return mixed >> np.uint64(32)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of arrays."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of the given sizes begin, and where the last one ends."""
     bounds = np.zeros(len(sizes) + 1, np.int64)

@@ -18,14 +18,13 @@ def sieve(
     Bloom filter: a table of at most `max_blocks` rows of 512 bits, which bounds the broadcast. Past
     48 keys a block, more of the other rows get through, but a wanted row is never lost.
     """
-    n_blocks = min(wanted.count() // _KEYS_PER_BLOCK + 1, max_blocks)
+    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_hash"))
+    n_keys = hashes.agg(F.approx_count_distinct("_hash", rsd=0.1)).first()[0]
+    n_blocks = min(n_keys // _KEYS_PER_BLOCK + 1, max_blocks)
     block = f"pmod(xxhash64(_hash), {n_blocks})"
     bits = [f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_WORDS_PER_BLOCK)]
-    blocks = (
-        wanted.select(F.xxhash64(*wanted.columns).alias("_hash"))
-        .groupBy(F.expr(f"{block} AS _block"))
-        .agg(*(F.expr(f"bit_or({bit}) AS _word_{n}") for n, bit in enumerate(bits)))
-    )
+    words = (F.expr(f"bit_or({bit}) AS _word_{n}") for n, bit in enumerate(bits))
+    blocks = hashes.groupBy(F.expr(f"{block} AS _block")).agg(*words)
     tests = [f"{block} = _block", *(f"(_word_{n} & {bit}) != 0" for n, bit in enumerate(bits))]
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
     return hashed.join(F.broadcast(blocks), F.expr(" AND ".join(tests)), "left_semi").drop("_hash")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelbook.llm.batches import as_binaries, flat_bytes, share
+from keelbook.llm.batches import as_binaries, as_lists, flat_bytes, share
 from keelbook.llm.model_files import read_model, write_model
 from keelbook.llm.steps import releasing_shuffles
 from keelbook.sources.workspace import Relay, bucket_count, scratch_scope, stage
@@ -95,7 +95,7 @@ def housed(rows: DataFrame, codebooks: Codebooks) -> DataFrame:
                         "position": np.full(len(parts), position, np.int32),
                         "entry": shared().nearest(position, parts),
                         "salt": batch["salt"],
-                        "part": _as_lists(parts),
+                        "part": as_lists(parts),
                     }
                 )
 
@@ -169,7 +169,7 @@ def decode_vectors(spark: SparkSession, codebooks: Codebooks, code: Column | str
         n_parts, _, width = books.entries.shape
         chosen = books.entries[np.arange(n_parts), flat_bytes(codes)[0].reshape(-1, n_parts)]
         matrix = chosen.reshape(len(chosen), n_parts * width)[:, : books.dimensions] / books.scale
-        return _as_lists(matrix).take(pa.array(np.cumsum(~is_null) - 1, mask=is_null))
+        return as_lists(matrix).take(pa.array(np.cumsum(~is_null) - 1, mask=is_null))
 
     return decoded(code)
 
@@ -226,8 +226,3 @@ def _updated(codebooks: Codebooks, totals: DataFrame) -> Codebooks:
     for position, entry, n_members, *sums in by_entry.collect():
         entries[position, entry] = [total // n_members for total in sums]
     return Codebooks(entries, codebooks.dimensions, codebooks.scale)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -41,7 +41,8 @@ def documents(
 ) -> DataFrame:
     """A table of the rows, with extra columns whose names an operator might want for itself."""
     table = spark.createDataFrame(list(rows), schema).coalesce(3)
-    return table.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
+    extras = (f"'extra' AS `{name}`" for name in CLASHING if name not in table.columns)
+    return table.selectExpr("*", *extras)
 
 
 def write_table(spark: SparkSession, folder, name: str, rows: Iterable[tuple], schema: str) -> str:
