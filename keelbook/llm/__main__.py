@@ -7,11 +7,16 @@ JOBS = (
     jobs.language_id,
     jobs.substring_dedup,
     jobs.source_mix,
+    jobs.secret_scan,
     jobs.token_count,
     jobs.decontamination,
     jobs.vector_search,
     jobs.simhash_dedup,
+    jobs.chat_format,
     jobs.token_output,
+    jobs.vector_compression,
+    jobs.html_extraction,
+    jobs.source_divergence,
 )
 
 if __name__ == "__main__":

@@ -5,7 +5,8 @@ a turn may quote a line that looks like a marker. So no line is judged alone. A
 has two states per role, for the line that opens a turn and for the lines that continue it. Each
 line emits a few features, and Viterbi finds the likeliest states of the whole transcript.
 
-Features, training counts, turns and rendering are built-in Spark; only Viterbi runs in Python.
+Features are hashed into a table of fixed size, so the rarest speaker's name is evidence too. They,
+the training counts, turns and rendering are built-in Spark; only Viterbi runs in Python.
 """
 
 from dataclasses import dataclass
@@ -21,18 +22,18 @@ from keelbook.llm.batches import bounds_of, share
 from keelbook.llm.model_files import read_model, write_model
 from keelbook.llm.steps import settle
 
-MAX_ROLES = 32
 DEFAULT_ROLE = "user"
 
+_NAME = r"\p{L}[\p{L}\p{N}_-]{0,31}"
 # A name as a heading, in bold, in brackets or in a tag, or else before a colon.
-_MARKER = (
-    r"\A(?:(?:#{1,4} |\*\*|\[|<\|?)\p{L}{1,20}(?::\*\*|\*\*:?|\]:?|\|?>|:|(?=\n|\z))"
-    r"|\p{L}{1,20}:)(?: |\n|\z)"
+MARKER = (
+    rf"\A(?:(?:#{{1,4}} |\*\*|\[|<\|?){_NAME}(?::\*\*|\*\*:?|\]:?|\|?>|:|(?=\n|\z))"
+    rf"|{_NAME}:)(?: |\n|\z)"
 )
 # What `line`, number `n` of `lines`, emits: its speaker's name; how its marker compares with that
 # of the `opening` line, and whether it follows a gap; how it ends; and its class of length.
 _LINE_FEATURES = (
-    r"lower(regexp_extract(markers[n], r'\p{L}+', 0))",
+    f"lower(regexp_extract(markers[n], r'{_NAME}', 0))",
     """concat(
         CASE WHEN trim(line) = '' THEN 'blank' WHEN markers[opening] = '' THEN 'no markers'
              WHEN markers[n] = '' THEN 'unmarked'
@@ -43,7 +44,9 @@ _LINE_FEATURES = (
     "string(int(log2(length(line) + 1)))",
 )
 _KIND = "transcript model"
+_SYMBOLS_PER_FEATURE = 1 << 16
 _SMOOTHING = 0.1
+_EMISSION_SMOOTHING = 0.01
 _SPANS = pa.list_(pa.struct({"role": pa.string(), "first": pa.int32(), "n_lines": pa.int32()}))
 
 
@@ -52,12 +55,13 @@ class TranscriptModel:
     """Log probabilities. State `2 * n` opens a turn of role `n`, and `2 * n + 1` continues it.
 
     Attributes:
+        symbols: The hashed feature values that were seen; each is its feature modulo their number.
         transitions: From each state, and in a last row from the start, to each state.
         emissions: For each of `symbols` and each state; a last row of zeros is for all others.
     """
 
     roles: list[str]
-    symbols: list[str]
+    symbols: np.ndarray
     transitions: np.ndarray
     emissions: np.ndarray
 
@@ -66,7 +70,7 @@ class TranscriptModel:
         if not len(symbols):
             return []
         evidence = sum(self.emissions[column] for column in symbols.T)
-        came_from = np.zeros(evidence.shape, np.uint8)
+        came_from = np.zeros(evidence.shape, np.min_scalar_type(evidence.shape[1]))
         best = self.transitions[-1] + evidence[0]
         for line in range(1, len(evidence)):
             ways = best[:, None] + self.transitions[:-1]
@@ -81,13 +85,13 @@ class TranscriptModel:
         return turns[::-1]
 
 
-def fit_transcript_model(labelled: DataFrame, *, max_symbols: int = 10_000) -> TranscriptModel:
+def fit_transcript_model(labelled: DataFrame, *, max_roles: int = 32) -> TranscriptModel:
     """Count transitions and emissions over every line of the labelled transcripts.
 
     `labelled` has `text` and `labels`: for each line a struct of its `role` and whether it `opens`
     a turn. Null texts and lines without a full label teach nothing; repeated rows count each time.
-    Only the `max_symbols` commonest feature values are evidence. With nothing to learn from, a
-    transcript is one turn of `DEFAULT_ROLE`. Raises `ValueError` beyond `MAX_ROLES`.
+    With nothing to learn from, a transcript is one turn of `DEFAULT_ROLE`. Decoding a line costs
+    the square of the number of roles, so more than `max_roles` raise `ValueError`.
     """
     lines = (
         _with_symbols(labelled.select("labels", "text"))
@@ -97,26 +101,26 @@ def fit_transcript_model(labelled: DataFrame, *, max_symbols: int = 10_000) -> T
         )
         .where("state.role IS NOT NULL AND state.opens IS NOT NULL")
     )
-    emitted = lines.select("before", "state", F.posexplode("emitted").alias("feature", "symbol"))
+    emitted = lines.select("before", "state", F.explode("emitted").alias("symbol"))
     counts = settle(emitted.groupBy(*emitted.columns).count())
-    named = counts.select("state.role").distinct().limit(MAX_ROLES + 1)
+    named = counts.select("state.role").distinct().limit(max_roles + 1)
     roles = sorted(row["role"] for row in named.collect())
-    if len(roles) > MAX_ROLES:
-        raise ValueError(f"the labels name more than {MAX_ROLES} roles")
+    if len(roles) > max_roles:
+        raise ValueError(f"the labels name more than {max_roles} roles")
     if not roles:
         one_turn = np.array([[-np.inf, 0], [-np.inf, 0], [0, -np.inf]])
-        return TranscriptModel([DEFAULT_ROLE], [], one_turn, np.zeros((1, 2)))
+        return TranscriptModel([DEFAULT_ROLE], np.zeros(0, np.int32), one_turn, np.zeros((1, 2)))
 
     states = [(role, opens) for role in roles for opens in (True, False)]
     number_of = {state: number for number, state in enumerate(states)}
-    symbols, emissions = _emissions(counts, number_of, max_symbols)
+    symbols, emissions = _emissions(counts, roles)
     return TranscriptModel(roles, symbols, _transitions(counts, number_of), emissions)
 
 
 def save_transcript_model(spark: SparkSession, model: TranscriptModel, path: str) -> None:
     """Write the model to a new file, so that later jobs parse without the labels."""
-    names = {"roles": model.roles, "symbols": model.symbols}
-    write_model(spark, path, _KIND, names, transitions=model.transitions, emissions=model.emissions)
+    arrays = {name: getattr(model, name) for name in ("symbols", "transitions", "emissions")}
+    write_model(spark, path, _KIND, {"roles": model.roles}, **arrays)
 
 
 def open_transcript_model(spark: SparkSession, path: str) -> TranscriptModel:
@@ -135,7 +139,7 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFra
 
     @F.arrow_udf("array<struct<role:string,first:int,n_lines:int>>")
     def viterbi(symbols: pa.Array) -> pa.Array:
-        known = pa.array(shared().symbols, pa.string())
+        known = pa.array(shared().symbols)
         numbers = pc.index_in(symbols.flatten().flatten(), known).fill_null(len(known))
         lines = numbers.to_numpy().reshape(-1, len(_LINE_FEATURES))
         bounds = bounds_of(symbols.value_lengths().fill_null(0).to_numpy())
@@ -143,7 +147,7 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFra
 
     def as_turn(span: Column) -> Column:
         raw = F.array_join(F.slice("lines", span["first"] + 1, span["n_lines"]), "\n")
-        content = F.btrim(F.regexp_replace(raw, _MARKER, ""), F.lit("\n"))
+        content = F.btrim(F.regexp_replace(raw, MARKER, ""), F.lit("\n"))
         return F.struct(span["role"].alias("role"), content.alias("content"))
 
     described = _with_symbols(transcripts.select(F.struct("*").alias("row"), "text"))
@@ -168,12 +172,15 @@ def render_chat(turns: Column | str) -> Column:
 
 def _with_symbols(rows: DataFrame) -> DataFrame:
     """Add the `lines` of `text`, and for each line its `symbols`, one per feature."""
-    symbols = ", ".join(f"concat('{n}=', {sql})" for n, sql in enumerate(_LINE_FEATURES))
+    symbols = ", ".join(
+        f"pmod(hash({sql}), {_SYMBOLS_PER_FEATURE}) * {len(_LINE_FEATURES)} + {number}"
+        for number, sql in enumerate(_LINE_FEATURES)
+    )
     is_filled = "transform(lines, line -> trim(line) != '')"
     return (
         rows.selectExpr("*", r"if(text RLIKE r'\S', split(text, r'\r?\n'), array()) AS lines")
-        .selectExpr("*", f"transform(lines, l -> regexp_extract(l, r'{_MARKER}', 0)) AS markers")
-        .selectExpr("*", r"transform(markers, m -> regexp_replace(m, r'[\p{L} ]', '')) AS styles")
+        .selectExpr("*", f"transform(lines, l -> regexp_extract(l, r'{MARKER}', 0)) AS markers")
+        .selectExpr("*", f"transform(markers, m -> regexp_replace(m, r'{_NAME}| ', '')) AS styles")
         .selectExpr("*", f"int(array_position({is_filled}, true)) - 1 AS opening")
         .selectExpr("*", f"transform(lines, (line, n) -> array({symbols})) AS symbols")
     )
@@ -184,32 +191,22 @@ def _transitions(counts: DataFrame, number_of: dict[tuple[str, bool], int]) -> n
     before, state = np.indices((len(number_of) + 1, len(number_of)))
     possible = (state % 2 == 0) | (before // 2 == state // 2)
     seen = np.full(possible.shape, _SMOOTHING)
-    steps = counts.where("feature = 0").groupBy("before", "state").sum("count")
-    for earlier, later, n in steps.collect():
+    one_per_line = counts.where(f"symbol % {len(_LINE_FEATURES)} = 0")
+    for earlier, later, n in one_per_line.groupBy("before", "state").sum("count").collect():
         origin = number_of.get(earlier and (earlier["role"], earlier["opens"]), -1)
         seen[origin, number_of[later["role"], later["opens"]]] += n
     shares = seen / (seen * possible).sum(axis=1, keepdims=True)
     return np.where(possible, np.log(shares), -np.inf)
 
 
-def _emissions(
-    counts: DataFrame, number_of: dict[tuple[str, bool], int], max_symbols: int
-) -> tuple[list[str], np.ndarray]:
-    """The commonest symbols, and the chance of each among the values of its feature, by state."""
-    by_state = counts.groupBy("feature", "symbol", "state").agg(F.sum("count").alias("n"))
-    common = (
-        by_state.groupBy("feature", "symbol")
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("state", "n")).alias("states"))
-        .orderBy(F.desc("total"), "symbol")
-        .limit(max_symbols)
-        .collect()
-    )
-    seen = np.full((len(common), len(number_of)), _SMOOTHING)
-    for number, symbol in enumerate(common):
-        for state, n in symbol["states"]:
-            seen[number, number_of[state["role"], state["opens"]]] += n
-    features = np.array([symbol["feature"] for symbol in common])
-    for feature in set(features):
+def _emissions(counts: DataFrame, roles: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols seen, and the chance of each among the values of its feature, by state."""
+    state = 2 * F.array_position(F.lit(roles), F.col("state.role")) - F.expr("1 + int(state.opens)")
+    table = counts.groupBy("symbol", state.alias("state")).agg(F.sum("count").alias("n")).toArrow()
+    symbols, rows = np.unique(table["symbol"].to_numpy(), return_inverse=True)
+    seen = np.full((len(symbols), 2 * len(roles)), _EMISSION_SMOOTHING)
+    seen[rows, table["state"].to_numpy()] += table["n"].to_numpy()
+    features = symbols % len(_LINE_FEATURES)
+    for feature in range(len(_LINE_FEATURES)):
         seen[features == feature] /= seen[features == feature].sum(axis=0)
-    no_evidence = np.zeros(len(number_of))
-    return [symbol["symbol"] for symbol in common], np.vstack([np.log(seen), no_evidence])
+    return symbols, np.vstack([np.log(seen), np.zeros(2 * len(roles))])

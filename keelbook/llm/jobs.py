@@ -1,8 +1,9 @@
 """The operators as jobs over a folder of tables, with the settings for production.
 
 The tables are `documents` (doc_id, text, lang, source), `benchmark` (item_id, text), `embeddings`
-(vec_id, embedding, label) and `pages` (page_id, url, html). Each job reports on every row; where an
-operator rewrites a document or turns it into token ids, the report has a digest of the outcome.
+(vec_id, embedding, label), `pages` (page_id, url, html), `transcripts` (conv_id, text, labels) and
+`findings` (value, before, after, path, is_secret). Each job reports on every row; where an operator
+rewrites a document or turns it into token ids, the report has a digest of the outcome.
 """
 
 from hashlib import sha256
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook.llm import mixing
+from keelbook.llm.chat import fit_transcript_model, parse_transcripts, render_chat
 from keelbook.llm.decontamination import contamination
 from keelbook.llm.divergence import source_divergences
 from keelbook.llm.encoding import read_tokenizer
@@ -18,6 +20,8 @@ from keelbook.llm.html_extraction import extract_main_text, infer_wrappers
 from keelbook.llm.language import fit_language_model, identify_language
 from keelbook.llm.neighbours import nearest_neighbours
 from keelbook.llm.phrase_index import PhraseIndex
+from keelbook.llm.secret_features import common_fragments
+from keelbook.llm.secret_scan import fit_secret_forest, scan_secrets
 from keelbook.llm.simhash import near_duplicate_groups
 from keelbook.llm.steps import settle
 from keelbook.llm.substrings import remove_repeated_windows
@@ -57,6 +61,18 @@ def weighted_rates(docs: DataFrame, size: Column | str) -> DataFrame:
     return mixing.repetition_rates(sources, budget_share=1.0, max_repeats=MAX_REPEATS)
 
 
+def judged_candidates(docs: DataFrame, findings: DataFrame, path_column: str) -> DataFrame:
+    """The documents' candidates, judged by a forest of the findings and the corpus's own words."""
+    forest = fit_secret_forest(findings, common_fragments(docs))
+    return scan_secrets(docs, forest, path=path_column).drop("text_hash")
+
+
+def formatted_chats(transcripts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The transcripts with their `turns` and their `chat`, by a model of the labelled ones."""
+    parsed = parse_transcripts(transcripts, fit_transcript_model(labelled))
+    return parsed.withColumn("chat", render_chat("turns"))
+
+
 def exported_tokens(
     docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -108,6 +124,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_scan(spark: SparkSession, data_dir: str, *, path_column: str = "source") -> DataFrame:
+    """Every possible credential in the documents, judged as the labelled `findings` teach."""
+    docs, findings = (read_table(spark, data_dir, name) for name in ("documents", "findings"))
+    return judged_candidates(docs, findings, path_column)
+
+
 def token_count(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -148,6 +170,13 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def chat_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the raw `transcripts` as turns and in ChatML, learned from those that have labels."""
+    transcripts = read_table(spark, data_dir, "transcripts").select("conv_id", "text", "labels")
+    chats = formatted_chats(transcripts.drop("labels"), transcripts.where("labels IS NOT NULL"))
+    return chats.select("conv_id", "turns", "chat")
+
+
 def token_output(
     spark: SparkSession,
     data_dir: str,

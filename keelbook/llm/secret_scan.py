@@ -1,9 +1,10 @@
 """Finding credentials in texts, with a random forest to remove the false positives.
 
-A generous pattern proposes candidates: any long run of token characters, and any value assigned to
-a name such as "password". Most are long words, ids, checksums or placeholders. A forest, trained
-on findings that were labelled by hand, tells them apart by their length, their transitions between
-kinds of characters, how much of them a dictionary covers, their path and the words around them.
+A generous pattern proposes candidates: any long run of token characters, any value assigned to a
+name such as "password", and any password in a URL. Most are long words, ids, checksums or
+placeholders. A forest, trained on findings that were labelled by hand, tells them apart by their
+length, their transitions between kinds of characters, how much of them a dictionary covers, their
+path and the words around them.
 
 Everything is built-in Spark. The trained forest is a table of nodes that a SQL expression walks.
 """
@@ -12,12 +13,13 @@ import json
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelbook.llm.documents import text_hash
+from keelbook.llm.secret_features import learn_clues, with_features
 from keelbook.llm.steps import settle
 from keelbook.sources.files import Files
 from keelbook.sources.workspace import new_folder
@@ -25,52 +27,38 @@ from keelbook.sources.workspace import new_folder
 CONTEXT_CHARS = 40
 
 _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
+_SECRET_NAME = "(?i:password|passwd|passphrase|pwd|secret|token|key)"
+_ASSIGNMENT = r"""["']?\h*+(?::=|=>|[:=])\h*+["']?"""
+_URL_USER = r"://[^\s:/@]*+:"
+# A match is the value, after the assignment or the user of a URL if it has one.
 _CANDIDATE = (
-    rf"(?<!{_TOKEN_CHAR})(?:{_TOKEN_CHAR}{{16,}}+={{0,2}}"
-    r"""|(?<=[:="']|[:=] )(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[:=] ?["']?)"""
-    r"""[^\s"',;]{6,}+)"""
+    rf"(?<!{_TOKEN_CHAR}){_TOKEN_CHAR}{{16,}}+(?:(?<!{_SECRET_NAME})={{1,2}})?"
+    rf"|{_URL_USER}[^\s/@]++(?=@)"
+    rf"""|(?<=[A-Za-z])(?=["']?\h*+[:=])(?<={_SECRET_NAME})(?>{_ASSIGNMENT})[^\s"',;]{{6,}}+"""
 )
-
-# Words that tend to stand beside a credential, and beside something that only looks like one.
-_SECRET_WORDS = "auth|bearer|credential|key|passw|private|pwd|secret|token"
-_HARMLESS_WORDS = "checksum|commit|digest|dummy|etag|example|hash|md5|sample|sha[0-9]|uuid|version"
-# Parts of paths at which credentials are usually made up, and usually real.
-_HARMLESS_PATHS = r"docs?/|example|fixture|mock|sample|test|vendor|\.lock$|\.md$"
-_SETTINGS_PATHS = r"conf|credential|deploy|secret|settings|\.env|\.ini$|\.pem$|\.ya?ml$"
-
-
-def _share_of(pattern: str) -> str:
-    return f"regexp_count(value, r'{pattern}') / greatest(length(value), 1)"
-
-
-_FEATURES = {
-    "length": "length(value)",
-    "digit_share": _share_of("[0-9]"),
-    "capital_share": _share_of("[A-Z]"),
-    "letter_digit_transitions": _share_of("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
-    "case_transitions": _share_of("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
-    "symbol_transitions": _share_of("[A-Za-z0-9](?=[^A-Za-z0-9])"),
-    "repeat_transitions": _share_of(r"(.)(?=\1)"),
-    "harmless_path": f"lower(path) RLIKE r'{_HARMLESS_PATHS}'",
-    "settings_path": f"lower(path) RLIKE r'{_SETTINGS_PATHS}'",
-    "secret_word_before": rf"lower(before) RLIKE r'({_SECRET_WORDS})\w*\W*$'",
-    "secret_word_nearby": f"lower(concat(before, ' ', after)) RLIKE '{_SECRET_WORDS}'",
-    "harmless_word_nearby": f"lower(concat(before, ' ', after)) RLIKE '{_HARMLESS_WORDS}'",
-    "is_assigned": r"before RLIKE r'[:=]\s*\W?$'",
-}
-FEATURE_NAMES = (*_FEATURES, "dictionary_coverage")
+_LEAD = rf"^(?:{_URL_USER}(?=.)|{_ASSIGNMENT})"
 
 _NODES = "array<struct<feature:int,threshold:double,left:int,right:int,share:double>>"
 
 
 @dataclass(frozen=True)
 class SecretForest:
-    """The trees, as one list of nodes in which a leaf leads to itself, and their dictionary."""
+    """The trees, as one list of nodes in which a leaf leads to itself, and the table of clues."""
 
     nodes: list[dict]
     roots: list[int]
     depth: int
-    dictionary: DataFrame
+    clues: DataFrame
+
+    @classmethod
+    def from_model(cls, model: RandomForestClassificationModel, clues: DataFrame) -> Self:
+        """Take over the trees of an MLlib forest, which shows them only in its saved form."""
+        spark = clues.sparkSession
+        folder = new_folder(spark, "forest")
+        model.save(folder)
+        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
+        Files(spark, folder).remove(folder)
+        return cls(*_node_list(saved), model.getMaxDepth(), clues)
 
     def score(self, features: Column) -> Column:
         """The share of secrets in the leaf that an array of features reaches, over all trees."""
@@ -88,24 +76,16 @@ class SecretForest:
 
     def save(self, path: str) -> None:
         """Write the forest to a new folder, so that later scans need no labelled secrets."""
-        self.dictionary.write.parquet(f"{path}/dictionary")
+        self.clues.write.parquet(f"{path}/clues")
         trees = json.dumps({"nodes": self.nodes, "roots": self.roots, "depth": self.depth})
-        Files(self.dictionary.sparkSession, path).write_text(f"{path}/trees.json", trees)
+        Files(self.clues.sparkSession, path).write_text(f"{path}/trees.json", trees)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """The forest that was saved at `path`."""
         trees = json.loads(Files(spark, path).read_text(f"{path}/trees.json"))
-        dictionary = spark.read.schema("fragment string").parquet(f"{path}/dictionary")
-        return cls(**trees, dictionary=dictionary)
-
-
-def common_words(docs: DataFrame, n_words: int = 50_000) -> DataFrame:
-    """A dictionary from the corpus: its commonest runs of 4 to 15 ASCII letters, as `word`."""
-    runs = F.regexp_extract_all("text", F.lit("[A-Za-z]{4,}"), 0)
-    words = docs.select(F.explode(runs).alias("word")).where(F.octet_length("word") <= 15)
-    counts = words.groupBy(F.lower("word").alias("word")).count()
-    return counts.orderBy(F.desc("count"), "word").limit(n_words).select("word")
+        clues = spark.read.schema("clue long, weight double").parquet(f"{path}/clues")
+        return cls(**trees, clues=clues)
 
 
 def candidates(docs: DataFrame, path: Column | str = "path") -> DataFrame:
@@ -116,31 +96,41 @@ def candidates(docs: DataFrame, path: Column | str = "path") -> DataFrame:
     none. Repeated rows are reported once, and a null id or path is reported as it is.
     """
     path = F.col(path) if isinstance(path, str) else path
-    values = F.regexp_extract_all("text", F.lit(_CANDIDATE), 0).alias("value")
+    matches = F.regexp_extract_all("text", F.lit(_CANDIDATE), 0).alias("matched")
     document = ["doc_id", "text_hash", "path"]
     found = (
-        docs.select("doc_id", text_hash(), path.cast("string").alias("path"), "text", values)
-        .withColumn("gaps", F.when(F.size("value") > 0, F.split("text", _CANDIDATE)))
+        docs.select("doc_id", text_hash(), path.cast("string").alias("path"), "text", matches)
+        .withColumn("gaps", F.when(F.size("matched") > 0, F.split("text", _CANDIDATE)))
         .selectExpr(
             *document,
-            "value",
+            "matched",
             "transform(gaps, gap -> length(gap)) AS skipped",
             f"transform(gaps, gap -> right(gap, {CONTEXT_CHARS})) AS before",
-            f"transform(slice(gaps, 2, size(value)), gap -> left(gap, {CONTEXT_CHARS})) AS after",
+            f"transform(slice(gaps, 2, size(matched)), gap -> left(gap, {CONTEXT_CHARS})) AS after",
         )
-        .selectExpr(*document, "posexplode(arrays_zip(value, skipped, before, after)) AS (n, c)")
+        .selectExpr(*document, "posexplode(arrays_zip(matched, skipped, before, after)) AS (n, c)")
         .select(*document, "n", "c.*")
-        .where("value IS NOT NULL")
+        .where("matched IS NOT NULL")
         .distinct()
     )
     in_text = Window.partitionBy(*document).orderBy("n")
-    start = F.sum(F.col("skipped") + F.length("value")).over(in_text) - F.length("value")
-    return found.select(*document, start.alias("start"), "value", "before", "after")
+    value = F.regexp_replace("matched", _LEAD, "")
+    lead = F.regexp_replace(F.regexp_extract("matched", _LEAD, 0), r"\h+", " ")
+    # A long name is a candidate itself, and is still what stands before its value.
+    name = F.when(F.col("skipped") == 0, F.lag("matched").over(in_text))
+    end = F.sum(F.col("skipped") + F.length("matched")).over(in_text)
+    return found.select(
+        *document,
+        (end - F.length(value)).alias("start"),
+        value.alias("value"),
+        F.right(F.concat_ws("", name, "before", lead), F.lit(CONTEXT_CHARS)).alias("before"),
+        "after",
+    )
 
 
 def fit_secret_forest(
     findings: DataFrame,
-    words: DataFrame,
+    dictionary: DataFrame,
     *,
     max_findings: int = 10_000,
     n_trees: int = 32,
@@ -149,32 +139,33 @@ def fit_secret_forest(
 ) -> SecretForest:
     """Learn from findings with `value`, `before`, `after`, `path` and the label `is_secret`.
 
-    `words` is the dictionary, with a column `word`. At most `max_findings` distinct findings,
-    chosen by hash, are used. Those without a label or value are left out. If none remains, the
-    forest removes nothing: every candidate scores 1.
+    For `dictionary`, see `secret_features.common_fragments`. At most `max_findings` distinct
+    findings, chosen by hash, are used. Those without a label or value are left out. If none
+    remains, the forest removes nothing: every candidate scores 1.
     """
-    fragments = words.select(F.explode(_fragments("word")).alias("fragment"))
-    dictionary = settle(fragments.where("fragment RLIKE '^[a-z]{4}$'").distinct())
-    columns = ["value", "before", "after", "path", "is_secret"]
-    labelled = findings.select(*columns).dropna(subset=["value", "is_secret"])
-    labelled = labelled.withColumn("key", F.xxhash64(*columns))
+    columns = ["value", "before", "after", "path"]
+    labelled = (
+        findings.select(*columns, F.col("is_secret").cast("boolean"))
+        .dropna(subset=["value", "is_secret"])
+        .withColumn("key", F.xxhash64(*columns, "is_secret"))
+    )
     n_distinct = labelled.agg(F.approx_count_distinct("key")).first()[0]
+    thinned = labelled.where(F.col("key") % max(1, n_distinct // max_findings) == 0).distinct()
+    sample = settle(thinned.orderBy("key").limit(max_findings))
+    clues = settle(learn_clues(sample, dictionary))
     if not n_distinct:
-        return SecretForest([_leaf(0, 1.0)], [0], 0, dictionary)
+        return SecretForest([_leaf(0, 1.0)], [0], 0, clues)
 
-    thinned = labelled.where(F.col("key") % max(1, n_distinct // max_findings) == 0).distinct()
-    sample = _with_features(thinned, ["key", "is_secret"], dictionary)
-    training = settle(sample.orderBy("key").limit(max_findings)).select(
+    described = with_features(sample, ["key", "is_secret"], clues)
+    training = settle(described.orderBy("key").limit(max_findings)).select(
         array_to_vector(F.col("features")).alias("features"),
-        F.col("is_secret").cast("boolean").cast("double").alias("label"),
+        F.col("is_secret").cast("double").alias("label"),
     )
-    learner = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, seed=seed)
-    spark = findings.sparkSession
-    folder = new_folder(spark, "forest")
-    learner.fit(training).save(folder)
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
-    Files(spark, folder).remove(folder)
-    return SecretForest(*_node_list(saved), depth, dictionary)
+    # Most features describe the value alone, so each split must see many to be offered the context.
+    learner = RandomForestClassifier(
+        numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed
+    )
+    return SecretForest.from_model(learner.fit(training), clues)
 
 
 def scan_secrets(
@@ -189,39 +180,11 @@ def scan_secrets(
     shown = F.left("value", F.least(F.lit(4), (F.length("value") / 4).cast("int")))
     found = candidates(docs, path).withColumns({"length": F.length("value"), "preview": shown})
     reported = ["doc_id", "text_hash", "path", "start", "length", "preview"]
-    described = _with_features(found, reported, forest.dictionary)
+    described = with_features(found, reported, forest.clues)
     scored = described.select(*reported, forest.score(F.col("features")).alias("score"))
     return scored.withColumn("is_secret", F.col("score") >= threshold)
 
 
-def _fragments(text: str) -> Column:
-    """All runs of four characters, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit("(?=(....))"), 1)
-
-
-def _with_features(findings: DataFrame, key: list[str], dictionary: DataFrame) -> DataFrame:
-    """The `key` of each finding and its `features`, in the order of `FEATURE_NAMES`.
-
-    Coverage is the share of a value's four-letter fragments that some word has. There are only
-    26 ** 4 such fragments, which bounds the broadcast.
-    """
-    measures = F.array(*(F.expr(sql).cast("double") for sql in _FEATURES.values()))
-    known = F.broadcast(dictionary.withColumn("is_known", F.lit(1.0)))
-    return (
-        findings.select(
-            F.struct(*key).alias("finding"),
-            "value",
-            *(F.coalesce(name, F.lit("")).alias(name) for name in ("path", "before", "after")),
-        )
-        .select("finding", measures.alias("measures"), "value")
-        .select("finding", "measures", F.explode_outer(_fragments("value")).alias("fragment"))
-        .join(known, "fragment", "left")
-        .groupBy("finding", "measures")
-        .agg(F.array_append("measures", F.count("is_known") / F.count("*")).alias("features"))
-        .select("finding.*", "features")
-    )
-
-
 def _leaf(number: int, share: float) -> dict:
     return {"feature": 0, "threshold": 0.0, "left": number, "right": number, "share": share}
 

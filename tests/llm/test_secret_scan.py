@@ -8,15 +8,14 @@ import re
 import string
 
 import pytest
-
-from keelbook.llm.secret_scan import (
-    SecretForest,
-    candidates,
-    common_words,
-    fit_secret_forest,
-    scan_secrets,
-)
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
+
+from keelbook.llm import jobs
+from keelbook.llm.secret_features import FEATURE_NAMES, common_fragments, learn_clues, with_features
+from keelbook.llm.secret_scan import SecretForest, candidates, fit_secret_forest, scan_secrets
+from tests.llm.corpora import ODD_TEXTS, documents, prose, write_table
 from tests.support import assert_same_rows, rows_of
 
 FILES = "doc_id long, text string, path string"
@@ -47,7 +46,7 @@ def made_up_files(seed, n):
 
 @pytest.fixture(scope="module")
 def words(spark):
-    return spark.createDataFrame([(word,) for word in (*WORDS, None)], "word string")
+    return common_fragments(documents(spark, enumerate([*WORDS, None])), min_share=0)
 
 
 @pytest.fixture(scope="module")
@@ -98,9 +97,86 @@ def test_no_labels_keep_every_candidate_and_one_class_is_learned(spark, words, f
     assert rows_of(scan_secrets(docs, plain), "score") == [(score,)]
 
 
-def test_the_dictionary_is_the_commonest_words_with_ties_by_spelling(spark):
-    docs = documents(spark, [(1, "Keel keel, mast boom the the the"), (2, None)])
-    assert rows_of(common_words(docs, 2)) == [("keel",), ("boom",)]
+@pytest.mark.parametrize("n_copies", [1, 50])
+def test_the_dictionary_is_the_same_at_any_size(spark, n_copies):
+    docs = documents(spark, [(1, "Keel keels, mast mast boom the the the"), (2, None)] * n_copies)
+    assert sorted(rows_of(common_fragments(docs, min_share=0.3))) == [("keel",), ("mast",)]
+
+
+def test_short_passwords_are_proposed_in_urls_and_after_any_blanks(spark):
+    secret = "aB3!dE6%gH"
+    leads = [
+        "postgres://admin:",
+        "redis://:",
+        "password  =  ",
+        "'pwd'" + " \t" * 500 + "=> '",
+        "passphrase := ",
+        "A_VERY_LONG_DATABASE_PASSWORD=",
+    ]
+    texts = [f"é {lead}{secret}{'@db/x' * ('//' in lead)} end" for lead in leads]
+    plain = ["http://host:8080/a@b", "password" + " " * 200_000, "keys = abcdefgh"]
+    found = candidates(documents(spark, [(n, x, "") for n, x in enumerate(texts + plain)], FILES))
+    rows = sorted(rows_of(found.where("start > 2"), "doc_id", "start", "value", "before"))
+    assert [row[:3] for row in rows] == [(n, x.index(secret), secret) for n, x in enumerate(texts)]
+    assert [row[3].removeprefix("é ") for row in rows] == [re.sub(r"\s+", " ", x) for x in leads]
+
+
+def test_only_whole_words_of_a_path_clear_a_secret(spark, forest):
+    rng = random.Random(4)
+    paths = {
+        "releases/latest/app.py": True,
+        "src/attestation.py": True,
+        "never/seen.cfg": True,
+        "lib/LoginTest.java": False,
+    }
+    rows = [(n, f'token = "{rng.randbytes(20).hex()}"', at) for n, at in enumerate([*paths] * 10)]
+    result = scan_secrets(documents(spark, rows, FILES), forest)
+    assert_same_rows(rows_of(result, "path", "is_secret"), [*paths.items()] * 10)
+
+
+def test_the_features_are_those_worked_out_by_hand(spark, words):
+    labelled = [("v", "apiKey=", "", "src/a", True), ("v", "md5 ", " sample", "src/docs", False)]
+    clues = learn_clues(spark.createDataFrame(labelled * 20, FINDINGS), words)
+    finding = ("Anchor-77b", "a sample KEY = '", None, "src/docs/x", None)
+    (features,) = rows_of(with_features(documents(spark, [finding], FINDINGS), ["path"], clues))
+    assert dict(zip(FEATURE_NAMES, features[1])) == pytest.approx(
+        {
+            "length": 10,
+            "digit_share": 0.2,
+            "capital_share": 0.1,
+            "letter_digit_transitions": 0.1,
+            "case_transitions": 0.1,
+            "symbol_transitions": 0.1,
+            "repeat_transitions": 0.1,
+            "is_assigned": 1,
+            "dictionary_coverage": 3 / 7,
+            "name_weight": 0.5,
+            "path_against": -0.5,
+            "path_for": 0,
+            "nearby_against": -0.5,
+            "nearby_for": 0.5,
+        }
+    )
+
+
+def test_walking_the_trees_in_sql_gives_the_learners_own_probabilities(spark, forest):
+    points = spark.range(400).select(F.array(*(F.rand(seed) for seed in range(4))).alias("values"))
+    label = F.expr("double(values[0] + values[1] * values[2] > 0.6 + 0.4 * rand(9))").alias("label")
+    points = points.select("values", array_to_vector(F.col("values")).alias("features"), label)
+    model = RandomForestClassifier(numTrees=5, maxDepth=6, seed=1).fit(points)
+    walked = SecretForest.from_model(model, forest.clues).score(F.col("values"))
+    both = model.transform(points).select(walked, vector_to_array(F.col("probability"))[1])
+    ours, theirs = zip(*rows_of(both))
+    assert ours == pytest.approx(theirs) and len(set(ours)) > 20
+
+
+@pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, "pwd=a1B2c3!", "pwd=a1B2c3!"]])
+def test_the_job_reads_its_labels_from_a_table(spark, tmp_path, texts):
+    findings = [(f"x{n}Y2z3!", "pwd=", None, None, True) for n in range(40)]
+    write_table(spark, tmp_path, "findings", findings, FINDINGS)
+    data_dir = write_table(spark, tmp_path, "documents", [(None, x, None) for x in texts], FILES)
+    found = rows_of(jobs.secret_scan(spark, data_dir, path_column="path"))
+    assert found == [(None, None, 4, 7, "a", 1.0, True)] * bool(texts)
 
 
 def test_a_saved_forest_gives_the_same_scores(spark, forest, tmp_path):
