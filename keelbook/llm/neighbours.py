@@ -7,31 +7,63 @@ distribution. So after each block of dimensions the hypothesis "within the radiu
 candidate that fails is abandoned. Survivors are scored exactly on the original vectors. The test
 is that of ADSampling (Gao and Long, 2023), with exact quantiles in place of its bound.
 
-A task holds one shard and one block of queries. Each query visits its best shard first, and takes
-the score found there to the others, where most candidates then fail early.
+A query is stored once, with the numbers of the shards and lists that it will visit. A task holds
+one shard and one block of queries. Each query visits its best shard first, and takes the score
+found there to the others, where most candidates then fail early.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelbook.llm.batches import ranges, run_starts, share
+from keelbook.llm.batches import bounds_of, ranges, run_starts, share
+from keelbook.llm.centroids import PRODUCT_VALUES, as_matrix, directions_and_norms
 from keelbook.llm.steps import settle
-from keelbook.llm.vector_index import (
-    Layout,
-    VectorIndex,
-    as_matrix,
-    directions_and_norms,
-    usable_vectors,
-)
+from keelbook.llm.vector_index import Layout, Section, VectorIndex, usable_vectors
+from keelbook.operators.joins import union_all
 
 _QUERIES_PER_STEP = 512
 _VALUES_PER_STEP = 1 << 21
 # Allows for the rounding of single precision, so that no tie is abandoned.
 _ROUNDING = 1e-5
+_FOUND = "query_no long, query_id long, vec_id long, score double"
+
+
+@dataclass(frozen=True)
+class SearchReport:
+    """How good the default search is, and what it saves.
+
+    Attributes:
+        recall: The share of the neighbours by brute force that it finds; 1 if there are none.
+        vectors_probed: The share of all pairs of a query and a vector that it looks at.
+        dimensions_read: The share of those pairs' dimensions that it reads before it decides.
+    """
+
+    recall: float
+    vectors_probed: float
+    dimensions_read: float
+
+
+@dataclass(frozen=True)
+class _Effort:
+    """The pairs that tasks have met, and how many whole vectors their reading amounts to."""
+
+    pairs: Accumulator
+    vectors_read: Accumulator
+
+
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    n_probe: int | None = None
+    significance: float = 0.002
+    exclude_own_id: bool = True
+    effort: _Effort | None = None
 
 
 def nearest_neighbours(
@@ -40,122 +72,146 @@ def nearest_neighbours(
     k: int,
     *,
     n_probe: int | None = None,
-    significance: float = 0.002,
+    significance: float = _Search.significance,
     exclude_own_id: bool = True,
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score`: the `k` largest inner products found.
 
-    `queries` has `vec_id` and `embedding`; those that `usable_vectors` leaves out, or whose length
-    is not the index's, get no rows. Every other gets `k`, or all candidates if there are fewer.
-    Scores are exact, and ties go to the smaller id. `n_probe` defaults to what the index has
-    measured. Each test abandons a true neighbour with a chance of at most `significance`.
+    `queries` has `vec_id` and `embedding`; those that `usable_vectors` leaves out get no rows. Any
+    other meets more than `k` of the vectors of its own length, or all of them. Scores are exact,
+    and ties go to the smaller id. An id with several vectors, on either side, counts once, with its
+    best score. `n_probe` defaults to what the index has measured. Each test abandons a true
+    neighbour with a chance of at most `significance`.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    layout = index.layout
-    asked = usable_vectors(queries).where(F.size("vector") == layout.dimensions)
-    visits = settle(_route(asked, layout, n_probe or layout.n_probe, k))
-    options = (k, significance, exclude_own_id)
+    return _ranked(index, queries, _Search(k, n_probe, significance, exclude_own_id))
 
-    no_floor = F.lit(float("-inf"))
-    first = settle(_scan(index, visits.where("is_first").withColumn("floor", no_floor), *options))
-    kth_best = F.when(F.count("*") == k, F.min("score")).otherwise(no_floor)
-    floors = first.groupBy("query_id").agg(kth_best.alias("floor"))
-    others = _scan(index, visits.where("NOT is_first").join(floors, "query_id", "left"), *options)
 
+def measure_search(index: VectorIndex, queries: DataFrame, k: int) -> SearchReport:
+    """Hold the default search against one that scores every pair."""
+
+    def run(search: _Search) -> tuple[DataFrame, _Effort]:
+        effort = _Effort(*map(queries.sparkSession.sparkContext.accumulator, (0, 0.0)))
+        return settle(_ranked(index, queries, replace(search, effort=effort))), effort
+
+    every_list = max((len(section.layout.centroids) for section in index.sections), default=1)
+    (exact, everything), (found, effort) = run(_Search(k, every_list, 0)), run(_Search(k))
+    both = exact.join(found.withColumn("is_found", F.lit(1)), ["query_id", "vec_id"], "left")
+    return SearchReport(
+        both.selectExpr("coalesce(avg(coalesce(is_found, 0)), 1D)").first()[0],
+        effort.pairs.value / max(everything.pairs.value, 1),
+        effort.vectors_read.value / max(effort.pairs.value, 1),
+    )
+
+
+def _ranked(index: VectorIndex, queries: DataFrame, search: _Search) -> DataFrame:
+    if search.k < 1:
+        raise ValueError("k must be positive")
+    asked = usable_vectors(queries).distinct()
+    found = [_search_section(section, asked, search) for section in index.sections]
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = first.union(others).select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    return (
+        union_all(found or [queries.sparkSession.createDataFrame([], _FOUND)])
+        .repartition("query_id")
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .select("query_id", rank.alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= search.k)
+    )
 
 
-def measured_recall(index: VectorIndex, queries: DataFrame, k: int) -> float:
-    """The share of the neighbours by brute force that the default search finds; 1 if none exist."""
-    every_list = len(index.layout.centroids)
-    exact = nearest_neighbours(index, queries, k, n_probe=every_list, significance=0)
-    found = nearest_neighbours(index, queries, k).selectExpr("query_id", "vec_id", "1 AS is_found")
-    both = exact.join(found, ["query_id", "vec_id"], "left")
-    return both.selectExpr("coalesce(avg(coalesce(is_found, 0)), 1D)").first()[0]
+def _search_section(section: Section, queries: DataFrame, search: _Search) -> DataFrame:
+    layout = section.layout
+    asked = queries.where(F.size("vector") == layout.dimensions)
+    routes = _route(asked, layout, search.n_probe or layout.n_probe, search.k)
+    routed = settle(routes.withColumn("query_no", F.monotonically_increasing_id()))
+    query = ("query_no", "query_id", "vector")
+
+    first_visits = routed.selectExpr(*query, "inline(slice(visits, 1, 1))", "double(NULL) AS floor")
+    first = settle(_scan(section, first_visits, search))
+    if layout.list_bounds[-1] <= layout.shard_rows:
+        return first
+    kth_best = F.when(F.count("*") == search.k, F.min("score")).alias("floor")
+    informed = routed.join(first.groupBy("query_no").agg(kth_best), "query_no", "left")
+    other_visits = informed.selectExpr(*query, "inline(slice(visits, 2, size(visits)))", "floor")
+    return first.union(_scan(section, other_visits, search))
 
 
 def _route(queries: DataFrame, layout: Layout, n_probe: int, k: int) -> DataFrame:
-    """A row for each query and each shard that it visits, with the `lists` to scan there.
+    """Each query with its `visits`: a `shard` and the `lists` to scan there, the best shard first.
 
     Beyond `n_probe`, a query takes as many lists as it needs to meet more than `k` vectors.
     """
     shared = share(queries.sparkSession, layout)
+    n_shards = int(layout.list_bounds[-1]) // layout.shard_rows
+    step = max(1, PRODUCT_VALUES // 8 // (len(layout.centroids) + n_shards))
 
-    def visits_of(rows: pa.RecordBatch, layout: Layout) -> pa.RecordBatch:
-        directions, _ = directions_and_norms(as_matrix(rows["vector"], layout.dimensions))
-        by_nearness = np.argsort(-(directions @ layout.centroids.T), axis=1)
+    def visits_of(vectors: pa.Array, layout: Layout) -> pa.Array:
+        directions, _ = directions_and_norms(as_matrix(vectors, layout.dimensions))
+        by_nearness = np.argsort(-(directions.astype(np.float32) @ layout.centroids.T), axis=1)
         sizes = np.diff(layout.list_bounds)[by_nearness]
         wanted = (np.arange(sizes.shape[1]) < n_probe) | (sizes.cumsum(axis=1) - sizes <= k)
         query, place = np.nonzero(wanted & (sizes > 0))
         lists = by_nearness[query, place]
 
         first_shards = layout.list_bounds[lists] // layout.shard_rows
-        n_shards = (layout.list_bounds[lists + 1] - 1) // layout.shard_rows - first_shards + 1
-        shard = ranges(first_shards, n_shards)
-        query, lists = np.repeat(query, n_shards), np.repeat(lists, n_shards)
-        best_shards = shard[run_starts(query)]
-        order = np.lexsort((shard, query))
+        n_spanned = (layout.list_bounds[lists + 1] - 1) // layout.shard_rows - first_shards + 1
+        shard = ranges(first_shards, n_spanned)
+        query, lists = np.repeat(query, n_spanned), np.repeat(lists, n_spanned)
+        order = np.lexsort((shard, shard != shard[run_starts(query)][query], query))
         starts = run_starts(query[order], shard[order])
-        query, shard = query[order[starts]], shard[order[starts]]
         offsets = pa.array(np.append(starts, len(order)), pa.int32())
-        return pa.record_batch(
-            {
-                "query_id": rows["vec_id"].take(query),
-                "vector": rows["vector"].take(query),
-                "shard": shard,
-                "lists": pa.ListArray.from_arrays(offsets, lists[order].astype(np.int32)),
-                "is_first": shard == best_shards[query],
-            }
-        )
+        scanned = pa.ListArray.from_arrays(offsets, lists[order].astype(np.int32))
+        visits = pa.StructArray.from_arrays([shard[order[starts]], scanned], ["shard", "lists"])
+        n_visits = np.bincount(query[order[starts]])
+        return pa.ListArray.from_arrays(bounds_of(n_visits).astype(np.int32), visits)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _QUERIES_PER_STEP):
-                yield visits_of(batch.slice(start, _QUERIES_PER_STEP), shared())
+            for rows in (batch.slice(start, step) for start in range(0, len(batch), step)):
+                yield rows.append_column("visits", visits_of(rows["vector"], shared()))
 
-    schema = "query_id long, vector array<double>, shard long, lists array<int>, is_first boolean"
-    return queries.mapInArrow(route, schema)
+    named = queries.toDF("query_id", "vector")
+    visits = "visits array<struct<shard:long,lists:array<int>>>"
+    return named.mapInArrow(route, f"{named.schema.toDDL()}, {visits}")
 
 
-def _scan(
-    index: VectorIndex, visits: DataFrame, k: int, significance: float, exclude_own_id: bool
-) -> DataFrame:
+def _scan(section: Section, visits: DataFrame, search: _Search) -> DataFrame:
     """Each visit's best `k` at or above its `floor`. A shard is copied per block of queries."""
-    shared = share(visits.sparkSession, index.layout)
-    shares = _plausible_shares(index.layout, significance)
+    shared = share(visits.sparkSession, section.layout)
+    shares = _plausible_shares(section.layout, search.significance)
 
     def scan_shard(queries: pa.Table, parts: pa.Table) -> pa.Table:
         queries, found = queries.sort_by("query_id"), []
-        in_order = parts.sort_by("list").to_pylist()
+        in_order = parts.sort_by([("list", "ascending"), ("ids", "ascending")]).to_pylist()
+        ids = np.frombuffer(b"".join(part["ids"] for part in in_order), np.int64)
+        has_shared_ids = len(np.unique(ids)) < len(ids)
         for start in range(0, len(queries) or 1, _QUERIES_PER_STEP):
             some = queries.slice(start, _QUERIES_PER_STEP)
-            search = _BlockSearch(some, shared(), shares, k, exclude_own_id)
+            block = _BlockSearch(some, shared(), shares, search, has_shared_ids)
             for part in in_order:
-                search.scan(part)
-            found.append(pa.table(search.results()))
+                block.scan(part)
+            found.append(block.results())
         return pa.concat_tables(found)
 
     # Blocks of queries as large as the shards move the least data for the pairs that they cover.
-    n_blocks = F.ceil(F.count("*") / index.layout.shard_rows).alias("n_blocks")
+    n_blocks = F.ceil(F.count("*") / section.layout.shard_rows).alias("n_blocks")
     loads = settle(visits.groupBy("shard").agg(n_blocks))
     asking = visits.join(loads, "shard").selectExpr(
         "shard AS asked_shard",
-        "pmod(xxhash64(query_id), n_blocks) AS asked_block",
+        "pmod(xxhash64(query_id, vector), n_blocks) AS asked_block",
+        "query_no",
         "query_id",
         "vector",
         "lists",
         "coalesce(floor, double('-inf')) AS floor",
     )
-    copies = index.parts.join(loads, "shard").withColumn(
+    copies = section.parts.join(loads, "shard").withColumn(
         "block", F.expr("explode(sequence(0L, n_blocks - 1))")
     )
     return (
         asking.groupBy("asked_shard", "asked_block")
         .cogroup(copies.groupBy("shard", "block"))
-        .applyInArrow(scan_shard, "query_id long, vec_id long, score double")
+        .applyInArrow(scan_shard, _FOUND)
     )
 
 
@@ -176,9 +232,16 @@ class _BlockSearch:
     """The running best `k` of a block of queries, as the parts of one shard go by."""
 
     def __init__(
-        self, queries: pa.Table, layout: Layout, shares: list[float], k: int, exclude_own_id: bool
+        self,
+        queries: pa.Table,
+        layout: Layout,
+        shares: list[float],
+        search: _Search,
+        has_shared_ids: bool,
     ):
-        self._shares, self._k, self._exclude_own_id = shares, k, exclude_own_id
+        self._shares, self._search, self._has_shared_ids = shares, search, has_shared_ids
+        self._precision = layout.precision
+        self._query_nos = queries["query_no"].to_numpy()
         self._query_ids = queries["query_id"].to_numpy()
         self._floors = queries["floor"].to_numpy().copy()
         self._originals = as_matrix(queries["vector"].combine_chunks(), layout.dimensions)
@@ -195,19 +258,22 @@ class _BlockSearch:
         if not len(askers):
             return
         ids, norms = np.frombuffer(part["ids"], np.int64), np.frombuffer(part["norms"])
-        originals = np.frombuffer(part["originals"]).reshape(len(ids), -1)
+        originals = np.frombuffer(part["originals"], self._precision).reshape(len(ids), -1)
         blocks = [np.frombuffer(data, np.float32).reshape(len(ids), -1) for data in part["blocks"]]
+        # Of equal vectors only the first `k` can rank, and one more if the query is among them.
+        eligible = np.flatnonzero(np.frombuffer(part["copy_numbers"], np.int32) <= self._search.k)
         step = max(1, _VALUES_PER_STEP // (len(askers) * originals.shape[1]))
-        for start in range(0, len(ids), step):
-            some = slice(start, start + step)
+        for start in range(0, len(eligible), step):
+            some = eligible[start : start + step]
             query, member = self._survivors(askers, [block[some] for block in blocks], norms[some])
             # Summed in order, so that equal vectors score exactly alike wherever they are stored.
             scores = np.cumsum(self._originals[query] * originals[some][member], axis=1)[:, -1]
             self._offer(query, ids[some][member], scores)
 
-    def results(self) -> dict[str, np.ndarray]:
+    def results(self) -> pa.Table:
         query, vec_ids, scores = self._best
-        return {"query_id": self._query_ids[query], "vec_id": vec_ids, "score": scores}
+        asked = {"query_no": self._query_nos[query], "query_id": self._query_ids[query]}
+        return pa.table({**asked, "vec_id": vec_ids, "score": scores})
 
     def _survivors(
         self, askers: np.ndarray, blocks: list[np.ndarray], norms: np.ndarray
@@ -220,25 +286,33 @@ class _BlockSearch:
         passed = partial <= radii * self._shares[0] + _ROUNDING
         asker, member = np.nonzero(passed)
         pairs = askers[asker], member, partial[passed], radii[passed]
+        n_pairs, n_read = passed.size, passed.size * theirs.shape[1]
         for ours, theirs, plausible in zip(self._blocks[1:], blocks[1:], self._shares[1:]):
             query, member, partial, radii = pairs
+            n_read += len(query) * theirs.shape[1]
             differences = ours.take(query, axis=0) - theirs.take(member, axis=0)
             partial += np.einsum("ij,ij->i", differences, differences)
             passed = np.flatnonzero(partial <= radii * plausible + _ROUNDING)
             pairs = tuple(column[passed] for column in pairs)
+        if self._search.effort:
+            self._search.effort.pairs.add(n_pairs)
+            self._search.effort.vectors_read.add(n_read / self._originals.shape[1])
         return pairs[:2]
 
     def _offer(self, query: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> None:
         counts = scores >= self._floors[query]
-        if self._exclude_own_id:
+        if self._search.exclude_own_id:
             counts &= vec_ids != self._query_ids[query]
         if not counts.any():
             return
         offered = query[counts], vec_ids[counts], scores[counts]
         query, vec_ids, scores = map(np.concatenate, zip(self._best, offered))
         order = np.lexsort((vec_ids, -scores, query))
-        sizes = np.bincount(query)
+        if self._has_shared_ids:
+            pairs = np.stack([query[order], vec_ids[order]], axis=1)
+            order = order[np.sort(np.unique(pairs, axis=0, return_index=True)[1])]
+        sizes, k = np.bincount(query[order]), self._search.k
         place = ranges(np.zeros_like(sizes), sizes)
-        kth = order[place == self._k - 1]
+        kth = order[place == k - 1]
         self._floors[query[kth]] = scores[kth]
-        self._best = tuple(column[order[place < self._k]] for column in (query, vec_ids, scores))
+        self._best = tuple(column[order[place < k]] for column in (query, vec_ids, scores))

@@ -1,42 +1,72 @@
 """An inverted-list index of vectors, stored rotated and in column blocks.
 
-Each vector belongs to the list of the centroid nearest to its direction. Directions are turned by
-one random rotation, after which any few dimensions are a fair sample of a distance, and are stored
-a block of dimensions at a time. The lists lie end to end in shards of bounded size: small lists
-share a shard, and a crowded one is spread over several.
+Each vector belongs to the list of the centroid nearest to its direction. There are as many lists as
+the square root of the number of vectors. Directions are turned by one random rotation, after which
+any few dimensions are a fair sample of a distance, and are stored a block of dimensions at a time.
+The lists lie end to end in shards of bounded size: neighbouring small lists share a shard, and a
+crowded one is spread over several. Vectors of each length have a section of their own.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelbook.llm.batches import bounds_of, share
+from keelbook.llm.batches import as_binaries, bounds_of, ranges, share
+from keelbook.llm.centroids import as_matrix, directions_and_norms, fit_centroids, nearest_centroids
 from keelbook.llm.model_files import read_model, write_model
 from keelbook.llm.steps import settle
-
-_KIND = "vector index layout"
-_PARTS = "shard long, list long, ids binary, norms binary, blocks array<binary>, originals binary"
-_KMEANS_STEPS = 8
-_SAMPLE_ROWS_PER_LIST = 32
+from keelbook.sources.workspace import scratch_scope
+
+_KIND, _SECTION_KIND = "vector index", "vector index layout"
+# `copy_numbers` count, by rising id, the vectors of a part that are equal.
+_PARTS = (
+    "shard long, list long, ids binary, copy_numbers binary, norms binary, blocks array<binary>, "
+    "originals binary"
+)
 _CALIBRATION_QUERIES = 256
-_ROWS_PER_PRODUCT = 1024
+
+
+@dataclass(frozen=True)
+class IndexSettings:
+    """How an index is built.
+
+    Attributes:
+        sample_per_list: The centroids are fitted on about this many rows each, chosen by hash.
+        max_centroid_values: Bounds the numbers in all centroids, which every task holds. By default
+            the lists stop growing at 87,381 for 768 dimensions, or 7.6 billion vectors.
+        shard_rows, shard_values: A shard has at most about this many vectors, and numbers.
+        target_recall, recall_at: Some vectors are searched for among all by brute force, to find
+            how many lists hold this share of this many nearest.
+    """
+
+    sample_per_list: int = 64
+    max_centroid_values: int = 1 << 26
+    shard_rows: int = 1 << 14
+    shard_values: int = 1 << 22
+    n_blocks: int = 4
+    target_recall: float = 0.98
+    recall_at: int = 20
+    seed: int = 0
 
 
 @dataclass(frozen=True)
 class Layout:
-    """What every task knows of an index. The sample bounds its size.
+    """What every task knows of a section.
 
     Attributes:
         rotation: The columns of the rotation, a block of dimensions at a time.
         list_bounds: Where each list begins among all vectors, and where the last ends.
         n_probe: How many lists a search must probe to reach the recall asked for.
+        precision: The NumPy type in which the original vectors are kept.
     """
 
     centroids: np.ndarray
@@ -44,6 +74,7 @@ class Layout:
     list_bounds: np.ndarray
     shard_rows: int
     n_probe: int
+    precision: str
 
     @property
     def dimensions(self) -> int:
@@ -54,151 +85,144 @@ class Layout:
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """The `parts`, one row for each list in each shard, and their `layout`."""
+class Section:
+    """The vectors of one length: `parts`, each some of one list in one shard, and their layout."""
 
     parts: DataFrame
     layout: Layout
 
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """The sections, by rising length. Build the index once and search it any number of times."""
+
+    sections: list[Section]
+
     @classmethod
-    def build(
-        cls,
-        vectors: DataFrame,
-        *,
-        sample_values: int = 1 << 20,
-        shard_values: int = 1 << 20,
-        n_blocks: int = 4,
-        target_recall: float = 0.98,
-        recall_at: int = 20,
-        seed: int = 0,
-    ) -> VectorIndex:
+    def build(cls, vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
         """Index every usable row of `vec_id` and `embedding`; see `usable_vectors`.
 
-        Centroids are fitted on a sample of at most `sample_values` numbers, chosen by hash. The
-        same sample is searched by brute force, to find how many lists hold `target_recall` of the
-        `recall_at` nearest. A shard has about `shard_values` numbers. If lengths differ, only
-        vectors of the commonest length take part. No usable row gives an empty index.
+        Repeated rows count once, and different vectors under one id are all kept. No usable row
+        gives an index without sections.
         """
-        rows = settle(usable_vectors(vectors))
-        lengths = rows.groupBy(F.size("vector").alias("length")).count()
-        dimensions, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        rows = rows.where(F.size("vector") == dimensions)
-
-        sample = _sample(rows, n_rows, max(1, sample_values // dimensions), dimensions)
-        n_lists = max(1, min(math.isqrt(n_rows), len(sample) // _SAMPLE_ROWS_PER_LIST))
-        centroids = _spherical_kmeans(directions_and_norms(sample)[0], n_lists)
-        listed = settle(rows.withColumn("list", _list_of(rows, centroids)))
-        sizes = np.zeros(len(centroids), np.int64)
-        for number, size in listed.groupBy("list").count().collect():
-            sizes[number] = size
-
-        rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions,) * 2))
-        layout = Layout(
-            centroids,
-            np.array_split(rotation, min(n_blocks, dimensions), axis=1),
-            bounds_of(sizes),
-            max(1, shard_values // dimensions),
-            _lists_to_probe(sample, centroids, recall_at, target_recall),
-        )
-        return cls(settle(_as_parts(listed, layout)), layout)
-
-    def save(self, path: str) -> None:
-        """Write the index to a new folder. The layout comes last, and so marks it as complete."""
-        layout = self.layout
-        sizes = {"shard_rows": layout.shard_rows, "n_probe": layout.n_probe}
-        self.parts.write.parquet(f"{path}/parts")
-        write_model(
-            self.parts.sparkSession,
-            f"{path}/layout.npz",
-            _KIND,
-            {**sizes, "n_blocks": len(layout.rotation)},
-            centroids=layout.centroids,
-            rotation=np.hstack(layout.rotation),
-            list_bounds=layout.list_bounds,
-        )
+        rows = usable_vectors(vectors)
+        lengths = sorted(rows.groupBy(F.size("vector")).count().collect())
+        return cls([_build_section(rows, length, n_rows, settings) for length, n_rows in lengths])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the index to a new folder. The list of sections comes last, to mark it complete."""
+        for number, section in enumerate(self.sections):
+            layout = section.layout
+            facts = {name: getattr(layout, name) for name in ("shard_rows", "n_probe", "precision")}
+            section.parts.write.parquet(f"{path}/{number}/parts")
+            write_model(
+                spark,
+                f"{path}/{number}/layout.npz",
+                _SECTION_KIND,
+                {**facts, "n_blocks": len(layout.rotation)},
+                centroids=layout.centroids,
+                rotation=np.hstack(layout.rotation),
+                list_bounds=layout.list_bounds,
+            )
+        write_model(spark, f"{path}/index.npz", _KIND, {"n_sections": len(self.sections)})
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VectorIndex:
         """The index that was saved at `path`, to be searched without building it again."""
-        layout = read_model(spark, f"{path}/layout.npz", _KIND)
-        layout["rotation"] = np.array_split(layout["rotation"], layout.pop("n_blocks"), axis=1)
-        return cls(spark.read.schema(_PARTS).parquet(f"{path}/parts"), Layout(**layout))
+        sections = []
+        for number in range(read_model(spark, f"{path}/index.npz", _KIND)["n_sections"]):
+            layout = read_model(spark, f"{path}/{number}/layout.npz", _SECTION_KIND)
+            layout["rotation"] = np.array_split(layout["rotation"], layout.pop("n_blocks"), axis=1)
+            parts = spark.read.schema(_PARTS).parquet(f"{path}/{number}/parts")
+            sections.append(Section(parts, Layout(**layout)))
+        return cls(sections)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """`vec_id` and `vector`, in double precision, once for each id.
+    """`vec_id` and `vector`, in single precision if it is given so and otherwise in double.
 
     Left out are null ids, and vectors that are null, empty, zero or hold a null or non-finite
-    number. Repeated rows count once; of different vectors under one id, the greatest stands for it.
+    number.
     """
-    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS v")
-    usable = rows.where(
-        "vec_id IS NOT NULL AND exists(v, x -> x != 0)"
-        " AND forall(v, x -> x IS NOT NULL AND abs(x) < double('inf'))"
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    return vectors.select(F.col("vec_id").cast("long"), vector.alias("vector")).where(
+        "vec_id IS NOT NULL AND exists(vector, x -> x != 0)"
+        " AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     )
-    return usable.groupBy("vec_id").agg(F.max("v").alias("vector"))
-
-
-def as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """A column of equally long arrays as the rows of a matrix."""
-    return vectors.flatten().to_numpy().reshape(-1, dimensions)
-
-
-def directions_and_norms(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows at length 1, and their lengths. They are scaled first, so no square overflows."""
-    largest = np.abs(matrix).max(axis=1, keepdims=True)
-    norms = np.linalg.norm(matrix / largest, axis=1, keepdims=True)
-    return matrix / largest / norms, (largest * norms).ravel()
-
-
-def _sample(rows: DataFrame, n_rows: int, size: int, dimensions: int) -> np.ndarray:
-    key = F.xxhash64("vec_id")
-    chosen = rows.where(key % max(1, n_rows // size) == 0).orderBy(key).limit(size)
-    return as_matrix(chosen.toArrow()["vector"].combine_chunks(), dimensions)
 
 
-def _nearest_centroids(directions: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    some_rows = np.array_split(directions, len(directions) // _ROWS_PER_PRODUCT + 1)
-    return np.concatenate([(rows @ centroids.T).argmax(axis=1) for rows in some_rows])
-
-
-def _spherical_kmeans(directions: np.ndarray, n_lists: int) -> np.ndarray:
-    if not len(directions):
-        return np.ones((1, directions.shape[1]))
-    centroids = np.unique(directions[:n_lists], axis=0)
-    for _ in range(_KMEANS_STEPS):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest_centroids(directions, centroids), directions)
-        moved = sums.any(axis=1)
-        centroids[moved] = directions_and_norms(sums[moved])[0]
-    return centroids
+def _build_section(
+    rows: DataFrame, dimensions: int, n_rows: int, settings: IndexSettings
+) -> Section:
+    rows = rows.where(F.size("vector") == dimensions)
+    n_lists = max(1, min(math.isqrt(n_rows), settings.max_centroid_values // dimensions))
+    key = F.xxhash64("vec_id", "vector")
+    drawn = rows.where(F.pmod(key, F.lit(n_rows)) < n_lists * settings.sample_per_list)
+    generator = np.random.default_rng(settings.seed)
+    rotation, _ = np.linalg.qr(generator.normal(size=(dimensions, dimensions)))
+
+    outside = copy_context()
+    with scratch_scope(rows.sparkSession):
+        # If a table is mostly one repeated row, the draw may well be empty.
+        centroids = fit_centroids(drawn.union(rows.orderBy(key).limit(1)), dimensions, n_lists)
+        listed = settle(rows.distinct().withColumn("list", _list_of(rows.sparkSession, centroids)))
+        counted = listed.groupBy("list").count().toArrow()
+        sizes = np.zeros(len(centroids), np.int64)
+        sizes[counted["list"].to_numpy()] = counted["count"].to_numpy()
+        layout = Layout(
+            centroids,
+            np.array_split(rotation, min(settings.n_blocks, dimensions), axis=1),
+            bounds_of(sizes),
+            max(1, min(settings.shard_rows, settings.shard_values // dimensions)),
+            _lists_to_probe(listed, centroids, settings.recall_at, settings.target_recall),
+            "float32" if dict(rows.dtypes)["vector"] == "array<float>" else "float64",
+        )
+        return Section(outside.run(settle, _as_parts(listed, layout)), layout)
 
 
-def _list_of(rows: DataFrame, centroids: np.ndarray) -> Column:
-    shared = share(rows.sparkSession, centroids)
+def _list_of(spark: SparkSession, centroids: np.ndarray) -> Column:
+    shared = share(spark, centroids)
 
     @F.arrow_udf("long")
     def nearest_centroid(vectors: pa.Array) -> pa.Array:
         directions, _ = directions_and_norms(as_matrix(vectors, shared().shape[1]))
-        return pa.array(_nearest_centroids(directions, shared()))
+        return pa.array(nearest_centroids(directions, shared()))
 
     return nearest_centroid("vector")
 
 
-def _lists_to_probe(sample: np.ndarray, centroids: np.ndarray, k: int, recall: float) -> int:
-    """Neighbours in a sample lie further apart than in the whole, so this errs on the safe side."""
-    directions, _ = directions_and_norms(sample)
-    lists = _nearest_centroids(directions, centroids)
-    needed = [1]
-    for query in range(len(sample))[-_CALIBRATION_QUERIES:]:
-        nearest = np.argsort(-(sample @ directions[query]))[: k + 1]
-        place_of_list = np.argsort(np.argsort(-(centroids @ directions[query])))
-        needed.extend(place_of_list[lists[nearest[nearest != query]]] + 1)
+def _lists_to_probe(listed: DataFrame, centroids: np.ndarray, k: int, recall: float) -> int:
+    """How many of a query's nearest lists hold the share `recall` of its true `k` nearest."""
+    if len(centroids) == 1:
+        return 1
+    dimensions = centroids.shape[1]
+    asked = listed.orderBy(F.xxhash64("vec_id", "vector")).limit(_CALIBRATION_QUERIES).toArrow()
+    directions, _ = directions_and_norms(as_matrix(asked["vector"].combine_chunks(), dimensions))
+    shared = share(listed.sparkSession, (asked["vec_id"].to_numpy(), directions))
+
+    def best_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, queries = shared()
+        for batch in batches:
+            scores = queries @ as_matrix(batch["vector"], dimensions).T
+            scores[query_ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
+            best = np.argpartition(-scores, min(k, len(batch)) - 1, axis=1)[:, :k]
+            query, member = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+            lists = batch["list"].take(member)
+            yield pa.record_batch({"query": query, "score": scores[query, member], "list": lists})
+
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "list"))
+    scored = listed.mapInArrow(best_of_batch, "query long, score double, list long")
+    nearest = scored.withColumn("rank", rank).where(f"rank <= {k}").toArrow()
+    queries, lists, needed = nearest["query"].to_numpy(), nearest["list"].to_numpy(), []
+    for query, direction in enumerate(directions.astype(np.float32)):
+        cosines = centroids @ direction
+        needed.extend((cosines >= cosines[lists[queries == query], None]).sum(axis=1))
     return math.ceil(np.quantile(needed, recall))
 
 
 def _as_parts(listed: DataFrame, layout: Layout) -> DataFrame:
-    """A vector's shard is that of a place in its list, chosen by hash."""
+    """A vector's shard is that of a place in its list, chosen by hash. A salt cuts long lists."""
     shared = share(listed.sparkSession, layout)
 
     def column_blocks(members: pa.Table) -> pa.Table:
@@ -210,17 +234,29 @@ def _as_parts(listed: DataFrame, layout: Layout) -> DataFrame:
                 "shard": members["shard"][:1],
                 "list": members["list"][:1],
                 "ids": [members["vec_id"].to_numpy().tobytes()],
+                "copy_numbers": [_copy_numbers(originals).tobytes()],
                 "norms": [norms.tobytes()],
                 "blocks": [[block.tobytes() for block in shared().rotated(directions)]],
-                "originals": [originals.tobytes()],
+                "originals": [originals.astype(shared().precision).tobytes()],
             }
         )
 
     bounds = F.from_json(F.lit(json.dumps(layout.list_bounds.tolist())), "array<long>")
     first, end = (F.get(bounds, F.col("list").cast("int") + step) for step in (0, 1))
-    place = first + F.pmod(F.xxhash64("vec_id", "list"), end - first)
+    place = F.pmod(F.xxhash64("list", "vec_id", "vector"), end - first)
+    mean_size = float(layout.list_bounds[-1] / len(layout.centroids))
+    n_salts = F.greatest(F.lit(1), F.round((end - first) / mean_size).cast("long"))
     return (
-        listed.withColumn("shard", F.floor(place / layout.shard_rows))
-        .groupBy("shard", "list")
+        listed.withColumn("shard", F.floor((first + place) / layout.shard_rows))
+        .groupBy("shard", "list", place % n_salts)
         .applyInArrow(column_blocks, _PARTS)
     )
+
+
+def _copy_numbers(matrix: np.ndarray) -> np.ndarray:
+    """For each row, how many equal ones come before it."""
+    rows = as_binaries(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+    kinds = rows.dictionary_encode().indices.to_numpy()
+    sizes, numbers = np.bincount(kinds), np.zeros(len(matrix), np.int32)
+    numbers[np.argsort(kinds, kind="stable")] = ranges(np.zeros_like(sizes), sizes)
+    return numbers
