@@ -2,14 +2,18 @@
 
 The index is cut into segments of a few megabytes of text, each with its own posting list for every
 term. Building it needs no shuffle, and no list is longer than a segment, however common its term.
-A search moves only the lists of the terms that it asks for. In each segment it starts from the
-rarest term of a phrase, and intersects the other lists, shifted by their offsets, rarest first.
+
+A search has two steps. From the stored term counts alone it picks each phrase's rarest term, and
+sends the phrase to just the segments that have that term. It then fetches from each segment the
+lists that those phrases need, each list once however many need it. The phrases stream past them:
+the lists are shifted by their offsets and intersected, rarest first.
 
 A to Z are lower-cased, and a word is a run of ASCII letters, digits and non-ASCII characters.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,22 +31,26 @@ from keelbook.llm.batches import (
     bounds_of,
     flat_bytes,
     ranges,
+    sorted_groups,
+    split_words,
     text_slices,
 )
 from keelbook.llm.documents import identified
+from keelbook.llm.sieve import sieve
 from keelbook.llm.steps import settle
 
-# For each byte, what it is in a word, or 0 if it separates words.
-_FOLDED = bytes(b if b > 127 or chr(b).isalnum() else 0 for b in range(256)).lower()
+_SPELLING = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
+_WORD = r"[a-z0-9\P{ASCII}]+"
 _NOWHERE = 1 << 31
 
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64(), "n_words": pa.int64()})
-# A segment is one row with its `documents` and one row per term. `positions` are rising 32-bit
-# numbers that count the words of the segment's documents end to end.
+# A segment is one row with its `documents` and one row per term. Its `n` `positions` are rising
+# 32-bit numbers that count the words of the segment's documents end to end.
 _LAYOUT = pa.schema(
     {
         "segment": pa.int64(),
         "term": pa.binary(),
+        "n": pa.int64(),
         "positions": pa.binary(),
         "documents": pa.list_(_DOCUMENT),
     }
@@ -95,64 +103,82 @@ class PhraseIndex:
         `item_id`, `exact`, and `start` and `end`, word positions from 0 with the end left out.
         Overlapping occurrences of one item and kind are one row, and repeated items count once.
 
-        The items meet each segment in blocks of about `block_bytes`, so there may be any number.
+        A task holds about `block_bytes` of the items at a time, so there may be any number of them.
         """
         if window < 1 or slop < 0:
             raise ValueError("window must be positive and slop must not be negative")
-        items = items.select("item_id", "text").distinct()
-        n_blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)).alias("block")
-        listed = F.collect_list(F.struct("item_id", "text")).alias("items")
-        blocks = settle(items.groupBy(block).agg(listed))
-        terms = settle(blocks.mapInArrow(_block_terms, "block long, term binary"))
-
-        each_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1)))
-        visits = (
-            self.table.where("documents IS NOT NULL")
-            .select("segment", "documents", each_block.alias("block"))
-            .join(blocks, "block")
-        )
-        lists = self.table.join(terms, "term").selectExpr(
-            "segment AS list_segment", "block AS list_block", "term", "positions"
-        )
+        visits, lists = self.fetch(items, window)
 
-        def search_segment(visit: pa.Table, postings: pa.Table) -> pa.Table:
-            documents, asked = visit["documents"][0].values, visit["items"][0].values
-            found = _occurrences(_Postings(postings, documents), asked.field("text"), window, slop)
-            return pa.table(
-                {
-                    "segment": pa.repeat(visit["segment"][0], len(found["slot"])),
-                    "doc_id": documents.field("doc_id").take(found["slot"]),
-                    "item_id": asked.field("item_id").take(found.pop("item")),
-                    **found,
-                }
-            )
+        def search_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            fetched = None
+            for (segment, is_visit), rows in sorted_groups(batches, "segment", "is_visit"):
+                if is_visit:
+                    blocks = text_slices(rows, block_bytes)
+                    yield _matches(segment, _Postings(fetched), blocks, window, slop)
+                else:
+                    fetched = pa.Table.from_batches(rows)
 
         item_type = items.schema["item_id"].dataType.simpleString()
         return (
-            visits.groupBy("segment", "block")
-            .cogroup(lists.groupBy("list_segment", "list_block"))
-            .applyInArrow(
-                search_segment,
+            lists.unionByName(visits, allowMissingColumns=True)
+            .withColumn("is_visit", F.isnotnull("item"))
+            .repartition("segment")
+            .sortWithinPartitions("segment", "is_visit")
+            .mapInArrow(
+                search_segments,
                 f"segment long, slot int, doc_id long, item_id {item_type}, "
                 "exact boolean, start long, end long",
             )
         )
 
+    def fetch(self, items: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+        """All that a search moves: stretches of the items by `segment`, and rows of the index."""
+        lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+        worded = settle(
+            items.select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
+            .distinct()
+            .withColumn("item", F.monotonically_increasing_id())
+        )
+        # The null term asks for a segment's row of documents.
+        terms_of = "explode(CAST(array_append({}, NULL) AS array<binary>)) AS term".format
+        vocabulary = settle(worded.selectExpr(terms_of("words")).distinct())
+        asked = sieve(self.table, ["term"], vocabulary)
+        counts = settle(asked.select("segment", "term", "n"))
+        visits = settle(_stretches(worded, counts, window).join(counts, "term").drop("term", "n"))
+        needed = visits.selectExpr("segment", terms_of("split(text, ' ')"))
+        return visits, sieve(asked, ["segment", "term"], needed).drop("n")
+
+
+def _stretches(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
+    """`item`, `item_id`, a `term`, and the `text` of the adjacent phrases in which it is rarest.
+
+    A word that the corpus lacks is rarest of all, so its phrases will go to no segment.
+    """
+    phrase = Window.partitionBy("item").orderBy("place").rowsBetween(0, window - 1)
+    rarest = F.min(F.struct("total", "place", "term")).over(phrase)
+    return (
+        items.selectExpr("item", "size(words) AS n_words", "posexplode(words) AS (place, word)")
+        .withColumn("term", F.col("word").cast("binary"))
+        .join(counts.groupBy("term").agg(F.sum("n").alias("total")), "term", "left")
+        .withColumn("rarest", rarest)
+        .where(f"place = 0 OR place + {window} <= n_words")
+        .groupBy("item", "rarest")
+        .agg(F.min("place").alias("first"), F.count("*").alias("n_phrases"))
+        .join(items, "item")
+        .selectExpr(
+            "item",
+            "item_id",
+            "rarest.term",
+            f"array_join(slice(words, first + 1, n_phrases + {window - 1}), ' ') AS text",
+        )
+    )
+
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct terms of the texts, each word as a number among them, and the texts' bounds."""
-    data, bounds = flat_bytes(texts)
-    folded = np.frombuffer(data.tobytes().translate(_FOLDED), np.uint8)
-    inside = folded != 0
-    opens = np.append(True, ~inside)
-    opens[bounds] = True
-    opens = opens[:-1] & inside
-    letters = folded[inside]
-    words = as_binaries(letters, np.append(np.flatnonzero(opens[inside]), len(letters)))
+    words, bounds = split_words(texts, _SPELLING)
     encoded = words.dictionary_encode()
-    word_bounds = np.searchsorted(np.flatnonzero(opens), bounds)
-    return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64), word_bounds
+    return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64), bounds
 
 
 def _segment_rows(segment: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -160,28 +186,23 @@ def _segment_rows(segment: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch
     columns = [rows["doc_id"], rows["text_hash"], pa.array(np.diff(bounds))]
     documents = pa.StructArray.from_arrays(columns, fields=list(_DOCUMENT))
     listed = pa.ListArray.from_arrays([0, len(rows)], documents)
-    yield pa.record_batch([[segment], [None], [None], listed], _LAYOUT)
+    yield pa.record_batch([[segment], [None], [None], [None], listed], _LAYOUT)
 
     positions = np.sort(words << 32 | np.arange(len(words))).astype("<u4")
-    lists = as_binaries(positions, bounds_of(np.bincount(words)))
-    no_documents = pa.nulls(len(terms), listed.type)
-    yield pa.record_batch([np.full(len(terms), segment), terms, lists, no_documents], _LAYOUT)
-
-
-def _block_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, items in zip(batch["block"], batch["items"]):
-            terms, _, _ = _words(items.values.field("text"))
-            yield pa.record_batch({"block": pa.repeat(block, len(terms)), "term": terms})
+    sizes = np.bincount(words)
+    columns = [np.full(len(terms), segment), terms, sizes, as_binaries(positions, bounds_of(sizes))]
+    yield pa.record_batch([*columns, pa.nulls(len(terms), listed.type)], _LAYOUT)
 
 
 class _Postings:
     """Some posting lists of one segment, as one sorted array of term numbers and positions."""
 
-    def __init__(self, lists: pa.Table, documents: pa.StructArray):
+    def __init__(self, rows: pa.Table):
+        lists = rows.filter(rows["term"].is_valid())
         data, byte_bounds = flat_bytes(lists["positions"].combine_chunks())
         self.terms = lists["term"].combine_chunks()
-        self.document_bounds = bounds_of(documents.field("n_words").to_numpy())
+        self.documents = rows["documents"].drop_null()[0].values
+        self.document_bounds = bounds_of(self.documents.field("n_words").to_numpy())
         self.positions = data.view("<u4").astype(np.int64)
         self.firsts, self.sizes = byte_bounds[:-1] // 4, np.diff(byte_bounds) // 4
         numbers = np.repeat(np.arange(len(self.sizes)), self.sizes)
@@ -197,8 +218,33 @@ class _Postings:
         return np.searchsorted(self.document_bounds, positions, side="right") - 1
 
 
-def _occurrences(postings: _Postings, texts: pa.Array, window: int, slop: int) -> dict:
-    """The columns `item` (a number in `texts`), `slot`, `exact`, `start` and `end`."""
+def _matches(
+    segment: int, postings: _Postings, blocks: Iterator[pa.RecordBatch], window: int, slop: int
+) -> pa.RecordBatch:
+    """The result of a search in one segment, which all blocks of its visits pass in turn."""
+    spans, askers = [], []
+    for block in blocks:
+        spans.append(_occurrences(postings, block["text"], window, slop))
+        askers.append(block.select(["item", "item_id"]).take(spans[-1][0] // 2))
+    (kind, start, end), askers = np.hstack(spans), pa.Table.from_batches(askers)
+    _, firsts, items = np.unique(askers["item"].to_numpy(), return_index=True, return_inverse=True)
+    kind, start, end = _merged(2 * items + kind % 2, start, end)
+    slot = postings.slot_at(start)
+    return pa.record_batch(
+        {
+            "segment": np.full(len(slot), segment),
+            "slot": slot.astype(np.int32),
+            "doc_id": postings.documents.field("doc_id").take(slot),
+            "item_id": askers["item_id"].combine_chunks().take(firsts[kind // 2]),
+            "exact": kind % 2 == 1,
+            "start": start - postings.document_bounds[slot],
+            "end": end - postings.document_bounds[slot],
+        }
+    )
+
+
+def _occurrences(postings: _Postings, texts: pa.Array, window: int, slop: int) -> np.ndarray:
+    """Kinds, starts and ends in the segment. A kind is twice a text's number, plus 1 if exact."""
     items, terms, offsets = _phrases(postings, texts, window)
     spans = [np.zeros((3, 0), np.int64)]
     n_candidates = postings.sizes[terms].min(axis=1) * (slop + 1)
@@ -207,15 +253,7 @@ def _occurrences(postings: _Postings, texts: pa.Array, window: int, slop: int) -
         phrase, start, end = _confirm(postings, terms[some], offsets[some], slop, phrase, start)
         exact = end - start == offsets[some][phrase, -1] + 1
         spans.append(_merged(items[some][phrase] * 2 + exact, start, end))
-    kind, start, end = _merged(*np.hstack(spans))
-    slot = postings.slot_at(start)
-    return {
-        "item": kind // 2,
-        "slot": slot.astype(np.int32),
-        "exact": kind % 2 == 1,
-        "start": start - postings.document_bounds[slot],
-        "end": end - postings.document_bounds[slot],
-    }
+    return np.hstack(spans)
 
 
 def _phrases(postings: _Postings, texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
