@@ -4,25 +4,35 @@ A count-min sketch first names the windows that may repeat. Only those are then
 very words, to find the first document of each, which owns it. A suspected window that a document
 does not own is one that it must lose. Asking who owns a window, and not who else has it, keeps
 every grouping a minimum that is combined before the shuffle, however common the window.
+
+The texts are stored once, in buckets by part, and are never shuffled. Whatever is learned about a
+part is sent to it.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
 
-from keelbook.llm.batches import text_slices, utf8
+from keelbook.llm.batches import bounds_of, ranges, run_starts, text_slices, utf8
 from keelbook.llm.steps import settle, settle_alone, shuffle_partitions
-from keelbook.llm.window_sketch import suspect_positions, suspected_repeats
+from keelbook.llm.window_sketch import PIECES, Sketch, Windows, cells_at_two
 
 # The seed of Spark's own xxhash64.
 _SPARK_SEED = 42
+_BYTES_PER_WORD = 6
 
-_PASSAGES = pa.schema({"doc_id": pa.int64(), "passage": pa.binary()})
+# A row is named by its `part` and `slot`. A run's windows begin at the words from `start` on.
+_RUNS = pa.schema(
+    dict.fromkeys(("part", "slot", "doc_id", "start", "n_windows"), pa.int64())
+    | {"passage": pa.binary()}
+)
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -35,64 +45,120 @@ _RESULT = pa.schema(
 
 
 def remove_repeated_windows(
-    docs: DataFrame, *, window: int = 13, depth: int = 4, counters_per_window: float = 4.0
+    docs: DataFrame,
+    *,
+    window: int = 13,
+    depth: int = 2,
+    counters_per_window: float = 16.0,
+    part_bytes: int = 16 << 20,
+    fan_in: int = 1024,
 ) -> DataFrame:
     """Remove each word of a run of `window` words that a document with a smaller id also has.
 
     Reads `doc_id` and `text`. Words lie between ASCII white space and are compared unchanged.
     Returns, for every input row, `doc_id`, `n_words`, `n_removed`, `removed_spans` (word positions
-    from 0, the end left out) and `text`, the kept words joined by single spaces. `depth` and
-    `counters_per_window` size the sketch; they change the cost, never the result.
+    from 0, the end left out) and `text`, the kept words joined by single spaces. The other settings
+    shape the sketch; they change the cost, never the result.
 
     A null or empty text has no words, and a text of fewer words than the window keeps them all.
     Rows with the same id, repeated rows among them, never remove words from each other, nor does a
     text from itself. A row with a null id neither loses words nor makes another lose any. Long
     texts are taken whole, with memory in proportion to the longest.
     """
-    if window < 1:
-        raise ValueError("a window has at least one word")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    ordered = texts.where("doc_id IS NOT NULL")
+    if window < 1 or fan_in < 2:
+        raise ValueError("a window has at least one word, and a node at least two senders")
+    parts = stored_in_parts(docs, part_bytes)
 
     def find_owners() -> DataFrame:
-        suspects = settle(
-            suspected_repeats(ordered, window, depth=depth, counters_per_window=counters_per_window)
+        runs = settle(suspected_runs(parts, window, depth, counters_per_window, fan_in))
+        # Copies are folded while a word still stands once, and not once for each of its windows.
+        passages = settle(runs.groupBy("passage").agg(F.min("doc_id").alias("doc_id")))
+        suspects = runs.groupBy("part", "slot", "doc_id").agg(
+            F.flatten(F.sort_array(F.collect_list(F.array("start", "n_windows")))).alias("suspects")
         )
-        passages = settle(_first_passages(ordered.join(suspects, "doc_id"), window))
-        return suspects.join(_owned_windows(passages, window), "doc_id", "left")
+        return suspects.join(_owned_windows(passages, window), "doc_id", "left").drop("doc_id")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            inputs = zip(utf8(rows["text"]), rows["suspects"], rows["owned"])
+    def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        kept = []
+        for rows in text_slices(texts.to_batches()):
+            own = marks.take(pc.index_in(rows["slot"], marks["slot"]))
+            inputs = zip(utf8(rows["text"]), own["suspects"], own["owned"])
             columns = zip(*(_without_lost_windows(*row, window) for row in inputs))
-            yield pa.record_batch([rows["doc_id"], *map(list, columns)], _RESULT)
+            kept.append(pa.record_batch([rows["doc_id"], *map(list, columns)], _RESULT))
+        return pa.Table.from_batches(kept, _RESULT)
 
-    marked = texts.join(settle_alone(docs.sparkSession, find_owners), "doc_id", "left")
-    result = marked.mapInArrow(cut, from_arrow_schema(_RESULT))
+    marks = settle_alone(docs.sparkSession, find_owners).groupBy("part")
+    result = parts.groupBy("part").cogroup(marks).applyInArrow(cut, from_arrow_schema(_RESULT))
     return result.withColumn("text", F.col("text").cast("string"))
 
 
-def _first_passages(marked: DataFrame, window: int) -> DataFrame:
-    """Each distinct run of suspected windows, as a `passage`, with the first `doc_id` that has it.
+def stored_in_parts(docs: DataFrame, part_bytes: int) -> DataFrame:
+    """`doc_id`, `text`, its `size`, and a `part` of about `part_bytes` with a `slot` in it."""
 
-    Copies are folded here, while a word still stands once and not once for each of its windows.
-    """
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_part, n_rows, n_bytes = TaskContext.get().partitionId() << 32, 0, 0
+        for batch in batches:
+            bounds = n_bytes + bounds_of(batch["size"].to_numpy())
+            parted = batch.append_column("part", pa.array(first_part + bounds[:-1] // part_bytes))
+            yield parted.append_column("slot", pa.array(n_rows + np.arange(len(batch))))
+            n_rows, n_bytes = n_rows + len(batch), bounds[-1]
+
+    # A row takes room even if it has no text.
+    size = "32 + nvl(octet_length(text), 0) AS size"
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text", size)
+    schema = "doc_id long, text string, size int, part long, slot long"
+    return settle(texts.mapInArrow(number, schema), bucket_by=["part"])
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            doc_ids, found = [], []
-            for doc_id, text, suspects in zip(
-                rows["doc_id"].to_pylist(), utf8(rows["text"]), rows["suspects"]
-            ):
-                words = text.split()
-                starts = suspect_positions(suspects, len(words) - window + 1)
-                for start, end in _covered(starts, window, max_step=1):
-                    doc_ids.append(doc_id)
-                    found.append(b" ".join(words[start:end]))
-            yield pa.record_batch([doc_ids, found], _PASSAGES)
 
-    found = marked.mapInArrow(passages, from_arrow_schema(_PASSAGES))
-    return found.groupBy("passage").agg(F.min("doc_id").alias("doc_id"))
+def suspected_runs(
+    parts: DataFrame, window: int, depth: int, counters_per_window: float, fan_in: int
+) -> DataFrame:
+    """Each run of windows whose estimated count is 2 or more, with the `passage` that it covers.
+
+    The sketch has `depth` rows of at least `counters_per_window` cells for each window. With 2 and
+    16, at most one unique window in 250 is suspected as well.
+    """
+    n_parts, n_bytes = parts.selectExpr("count(DISTINCT part)", "nvl(sum(size), 1)").first()
+    width_bits = max(1, int(counters_per_window * n_bytes / _BYTES_PER_WORD).bit_length())
+    n_nodes = max(2 * n_parts, shuffle_partitions(parts.sparkSession))
+    sketch = Sketch(depth, width_bits, n_nodes, fan_in)
+
+    def count_windows(part: tuple, texts: pa.Table) -> pa.Table:
+        hashes = np.concatenate([windows.hashes for _, windows in _windows_of(texts, window)])
+        return sketch.pieces(sketch.counters(hashes), (part[0].as_py(), 0), n_parts)
+
+    def estimate(texts: pa.Table, replies: pa.Table) -> pa.Table:
+        slices = list(_windows_of(texts, window))
+        counters = sketch.counters(np.concatenate([windows.hashes for _, windows in slices]))
+        at_two = cells_at_two(counters, replies)
+        found = (_as_runs(rows, x, sketch.may_repeat(x.hashes, at_two)) for rows, x in slices)
+        return pa.Table.from_batches(found, _RUNS)
+
+    by_part = parts.groupBy("part")
+    pieces = by_part.applyInArrow(count_windows, from_arrow_schema(PIECES))
+    replies = settle(sketch.replies(pieces, n_parts)).groupBy("sender")
+    return by_part.cogroup(replies).applyInArrow(estimate, from_arrow_schema(_RUNS))
+
+
+def _windows_of(texts: pa.Table, window: int) -> Iterator[tuple[pa.RecordBatch, Windows]]:
+    """A part's rows, some at a time, with their windows. A row without an id has none."""
+    for rows in text_slices(texts.to_batches()):
+        identified = rows.filter(rows["doc_id"].is_valid())
+        yield identified, Windows(identified["text"], window)
+
+
+def _as_runs(rows: pa.RecordBatch, windows: Windows, suspects: np.ndarray) -> pa.RecordBatch:
+    starts = windows.starts()[suspects]
+    holders = np.searchsorted(windows.bounds, starts, side="right") - 1
+    firsts = run_starts(holders, starts - np.arange(len(starts)))
+    starts, holders = starts[firsts], holders[firsts]
+    n_windows = np.diff(firsts, append=len(suspects))
+    n_words = n_windows + windows.size - 1
+    covered = windows.words.take(ranges(starts, n_words))
+    passages = pa.ListArray.from_arrays(bounds_of(n_words).astype(np.int32), covered)
+    named = (rows[name].take(holders) for name in ("part", "slot", "doc_id"))
+    placed = starts - windows.bounds[holders], n_windows
+    return pa.record_batch([*named, *placed, pc.binary_join(passages, b" ")], _RUNS)
 
 
 def _owned_windows(passages: DataFrame, window: int) -> DataFrame:
@@ -113,12 +179,13 @@ def _without_lost_windows(
 ) -> tuple[int, int, list[tuple[int, int]], bytes]:
     """One text's numbers of words and of removed words, its removed spans and what is left."""
     words = text.split()
-    lost = suspect_positions(suspects, len(words) - window + 1)
+    runs = suspects.values.to_numpy() if suspects.is_valid else np.zeros(0, np.int64)
+    lost = ranges(runs[::2], runs[1::2])
     if owned.is_valid:
         own = set(owned.values.to_numpy().view(np.uint64).tolist())
         wordings = (b" ".join(words[start : start + window]) for start in lost.tolist())
         lost = lost.compress([xxh64_intdigest(w, _SPARK_SEED) not in own for w in wordings])
-    spans = _covered(lost, window, max_step=window)
+    spans = _covered(lost, window)
     kept, resume = [], 0
     for start, end in spans:
         kept += words[resume:start]
@@ -127,10 +194,10 @@ def _without_lost_windows(
     return len(words), len(words) - len(kept), spans, b" ".join(kept)
 
 
-def _covered(starts: np.ndarray, window: int, max_step: int) -> list[tuple[int, int]]:
-    """The spans of words under the windows; a span ends where starts are over `max_step` apart."""
+def _covered(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
+    """The spans of words under the windows."""
     if not len(starts):
         return []
-    apart = starts[1:] - starts[:-1] > max_step
+    apart = starts[1:] - starts[:-1] > window
     firsts, lasts = starts[np.append(True, apart)], starts[np.append(apart, True)]
     return list(zip(firsts.tolist(), (lasts + window).tolist()))

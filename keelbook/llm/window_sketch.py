@@ -1,151 +1,159 @@
 """A count-min sketch of word windows, which tells where a window may occur more than once.
 
-A sketch that is of any use has several counters per window, so that of a large corpus fits no
-machine. It is therefore cut into shards by the windows' hashes, and is never broadcast. Each
-partition counts its own windows and sends every shard its part of those counts in sparse form. A
-shard adds the parts up into its counters and answers for the windows that they came from.
+Each part of the corpus counts its own windows into the sketch's cells. Counters stop at 2, and only
+those above zero are kept, as a sorted array. A useful sketch has many cells per window, so the sum
+of all parts fits no machine and is never broadcast. It is added up by ranges of cells instead, and
+each part gets back one bit for each of its own counters: whether that cell has reached 2 in all.
 Collisions can only raise an estimate, so no repeated window is missed.
 
-A window costs about six bytes of shuffle here, against some seventy as text.
+No id, position or word is moved, and a counter costs under two bytes. A node adds up at most
+`fan_in` senders. With more parts than that, the sums go up a tree and the bits come down it again,
+so neither a node's memory nor the size of a shuffled row depends on the size of the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from keelbook.llm.batches import bounds_of, ranges, run_starts, text_slices, utf8
-from keelbook.llm.steps import shuffle_partitions
+from keelbook.llm.batches import AT_WHITE_SPACE, ranges, rough_hashes, run_starts, split_words
+from keelbook.llm.steps import settle
 
-_TEXT_BYTES_PER_SHARD = 4 << 20
-_TEXT_BYTES_PER_PART = 4 << 20
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# `count` stops at 2. It is 0 for the further occurrences of a window that its part has counted.
-_ENTRY = np.dtype([("key", "<u4"), ("count", "u1"), ("doc_id", "<i8"), ("position", "<u4")])
+# Who sends: a part, with range 0, or a node. `cell_range` is the range of the cells that are sent.
+_ADDRESS = dict.fromkeys(("sender", "sender_range", "cell_range"), pa.int64())
+PIECES = pa.schema({**_ADDRESS, "n_counters": pa.int64(), "counters": pa.binary()})
+_REPLIES = pa.schema({**_ADDRESS, "n_counters": pa.int64(), "reached_two": pa.binary()})
 
 
-def suspected_repeats(
-    docs: DataFrame, window: int, *, depth: int = 4, counters_per_window: float = 4.0
-) -> DataFrame:
-    """`doc_id` and its `suspects`: where windows start whose estimated count is 2 or more.
+class Windows:
+    """The `words` of some texts, the texts' `bounds` among them, and the hash of each window."""
 
-    `docs` has a long `doc_id`, never null, and `text`. `suspect_positions` reads the suspects. The
-    sketch has `depth` rows of `counters_per_window` counters for each window; with the defaults
-    about one unique window in four hundred is suspected as well.
-    """
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_tasks = shuffle_partitions(docs.sparkSession)
-    n_shards = n_tasks * (n_bytes // (n_tasks * _TEXT_BYTES_PER_SHARD) + 1)
-
-    def sketch_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, _TEXT_BYTES_PER_PART):
-            yield _sparse_sketch(rows, window, n_shards)
-
-    def merge_and_estimate(parts: pa.Table) -> pa.Table:
-        entries = np.concatenate([_unpack(part) for part in parts["entries"].to_pylist()])
-        repeated = entries["count"] == 0
-        counted = np.flatnonzero(~repeated)
-        width = max(1, int(counters_per_window * len(counted)))
-        estimates = _count_min(entries["key"][counted], entries["count"][counted], depth, width)
-        repeated[counted] = estimates >= 2
-        return _as_masks(entries["doc_id"][repeated], entries["position"][repeated])
-
-    return (
-        # In a fixed order, a task that is run again deals each window to the same shard.
-        docs.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(sketch_parts, "shard int, entries binary")
-        .repartitionById(n_tasks, "shard")
-        .groupBy("shard")
-        .applyInArrow(merge_and_estimate, "doc_id long, block int, mask long")
-        .groupBy("doc_id", "block")
-        .agg(F.bit_or("mask").alias("mask"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.array("block", "mask")).alias("suspects"))
-        .withColumn("suspects", F.flatten(F.sort_array("suspects")))
-    )
-
-
-def suspect_positions(suspects: pa.ListScalar, n_windows: int) -> np.ndarray:
-    """The rising positions under `n_windows` in one value of `suspects`; none if it is null."""
-    if not suspects.is_valid:
-        return np.zeros(0, np.int64)
-    blocks, masks = suspects.values.to_numpy().reshape(-1, 2).T
-    bits = np.flatnonzero(np.unpackbits(masks.astype("<i8").view(np.uint8), bitorder="little"))
-    positions = blocks[bits >> 6] * 64 + (bits & 63)
-    return positions[positions < n_windows]
-
-
-def _window_hashes(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every window of the texts, in order, and the number of windows in each text."""
-    hashed = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in utf8(texts)]
-    n_words = np.array([len(words) for words in hashed])
-    words = np.concatenate([*hashed, np.zeros(window, np.uint64)])
-    rolling = np.zeros(n_words.sum(), np.uint64)
-    for offset in range(window):
-        rolling += words[offset : offset + len(rolling)]
-        rolling *= _HASH_MULTIPLIER
-    n_windows = np.maximum(n_words - window + 1, 0)
-    return rolling[ranges(bounds_of(n_words)[:-1], n_windows)], n_windows
-
-
-def _sparse_sketch(rows: pa.RecordBatch, window: int, n_shards: int) -> pa.RecordBatch:
-    """The window counts of some documents, as one packed row per shard.
-
-    Only one occurrence of a window goes to the shard of its hash. The others are known to repeat
-    and are dealt out by document, so that a window found everywhere burdens no shard.
+    def __init__(self, texts: pa.Array, size: int):
+        self.size = size
+        self.words, self.bounds = split_words(texts, AT_WHITE_SPACE)
+        hashed = np.append(rough_hashes(self.words), np.zeros(size, np.uint64))
+        rolling = np.zeros(len(self.words), np.uint64)
+        for offset in range(size):
+            rolling += hashed[offset : offset + len(rolling)]
+            rolling *= _HASH_MULTIPLIER
+        self.hashes = rolling[self.starts()]
+
+    def starts(self) -> np.ndarray:
+        """The first word of each window."""
+        return ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - self.size + 1, 0))
+
+
+@dataclass(frozen=True)
+class Sketch:
+    """`depth` rows of `2 ** width_bits` cells, and how the sum of many sketches is laid out.
+
+    A counter is stored as twice its cell, plus 1 if it has reached 2.
     """
-    hashes, n_windows = _window_hashes(rows["text"], window)
-    by_hash = np.argsort(hashes)
-    firsts = run_starts(hashes[by_hash])
-    counts = np.zeros(len(hashes), np.uint8)
-    counts[by_hash[firsts]] = np.minimum(np.diff(firsts, append=len(hashes)), 2)
-
-    doc_ids = np.repeat(rows["doc_id"].to_numpy(), n_windows)
-    positions = ranges(np.zeros_like(n_windows), n_windows)
-    by_place = (doc_ids + (np.arange(len(hashes)) >> 10)).view(np.uint64) * _HASH_MULTIPLIER
-    shards = (np.where(counts, hashes, by_place) >> np.uint64(32)).astype(np.int64) % n_shards
-
-    dealt = np.sort(shards << 32 | np.arange(len(hashes)))
-    shards, order = (dealt >> 32).astype(np.int32), dealt & 0xFFFFFFFF
-    entries = np.empty(len(order), _ENTRY)
-    for name, values in zip(_ENTRY.names, (hashes * (counts > 0), counts, doc_ids, positions)):
-        entries[name] = values[order]
-    cuts = run_starts(shards)
-    parts = [_pack(entries[start:end]) for start, end in pairwise([*cuts, len(entries)])]
-    return pa.record_batch({"shard": shards[cuts], "entries": pa.array(parts, pa.binary())})
-
-
-def _pack(entries: np.ndarray) -> bytes:
-    """Like bytes of all entries side by side, where the shuffle's compression finds their runs."""
-    return entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(_ENTRY.itemsize, -1).T.ravel().view(_ENTRY)
-
-
-def _count_min(keys: np.ndarray, counts: np.ndarray, depth: int, width: int) -> np.ndarray:
-    """Add the counts to each row of counters in turn, and give every key its least counter."""
-    estimates = np.full(len(keys), np.iinfo(np.uint32).max, np.uint32)
-    mixed, counts = keys.astype(np.uint64), counts.astype(np.uint32)
-    for _ in range(depth):
-        mixed ^= mixed >> np.uint64(29)
-        mixed *= _HASH_MULTIPLIER
-        cells = ((mixed >> np.uint64(32)) * np.uint64(width) >> np.uint64(32)).view(np.int64)
-        counters = np.zeros(width, np.uint32)
-        np.add.at(counters, cells, counts)
-        np.minimum(estimates, counters[cells], out=estimates)
-    return estimates
-
-
-def _as_masks(doc_ids: np.ndarray, positions: np.ndarray) -> pa.Table:
-    """Positions as bits, in one `mask` for each `block` of 64 positions in a document."""
-    blocks = (positions >> 6).astype(np.int32)
-    firsts = run_starts(doc_ids, blocks)
-    masks = np.bitwise_or.reduceat(1 << (positions & 63).astype(np.int64), firsts)
-    return pa.table({"doc_id": doc_ids[firsts], "block": blocks[firsts], "mask": masks})
+
+    depth: int
+    width_bits: int
+    n_nodes: int = 1
+    fan_in: int = 1024
+
+    def counters(self, hashes: np.ndarray) -> np.ndarray:
+        """The sketch of the windows with these hashes."""
+        return added(self._cells(hashes, row) << 1 for row in range(self.depth))
+
+    def may_repeat(self, hashes: np.ndarray, cells_at_two: np.ndarray) -> np.ndarray:
+        """The indexes of the windows whose least counter is 2, given the sorted cells that are."""
+        suspects, listed = np.arange(len(hashes)), np.append(cells_at_two, self._n_cells)
+        for row in range(self.depth):
+            cells = self._cells(hashes[suspects], row)
+            suspects = suspects[listed[np.searchsorted(listed, cells)] == cells]
+        return suspects
+
+    def pieces(self, counters: np.ndarray, sender: tuple[int, int], n_senders: int) -> pa.Table:
+        """The counters of one of `n_senders`, cut into a row of `PIECES` for each range."""
+        n_ranges = -(-self.n_nodes // self._n_teams(n_senders))
+        cell_ranges = (counters >> 1) // -(-self._n_cells // n_ranges)
+        cuts = pairwise([*run_starts(cell_ranges), len(counters)])
+        rows = [(*sender, cell_ranges[a], b - a, _packed(counters[a:b])) for a, b in cuts]
+        return pa.Table.from_pylist([dict(zip(PIECES.names, row)) for row in rows], PIECES)
+
+    def replies(self, pieces: DataFrame, n_senders: int) -> DataFrame:
+        """Add up the `pieces` of all senders, and answer each; `cells_at_two` reads the answers."""
+        n_teams = self._n_teams(n_senders)
+        if n_teams == 1:
+
+            def answer(received: pa.Table) -> pa.Table:
+                sent = _unpacked(received)
+                total = added(sent)
+                return _answers(received, sent, total[total & 1 == 1] >> 1)
+
+            return pieces.groupBy("cell_range").applyInArrow(answer, from_arrow_schema(_REPLIES))
+
+        def send_up(node: tuple, received: pa.Table) -> pa.Table:
+            return self.pieces(added(_unpacked(received)), [n.as_py() for n in node], n_teams)
+
+        def pass_down(received: pa.Table, replies: pa.Table) -> pa.Table:
+            sent = _unpacked(received)
+            return _answers(received, sent, cells_at_two(added(sent), replies))
+
+        teamed = settle(pieces.withColumn("team", F.pmod(F.xxhash64("sender"), F.lit(n_teams))))
+        nodes = teamed.groupBy("team", "cell_range")
+        upper = settle(self.replies(nodes.applyInArrow(send_up, pieces.schema), n_teams))
+        return nodes.cogroup(upper.groupBy("sender", "sender_range")).applyInArrow(
+            pass_down, from_arrow_schema(_REPLIES)
+        )
+
+    @property
+    def _n_cells(self) -> int:
+        return self.depth << self.width_bits
+
+    def _n_teams(self, n_senders: int) -> int:
+        return max(1, -(-n_senders // self.fan_in))
+
+    def _cells(self, hashes: np.ndarray, row: int) -> np.ndarray:
+        mixed = hashes
+        for _ in range(row + 1):
+            mixed = (mixed ^ mixed >> np.uint64(29)) * _HASH_MULTIPLIER
+        return (mixed >> np.uint64(64 - self.width_bits)).view(np.int64) | row << self.width_bits
+
+
+def added(sketches: Iterable[np.ndarray]) -> np.ndarray:
+    """The sum of some sketches, which is the sketch of all their windows."""
+    counters = np.concatenate([*sketches])
+    counters.sort()
+    is_last = np.ones(len(counters), bool)
+    is_last[:-1] = counters[1:] ^ counters[:-1] > 1
+    counters[1:] |= ~is_last[:-1]
+    return counters[is_last]
+
+
+def cells_at_two(counters: np.ndarray, replies: pa.Table) -> np.ndarray:
+    """Of one sender's counters, the cells that have reached 2 in the sum of all."""
+    rows = replies.sort_by("cell_range").to_pylist()
+    bits = (np.frombuffer(row["reached_two"], np.uint8) for row in rows)
+    flags = (np.unpackbits(some, count=row["n_counters"]) for some, row in zip(bits, rows))
+    return counters[np.concatenate([np.zeros(0, np.uint8), *flags]).view(bool)] >> 1
+
+
+def _answers(received: pa.Table, sent: list[np.ndarray], at_two: np.ndarray) -> pa.Table:
+    listed = np.append(at_two, np.iinfo(np.int64).max)
+    flags = (listed[np.searchsorted(listed, counters >> 1)] == counters >> 1 for counters in sent)
+    packed = pa.array([np.packbits(some).tobytes() for some in flags], pa.binary())
+    return received.select(_REPLIES.names[:-1]).append_column("reached_two", packed)
+
+
+def _packed(counters: np.ndarray) -> bytes:
+    """The gaps between the counters, with their like bytes side by side so that they compress."""
+    gaps = np.diff(counters, prepend=0).astype("<i8", copy=False)
+    return pa.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(pieces: pa.Table) -> list[np.ndarray]:
+    sized = zip(pieces["counters"].to_pylist(), pieces["n_counters"].to_pylist())
+    planes = (np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8) for data, n in sized)
+    return [some.reshape(8, -1).T.ravel().view("<i8").cumsum() for some in planes]

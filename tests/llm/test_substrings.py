@@ -2,13 +2,16 @@
 
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from keelbook.llm import jobs, statements
-from keelbook.llm.substrings import remove_repeated_windows
-from keelbook.llm.window_sketch import suspect_positions, suspected_repeats
+from keelbook.llm.substrings import remove_repeated_windows, stored_in_parts, suspected_runs
+from keelbook.llm.window_sketch import Sketch, added
 from tests.llm.by_definition import without_repeats
-from tests.llm.corpora import ODD_TEXTS, assert_matches_statement, documents, prose
+from tests.llm.corpora import ODD_TEXTS, assert_matches_statement, documents, plan_of, prose
 from tests.support import assert_same_rows, rows_of
 
 
@@ -23,7 +26,9 @@ def tangled_rows():
     return [*rows, *rows[:5], *enumerate(ODD_TEXTS * 2, 300)]
 
 
-@pytest.mark.parametrize("sketch", [{}, {"depth": 1, "counters_per_window": 0.5}])
+@pytest.mark.parametrize(
+    "sketch", [{}, {"depth": 1, "counters_per_window": 0.5}, {"part_bytes": 2000, "fan_in": 3}]
+)
 def test_the_result_is_that_of_brute_force(spark, sketch):
     result = remove_repeated_windows(documents(spark, tangled_rows()), window=4, **sketch)
     found = rows_of(result, "doc_id", "n_words", "n_removed", "text")
@@ -40,14 +45,26 @@ def test_the_first_document_keeps_even_its_own_repeats(spark):
     ]
 
 
-def test_the_sketch_suspects_every_repeat_and_few_other_windows(spark):
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 60), max_size=20), min_size=1), st.integers(1, 3))
+def test_merged_sketches_equal_that_of_the_whole_and_never_undercount(parts, depth):
+    sketch, windows = Sketch(depth, width_bits=5), sum(parts, [])
+    hashes = np.array(windows, np.uint64)
+    merged = added(sketch.counters(np.array(part, np.uint64)) for part in parts)
+    assert np.array_equal(merged, sketch.counters(hashes))
+    repeated = {n for n, window in enumerate(windows) if windows.count(window) > 1}
+    assert repeated <= set(sketch.may_repeat(hashes, merged[merged % 2 == 1] // 2))
+
+
+@pytest.mark.parametrize("fan_in", [4, 1024])
+def test_the_sketch_suspects_every_repeat_and_few_other_windows(spark, fan_in):
     unique = [(n, " ".join(f"w{n}.{m}" for m in range(204))) for n in range(100)]
-    docs = documents(spark, [*unique, (100, unique[0][1])]).select("doc_id", "text")
-    found = suspected_repeats(docs, window=5).toArrow()
-    sizes = [len(suspect_positions(suspects, 200)) for suspects in found["suspects"]]
-    n_suspects = dict(zip(found["doc_id"].to_pylist(), sizes))
+    parts = stored_in_parts(documents(spark, [*unique, (100, unique[0][1])]), part_bytes=15_000)
+    runs = suspected_runs(parts, window=5, depth=2, counters_per_window=16, fan_in=fan_in)
+    n_suspects = dict(rows_of(runs.groupBy("doc_id").sum("n_windows")))
     assert n_suspects.pop(0) == n_suspects.pop(100) == 200
     assert sum(n_suspects.values()) < 0.01 * 99 * 200
+    assert plan_of(runs).count("Exchange") == plan_of(runs).count("hashpartitioning(sender") == 1
 
 
 def test_tables_without_rows_or_without_windows(spark):
