@@ -151,7 +151,9 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFra
         return F.struct(span["role"].alias("role"), content.alias("content"))
 
     described = _with_symbols(transcripts.select(F.struct("*").alias("row"), "text"))
-    decoded = described.select("row", "lines", viterbi("symbols").alias("spans"))
+    # Keeps Spark from repeating all that comes before inside a filter on the turns.
+    spans = viterbi.asNondeterministic()("symbols")
+    decoded = described.select("row", "lines", spans.alias("spans"))
     row = F.col("row").withField("turns", F.transform("spans", as_turn))
     return decoded.select(row.alias("row")).select("row.*")
 
@@ -200,12 +202,17 @@ def _transitions(counts: DataFrame, number_of: dict[tuple[str, bool], int]) -> n
 
 
 def _emissions(counts: DataFrame, roles: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols seen, and the chance of each among the values of its feature, by state."""
+    """The symbols seen, and the chance of each among the values of its feature, by state.
+
+    Lines that continue a turn are pooled over the roles. They say little about who speaks, and
+    would otherwise outvote the marker by their number.
+    """
     state = 2 * F.array_position(F.lit(roles), F.col("state.role")) - F.expr("1 + int(state.opens)")
     table = counts.groupBy("symbol", state.alias("state")).agg(F.sum("count").alias("n")).toArrow()
     symbols, rows = np.unique(table["symbol"].to_numpy(), return_inverse=True)
     seen = np.full((len(symbols), 2 * len(roles)), _EMISSION_SMOOTHING)
     seen[rows, table["state"].to_numpy()] += table["n"].to_numpy()
+    seen[:, 1::2] = seen[:, 1::2].sum(axis=1, keepdims=True)
     features = symbols % len(_LINE_FEATURES)
     for feature in range(len(_LINE_FEATURES)):
         seen[features == feature] /= seen[features == feature].sum(axis=0)
