@@ -2,13 +2,15 @@
 
 import re
 from collections import Counter
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from keelbook.llm import jobs, mixing
 from tests.llm.by_definition import words_of
-from tests.llm.corpora import ODD_TEXTS, documents, sample_rows
+from tests.llm.corpora import ODD_TEXTS, documents, sample_rows, write_table
 from tests.support import assert_same_rows, rows_of
 
 SOURCED = "doc_id long, text string, source string"
@@ -69,6 +71,31 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     assert rows_of(mixing.mix(docs, jobs.weighted_rates(docs, mixing.word_count("text")))) == []
 
 
+def test_the_job_has_the_targets_and_draws_of_a_plain_computation(spark, tmp_path):
+    def spark_hash(*values):
+        return reduce(lambda seed, value: xxh64_intdigest(value, seed), values, 42)
+
+    sources = ["big"] * 12 + ["a", "a", "a", "b", "b", None, "c"]
+    rows = [(n, "w " * (n % 11), sources[n % len(sources)]) for n in range(400)]
+    sizes = Counter(source for _, text, source in rows for _ in text.split())
+    weights, targets = {"a": 1, "b": 2, "big": 3, "c": 1, None: 2}, {}
+    while weights:
+        unit = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        full = {s: 3.0 * sizes[s] for s, weight in weights.items() if weight * unit > 3 * sizes[s]}
+        targets |= full or {source: weight * unit for source, weight in weights.items()}
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+
+    expected = []
+    for n, text, source in rows:
+        identity = spark_hash(n.to_bytes(8, "little"), text.encode())
+        draw = (spark_hash(identity.to_bytes(8, "little"), bytes(4)) >> 11) / 2**53
+        whole, fraction = divmod(targets[source] / sizes[source], 1)
+        taken = n % 11 * int(whole + (draw < fraction))
+        expected.append((n, n % 11, sizes[source], targets[source], taken, source))
+    data_dir = write_table(spark, tmp_path, "documents", rows, SOURCED)
+    assert_same_rows(rows_of(jobs.source_mix(spark, data_dir)), expected)
+
+
 def test_the_job_comes_near_each_target_without_python(spark, sample_dir, capsys):
     result = jobs.source_mix(spark, sample_dir)
     result.explain()
