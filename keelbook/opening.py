@@ -1,6 +1,6 @@
 """Opening the registry from any folder that holds it, so that questions see what jobs wrote."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache, partial
 from string import Formatter
 
@@ -28,16 +28,27 @@ def open_registry(spark: SparkSession, folder: str) -> Registry:
     if EXTRACTS_DIR in store.notes:
         return Ledger(Registry.read(spark, store.notes[EXTRACTS_DIR]), store).current()
     if MODEL_NAME in store.notes:
-        return Registry(spark, _from_model(store))
+        return Registry(spark, _from_model(store, {}))
     return Registry.read(spark, folder)
 
 
 def model_tables(spark: SparkSession, folder: str) -> Callable[[str], DataFrame]:
     """Opens a rebuilt model's own tables by name, all from the latest rebuild in its folder."""
+    return cache(partial(_loaded, _model_home(spark, folder)))
+
+
+def model_extracts(
+    spark: SparkSession, folder: str, conversions: Mapping[str, str]
+) -> Callable[[str], DataFrame]:
+    """Opens a rebuilt model's records as extracts; `conversions` replace the SQL for some."""
+    return _from_model(_model_home(spark, folder), conversions)
+
+
+def _model_home(spark: SparkSession, folder: str) -> Store:
     home = Store(spark, folder)
     if MODEL_NAME not in home.notes:
         raise FileNotFoundError(f"{folder} holds no rebuilt model")
-    return cache(partial(_loaded, home))
+    return home
 
 
 def _loaded(home: Store, table: str) -> DataFrame:
@@ -45,12 +56,12 @@ def _loaded(home: Store, table: str) -> DataFrame:
     return reader.parquet(f"{home.root}/{home.notes[LOAD_DIR]}/{table}/verdict=loaded")
 
 
-def _from_model(home: Store) -> Callable[[str], DataFrame]:
+def _from_model(home: Store, conversions: Mapping[str, str]) -> Callable[[str], DataFrame]:
     """Opens each extract as the model's tables give it back."""
-    spark, notes = home.spark, home.notes
+    spark, statements = home.spark, {**_MODELS[home.notes[MODEL_NAME]].as_extracts, **conversions}
 
     def open_table(name: str) -> DataFrame:
-        sql = _MODELS[notes[MODEL_NAME]].as_extracts.get(name, "SELECT 1 WHERE false")
+        sql = statements.get(name, "SELECT 1 WHERE false")
         used = {table for _, table, _, _ in Formatter().parse(sql) if table}
         rows = spark.sql(sql, **{table: _loaded(home, table) for table in used})
         return rows.selectExpr(

@@ -14,6 +14,7 @@ from tests.planting import (
     request,
     trip,
 )
+from tests.small_club import SAILORS
 
 B1 = "2025-06-01||2025-06-05||Portugal||b1"
 NAMES = "firstname string, surname string"
@@ -32,6 +33,21 @@ CASES = {
             ("Portugal", "Spain", "b4", date(2025, 9, 1)),
         ],
     ),
+    "eligible_skippers": Case(
+        {"crew": [member(1, 5, "s1"), member(1, 5, "s1"), member(1, 5, "x"), member(8, 9, "s2")]},
+        f"{RESERVATION}, sailor string, {NAMES}, row_no bigint",
+        [
+            (*key(boat), sailor, *SAILORS[sailor][:2], row_no)
+            for boat, in_name_order in {
+                "b1": ("s3", "s1", "s4"),
+                "b2": ("s2", "s1"),
+                "b3": ("s5", "s6"),
+                "b4": ("s2", "s1"),
+                "b5": ("s4", "s6"),
+            }.items()
+            for row_no, sailor in enumerate(in_name_order, 1)
+        ],
+    ),
     "country_traffic_totals": Case(
         {"trips": [trip(5, 4, 5, country="Spain", cni="b3")] * 2},
         "level string, country_name_origin string, country_name_dest string, "

@@ -1,5 +1,7 @@
 """Each workflow reports what plain SQL finds in tables that were changed one request at a time."""
 
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -32,6 +34,15 @@ LISTING_COLUMNS = (
     "sailor_type string, boat_name string, takeoff date, arrival date, insurance string, "
     "from_name string, from_country string, to_name string, to_country string"
 )
+READ_THE_VIEW = """
+import sys
+from keelbook.session import build_session
+from keelbook.sources.views import attach_store
+
+spark = build_session("local[2]")
+attach_store(spark, sys.argv[1])
+print(*sorted(row.cni_boat for row in spark.table("trip_info").collect()))
+"""
 
 
 def changed_one_by_one(data_dir: str, folder: Path, applied=tuple(JOBS.values())) -> str:
@@ -180,6 +191,27 @@ def test_a_stored_view_replaces_an_earlier_one_and_follows_later_jobs(spark, clu
     attach_store(reader, store_dir)
     boats = reader.sql("SELECT cni_boat FROM trip_info ORDER BY 1")
     assert rows_of(boats) == [("b2",), ("b3",), ("b4",)]
+    another_process = [sys.executable, "-c", READ_THE_VIEW, store_dir]
+    printed = subprocess.check_output(another_process, cwd=Path(__file__).parents[1], text=True)
+    assert printed.splitlines()[-1] == "b2 b3 b4"
+
+
+def test_a_migration_converts_only_loaded_rows_and_keeps_what_cannot_move(spark, tmp_path):
+    tables = club_with({})
+    first, second = tables["trips"][:2]
+    # The id-keyed model refuses this reversed twin, so it cannot clash with the first trip.
+    tables["trips"].append(first | {"trip_id": 99, "arrival": june(1).replace(month=5)})
+    for member in tables["crew"]:
+        member["is_responsible"] &= member["cni"] != second["cni"]
+    data_dir = write_tables(tmp_path, tables)
+    counts = rows_of(jobs.migrate_between_models(spark, data_dir, namespace_prefix="moved_"))
+    assert ("trip", 3, 1) in counts and spark.table("moved_id_key_model.trip").count() == 4
+    refused = spark.table("moved_natural_key_model.refused_rows")
+    assert set(rows_of(refused, "table_name", "reason")) == {
+        ("reservation", "missing_value"),
+        ("authorised", "reservation_not_loaded"),
+        ("trip", "reservation_not_loaded"),
+    }
 
 
 def test_folders_without_a_store_or_models_are_refused(spark, tmp_path):
