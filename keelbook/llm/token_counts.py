@@ -5,30 +5,38 @@ one. Where the next byte has no edge, greedy matching would emit some pieces and
 rest. Each node knows the outcome in advance: how many pieces that pops, and, as its failure link,
 the node that the rest leads to. So no byte is read twice. This is LinMaxMatch (Song et al., "Fast
 WordPiece Tokenization", 2021) with counts in place of lists of pieces.
+
+The automaton is a few flat arrays, and all distinct words of some megabytes of text step through it
+side by side.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import string
 from collections import deque
-from collections.abc import Callable, Iterable
-from functools import cached_property, lru_cache
+from collections.abc import Iterable
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from keelbook.llm.batches import share, utf8
+from keelbook.llm.batches import (
+    AT_WHITE_SPACE,
+    bounds_of,
+    flat_bytes,
+    share,
+    split_words,
+    text_slices,
+)
 
 _FIRST_ROOT, _LATER_ROOT, _NO_LINK = 0, 1, -1
-_PUNCTUATION = re.escape(string.punctuation)
-_WORD_OR_MARK = re.compile(f"[^{_PUNCTUATION}]+|[{_PUNCTUATION}]".encode())
-_MEMO_WORDS = 1 << 19
-_LONGEST_MEMO_WORD = 64
-# One integer sums both the tokens, in its low bits, and the unknown words.
-_UNKNOWN = 1 << 40
+_IS_PUNCTUATION = np.array([chr(byte) in string.punctuation for byte in range(256)])
+_SLICE_BYTES = 8 << 20
+# Below this many words, a step of all together costs more than walking each alone.
+_FEWEST_TOGETHER = 48
 
 _COUNTS = pa.struct({"n_words": pa.int64(), "n_tokens": pa.int64(), "n_unknown": pa.int64()})
 
@@ -49,11 +57,8 @@ class PieceAutomaton:
                     node = children[node][byte]
                 ends_piece.add(node)
 
-        self._edges = {
-            node << 8 | byte: child
-            for node, below in enumerate(children)
-            for byte, child in below.items()
-        }
+        edges = [(n << 8 | byte, to) for n, out in enumerate(children) for byte, to in out.items()]
+        self._edges = np.array(edges, np.int64).reshape(-1, 2)
         self._links, self._pops = [_NO_LINK] * len(children), [0] * len(children)
         waiting = deque((_FIRST_ROOT, _LATER_ROOT))
         while waiting:
@@ -93,10 +98,10 @@ class PieceAutomaton:
 
     def n_pieces(self, word: bytes) -> int | None:
         """How many pieces greedy longest matching cuts a word into; None if it gets stuck."""
-        edges, links, pops = self._edges, self._links, self._pops
+        rows, children, links, pops = map(memoryview, self._tables)
         node, n_popped = _FIRST_ROOT, 0
         for byte in word:
-            while (child := edges.get(node << 8 | byte)) is None:
+            while not (child := children[rows[node << 4 | byte >> 4] | byte & 15]):
                 node, n_popped = links[node], n_popped + pops[node]
                 if node == _NO_LINK:
                     return None
@@ -105,19 +110,54 @@ class PieceAutomaton:
             node, n_popped = links[node], n_popped + pops[node]
         return None if node == _NO_LINK else n_popped
 
-    def count(self, text: bytes) -> tuple[int, int, int]:
-        """A text's numbers of words, of tokens and of unknown tokens."""
-        words = text.split()
-        has_long_word = max(map(len, words), default=0) > _LONGEST_MEMO_WORD
-        total = sum(map(self._tally if has_long_word else self._memoised_tally, words))
-        return len(words), total % _UNKNOWN, total // _UNKNOWN
-
-    def _tally(self, word: bytes) -> int:
-        return sum(self.n_pieces(part) or _UNKNOWN + 1 for part in _WORD_OR_MARK.findall(word))
+    def n_pieces_of_all(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """`n_pieces` of the bytes between each two bounds, with 0 for None."""
+        rows, children, links, pops = self._tables
+        counts, data = np.zeros(len(bounds) - 1, np.int64), np.append(data, np.uint8(0))
+        word, at, end = np.arange(len(counts)), bounds[:-1], bounds[1:]
+        node, n_popped = np.full(len(counts), _FIRST_ROOT), np.zeros_like(counts)
+        while len(word) >= _FEWEST_TOGETHER:
+            byte = data.take(at)
+            child = children.take(rows.take(node << 4 | byte >> 4) | byte & 15)
+            fails = (child == 0) | (at == end)
+            n_popped += pops.take(node) * fails
+            node, at = np.where(fails, links.take(node), child), at + ~fails
+            is_stuck, is_done = node == _NO_LINK, (at == end) & (node <= _LATER_ROOT)
+            finished = np.flatnonzero(is_done & ~is_stuck)
+            counts[word[finished]] = n_popped[finished]
+            going = np.flatnonzero(~(is_done | is_stuck))
+            word, at, end, node, n_popped = (x.take(going) for x in (word, at, end, node, n_popped))
+        counts[word] = [self.n_pieces(data[bounds[n] : bounds[n + 1]].tobytes()) or 0 for n in word]
+        return counts
+
+    def count(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's numbers of words, of tokens and of unknown tokens."""
+        words, text_bounds = split_words(texts, AT_WHITE_SPACE)
+        words = words.dictionary_encode()
+        data, word_bounds = flat_bytes(words.dictionary)
+        is_mark = _IS_PUNCTUATION.take(data)
+        is_cut = np.append(is_mark, False) | np.append(False, is_mark)
+        is_cut[word_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        n_pieces, firsts = self.n_pieces_of_all(data, cuts), np.searchsorted(cuts, word_bounds)
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            per_word = np.diff(bounds_of(values)[firsts])
+            return np.diff(bounds_of(per_word.take(words.indices.to_numpy()))[text_bounds])
+
+        columns = np.diff(text_bounds), per_text(np.maximum(n_pieces, 1)), per_text(n_pieces == 0)
+        return pa.StructArray.from_arrays(columns, fields=list(_COUNTS))
 
     @cached_property
-    def _memoised_tally(self) -> Callable[[bytes], int]:
-        return lru_cache(_MEMO_WORDS)(self._tally)
+    def _tables(self) -> tuple[np.ndarray, ...]:
+        """A node and the high half of a byte name a row of 16 children; child 0 is none."""
+        keys, targets = self._edges.T
+        halves, row_of = np.unique(keys >> 4, return_inverse=True)
+        rows = np.zeros(16 * len(self._links), np.int32)
+        rows[halves] = 16 * np.arange(1, len(halves) + 1)
+        children = np.zeros(16 * (len(halves) + 1), np.int32)
+        children[16 * (row_of + 1) | keys & 15] = targets
+        return rows, children, np.array(self._links, np.int32), np.array(self._pops, np.int32)
 
 
 def token_counts(spark: SparkSession, automaton: PieceAutomaton, text: Column | str) -> Column:
@@ -131,7 +171,9 @@ def token_counts(spark: SparkSession, automaton: PieceAutomaton, text: Column |
 
     @F.arrow_udf("struct<n_words:long,n_tokens:long,n_unknown:long>")
     def count_pieces(texts: pa.Array) -> pa.Array:
-        return pa.array(list(map(shared().count, utf8(texts))), _COUNTS)
+        slices = text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
+        counted = [shared().count(rows["text"]) for rows in slices]
+        return pa.chunked_array(counted, _COUNTS).combine_chunks()
 
     return count_pieces(text)
 

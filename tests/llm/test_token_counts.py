@@ -1,13 +1,18 @@
 """The automaton counts the pieces that greedy longest matching would build."""
 
+import json
 import random
+import re
+from functools import cache
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from keelbook.llm import jobs
+from keelbook.llm.batches import flat_bytes
 from keelbook.llm.encoding import read_tokenizer
 from keelbook.llm.token_counts import PieceAutomaton, token_counts
 from tests.llm.by_definition import greedy_pieces, words_of
@@ -19,12 +24,18 @@ pytestmark = pytest.mark.usefixtures("tokenizer_files")
 PIECES = st.sets(st.text("abé", min_size=1, max_size=5).map(str.encode), max_size=25)
 
 
+def count(automaton, text):
+    return tuple(automaton.count(pa.array([text]))[0].as_py().values())
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(PIECES, PIECES, st.lists(st.text("abé", max_size=14).map(str.encode), max_size=20))
 def test_any_vocabulary_counts_like_greedy_matching(first, later, words):
     automaton = PieceAutomaton(first, later)
-    for word in words:
-        assert automaton.n_pieces(word) == greedy_pieces(word, first, later)
+    expected = [greedy_pieces(word, first, later) for word in words]
+    assert [automaton.n_pieces(word) for word in words] == expected
+    together = automaton.n_pieces_of_all(*flat_bytes(pa.array(words * 30, pa.binary())))
+    assert together.tolist() == [n or 0 for n in expected] * 30
 
 
 def test_counts_agree_with_a_word_piece_tokenizer():
@@ -36,13 +47,13 @@ def test_counts_agree_with_a_word_piece_tokenizer():
     for _ in range(300):
         text = "".join(rng.choices([*"aabbcdxz  ,!\n", "cd", "dz"], k=30))
         tokens = tokenizer.encode(text).tokens
-        assert automaton.count(text.encode())[1:] == (len(tokens), tokens.count("[UNK]"))
+        assert count(automaton, text)[1:] == (len(tokens), tokens.count("[UNK]"))
 
 
 def test_a_byte_level_vocabulary_spells_everything():
     automaton = PieceAutomaton.from_tokenizer(read_tokenizer(jobs.TOKENIZER))
-    assert automaton.count(b"The international harbour, again.") == (4, 6, 0)
-    assert automaton.count("⛵ 漢字 \x00".encode())[2] == 0
+    assert count(automaton, "The international harbour, again.") == (4, 6, 0)
+    assert count(automaton, "⛵ 漢字 \x00")[2] == 0
 
 
 def test_a_vocabulary_without_word_starts_is_refused():
@@ -64,8 +75,18 @@ def test_null_repeated_and_very_long_texts(spark):
     assert rows_of(documents(spark, []).select(counts)) == []
 
 
-def test_the_job_counts_every_sample_document(spark, sample_dir):
-    texts = dict(sample_rows(sample_dir, "documents", "doc_id", "text"))
-    rows = jobs.token_count(spark, sample_dir).collect()
-    assert sorted(row[:2] for row in rows) == [(n, len(words_of(texts[n]))) for n in sorted(texts)]
-    assert all(row.n_words <= row.n_tokens <= len(texts[row.doc_id].encode()) for row in rows)
+def test_the_job_counts_every_sample_document_like_greedy_matching(spark, sample_dir):
+    letters = sorted(pre_tokenizers.ByteLevel.alphabet())
+    byte_of = dict(zip(letters, sorted(range(256), key=lambda byte: chr(byte) not in letters)))
+    tokens = json.loads(read_tokenizer(jobs.TOKENIZER))["model"]["vocab"]
+    pieces = {bytes(map(byte_of.get, token)) for token in tokens}
+    first = {piece[1:] for piece in pieces if piece[:1] == b" "} | {bytes([n]) for n in range(256)}
+
+    @cache
+    def n_tokens(word):
+        parts = re.split(r"([!-/:-@\[-`{-~])", word)
+        return sum(greedy_pieces(part.encode(), first, pieces) for part in parts)
+
+    texts = sample_rows(sample_dir, "documents", "doc_id", "text")
+    expected = [(n, len(words_of(x)), sum(map(n_tokens, words_of(x))), 0) for n, x in texts]
+    assert sorted(rows_of(jobs.token_count(spark, sample_dir))) == sorted(expected)
