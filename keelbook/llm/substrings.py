@@ -23,10 +23,12 @@ from xxhash import xxh64_intdigest
 from keelbook.llm.batches import bounds_of, ranges, run_starts, text_slices, utf8
 from keelbook.llm.steps import settle, settle_alone, shuffle_partitions
 from keelbook.llm.window_sketch import PIECES, Sketch, Windows, cells_at_two
+from keelbook.operators.joins import union_all
 
 # The seed of Spark's own xxhash64.
 _SPARK_SEED = 42
 _BYTES_PER_WORD = 6
+_N_TURNS = 3
 
 # A row is named by its `part` and `slot`. A run's windows begin at the words from `start` on.
 _RUNS = pa.schema(
@@ -162,16 +164,26 @@ def _as_runs(rows: pa.RecordBatch, windows: Windows, suspects: np.ndarray) -> pa
 
 
 def _owned_windows(passages: DataFrame, window: int) -> DataFrame:
-    """`doc_id` and `owned`, the windows that it has first; a hash names them within a document."""
-    return (
+    """`doc_id` and `owned`, the windows that it has first; a hash names them within a document.
+
+    Spelled out, the windows are many times the size of their passages. So they are grouped in
+    turns, each of which frees its shuffle before the next.
+    """
+    starts = (
         passages.repartition(shuffle_partitions(passages.sparkSession), "passage")
         .select("doc_id", F.split(F.col("passage").cast("string"), " ").alias("words"))
         .select("*", F.explode(F.sequence(F.lit(1), F.size("words") - window + 1)).alias("start"))
+    )
+    turn_of = F.expr(f"pmod(hash(words[start - 1], words[start + {window - 2}]), {_N_TURNS})")
+    owners = (
+        starts.where(turn_of == turn)
         .groupBy(F.concat_ws(" ", F.slice("words", "start", window)).alias("wording"))
         .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.xxhash64("wording")).alias("owned"))
+        .select("doc_id", F.xxhash64("wording").alias("name"))
+        for turn in range(_N_TURNS)
     )
+    owned = F.collect_list("name").alias("owned")
+    return union_all(map(settle, owners)).groupBy("doc_id").agg(owned)
 
 
 def _without_lost_windows(
