@@ -15,15 +15,16 @@ from keelbook.llm import mixing
 from keelbook.llm.chat import fit_transcript_model, parse_transcripts, render_chat
 from keelbook.llm.decontamination import contamination
 from keelbook.llm.divergence import source_divergences
+from keelbook.llm.documents import IDENTITY, filtered, packed, text_hash
 from keelbook.llm.encoding import read_tokenizer
 from keelbook.llm.html_extraction import extract_main_text, infer_wrappers
-from keelbook.llm.language import fit_language_model, identify_language
+from keelbook.llm.language import identify_by_own_labels
 from keelbook.llm.neighbours import nearest_neighbours
 from keelbook.llm.phrase_index import PhraseIndex
 from keelbook.llm.secret_features import common_fragments
 from keelbook.llm.secret_scan import fit_secret_forest, scan_secrets
 from keelbook.llm.simhash import near_duplicate_groups
-from keelbook.llm.steps import settle
+from keelbook.llm.steps import settle, settle_alone
 from keelbook.llm.substrings import remove_repeated_windows
 from keelbook.llm.token_counts import PieceAutomaton, token_counts
 from keelbook.llm.token_files import ids_checksum, read_token_files, write_token_files
@@ -49,10 +50,19 @@ def is_held_out(key: str) -> Column:
     return (F.crc32(F.col(key).cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
-def language_verdict(docs: DataFrame) -> Column:
-    """The verdict on `text` of a model that has learned from the documents not held out."""
-    model = fit_language_model(docs.where(~is_held_out("doc_id")))
-    return identify_language(docs.sparkSession, model, "text")
+def language_verdicts(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text_hash` and the `verdict` of a model of the documents that are not held out."""
+    taught = F.when(~is_held_out("doc_id"), F.col("lang")).alias("lang")
+    return identify_by_own_labels(docs.select("doc_id", text_hash(), "text", taught)).drop("lang")
+
+
+def in_known_languages(docs: DataFrame) -> DataFrame:
+    """The rows, with all their columns, that `language_verdicts` does not reject."""
+
+    def rejected() -> DataFrame:
+        return language_verdicts(docs).where("verdict.rejected").select(*IDENTITY).distinct()
+
+    return filtered(packed(docs), settle_alone(docs.sparkSession, rejected), keep_listed=False)
 
 
 def weighted_rates(docs: DataFrame, size: Column | str) -> DataFrame:
@@ -86,9 +96,8 @@ def exported_tokens(
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language; those held out show how well the model generalises."""
-    docs = read_table(spark, data_dir, "documents")
-    held_out = is_held_out("doc_id").alias("held_out")
-    return docs.select("doc_id", held_out, language_verdict(docs).alias("verdict")).selectExpr(
+    verdicts = language_verdicts(read_table(spark, data_dir, "documents"))
+    return verdicts.withColumn("held_out", is_held_out("doc_id")).selectExpr(
         "doc_id", "held_out", "verdict.lang AS lang_pred", "verdict.score", "verdict.rejected"
     )
 

@@ -7,9 +7,12 @@ with the greatest cosine, and is rejected if it is much further from it than tha
 texts are. Short texts are always further away, so that limit depends on the text's size.
 
 Only the clustering works on a sample. Document frequencies and limits come from every labelled
-text, and are collected as tables of fixed size. Prediction needs no shuffle.
+text, and are collected as tables of fixed size. Prediction needs no shuffle. A corpus that is
+judged by its own labels has its n-grams built twice: once to count them, and once for the scores
+from which both the limits and the verdicts follow.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
@@ -20,6 +23,8 @@ from pyspark.sql import functions as F
 
 from keelbook.llm.batches import bounds_of, run_starts, share, utf8
 from keelbook.llm.model_files import read_model, write_model
+from keelbook.llm.steps import settle
+from keelbook.sources.workspace import scratch_scope
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 400
@@ -32,6 +37,8 @@ _KMEANS_STEPS = 8
 # A language's usual cosine at some size is the one that nine in ten of its texts reach.
 _USUAL_QUANTILE = 0.1
 
+Limits = dict[str, tuple[np.ndarray, np.ndarray]]
+
 _VERDICT = pa.struct(
     {"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_(), "n_ngrams": pa.int32()}
 )
@@ -85,7 +92,7 @@ class LanguageModel:
     vectoriser: Vectoriser
     centroids: np.ndarray
     languages: tuple[str, ...]
-    limits: dict[str, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+    limits: Limits = field(default_factory=dict)
 
     def verdict(self, text: bytes) -> tuple[str, float, bool, int]:
         """One text's language, cosine, whether it is rejected, and number of distinct n-grams."""
@@ -96,8 +103,7 @@ class LanguageModel:
         cosines = weights @ self.centroids.take(buckets, axis=0)
         nearest = cosines.argmax()
         language, score = self.languages[nearest], min(1.0, float(cosines[nearest]))
-        limit = np.interp(size**0.5, *self.limits[language]) if language in self.limits else 0
-        return language, score, bool(score < limit), size
+        return language, score, _is_too_far(self.limits, language, score, size), size
 
 
 def fit_language_model(
@@ -114,15 +120,40 @@ def fit_language_model(
 
     Rows without a language or without a letter teach nothing, and a table of only such rows gives
     a model that knows no language. Repeated rows count each time, except in the sample. The same
-    rows in any order give the same model. Raises `ValueError` beyond `MAX_LANGUAGES`.
+    rows in any order give the same model. Every task holds a megabyte for each language, so
+    more than `MAX_LANGUAGES` raise `ValueError`.
     """
-    rows = labelled.select(F.col("lang").cast("string"), "text")
-    rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    vectoriser = _fit_vectoriser(rows)
-    found = _cluster(_sample(rows, sample_per_language), vectoriser, centroids_per_language)
-    centroids = found["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, _N_BUCKETS)
-    model = LanguageModel(vectoriser, centroids.T.copy(), tuple(found["lang"].to_pylist()))
-    return replace(model, limits=_rejection_limits(rows, model, rejection_ratio))
+    rows = _teaching(labelled)
+    model = _fit_centroids(rows, centroids_per_language, sample_per_language)
+    scored = rows.withColumn("verdict", identify_language(rows.sparkSession, model, "text"))
+    return replace(model, limits=_rejection_limits(scored, rejection_ratio))
+
+
+def identify_by_own_labels(
+    docs: DataFrame,
+    *,
+    centroids_per_language: int = 4,
+    sample_per_language: int = 1000,
+    rejection_ratio: float = 0.4,
+) -> DataFrame:
+    """Every row without its `text`, and with the `verdict` of a model fitted on these very rows.
+
+    This is `identify_language` after `fit_language_model`, but scores each text only once. To keep
+    a row out of training, give it a null `lang`. A column named `verdict` is replaced.
+    """
+    model = _fit_centroids(_teaching(docs), centroids_per_language, sample_per_language)
+    verdict = identify_language(docs.sparkSession, model, "text")
+    scored = settle(docs.withColumn("verdict", verdict).drop("text"))
+    limits = _rejection_limits(scored, rejection_ratio)
+
+    @F.arrow_udf("boolean")
+    def is_too_far(languages: pa.Array, scores: pa.Array, sizes: pa.Array) -> pa.Array:
+        rows = zip(languages.to_pylist(), scores.to_pylist(), sizes.to_pylist())
+        return pa.array([_is_too_far(limits, *row) for row in rows], pa.bool_())
+
+    too_far = is_too_far("verdict.lang", "verdict.score", "verdict.n_ngrams")
+    rejected = F.col("verdict.rejected") | too_far
+    return scored.withColumn("verdict", F.col("verdict").withField("rejected", rejected))
 
 
 def identify_language(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:
@@ -158,40 +189,65 @@ def open_language_model(spark: SparkSession, path: str) -> LanguageModel:
     return LanguageModel(vectoriser, saved["centroids"], tuple(saved["languages"]), limits)
 
 
-def _fit_vectoriser(rows: DataFrame) -> Vectoriser:
-    """Each task counts the texts per bucket; one bucket more counts all texts."""
-    plain = Vectoriser()
-    shared = share(rows.sparkSession, plain)
+def _is_too_far(limits: Limits, language: str, score: float, size: int) -> bool:
+    return language in limits and bool(score < np.interp(size**0.5, *limits[language]))
 
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_texts = np.zeros(_N_BUCKETS + 1, np.int64)
+
+def _teaching(labelled: DataFrame) -> DataFrame:
+    rows = labelled.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("key"))
+    return rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+
+
+def _fit_centroids(rows: DataFrame, n_centroids: int, sample_size: int) -> LanguageModel:
+    """A model without limits. Its sample is the texts with the least `key` of each language."""
+    with scratch_scope(rows.sparkSession):
+        tallies = settle(_tallies(rows, sample_size))
+        vectoriser, last_keys = _vectoriser(tallies), _last_sampled_keys(tallies, sample_size)
+    sample = rows.where(F.col("key") <= last_keys[F.col("lang")]).distinct()
+    found = _cluster(sample, vectoriser, n_centroids)
+    centroids = found["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, _N_BUCKETS)
+    return LanguageModel(vectoriser, centroids.T.copy(), tuple(found["lang"].to_pylist()))
+
+
+def _tallies(rows: DataFrame, sample_size: int) -> DataFrame:
+    """One row a task: its `n_texts` by bucket, and last in all, and each language's least keys."""
+    shared = share(rows.sparkSession, Vectoriser())
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_texts, least = np.zeros(_N_BUCKETS + 1, np.int64), defaultdict(set)
         for batch in batches:
             n_texts[_N_BUCKETS] += len(batch)
             for buckets, _ in map(shared().counts, utf8(batch["text"])):
                 n_texts[buckets] += 1
-        seen = np.flatnonzero(n_texts)
-        yield pa.record_batch({"bucket": seen, "n": n_texts[seen]})
+            for lang, key in zip(batch["lang"].to_pylist(), batch["key"].to_pylist()):
+                least[lang].add(key)
+            least.update({lang: set(sorted(keys)[:sample_size]) for lang, keys in least.items()})
+        keys = [(lang, key) for lang in least for key in least[lang]]
+        listed = pa.array([keys], pa.list_(pa.struct({"lang": pa.string(), "key": pa.int64()})))
+        yield pa.record_batch({"n_texts": [n_texts], "least": listed})
+
+    return rows.mapInArrow(tally, "n_texts array<long>, least array<struct<lang:string,key:long>>")
+
 
-    partial = rows.select("text").mapInArrow(count_texts, "bucket long, n long")
+def _vectoriser(tallies: DataFrame) -> Vectoriser:
+    partial = tallies.selectExpr("posexplode(n_texts) AS (bucket, n)").where("n > 0")
     totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     smoothed = np.ones(_N_BUCKETS + 1)
     smoothed[totals["bucket"].to_numpy()] += totals["n"].to_numpy()
-    return replace(plain, idf=(1 + np.log(smoothed[-1] / smoothed[:-1])).astype(np.float32))
+    return Vectoriser(idf=(1 + np.log(smoothed[-1] / smoothed[:-1])).astype(np.float32))
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """Up to `size` distinct texts per language. They are thinned by hash before any shuffle."""
-    keyed = rows.withColumn("key", F.xxhash64("text"))
-    counted = keyed.groupBy("lang").agg(F.approx_count_distinct("key")).limit(MAX_LANGUAGES + 1)
-    strides = {lang: max(1, n_texts // size) for lang, n_texts in counted.collect()}
-    if len(strides) > MAX_LANGUAGES:
+def _last_sampled_keys(tallies: DataFrame, size: int) -> Column:
+    """A map from each language to the greatest of its `size` least keys."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    least = tallies.selectExpr("inline(least)").distinct().withColumn("place", place)
+    ends = least.where(f"place <= {size}").groupBy("lang").max("key").limit(MAX_LANGUAGES + 1)
+    last = dict(ends.collect())
+    if len(last) > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
-    stride = F.map_from_arrays(
-        F.lit(list(strides)).cast("array<string>"), F.lit([*strides.values()]).cast("array<long>")
+    return F.map_from_arrays(
+        F.lit([*last]).cast("array<string>"), F.lit([*last.values()]).cast("array<long>")
     )
-    thinned = keyed.where(F.col("key") % stride[F.col("lang")] == 0).distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    return thinned.withColumn("place", place).where(F.col("place") <= size)
 
 
 def _cluster(sample: DataFrame, vectoriser: Vectoriser, n_centroids: int) -> pa.Table:
@@ -199,7 +255,7 @@ def _cluster(sample: DataFrame, vectoriser: Vectoriser, n_centroids: int) -> pa.
     shared = share(sample.sparkSession, vectoriser)
 
     def centroids_of(texts: pa.Table) -> pa.Table:
-        in_order = texts.sort_by("place")["text"].combine_chunks()
+        in_order = texts.sort_by("key")["text"].combine_chunks()
         found = _spherical_kmeans(list(map(shared().unit_vector, utf8(in_order))), n_centroids)
         return pa.table(
             {
@@ -232,17 +288,14 @@ def _spherical_kmeans(vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> l
     return centroids
 
 
-def _rejection_limits(
-    rows: DataFrame, model: LanguageModel, ratio: float
-) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+def _rejection_limits(scored: DataFrame, ratio: float) -> Limits:
     """Measure the usual cosine of rightly named texts, by language and class of size.
 
     Cosines are rounded, which bounds the exact quantile's state. A class is held to no more than
     the next larger one, so that many copies of one text cannot raise the limit for the others.
     """
-    verdict = identify_language(rows.sparkSession, model, "text")
     classes = (
-        rows.select("lang", verdict.alias("verdict"))
+        scored.select(F.col("lang").cast("string"), "verdict")
         .where("lang = verdict.lang AND verdict.n_ngrams > 0")
         .groupBy("lang", F.expr("ceil(2 * log2(verdict.n_ngrams))"))
         .agg(F.percentile(F.round("verdict.score", 3), _USUAL_QUANTILE))

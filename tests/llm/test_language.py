@@ -1,7 +1,10 @@
 """Languages are told apart on held-out texts, and what is like none of them is rejected."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,6 +13,7 @@ from keelbook.llm import jobs
 from keelbook.llm.language import (
     MAX_LANGUAGES,
     fit_language_model,
+    identify_by_own_labels,
     identify_language,
     open_language_model,
     save_language_model,
@@ -55,6 +59,41 @@ def test_new_texts_of_any_length_get_their_language_and_are_kept(spark, model):
     assert all(0 < score <= 1 for _, score, _ in found)
 
 
+def test_scores_are_the_cosines_of_plain_tf_idf_vectors(spark):
+    def ngrams(text):
+        spaced = re.sub("[^abé]+", " ", f" {text.lower()} ")
+        return Counter(spaced[at : at + n] for n in (1, 2, 3) for at in range(len(spaced) - n + 1))
+
+    def unit(weights):
+        length = math.hypot(*weights.values())
+        return Counter({gram: weight / length for gram, weight in weights.items()})
+
+    def vector(text):
+        idf = {g: 1 + math.log((1 + len(rows)) / (1 + frequencies[g])) for g in ngrams(text)}
+        return unit({gram: (1 + math.log(n)) * idf[gram] for gram, n in ngrams(text).items()})
+
+    rng, made_of = random.Random(6), {"x": "a ab Ba", "y": "b é, bé"}
+    rows = [(n, prose(rng, 1 + n, made_of[lang]), lang) for n, lang in enumerate("xy" * 10)]
+    frequencies = Counter(gram for _, text, _ in rows for gram in ngrams(text))
+    sums = {k: sum((vector(x) for _, x, lang in rows if lang == k), Counter()) for k in made_of}
+    texts = [prose(rng, n, "a b é") for n in range(1, 30)]
+    expected = [
+        max((sum(w * unit(sums[k])[g] for g, w in vector(text).items()), k) for k in made_of)
+        for text in texts
+    ]
+    plain = fit_language_model(documents(spark, rows, LABELLED), centroids_per_language=1)
+    found = [(score, lang) for lang, score, _ in verdicts(spark, plain, texts)]
+    assert found == [(pytest.approx(score, abs=1e-5), lang) for score, lang in expected]
+
+
+def test_scoring_a_corpus_once_gives_the_verdicts_of_its_model(spark, model):
+    docs = documents(spark, [*training_rows(), (902, "ωψ ξζ θφ " * 50, None)], LABELLED)
+    at_once = identify_by_own_labels(docs, sample_per_language=30)
+    in_turn = docs.withColumn("verdict", identify_language(spark, model, "text")).drop("text")
+    assert Counter(rows_of(at_once)) == Counter(rows_of(in_turn))
+    assert at_once.where("doc_id = 902").first()["verdict"]["rejected"]
+
+
 def test_both_scripts_of_a_language_have_a_centroid_of_their_own(spark, model):
     texts = [prose(random.Random(3), 300, syllables) for _, syllables in SYLLABLES[2:]]
     assert min(score for _, score, _ in verdicts(spark, model, texts)) > 0.9
