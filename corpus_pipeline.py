@@ -1,7 +1,8 @@
 """From raw documents to token files for training, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, extra ones of any name included. Every
+stage reads texts of any length whole, and gives no rows for no rows.
 """
 
 from functools import partial
@@ -16,12 +17,19 @@ from keelbook.llm.steps import settle_alone
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are far from every language in the corpus."""
-    return docs.where(~jobs.language_verdict(docs)["rejected"])
+    """Drop the documents that have no letter or are far from every language in the corpus.
+
+    Null and empty texts go. A null `lang` teaches nothing but is judged, and repeats fare alike.
+    """
+    return jobs.in_known_languages(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    The smallest id is first, and a null id last. Of repeated rows one stays, and so does one of all
+    texts that are null or without words.
+    """
     groups = near_duplicate_groups(
         docs, shingle=jobs.SHINGLE_WORDS, max_distance=jobs.MAX_BIT_DISTANCE
     )
@@ -29,18 +37,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is passages of the benchmark."""
+    """Drop the documents of which a twentieth or more is passages of the benchmark.
+
+    Null and empty texts stay, null items match nothing, and repeats fare alike.
+    """
     benchmark = jobs.read_table(spark, sf_dir, "benchmark")
     return without_contaminated(docs, benchmark, window=jobs.WINDOW_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents until each source has its share of the words."""
+    """Repeat and thin the documents until each source has its share of the words.
+
+    Null is a source of its own. A null text has no words, and repeats each count and draw alike.
+    """
     return mix(docs, jobs.weighted_rates(docs, word_count("text")))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files to the shared folder, and list the documents in them."""
+    """Write the token files to the shared folder, and list the documents in them.
+
+    Every row is written, repeats included. A null or empty text is just the end id.
+    """
     return jobs.exported_tokens(docs)
 
 
