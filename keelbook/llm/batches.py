@@ -55,6 +55,7 @@ def text_slices(
     """The same rows in batches with about `max_bytes` of `text`. No text is cut."""
     for batch in batches:
         yield from (batch[rows] for rows in bounded_slices(_sizes(batch["text"]), max_bytes))
+        _release_memory()
 
 
 def sorted_groups(
@@ -91,6 +92,7 @@ def utf8(texts: pa.Array) -> Iterator[bytes]:
     """Each text as bytes, on which `split` and `lower` know only ASCII. Null is empty."""
     for rows in bounded_slices(_sizes(texts), SLICE_BYTES):
         yield from texts[rows].cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    _release_memory()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,3 +155,9 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 def _sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
+
+
+def _release_memory() -> None:
+    """A Python worker outlives its tasks, and would keep all that its allocators have ever held."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

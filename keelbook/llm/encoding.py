@@ -16,6 +16,8 @@ from keelbook.llm.batches import as_binaries, bounds_of, flat_bytes
 from keelbook.llm.memo import Memo
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
+# The pieces that each Python worker remembers, in 88 MB.
+MEMO_ENTRIES = 3 << 19
 
 _PIECES_PER_CALL = 256
 
@@ -53,15 +55,15 @@ class Encoder:
     is several times faster and gives the same ids. Any other tokenizer gets the whole texts.
     """
 
-    def __init__(self, tokenizer_json: str):
-        self._json = tokenizer_json
+    def __init__(self, tokenizer_json: str, memo_entries: int = MEMO_ENTRIES):
+        self._json, self._memo_entries = tokenizer_json, memo_entries
         definition = json.loads(tokenizer_json)
         self._added = [token["content"].encode() for token in definition["added_tokens"]]
         self._by_pieces = _is_plain_byte_level(definition)
 
     @cached_property
     def _memo(self) -> Memo:
-        return Memo()
+        return Memo(self._memo_entries)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

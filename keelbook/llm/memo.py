@@ -6,10 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from keelbook.llm.batches import flat_bytes
+from keelbook.llm.batches import flat_bytes, rough_hashes
 
-_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _SLOTS_PER_ENTRY = 4
 _BYTES_PER_ENTRY = 16
 
@@ -21,13 +19,13 @@ class Memo:
     compared in full, so a collision only costs a second computation. A full memo starts afresh.
     """
 
-    def __init__(self, max_entries: int = 3 << 20):
+    def __init__(self, max_entries: int):
         self._slots = np.zeros(_SLOTS_PER_ENTRY * max_entries, np.int32)
         self._keys, self._values = _Strings(max_entries), _Strings(max_entries)
 
     def get(self, keys: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The value of each key; `compute` is given the unknown ones. All are non-null binaries."""
-        slots = (_hashes(keys) * np.uint64(len(self._slots)) >> np.uint64(32)).view(np.int64)
+        slots = (rough_hashes(keys) * np.uint64(len(self._slots)) >> np.uint64(32)).view(np.int64)
         entries = self._slots[slots]
         differs = pc.not_equal(self._keys.take(entries), keys).to_numpy(zero_copy_only=False)
         is_new = differs | (entries == 0)
@@ -70,16 +68,3 @@ class _Strings:
         self._bounds[self.count : count + 1] = start + bounds
         self.count = count
         return True
-
-
-def _hashes(strings: pa.Array) -> np.ndarray:
-    """32 bits from each string's length and its first and last eight bytes."""
-    data, bounds = flat_bytes(strings)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    word_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    starts, sizes = bounds[:-1], np.diff(bounds)
-    mixed, own_bytes = sizes.astype(np.uint64), _LOW_BYTES[np.minimum(sizes, 8)]
-    for places in (starts, np.maximum(starts, bounds[1:] - 8)):
-        mixed = (mixed * _HASH_MULTIPLIER + (word_at[places] & own_bytes)) * _HASH_MULTIPLIER
-        mixed ^= mixed >> np.uint64(32)
-    return mixed >> np.uint64(32)

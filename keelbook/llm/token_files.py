@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook.llm.batches import bounds_of, share, text_slices
-from keelbook.llm.encoding import Encoder
+from keelbook.llm.encoding import MEMO_ENTRIES, Encoder
 
 _TOKENS = "doc_id long, shard int, shard_offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long"
@@ -33,15 +33,17 @@ def write_token_files(
     end_id: int = 0,
     stripe_bytes: int = 16 << 20,
     rows_per_index_entry: int = 1000,
+    memo_entries: int = MEMO_ENTRIES,
 ) -> None:
     """Encode every whole `text`, append `end_id`, and write the ids to the new folder `path`.
 
     A null or empty text is just the end id. Every row is written, a repeated one each time. Null
     ids come last, and rows with one id are in the order of their texts' hashes. A row repeated
     very often is spread over several shards. An empty table gives a folder without documents.
+    Each Python worker remembers the ids of `memo_entries` words, at 56 bytes a word.
     """
     spark = docs.sparkSession
-    encoder = share(spark, Encoder(tokenizer_json))
+    encoder = share(spark, Encoder(tokenizer_json, memo_entries))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, n_before = TaskContext.get().partitionId(), 0
