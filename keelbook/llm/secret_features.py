@@ -60,7 +60,7 @@ FEATURE_NAMES = (*_MEASURES, *_EVIDENCE)
 
 
 def common_fragments(docs: DataFrame, min_share: float = 1e-5) -> DataFrame:
-    """A dictionary: each `fragment` of four letters that has `min_share` of all in the texts' words.
+    """A dictionary: each `fragment` of four letters that has `min_share` of all in the texts.
 
     Words are runs of 4 to 15 ASCII letters in `text`. For a list of words, give a share of 0.
     """

@@ -6,18 +6,23 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
+from keelbook.llm.article_slots import article_blocks
 from keelbook.llm.chat import TranscriptModel
 from keelbook.llm.encoding import Encoder
 from keelbook.llm.language import LanguageModel
 from keelbook.llm.token_counts import PieceAutomaton
+from keelbook.llm.vector_codes import Codebooks
 from keelbook.llm.vector_index import Layout
+from keelbook.llm.window_sketch import Sketch
+from keelbook.llm.wrappers import read_page
 
+MODELS = (LanguageModel, TranscriptModel, Layout, Encoder, PieceAutomaton)
 UNPACK_WITHOUT_LIBRARY = (
     "import pickle, sys; sys.modules['keelbook'] = None; pickle.load(sys.stdin.buffer)"
 )
 
 
-@pytest.mark.parametrize("model", [LanguageModel, TranscriptModel, Layout, Encoder, PieceAutomaton])
+@pytest.mark.parametrize("model", [*MODELS, Codebooks, Sketch, article_blocks, read_page])
 def test_a_shared_model_needs_no_library(model, tmp_path):
     command = [sys.executable, "-c", UNPACK_WITHOUT_LIBRARY]
     subprocess.run(command, input=cloudpickle.dumps(model), cwd=tmp_path, check=True)
