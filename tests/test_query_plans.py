@@ -11,6 +11,7 @@ from keelbook.operators import joins
 from keelbook.plans import jobs as plans
 from keelbook.sources.registry import Registry
 from keelbook.sources.store import Store
+from keelbook.sources.workspace import stage
 from keelbook.streaming.flow import KeyedTable
 from tests.small_club import small_club
 from tests.support import session_with, write_tables
@@ -109,3 +110,10 @@ def test_a_batch_looks_up_only_the_range_of_its_keys(large, tmp_path, plan_of, n
 
 def test_all_references_to_a_table_share_one_join(large, club_dir, plan_of):
     assert plan_of(audits.audit_foreign_keys(large, club_dir)).count("SortMergeJoin") == 5
+
+
+def test_a_table_in_buckets_is_grouped_in_place_and_leaves_the_catalog_alone(large, plan_of):
+    staged = stage(large.range(0, 90, 1, 2).selectExpr("id % 9 AS k"), bucket_by=["k"])
+    counts = staged.groupBy("k").count()
+    assert sorted(counts.collect()) == [(k, 10) for k in range(9)]
+    assert "Exchange" not in plan_of(counts) and not large.catalog.listTables(pattern="scratch*")
