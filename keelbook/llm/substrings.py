@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from keelbook.llm.batches import bounds_of, ranges, run_starts, text_slices, utf8
 from keelbook.llm.steps import settle, settle_alone, shuffle_partitions
-from keelbook.llm.window_sketch import PIECES, Sketch, Windows, cells_at_two
+from keelbook.llm.window_sketch import PIECES, Sketch, Windows, cells_at_two, replies_to
 from keelbook.operators.joins import union_all
 
 # The seed of Spark's own xxhash64.
@@ -138,7 +138,7 @@ def suspected_runs(
 
     by_part = parts.groupBy("part")
     pieces = by_part.applyInArrow(count_windows, from_arrow_schema(PIECES))
-    replies = settle(sketch.replies(pieces, n_parts)).groupBy("sender")
+    replies = settle(replies_to(sketch, pieces, n_parts)).groupBy("sender")
     return by_part.cogroup(replies).applyInArrow(estimate, from_arrow_schema(_RUNS))
 
 

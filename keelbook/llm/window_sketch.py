@@ -76,45 +76,20 @@ class Sketch:
 
     def pieces(self, counters: np.ndarray, sender: tuple[int, int], n_senders: int) -> pa.Table:
         """The counters of one of `n_senders`, cut into a row of `PIECES` for each range."""
-        n_ranges = -(-self.n_nodes // self._n_teams(n_senders))
+        n_ranges = -(-self.n_nodes // self.n_teams(n_senders))
         cell_ranges = (counters >> 1) // -(-self._n_cells // n_ranges)
         cuts = pairwise([*run_starts(cell_ranges), len(counters)])
         rows = [(*sender, cell_ranges[a], b - a, _packed(counters[a:b])) for a, b in cuts]
         return pa.Table.from_pylist([dict(zip(PIECES.names, row)) for row in rows], PIECES)
 
-    def replies(self, pieces: DataFrame, n_senders: int) -> DataFrame:
-        """Add up the `pieces` of all senders, and answer each; `cells_at_two` reads the answers."""
-        n_teams = self._n_teams(n_senders)
-        if n_teams == 1:
-
-            def answer(received: pa.Table) -> pa.Table:
-                sent = _unpacked(received)
-                total = added(sent)
-                return _answers(received, sent, total[total & 1 == 1] >> 1)
-
-            return pieces.groupBy("cell_range").applyInArrow(answer, from_arrow_schema(_REPLIES))
-
-        def send_up(node: tuple, received: pa.Table) -> pa.Table:
-            return self.pieces(added(_unpacked(received)), [n.as_py() for n in node], n_teams)
-
-        def pass_down(received: pa.Table, replies: pa.Table) -> pa.Table:
-            sent = _unpacked(received)
-            return _answers(received, sent, cells_at_two(added(sent), replies))
-
-        teamed = settle(pieces.withColumn("team", F.pmod(F.xxhash64("sender"), F.lit(n_teams))))
-        nodes = teamed.groupBy("team", "cell_range")
-        upper = settle(self.replies(nodes.applyInArrow(send_up, pieces.schema), n_teams))
-        return nodes.cogroup(upper.groupBy("sender", "sender_range")).applyInArrow(
-            pass_down, from_arrow_schema(_REPLIES)
-        )
+    def n_teams(self, n_senders: int) -> int:
+        """The senders are added up in this many teams, each with its own nodes."""
+        return max(1, -(-n_senders // self.fan_in))
 
     @property
     def _n_cells(self) -> int:
         return self.depth << self.width_bits
 
-    def _n_teams(self, n_senders: int) -> int:
-        return max(1, -(-n_senders // self.fan_in))
-
     def _cells(self, hashes: np.ndarray, row: int) -> np.ndarray:
         mixed = hashes
         for _ in range(row + 1):
@@ -122,6 +97,33 @@ class Sketch:
         return (mixed >> np.uint64(64 - self.width_bits)).view(np.int64) | row << self.width_bits
 
 
+def replies_to(sketch: Sketch, pieces: DataFrame, n_senders: int) -> DataFrame:
+    """Add up the `pieces` of all senders, and answer each; `cells_at_two` reads the answers."""
+    n_teams = sketch.n_teams(n_senders)
+    if n_teams == 1:
+
+        def answer(received: pa.Table) -> pa.Table:
+            sent = _unpacked(received)
+            total = added(sent)
+            return _answers(received, sent, total[total & 1 == 1] >> 1)
+
+        return pieces.groupBy("cell_range").applyInArrow(answer, from_arrow_schema(_REPLIES))
+
+    def send_up(node: tuple, received: pa.Table) -> pa.Table:
+        return sketch.pieces(added(_unpacked(received)), [n.as_py() for n in node], n_teams)
+
+    def pass_down(received: pa.Table, replies: pa.Table) -> pa.Table:
+        sent = _unpacked(received)
+        return _answers(received, sent, cells_at_two(added(sent), replies))
+
+    teamed = settle(pieces.withColumn("team", F.pmod(F.xxhash64("sender"), F.lit(n_teams))))
+    nodes = teamed.groupBy("team", "cell_range")
+    upper = settle(replies_to(sketch, nodes.applyInArrow(send_up, pieces.schema), n_teams))
+    return nodes.cogroup(upper.groupBy("sender", "sender_range")).applyInArrow(
+        pass_down, from_arrow_schema(_REPLIES)
+    )
+
+
 def added(sketches: Iterable[np.ndarray]) -> np.ndarray:
     """The sum of some sketches, which is the sketch of all their windows."""
     counters = np.concatenate([*sketches])
