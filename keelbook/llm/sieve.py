@@ -20,7 +20,8 @@ def sieve(
     """
     hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_hash"))
     n_keys = hashes.agg(F.approx_count_distinct("_hash", rsd=0.1)).first()[0]
-    n_blocks = min(n_keys // _KEYS_PER_BLOCK + 1, max_blocks)
+    # The estimate may be a fifth too low.
+    n_blocks = min(n_keys * 5 // 4 // _KEYS_PER_BLOCK + 1, max_blocks)
     block = f"pmod(xxhash64(_hash), {n_blocks})"
     bits = [f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_WORDS_PER_BLOCK)]
     words = (F.expr(f"bit_or({bit}) AS _word_{n}") for n, bit in enumerate(bits))
