@@ -18,7 +18,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook.llm.batches import bounds_of, run_starts, share, utf8
@@ -194,7 +194,8 @@ def _is_too_far(limits: Limits, language: str, score: float, size: int) -> bool:
 
 
 def _teaching(labelled: DataFrame) -> DataFrame:
-    rows = labelled.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("key"))
+    key = F.shiftrightunsigned(F.xxhash64("text"), 1).alias("key")
+    rows = labelled.select(F.col("lang").cast("string"), "text", key)
     return rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
 
 
@@ -202,9 +203,9 @@ def _fit_centroids(rows: DataFrame, n_centroids: int, sample_size: int) -> Langu
     """A model without limits. Its sample is the texts with the least `key` of each language."""
     with scratch_scope(rows.sparkSession):
         tallies = settle(_tallies(rows, sample_size))
-        vectoriser, last_keys = _vectoriser(tallies), _last_sampled_keys(tallies, sample_size)
-    sample = rows.where(F.col("key") <= last_keys[F.col("lang")]).distinct()
-    found = _cluster(sample, vectoriser, n_centroids)
+        vectoriser, bounds = _vectoriser(tallies), _key_bounds(tallies, sample_size)
+    sample = rows.where(F.col("key") <= bounds[F.col("lang")]).distinct()
+    found = _cluster(sample, sample_size, vectoriser, n_centroids)
     centroids = found["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, _N_BUCKETS)
     return LanguageModel(vectoriser, centroids.T.copy(), tuple(found["lang"].to_pylist()))
 
@@ -237,25 +238,31 @@ def _vectoriser(tallies: DataFrame) -> Vectoriser:
     return Vectoriser(idf=(1 + np.log(smoothed[-1] / smoothed[:-1])).astype(np.float32))
 
 
-def _last_sampled_keys(tallies: DataFrame, size: int) -> Column:
-    """A map from each language to the greatest of its `size` least keys."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    least = tallies.selectExpr("inline(least)").distinct().withColumn("place", place)
-    ends = least.where(f"place <= {size}").groupBy("lang").max("key").limit(MAX_LANGUAGES + 1)
-    last = dict(ends.collect())
-    if len(last) > MAX_LANGUAGES:
+def _key_bounds(tallies: DataFrame, size: int) -> Column:
+    """A map from each language to the least `2 ** n - 1` that `size` of its keys do not exceed.
+
+    The keys are hashes, so no more than about twice as many lie within it.
+    """
+    keys = tallies.selectExpr("inline(least)").distinct()
+    classes = keys.groupBy("lang", F.length(F.bin("key")).alias("n_bits")).count()
+    by_language = classes.groupBy("lang").agg(F.collect_list(F.struct("n_bits", "count")))
+    bounds = {}
+    for lang, counted in by_language.limit(MAX_LANGUAGES + 1).collect():
+        n_bits, n_keys = zip(*sorted(counted))
+        bounds[lang] = 2 ** n_bits[np.searchsorted(np.cumsum(n_keys[:-1]), size)] - 1
+    if len(bounds) > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
     return F.map_from_arrays(
-        F.lit([*last]).cast("array<string>"), F.lit([*last.values()]).cast("array<long>")
+        F.lit([*bounds]).cast("array<string>"), F.lit([*bounds.values()]).cast("array<long>")
     )
 
 
-def _cluster(sample: DataFrame, vectoriser: Vectoriser, n_centroids: int) -> pa.Table:
+def _cluster(sample: DataFrame, size: int, vectoriser: Vectoriser, n_centroids: int) -> pa.Table:
     """`lang` and `centroid`, in order. The languages are clustered side by side."""
     shared = share(sample.sparkSession, vectoriser)
 
     def centroids_of(texts: pa.Table) -> pa.Table:
-        in_order = texts.sort_by("key")["text"].combine_chunks()
+        in_order = texts.sort_by("key")["text"][:size].combine_chunks()
         found = _spherical_kmeans(list(map(shared().unit_vector, utf8(in_order))), n_centroids)
         return pa.table(
             {
