@@ -2,10 +2,12 @@
 
 The body is the container that has the most running text each time it occurs, over all pages of the
 host, so one page's long comment or short article does not mislead. Links do not count as running
-text, and template text hardly does.
+text, and template text hardly does. Boxes of comments or teasers at its end are then taken off, and
+the title and the lead that stand before it are added.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from keelbook.llm.markup import ASIDE, tag_of
 from keelbook.llm.wrappers import TEXT, Node, descendants
@@ -14,8 +16,9 @@ _HEADINGS = {f"h{level}" for level in range(1, 7)}
 # Elements whose text belongs to the container around them.
 _PROSE_TAGS = _HEADINGS | {TEXT}
 _PROSE_TAGS |= set("address blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
-# How much more text weighs inside an element that claims to be the content.
+# How much more text weighs inside an element that claims to be the content, or holds the title.
 _CLAIMS = {"article": 8, "main": 2}
+_TITLE_CLAIM = 3
 _TEMPLATE_WEIGHT = 0.05
 _MAX_LINK_SHARE = 0.7
 
@@ -27,8 +30,7 @@ def article_blocks(aligned: Node) -> list[int]:
     path = max(_containers((aligned,)), key=_appeal)
     articles = [node for node in path if tag_of(node.label) == "article"]
     slots = list(_slots((articles or path)[-1], "", path))
-    # Where most text never changes, the pages are copies of one article and not a template.
-    fixed = sum(slot.chars * (1 if slot.is_template else -1) for slot, _ in slots) > 0
+    fixed = _are_copies(slots)
     kept = {n for slot, tag in slots if _is_content(slot, tag, fixed) for n in slot.blocks}
     kept |= {n for slot, tag in slots if tag in _HEADINGS for n in slot.blocks if n + 1 in kept}
     if kept and not any(tag == "h1" for _, tag in slots):
@@ -36,6 +38,14 @@ def article_blocks(aligned: Node) -> list[int]:
     return sorted(kept)
 
 
+def _are_copies(slots: list[tuple[Node, str]]) -> bool:
+    """Whether so much text never changes that it is one article on many pages, not a template."""
+    has_titles = any(tag == "h1" and not slot.is_template for slot, tag in slots)
+    weight = _TEMPLATE_WEIGHT if has_titles else 1
+    body = (slot for slot, tag in slots if tag != "h1" or slot.is_template)
+    return sum(slot.chars * (weight if slot.is_template else -1) for slot in body) > 0
+
+
 def _is_content(slot: Node, tag: str, keep_template: bool = False) -> bool:
     is_prose = slot.linked <= _MAX_LINK_SHARE * slot.chars
     return tag == "h1" or is_prose and (keep_template or not slot.is_template)
@@ -55,16 +65,36 @@ def _containers(path: Path) -> Iterator[Path]:
 
 
 def _frames_page(node: Node, root: Node) -> bool:
-    """Whether an element that calls itself a form, say, in fact holds the title and most text."""
-    below = list(descendants(node))
-    if not any(tag_of(inner.label) in ("h1", "main") for inner in below):
-        return False
+    """Whether an element that calls itself a form, say, in fact holds the title and most text.
+
+    A lesser heading will do if the element has asides of its own and the host no text elsewhere.
+    """
+    _, *below = descendants(node)
+    tags = {tag_of(inner.label) for inner in below}
+    if tags.isdisjoint(("h1", "main")):
+        has_asides = any(inner.label.endswith(ASIDE) and not inner.repeated for inner in below)
+        if not has_asides or tags.isdisjoint(_HEADINGS) or _has_content(root):
+            return False
     return 2 * sum(inner.chars for inner in below) > sum(n.chars for n in descendants(root))
 
 
+def _has_content(node: Node) -> bool:
+    """Whether any page of the host has had running text there, outside all asides."""
+    if node.label == TEXT:
+        return _is_content(node, "")
+    return not node.label.endswith(ASIDE) and any(map(_has_content, node.children))
+
+
 def _appeal(path: Path) -> float:
-    claim = max(_CLAIMS.get(tag_of(node.label), 1) for node in path)
-    return claim * _running_text(path[-1]) / path[-1].n_seen
+    body = path[-1]
+    titles = sum(_running_text(child) for child in body.children if child.label == "h1")
+    by_tag = max(1 if node.repeated else _CLAIMS.get(tag_of(node.label), 1) for node in path)
+    by_title = _TITLE_CLAIM if any(map(_has_title, path)) else 1
+    return by_tag * (titles + by_title * (_running_text(body) - titles)) / body.n_seen
+
+
+def _has_title(node: Node) -> bool:
+    return any(child.label == "h1" and _has_content(child) for child in _on_page(node))
 
 
 def _running_text(node: Node) -> float:
@@ -82,25 +112,42 @@ def _is_paragraph(node: Node) -> bool:
 
 
 def _slots(node: Node, within: str, path: Path = ()) -> Iterator[tuple[Node, str]]:
-    """The page's text slots under a node, with their tags, without asides and trailing records."""
+    """The page's text slots under a node, with their tags, without asides and appendices."""
     if node.label == TEXT:
         yield node, within
         return
     children = [child for child in _on_page(node) if not child.label.endswith(ASIDE)]
-    if any(node is step for step in path) and any(_lists_records(c, path) for c in children):
-        children.sort(key=_last_block)
-        while children and _lists_records(children[-1], path):
-            children.pop()
+    if any(node is step for step in path) and any(_is_appendix(c, path) for c in children):
+        prose = (c for c in children if _has_content(c) and not _is_appendix(c, path))
+        end = max(map(_last_block, prose), default=-1)
+        children = [c for c in children if _last_block(c) < end or not _is_appendix(c, path)]
     for child in children:
         yield from _slots(child, tag_of(node.label), path)
 
 
-def _lists_records(node: Node, path: Path) -> bool:
-    """Whether it is a list of boxes with several fields each, as comments and teasers are."""
-    if _is_paragraph(node) or any(node is step for step in path):
+def _is_appendix(node: Node, path: Path) -> bool:
+    """Whether it is no part of the article if it comes last, as comments and teasers do.
+
+    That is a list of records or, outside an `article`, a box under a heading of the template.
+    """
+    tag = tag_of(node.label)
+    if _is_paragraph(node) and tag not in ("ol", "ul") or any(node is step for step in path):
+        return False
+    if any(map(_is_record, descendants(node))):
+        return True
+    headings = [child for child in node.children[:1] if child.label in _HEADINGS]
+    is_captioned = any(slot.is_template for heading in headings for slot in heading.children)
+    is_claimed = any(tag_of(step.label) == "article" for step in path)
+    return is_captioned and not is_claimed and _has_content(node)
+
+
+def _is_record(node: Node) -> bool:
+    """A repeated box with several fields. In a list item, one of them must be more than prose."""
+    if not node.repeated or len(node.children) < 2:
         return False
-    boxes = (box for box in descendants(node) if box.repeated and len(box.children) > 1)
-    return any(tag_of(box.label) in ("div", "article") for box in boxes)
+    if tag_of(node.label) == "li":
+        return any(field.label not in _PROSE_TAGS for field in node.children)
+    return tag_of(node.label) in ("div", "article")
 
 
 def _last_block(node: Node) -> int:
@@ -108,7 +155,10 @@ def _last_block(node: Node) -> int:
 
 
 def _opening(path: Path, first: int, last: int) -> set[int]:
-    """A title that stands before the body, and the paragraphs around the body from there on."""
+    """A title that stands before the body, and the paragraphs around the body from there on.
+
+    Paragraphs in a box of their own count if that lies beside the title and before the body.
+    """
     titles = [
         number
         for depth, node in enumerate(path)
@@ -116,10 +166,19 @@ def _opening(path: Path, first: int, last: int) -> set[int]:
         for number in _titles(child, is_doubtful=depth == 0 and child.label.endswith(ASIDE))
         if number < first
     ]
+    beside = [
+        (number, tag, _is_paragraph(child))
+        for node, step in pairwise(path)
+        for child in _on_page(node)
+        if child is not step and not child.label.endswith(ASIDE) and not _is_appendix(child, path)
+        for slot, tag in _slots(child, "")
+        if _is_content(slot, "") and (_is_paragraph(child) or tag == "p" and _has_title(node))
+        for number in slot.blocks
+    ]
+    # Without an `h1`, a lesser heading right before the body is its title.
+    titles = titles or [n for n, tag, _ in beside if tag in _HEADINGS and n == first - 1]
     start = max(titles, default=first)
-    beside = (child for node in path for child in _on_page(node) if _is_paragraph(child))
-    slots = (slot for child in beside for slot, _ in _slots(child, "") if _is_content(slot, ""))
-    return {start} | {number for slot in slots for number in slot.blocks if start < number < last}
+    return {start} | {n for n, _, is_loose in beside if start < n < (last if is_loose else first)}
 
 
 def _titles(node: Node, is_doubtful: bool) -> Iterator[int]:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 # Ends the label of an element that says of itself that it is no part of an article.
 ASIDE = "!"
-# Stands between the tag of an element without a name and the label of its first child.
+# Stands between an element that its name does not identify and the label of its first child.
 FIRST_CHILD = "/"
 # Deeper tags still divide blocks, but open no further element.
 MAX_DEPTH = 80
@@ -21,6 +21,7 @@ _DIVIDING = set("area base body br col embed head hr html input link meta param
 _CLOSES = {"li": {"li"}, "tr": {"tr"}} | dict.fromkeys(("dt", "dd"), {"dt", "dd"})
 _CLOSES |= dict.fromkeys(("td", "th"), {"td", "th"})
 _SCOPES = set("ul ol dl menu table".split())
+_LAYOUT = set("article div table tbody tr td".split())
 _EMBEDDED = set("audio button canvas iframe noscript object select svg template video".split())
 
 # Tags, and words in a class, id or role, that mark what surrounds an article.
@@ -54,8 +55,9 @@ class Block(NamedTuple):
 def tokens(html: str) -> Iterator[str | Block | None]:
     """A label where an element opens, None where it closes, and the blocks of text between.
 
-    A label is the tag and its first class or id without digits, such as `div.post-`. Scripts,
-    styles and comments give nothing. Missing end tags are supplied and stray ones ignored.
+    A label is the tag and its first class or id without serial numbers, such as `p.note-`. It ends
+    in `FIRST_CHILD` for a layout element that has no name, or more of one than the label shows.
+    Scripts, styles and comments give nothing. Missing end tags are supplied and stray ones ignored.
     """
     opened: list[str] = []
     pieces, linked, in_link, resume = [], 0, False, 0
@@ -99,7 +101,7 @@ def _decoded(text: str) -> str:
 
 def _label(tag: str, attributes: str) -> str:
     if not attributes:
-        return tag + ASIDE * (tag in _ASIDE_TAGS)
+        return tag + ASIDE * (tag in _ASIDE_TAGS) + FIRST_CHILD * (tag in _LAYOUT)
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = _DESCRIPTIVE.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
     # A heading's id repeats its words, and an inline class is often that of highlighted code.
@@ -111,8 +113,12 @@ def _label(tag: str, attributes: str) -> str:
         or "hidden" in values
         or bool(_INVISIBLE.search(values.get("style", "")))
     )
-    name = re.sub(r"[^a-z_-]", "", "".join(names.split()[:1]))
-    return tag + f".{name}" * bool(name and not is_heading) + ASIDE * is_aside
+    # A short number in a class is part of its name, as in `col-8`.
+    serial = "[0-9]{3,}" if values.get("class") else "[0-9]"
+    name = re.sub(f"{serial}|[^a-z0-9_-]", "", "".join(names.split()[:1]))
+    is_vague = tag in _LAYOUT and names.split() != [name]
+    ending = ASIDE if is_aside else FIRST_CHILD * is_vague
+    return tag + f".{name}" * bool(name and not is_heading) + ending
 
 
 def _n_ended(opened: list[str], tag: str, closes: str) -> int:

@@ -25,8 +25,7 @@ from keelbook.llm.markup import ASIDE, FIRST_CHILD, Block, tokens
 ROOT, TEXT = "body", "#text"
 VARIES = 0
 
-# Without a class, a few of these side by side are told apart by their order and their first child.
-_LAYOUT_TAGS = ("div", "table", "tbody", "tr", "td")
+# A few layout elements with one name are told apart by their order and their first child.
 _MAX_TOLD_APART = 6
 
 
@@ -166,8 +165,8 @@ def _page_hash(stream: list[str | Block | None]) -> int:
 
 
 def _element(label: str, children: list[Node]) -> Node:
-    if label in _LAYOUT_TAGS:
-        label += FIRST_CHILD + "".join(child.label.removesuffix(ASIDE) for child in children[:1])
+    if label.endswith(FIRST_CHILD):
+        label += "".join(child.label.removesuffix(ASIDE) for child in children[:1])
     if len(children) > 1 and len({child.label for child in children}) < len(children):
         children = _generalised([children])
     return Node(label, children, blocks=())
