@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keelbook.functions.keys import boat_key_pieces, key_pieces
 from keelbook.functions.rules import all_faults, any_empty, first_fault
-from keelbook.functions.text import clean, strip
+from keelbook.functions.text import clean, spells, strip
 from keelbook.operators.copies import without_copies
 
 
@@ -25,6 +25,11 @@ class Form:
     def adds(self) -> bool:
         return self.action in ("create", "add")
 
+    @property
+    def is_sent(self) -> str:
+        """SQL condition: a raw request is a submission of this form."""
+        return f"page = '{self.page}' AND {spells('form_action', self.action)}"
+
 
 CREATE_SAILOR = Form(
     "create_sailors", "sailors", "create", ("email", "firstname", "surname", "stype")
@@ -77,10 +82,9 @@ def cleaned(field: str) -> Column:
 
 
 def with_job(requests: DataFrame) -> DataFrame:
-    """Clean `form_action` and add the `job` that handles the request, null if there is none."""
-    routes = {form.job: f"page = '{form.page}' AND form_action = '{form.action}'" for form in FORMS}
-    actions = requests.withColumn("form_action", cleaned("form_action"))
-    return actions.withColumn("job", first_fault(**routes))
+    """Strip `form_action` and add the `job` that handles the request, null if there is none."""
+    job = first_fault(**{form.job: form.is_sent for form in FORMS})
+    return requests.withColumns({"form_action": clean("form_action"), "job": job})
 
 
 def is_for(*forms: Form) -> str:
@@ -90,7 +94,7 @@ def is_for(*forms: Form) -> str:
 
 def submitted(requests: DataFrame, form: Form) -> DataFrame:
     """Each submission of a form once, with `job`, `adds` and its cleaned fields; streams too."""
-    chosen = requests.where((F.col("page") == form.page) & (cleaned("form_action") == form.action))
+    chosen = requests.where(form.is_sent)
     fields = chosen.select("request_id", *(cleaned(name).alias(name) for name in form.fields))
     once = without_copies(fields, "request_id")
     return once.selectExpr("*", f"'{form.job}' AS job", f"{form.adds} AS adds")
@@ -111,7 +115,7 @@ def clean_and_route(requests: DataFrame) -> DataFrame:
     fields = dict.fromkeys(name for form in FORMS for name in form.fields)
     return (
         with_job(requests)
-        .withColumns({name: cleaned(name) for name in fields})
+        .withColumns({name: cleaned(name) for name in ("form_action", *fields)})
         .withColumns({"status": status, "field_values": values, "empty_fields": blanks})
         .select("request_id", "form_action", "job", "status", "field_values", "empty_fields")
         .distinct()

@@ -31,6 +31,15 @@ def clean(text: Column | str) -> Column:
     return F.coalesce(strip(text), F.lit(""))
 
 
+def spells(column: str, word: str) -> str:
+    """SQL condition: the stripped text is this word of ASCII letters, in any case.
+
+    Unlike a comparison with `lower`, it does not make each executor load Unicode's case tables.
+    """
+    ranges = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in _WHITE_SPACE_RANGES)
+    return rf"({column} RLIKE r'\A[{ranges}]*+(?i:{word})[{ranges}]*+\z')"
+
+
 def fill(template: str) -> Column:
     """A template with each `{column}` filled in; null if one of the values is."""
     parts = []

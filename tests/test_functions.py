@@ -5,10 +5,11 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from keelbook.functions.conversion import conversion_problem, convert
 from keelbook.functions.keys import boat_key_pieces, key_pieces
-from keelbook.functions.text import WHITE_SPACE, clean
+from keelbook.functions.text import WHITE_SPACE, clean, spells
 
 CONVERSIONS = {
     "date": {
@@ -49,6 +50,13 @@ def test_cleaning_strips_the_ends_only(spark):
     assert evaluate(spark, texts, clean("text")) == [((text or "").strip(),) for text in texts]
 
 
+def test_a_word_is_spelled_in_any_case_between_any_white_space(spark):
+    texts = ["", "add", "AdD\n", f"{WHITE_SPACE}ADD{WHITE_SPACE}", "a dd", "added", "x\nadd", "àdd"]
+    texts += [f"{chr(code)}add" for code in range(0x3002)]
+    expected = [(text.strip().lower() == "add",) for text in texts]
+    assert evaluate(spark, texts, F.expr(spells("text", "add"))) == expected
+
+
 @pytest.mark.parametrize("data_type", CONVERSIONS)
 def test_text_gives_either_a_value_or_a_problem(spark, data_type):
     cases = {**CONVERSIONS[data_type], None: None}
