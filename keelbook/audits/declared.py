@@ -5,13 +5,15 @@ possible, copies are dropped after the test, so that only violating rows are shu
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.functions.keys import encode_key
 from keelbook.functions.rules import all_faults, any_null
-from keelbook.operators.joins import flag_matches, matching, shared_values, union_all, unmatched
+from keelbook.operators.joins import matching, shared_values, union_all, unmatched
+from keelbook.session import concurrently
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import (
     BOATS,
@@ -21,9 +23,9 @@ from keelbook.sources.schema import (
     RESERVATIONS,
     TABLES,
     TRIPS,
-    ForeignKey,
     Table,
 )
+from keelbook.sources.workspace import stage
 
 _LIMITED_COUNTRIES = "array_compact(array_distinct(valid_for).country_name)"
 _MODEL_FAULTS = {
@@ -75,13 +77,15 @@ def failed_checks(registry: Registry) -> DataFrame:
 def orphans(registry: Registry) -> DataFrame:
     """Records with a foreign key that matches no row. One with a null in it passes.
 
-    All references to one growing table meet it in one join, whichever tables they come from. The
-    three fixed tables are stacked and serve as one parent.
+    For each parent, the distinct keys that are referred to but missing are found first. One join
+    takes them back to the records of all tables, which are not shuffled if Spark finds those keys
+    few enough to broadcast. The three fixed tables are stacked and serve as one parent.
     """
     referenced = {key.parent for table in EXTRACTS for key in table.foreign_keys.values()}
     fixed = [table for table in EXTRACTS if not table.has_copies]
     growing = ([table] for table in EXTRACTS if table.has_copies and table.name in referenced)
-    return union_all(_orphans(registry, parents) for parents in (fixed, *growing)).distinct()
+    found = concurrently(registry.spark, partial(_orphans, registry), (fixed, *growing))
+    return union_all(found).distinct()
 
 
 def missing_participation(registry: Registry) -> DataFrame:
@@ -144,32 +148,31 @@ def _orphans(registry: Registry, parents: Sequence[Table]) -> DataFrame:
 
     A record's key travels in its own columns, and is written as a text only if it is reported.
     """
-    link = ["parent", *(f"link_{n}" for n in range(len(parents[0].key)))]
-    known = union_all(
-        registry.rows(parent.name).selectExpr(f"'{parent.name}'", *parent.key).toDF(*link)
-        for parent in parents
-    )
-    names = {parent.name for parent in parents}
-    references, row_keys = [], []
+    names = [parent.name for parent in parents]
+    known = [registry.rows(p.name).selectExpr(*_link(n, p.key)) for n, p in enumerate(parents)]
+    parts, row_keys = [], []
     for table in EXTRACTS:
-        lists = [_links(rule, k) for rule, k in table.foreign_keys.items() if k.parent in names]
-        if lists:
-            origin, links = f"'{table.name}' AS table_name", f"inline(concat({', '.join(lists)}))"
-            references.append(registry.rows(table.name).selectExpr(origin, *table.key, links))
+        if keys := {rule: k for rule, k in table.foreign_keys.items() if k.parent in names}:
             row_keys.append(F.when(F.col("table_name") == table.name, encode_key(*table.key)))
-    complete = union_all(references).where(f"NOT ({any_null(*link)})")
-    # Spark would push an anti join down into each part of the union, but not an outer join.
-    broken = flag_matches(complete, known, link, "is_known").where("NOT is_known")
+        for rule, key in keys.items():
+            origin = f"'{table.name}' AS table_name", f"'{rule}' AS rule", *table.key
+            values = [f"explode({key.columns[0]})"] if key.in_list else key.columns
+            link = _link(names.index(key.parent), values)
+            parts.append(registry.rows(table.name).selectExpr(*origin, *link))
+    references = union_all(parts)
+    missing = stage(_unknown_keys(references, union_all(known)))
+    broken = references.join(missing, missing.columns)
     return broken.select("table_name", "rule", F.coalesce(*row_keys).alias("row_key"))
 
 
-def _links(rule: str, foreign_key: ForeignKey) -> str:
-    """SQL for the list of a row's references under one rule: the rule, the parent and its key."""
+def _link(parent_no: int, values: Sequence[str]) -> list[str]:
+    """SQL for the columns that name a row of one of several stacked parents."""
+    return [f"{parent_no} AS parent", *(f"{value} AS link_{n}" for n, value in enumerate(values))]
 
-    def link(*values: str) -> str:
-        key = ", ".join(f"{value} AS link_{n}" for n, value in enumerate(values))
-        return f"struct('{rule}' AS rule, '{foreign_key.parent}' AS parent, {key})"
 
-    if foreign_key.in_list:
-        return f"transform(coalesce({foreign_key.columns[0]}, array()), entry -> {link('entry')})"
-    return f"array({link(*foreign_key.columns)})"
+def _unknown_keys(references: DataFrame, known: DataFrame) -> DataFrame:
+    """The complete keys that are referred to but not known; each task sends a key only once."""
+    link = known.columns
+    wanted = references.where(f"NOT ({any_null(*link)})").selectExpr(*link, "false AS is_known")
+    mentions = wanted.union(known.selectExpr(*link, "true")).groupBy(*link)
+    return mentions.agg(F.expr("bool_or(is_known) AS is_known")).where("NOT is_known").select(*link)
