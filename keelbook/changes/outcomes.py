@@ -12,7 +12,7 @@ from keelbook.changes.trip_ids import free_ids
 from keelbook.functions.rules import first_fault
 from keelbook.operators.joins import per_key
 from keelbook.operators.ordering import range_bounds
-from keelbook.operators.presence import deleted_keys, surviving_inserts
+from keelbook.operators.presence import accepted_inserts, deleted_keys, surviving_inserts
 from keelbook.sources.ledger import Delta, Ledger
 from keelbook.sources.registry import Registry
 from keelbook.sources.workspace import scratch_scope
@@ -70,10 +70,11 @@ def outcomes(decided: DataFrame) -> DataFrame:
 def net_delta(decided: DataFrame, keys: Sequence[str], forms: Sequence[Form]) -> Delta:
     """What the decided submissions of `forms` add to and remove from the table keyed by `keys`."""
     adding = [form.adds for form in forms]
-    return Delta(
-        added=surviving_inserts(decided, keys, "request_id") if any(adding) else None,
-        removed=[] if all(adding) else [deleted_keys(decided, keys)],
-    )
+    if all(adding):
+        # No key is accepted twice unless it was deleted between, so this needs no shuffle.
+        return Delta(accepted_inserts(decided))
+    added = surviving_inserts(decided, keys, "request_id") if any(adding) else None
+    return Delta(added, [deleted_keys(decided, keys)])
 
 
 def with_removed_count(

@@ -1,10 +1,14 @@
 """Ids for new trips. They are taken off a recorded range of free ones, so none is given twice."""
 
+import operator
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.operators.ordering import numbered
 from keelbook.operators.presence import accepted_inserts
+from keelbook.session import concurrently
 from keelbook.sources.registry import Registry
 
 _FIRST_FREE, _LAST_FREE = "first_free_trip_id", "last_free_trip_id"
@@ -35,9 +39,10 @@ def with_trip_ids(decided: DataFrame, registry: Registry) -> tuple[DataFrame, di
     The request ids serve as a counter, which needs no sort, unless they lie so far apart that this
     would waste the range. Raises `OverflowError` once the range is used up.
     """
-    free, accepted = free_ids(registry), accepted_inserts(decided).select("request_id")
+    accepted = accepted_inserts(decided).select("request_id")
     ends = ("coalesce(min(request_id), 0)", "coalesce(max(request_id), -1)", "count(*)")
-    first, last, n_trips = accepted.selectExpr(*ends).first()
+    lookups = [partial(free_ids, registry), accepted.selectExpr(*ends).first]
+    free, (first, last, n_trips) = concurrently(registry.spark, operator.call, lookups)
     room = free[_LAST_FREE] - free[_FIRST_FREE] + 1
     if n_trips > room:
         raise OverflowError(f"there is no room for {n_trips} more trip ids")

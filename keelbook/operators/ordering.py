@@ -1,6 +1,7 @@
 """Row numbers and running values that never send a whole table or a large group to one task."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,9 +15,22 @@ Order = Sequence[Column | str]
 _ROWS_SEEN_AT_LIMIT = 1000
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group must be split. Rows are counted, as a hot key takes hardly any bytes."""
-    return not large_groups(rows, keys).isEmpty()
+class Counted(NamedTuple):
+    """A table whose number of rows is known."""
+
+    rows: DataFrame
+    n_rows: int
+
+
+def has_large_group(table: DataFrame | Counted, keys: Sequence[str]) -> bool:
+    """Whether some group must be split. Rows are counted, as a hot key takes hardly any bytes.
+
+    A counted table is not read if all of it would fit one task.
+    """
+    if isinstance(table, Counted):
+        all_fit = table.n_rows <= max_group_rows(table.rows.sparkSession)
+        return not all_fit and has_large_group(table.rows, keys)
+    return not large_groups(table, keys).isEmpty()
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,7 +86,7 @@ def with_preceding(
     order: Order,
     totals: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | Counted | None = None,
 ) -> DataFrame:
     """Add columns that sum up the earlier rows of each row's group.
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from keelbook.functions.rules import first_fault
 from keelbook.operators.joins import flag_stored
-from keelbook.operators.ordering import with_preceding
-from keelbook.sources.workspace import stage
+from keelbook.operators.ordering import Counted, with_preceding
+from keelbook.sources.workspace import stage, stage_counting
 
 
 def decide_open(requests: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -23,9 +23,7 @@ def decide_open(requests: DataFrame, decide: Callable[[DataFrame], DataFrame]) -
 
     Refused requests bypass it, so their empty and null keys do not pile up in one group.
     """
-    checked = stage(requests)
-    decided = decide(checked.where("reason IS NULL").drop("reason"))
-    return stage(checked.where("reason IS NOT NULL").unionByName(decided))
+    return _decide_counted(requests, lambda still_open: decide(still_open.rows))
 
 
 def decide_by_presence(
@@ -33,15 +31,18 @@ def decide_by_presence(
 ) -> DataFrame:
     """Decide all requests against the keys in `stored`; see `presence_verdicts`."""
 
-    def decide(open_requests: DataFrame) -> DataFrame:
-        flagged = flag_stored(open_requests, stored, keys, "is_stored")
-        return presence_verdicts(flagged, keys, order, sized_by=open_requests).drop("is_stored")
+    def decide(still_open: Counted) -> DataFrame:
+        flagged = flag_stored(still_open.rows, stored, keys, "is_stored")
+        return presence_verdicts(flagged, keys, order, sized_by=still_open).drop("is_stored")
 
-    return decide_open(requests, decide)
+    return _decide_counted(requests, decide)
 
 
 def presence_verdicts(
-    requests: DataFrame, keys: Sequence[str], order: str, sized_by: DataFrame | None = None
+    requests: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    sized_by: DataFrame | Counted | None = None,
 ) -> DataFrame:
     """Add the `reason` to open requests that carry `is_stored`.
 
@@ -73,3 +74,9 @@ def surviving_inserts(decided: DataFrame, keys: Sequence[str], order: str) -> Da
 def deleted_keys(decided: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of accepted deletes; what was stored under them is gone, even if they came back."""
     return decided.where("reason IS NULL AND NOT adds").select(*keys)
+
+
+def _decide_counted(requests: DataFrame, decide: Callable[[Counted], DataFrame]) -> DataFrame:
+    checked, n_open = stage_counting(requests, "reason IS NULL")
+    decided = decide(Counted(checked.where("reason IS NULL").drop("reason"), n_open))
+    return stage(checked.where("reason IS NOT NULL").unionByName(decided))

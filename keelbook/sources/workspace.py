@@ -6,7 +6,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from keelbook.session import SHUFFLE_PARTITIONS
 from keelbook.sources.files import Files
@@ -59,6 +60,17 @@ def stage(
     return _stage_in(new_folder(spark, "scratch"), rows, spark, bucket_by)
 
 
+def stage_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
+    """Stage `rows`, and count those that meet a SQL condition as they are written.
+
+    That spares a job. The writing tasks do the counting, and Spark takes the figure of only one
+    attempt of each, so it stays exact when an executor is lost.
+    """
+    written = Observation()
+    staged = stage(rows.observe(written, F.expr(f"count_if({condition}) AS n_rows")))
+    return staged, written.get["n_rows"]
+
+
 class Relay:
     """The scratch tables of an iteration, in which each pass needs only that of the pass before."""
 
