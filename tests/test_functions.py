@@ -51,8 +51,8 @@ def test_cleaning_strips_the_ends_only(spark):
 
 
 def test_a_word_is_spelled_in_any_case_between_any_white_space(spark):
-    texts = ["", "add", "AdD\n", f"{WHITE_SPACE}ADD{WHITE_SPACE}", "a dd", "added", "x\nadd", "àdd"]
-    texts += [f"{chr(code)}add" for code in range(0x3002)]
+    texts = ["", "add", "AdD\n", f"{WHITE_SPACE}ADD{WHITE_SPACE}", "a dd", "added", "x\nadd"]
+    texts += ["àdd", *(f"{chr(code)}add" for code in range(0x3002))]
     expected = [(text.strip().lower() == "add",) for text in texts]
     assert evaluate(spark, texts, F.expr(spells("text", "add"))) == expected
 
