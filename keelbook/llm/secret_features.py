@@ -32,14 +32,20 @@ def _fragments(text: str) -> str:
     return f"regexp_extract_all(lower({text}), '(?=(....))', 1)"
 
 
-_MEASURES = {
-    "length": "length(value)",
+# These tell which alphabet a value is written in, such as hexadecimal or base 64.
+ALPHABET_FEATURES = {
     "digit_share": _share_of("[0-9]"),
     "capital_share": _share_of("[A-Z]"),
     "letter_digit_transitions": _share_of("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
     "case_transitions": _share_of("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
+}
+_MEASURES = {
+    "length": "length(value)",
+    **ALPHABET_FEATURES,
+    "kind_transitions": _share_of("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z])"),
     "symbol_transitions": _share_of("[A-Za-z0-9](?=[^A-Za-z0-9])"),
     "repeat_transitions": _share_of(r"(.)(?=\1)"),
+    "is_number": "NOT value RLIKE '[^0-9]'",
     "is_assigned": r"before RLIKE r'[:=]>?\s*\W?$'",
 }
 _CLUES = {

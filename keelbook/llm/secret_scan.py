@@ -6,20 +6,29 @@ placeholders. A forest, trained on findings that were labelled by hand, tells th
 length, their transitions between kinds of characters, how much of them a dictionary covers, their
 path and the words around them.
 
+Labels never cover every kind of secret. If the only hexadecimal values in them are checksums, trees
+learn to clear that whole alphabet. So as many trees again are grown blind to the alphabet, and a
+candidate is also kept if those are sure of it.
+
 Everything is built-in Spark. The trained forest is a table of nodes that a SQL expression walks.
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelbook.llm.documents import text_hash
-from keelbook.llm.secret_features import learn_clues, with_features
+from keelbook.llm.secret_features import (
+    ALPHABET_FEATURES,
+    FEATURE_NAMES,
+    learn_clues,
+    with_features,
+)
 from keelbook.llm.steps import settle
 from keelbook.sources.files import Files
 from keelbook.sources.workspace import new_folder
@@ -43,25 +52,34 @@ _NODES = "array<struct<feature:int,threshold:double,left:int,right:int,share:dou
 
 @dataclass(frozen=True)
 class SecretForest:
-    """The trees, as one list of nodes in which a leaf leads to itself, and the table of clues."""
+    """The trees, as one list of nodes in which a leaf leads to itself, and the table of clues.
+
+    The trees that start at `blind_roots` never look at a value's alphabet.
+    """
 
     nodes: list[dict]
     roots: list[int]
     depth: int
     clues: DataFrame
+    blind_roots: list[int] = field(default_factory=list)
 
     @classmethod
     def from_model(cls, model: RandomForestClassificationModel, clues: DataFrame) -> Self:
-        """Take over the trees of an MLlib forest, which shows them only in its saved form."""
-        spark = clues.sparkSession
-        folder = new_folder(spark, "forest")
-        model.save(folder)
-        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
-        Files(spark, folder).remove(folder)
-        return cls(*_node_list(saved), model.getMaxDepth(), clues)
+        """Take over the trees of an MLlib forest."""
+        return cls(*_node_list(clues.sparkSession, model), model.getMaxDepth(), clues)
+
+    def with_blind_trees(self, model: RandomForestClassificationModel) -> Self:
+        """This forest, with the trees of `model` as those that are blind to the alphabet."""
+        nodes, roots = _node_list(self.clues.sparkSession, model, first=len(self.nodes))
+        depth = max(self.depth, model.getMaxDepth())
+        return replace(self, nodes=self.nodes + nodes, depth=depth, blind_roots=roots)
 
     def score(self, features: Column) -> Column:
-        """The share of secrets in the leaf that an array of features reaches, over all trees."""
+        """The mean share of secrets in the leaves that an array of features reaches.
+
+        If that of the blind trees is higher even when squared, its square is the score. So they
+        prevail where they are sure, but not where only the alphabet could have told.
+        """
         nodes = F.from_json(F.lit(json.dumps(self.nodes)), _NODES)
 
         def descend(node: Column, _: Column) -> Column:
@@ -72,18 +90,25 @@ class SecretForest:
             leaf = F.aggregate(F.array_repeat(F.lit(0), self.depth), nodes[root], descend)
             return total + leaf["share"]
 
-        return F.aggregate(F.lit(self.roots), F.lit(0.0), add_tree) / len(self.roots)
+        def vote(roots: list[int]) -> Column:
+            return F.aggregate(F.lit(roots), F.lit(0.0), add_tree) / len(roots)
+
+        sighted = vote(self.roots)
+        return F.greatest(sighted, vote(self.blind_roots) ** 2) if self.blind_roots else sighted
 
     def save(self, path: str) -> None:
         """Write the forest to a new folder, so that later scans need no labelled secrets."""
         self.clues.write.parquet(f"{path}/clues")
-        trees = json.dumps({"nodes": self.nodes, "roots": self.roots, "depth": self.depth})
-        Files(self.clues.sparkSession, path).write_text(f"{path}/trees.json", trees)
+        trees = {name: value for name, value in vars(self).items() if name != "clues"}
+        written = json.dumps({**trees, "features": FEATURE_NAMES})
+        Files(self.clues.sparkSession, path).write_text(f"{path}/trees.json", written)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
-        """The forest that was saved at `path`."""
+        """The forest that was saved at `path`; `ValueError` if it was grown on other features."""
         trees = json.loads(Files(spark, path).read_text(f"{path}/trees.json"))
+        if trees.pop("features", None) != list(FEATURE_NAMES):
+            raise ValueError(f"the forest at {path} was grown on other features; fit it again")
         clues = spark.read.schema("clue long, weight double").parquet(f"{path}/clues")
         return cls(**trees, clues=clues)
 
@@ -141,7 +166,8 @@ def fit_secret_forest(
 
     For `dictionary`, see `secret_features.common_fragments`. At most `max_findings` distinct
     findings, chosen by hash, are used. Those without a label or value are left out. If none
-    remains, the forest removes nothing: every candidate scores 1.
+    remains, the forest removes nothing: every candidate scores 1. There are `n_trees` that see all
+    features, and as many that are blind to the alphabet.
     """
     columns = ["value", "before", "after", "path"]
     labelled = (
@@ -157,15 +183,20 @@ def fit_secret_forest(
         return SecretForest([_leaf(0, 1.0)], [0], 0, clues)
 
     described = with_features(sample, ["key", "is_secret"], clues)
-    training = settle(described.orderBy("key").limit(max_findings)).select(
-        array_to_vector(F.col("features")).alias("features"),
-        F.col("is_secret").cast("double").alias("label"),
-    )
+    training = settle(described.orderBy("key").limit(max_findings))
     # Most features describe the value alone, so each split must see many to be offered the context.
     learner = RandomForestClassifier(
         numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed
     )
-    return SecretForest.from_model(learner.fit(training), clues)
+
+    def grow(features: Column) -> RandomForestClassificationModel:
+        label = F.col("is_secret").cast("double").alias("label")
+        return learner.fit(training.select(array_to_vector(features).alias("features"), label))
+
+    # No tree splits on a constant, and the other features keep their places.
+    is_shown = F.lit([float(name not in ALPHABET_FEATURES) for name in FEATURE_NAMES])
+    blinded = F.zip_with("features", is_shown, lambda value, shown: value * shown)
+    return SecretForest.from_model(grow(F.col("features")), clues).with_blind_trees(grow(blinded))
 
 
 def scan_secrets(
@@ -189,12 +220,23 @@ def _leaf(number: int, share: float) -> dict:
     return {"feature": 0, "threshold": 0.0, "left": number, "right": number, "share": share}
 
 
-def _node_list(saved: list) -> tuple[list[dict], list[int]]:
-    """The nodes of a saved forest, numbered across its trees, and the numbers of the roots."""
-    saved = sorted(saved, key=lambda node: (node.treeID, node.id))
-    number_of = {(node.treeID, node.id): number for number, node in enumerate(saved)}
+def _saved_nodes(spark: SparkSession, model: RandomForestClassificationModel) -> list[Row]:
+    """MLlib shows a forest's nodes only in its saved form."""
+    folder = new_folder(spark, "forest")
+    model.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
+    Files(spark, folder).remove(folder)
+    return sorted(saved, key=lambda node: (node.treeID, node.id))
+
+
+def _node_list(
+    spark: SparkSession, model: RandomForestClassificationModel, first: int = 0
+) -> tuple[list[dict], list[int]]:
+    """A forest's nodes, numbered across its trees from `first`, and the numbers of the roots."""
+    saved = _saved_nodes(spark, model)
+    number_of = {(node.treeID, node.id): number for number, node in enumerate(saved, first)}
     nodes = []
-    for number, node in enumerate(saved):
+    for number, node in enumerate(saved, first):
         nodes.append(_leaf(number, sum(node.impurityStats[1:]) / (sum(node.impurityStats) or 1)))
         if node.leftChild >= 0:
             nodes[-1].update(

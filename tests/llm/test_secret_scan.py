@@ -134,6 +134,30 @@ def test_only_whole_words_of_a_path_clear_a_secret(spark, forest):
     assert_same_rows(rows_of(result, "path", "is_secret"), [*paths.items()] * 10)
 
 
+def test_an_alphabet_that_was_labelled_only_as_harmless_hides_no_secret(spark, words):
+    rng = random.Random(5)
+    base62, base16 = string.ascii_letters + string.digits, "0123456789abcdef"
+
+    def values(alphabet, n):
+        return ["".join(rng.choices(alphabet, k=40))[:40] for _ in range(n)]
+
+    taught = [(base62, "token = ", True), (base16, "commit ", False), (WORDS, "token = ", False)]
+    findings = [(x, lead, "", "", label) for of, lead, label in taught for x in values(of, 150)]
+    fitted = fit_secret_forest(spark.createDataFrame(findings, FINDINGS), words)
+    rows = [(1, lead + x, lead) for lead in ("token = ", "commit ") for x in values(base16, 30)]
+    flagged = scan_secrets(documents(spark, rows, FILES), fitted).where("is_secret")
+    assert rows_of(flagged, "path") == [("token = ",)] * 30
+
+
+def test_blind_trees_prevail_only_where_they_are_sure(spark, forest):
+    def score(*shares):
+        leaves = [{**forest.nodes[0], "left": n, "right": n, "share": shares[n]} for n in (0, 1)]
+        return SecretForest(leaves, [0], 0, forest.clues, [1]).score(F.array(F.lit(0.0)))
+
+    found = spark.range(1).select(score(0.0, 0.9), score(0.1, 0.5), score(0.8, 0.0)).first()
+    assert list(found) == pytest.approx([0.81, 0.25, 0.8])
+
+
 def test_the_features_are_those_worked_out_by_hand(spark, words):
     labelled = [("v", "apiKey=", "", "src/a", True), ("v", "md5 ", " sample", "src/docs", False)]
     clues = learn_clues(spark.createDataFrame(labelled * 20, FINDINGS), words)
@@ -146,8 +170,10 @@ def test_the_features_are_those_worked_out_by_hand(spark, words):
             "capital_share": 0.1,
             "letter_digit_transitions": 0.1,
             "case_transitions": 0.1,
+            "kind_transitions": 0.1,
             "symbol_transitions": 0.1,
             "repeat_transitions": 0.1,
+            "is_number": 0,
             "is_assigned": 1,
             "dictionary_coverage": 3 / 7,
             "name_weight": 0.5,
@@ -185,3 +211,9 @@ def test_a_saved_forest_gives_the_same_scores(spark, forest, tmp_path):
     found = rows_of(scan_secrets(docs, SecretForest.open(spark, path)))
     assert len(found) == 28
     assert_same_rows(found, rows_of(scan_secrets(docs, forest)))
+
+
+def test_a_forest_of_other_features_is_refused(spark, tmp_path):
+    (tmp_path / "trees.json").write_text('{"nodes": [], "roots": [], "depth": 0}')
+    with pytest.raises(ValueError, match="other features"):
+        SecretForest.open(spark, str(tmp_path))
