@@ -29,13 +29,15 @@ def article_blocks(aligned: Node) -> list[int]:
     """The rising numbers of the article's blocks, for a page that is aligned with its wrapper."""
     path = max(_containers((aligned,)), key=_appeal)
     articles = [node for node in path if tag_of(node.label) == "article"]
-    slots = list(_slots((articles or path)[-1], "", path))
+    body = (articles or path)[-1]
+    slots = list(_slots(body, "", path))
     fixed = _are_copies(slots)
     kept = {n for slot, tag in slots if _is_content(slot, tag, fixed) for n in slot.blocks}
     kept |= {n for slot, tag in slots if tag in _HEADINGS for n in slot.blocks if n + 1 in kept}
     if kept and not any(tag == "h1" for _, tag in slots):
         kept |= _opening(path, min(kept), max(kept))
-    return sorted(kept)
+    first = min(kept, default=0)
+    return sorted(kept | {n for n in _boxed_headings(body) if n > first and n + 1 in kept})
 
 
 def _are_copies(slots: list[tuple[Node, str]]) -> bool:
@@ -125,6 +127,21 @@ def _slots(node: Node, within: str, path: Path = ()) -> Iterator[tuple[Node, str
         yield from _slots(child, tag_of(node.label), path)
 
 
+def _boxed_headings(node: Node, is_in_header: bool = False) -> Iterator[int]:
+    """The blocks of the lesser headings that stand in a header of their own, as a section's may."""
+    for child in _on_page(node):
+        is_header = child.label.endswith(ASIDE) and _is_header(child.label)
+        if is_in_header and child.label in _HEADINGS - {"h1"}:
+            slots = (slot for slot, tag in _slots(child, "") if _is_content(slot, tag))
+            yield from (number for slot in slots for number in slot.blocks)
+        elif child.label not in _PROSE_TAGS and (is_header or not child.label.endswith(ASIDE)):
+            yield from _boxed_headings(child, is_in_header or is_header)
+
+
+def _is_header(label: str) -> bool:
+    return tag_of(label) == "header" or label.endswith(f"header{ASIDE}")
+
+
 def _is_appendix(node: Node, path: Path) -> bool:
     """Whether it is no part of the article if it comes last, as comments and teasers do.
 

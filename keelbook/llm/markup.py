@@ -28,10 +28,14 @@ _EMBEDDED = set("audio button canvas iframe noscript object select svg template
 _ASIDE_TAGS = _EMBEDDED | set("aside dialog footer form header menu nav".split())
 _ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement promo sponsor sponsored".split())
 _ASIDE_WORDS = _ADVERT_WORDS | set(
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup related replies reply share sharing sidebar social subscribe toolbar".split()
+    "banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
+    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup related replies reply share sharing sidebar social subscribe toolbar".split()
 )
+# Roles that mark an aside, though the same word in a class need not.
+_ASIDE_ROLES = set("alert alertdialog dialog menubar search status".split())
+# Values of `role` and `itemprop` by which a `div` stands in for another element.
+_STANDS_FOR = {"article": "article", "articlebody": "article", "main": "main"}
 
 _MARKUP = re.compile(
     r"<(?:(script|style|title|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
@@ -40,9 +44,13 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# Classes that describe the page around an element or its topic, such as `has-sidebar`.
-_DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Classes that describe the page, its state or its topic, such as `has-sidebar` or `comments-open`.
+_DESCRIPTIVE = re.compile(
+    r"(?<!\S)(?:(?i:has|with|no|tag|category)(?:[-_]|(?<=[a-z])[A-Z])\S*"
+    r"|\S*[-_](?i:open|closed|enabled|disabled|free)(?!\S))"
+)
+_CAMEL_CASE_WORD = re.compile("[A-Z]?[a-z]+")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -102,14 +110,19 @@ def _decoded(text: str) -> str:
 def _label(tag: str, attributes: str) -> str:
     if not attributes:
         return tag + ASIDE * (tag in _ASIDE_TAGS) + FIRST_CHILD * (tag in _LAYOUT)
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = _DESCRIPTIVE.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    spelled = _DESCRIPTIVE.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
+    names, role = spelled.lower(), values.get("role", "").lower()
+    if tag == "div":
+        tag = _STANDS_FOR.get(role) or _STANDS_FOR.get(values.get("itemprop", "").lower(), tag)
     # A heading's id repeats its words, and an inline class is often that of highlighted code.
     is_heading = len(tag) == 2 and tag[1].isdigit()
     telling = _ADVERT_WORDS if is_heading or tag in _INLINE else _ASIDE_WORDS
     is_aside = (
         tag in _ASIDE_TAGS
+        or role in _ASIDE_ROLES
         or not telling.isdisjoint(re.findall("[a-z]+", names))
+        or (names != spelled and not telling.isdisjoint(_camel_case_words(spelled)))
         or "hidden" in values
         or bool(_INVISIBLE.search(values.get("style", "")))
     )
@@ -121,6 +134,10 @@ def _label(tag: str, attributes: str) -> str:
     return tag + f".{name}" * bool(name and not is_heading) + ending
 
 
+def _camel_case_words(names: str) -> Iterator[str]:
+    return map(str.lower, _CAMEL_CASE_WORD.findall(names))
+
+
 def _n_ended(opened: list[str], tag: str, closes: str) -> int:
     """How many of the open elements end at this tag."""
     if closes:
