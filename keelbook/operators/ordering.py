@@ -37,6 +37,23 @@ def range_bounds(rows: DataFrame, column: str, n_ranges: int) -> list:
     return (rows.agg(F.percentile_approx(column, shares)).first()[0] or []) if shares else []
 
 
+def distinct_in_ranges(
+    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> DataFrame:
+    """The distinct rows, in sorted partitions that each hold a range of `keys`.
+
+    Copies fall into one range, so the shuffle that makes the ranges also serves to drop them. Only
+    if some row comes too often for one task are they dropped before, at the cost of a second
+    shuffle. See `with_preceding` for `sized_by`.
+    """
+    n_ranges = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    if has_large_group(rows if sized_by is None else sized_by, keys):
+        ranges = rows.distinct().repartitionByRange(n_ranges, *keys)
+    else:
+        ranges = rows.repartitionByRange(n_ranges, *keys).distinct()
+    return ranges.sortWithinPartitions(*keys)
+
+
 def numbered(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
     """The rows in order, numbered from 1 without gaps.
 

@@ -10,7 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.operators.joins import matching, union_all, unmatched
-from keelbook.session import SHUFFLE_PARTITIONS, Result, concurrently
+from keelbook.operators.ordering import distinct_in_ranges
+from keelbook.session import Result, concurrently
 from keelbook.sources.files import Files
 from keelbook.sources.pruning import may_match
 from keelbook.sources.registry import Registry, as_stored, from_stored
@@ -104,7 +105,9 @@ class Ledger:
         """What is added, with what stays of the retired `parts` or, given None, of the extract."""
         table, pieces = TABLES[name], [] if delta.added is None else [delta.added]
         if parts is None:
-            pieces.append(_without(self.current().records(name, "*"), delta.removed))
+            registry = self.current()
+            extract = registry.rows(name) if table.sort_key else registry.records(name, "*")
+            pieces.append(_without(extract, delta.removed))
         elif parts:
             pieces.append(_without(from_stored(name, self.store.read(name, parts)), delta.removed))
         if not pieces:
@@ -112,9 +115,9 @@ class Ledger:
         rows = union_all(piece.select(*table.columns) for piece in pieces)
         if not table.sort_key:
             return rows
-        n_parts = [int(self.store.spark.conf.get(SHUFFLE_PARTITIONS))] if parts is None else []
-        ranges = rows.repartitionByRange(*n_parts, *table.sort_key)
-        return ranges.sortWithinPartitions(*table.sort_key)
+        if parts is None:
+            return distinct_in_ranges(rows, table.sort_key, sized_by=extract)
+        return rows.repartitionByRange(*table.sort_key).sortWithinPartitions(*table.sort_key)
 
     def _open_table(self, name: str) -> DataFrame:
         if name in self.store:

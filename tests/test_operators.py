@@ -40,6 +40,18 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
     assert rows_of(listed) == [(1000 - n, n) for n in range(1, 1001)]
 
 
+@pytest.mark.parametrize(("max_rows", "n_shuffles"), [(50, 2), (500, 1)])
+def test_copies_cost_a_shuffle_of_their_own_only_if_one_row_is_hot(
+    spark, capsys, max_rows, n_shuffles
+):
+    numbers = splitting_groups(spark, max_rows).range(900)
+    rows = numbers.selectExpr("if(id < 300, NULL, id % 300) AS k").withColumn("v", F.array("k"))
+    ranges = ordering.distinct_in_ranges(rows, ["k"])
+    ranges.explain()
+    assert capsys.readouterr().out.count("Exchange") == n_shuffles
+    assert rows_of(ranges) == [(k, [k]) for k in (None, *range(300))]
+
+
 @pytest.mark.parametrize("max_rows", [5, 100_000])
 def test_running_values_restart_with_each_group(spark, max_rows):
     random = Random(1)
