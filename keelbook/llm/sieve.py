@@ -3,29 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-_WORDS_PER_BLOCK = 8
-_KEYS_PER_BLOCK = 48
+from keelbook.operators.sieve import MAX_BLOCKS, Sieve
 
 
 def sieve(
-    rows: DataFrame, keys: Sequence[Column | str], wanted: DataFrame, *, max_blocks: int = 1 << 20
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    wanted: DataFrame,
+    *,
+    max_blocks: int = MAX_BLOCKS,
 ) -> DataFrame:
-    """Every row whose `keys` are a row of `wanted`, and about one in a hundred of the others.
-
-    `wanted` has one column of the same type for each key, and is read twice. It becomes a blocked
-    Bloom filter: a table of at most `max_blocks` rows of 512 bits, which bounds the broadcast. Past
-    48 keys a block, more of the other rows get through, but a wanted row is never lost.
-    """
-    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_hash"))
-    n_keys = hashes.agg(F.approx_count_distinct("_hash", rsd=0.1)).first()[0]
-    # The estimate may be a fifth too low.
-    n_blocks = min(n_keys * 5 // 4 // _KEYS_PER_BLOCK + 1, max_blocks)
-    block = f"pmod(xxhash64(_hash), {n_blocks})"
-    bits = [f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_WORDS_PER_BLOCK)]
-    words = (F.expr(f"bit_or({bit}) AS _word_{n}") for n, bit in enumerate(bits))
-    blocks = hashes.groupBy(F.expr(f"{block} AS _block")).agg(*words)
-    tests = [f"{block} = _block", *(f"(_word_{n} & {bit}) != 0" for n, bit in enumerate(bits))]
-    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    return hashed.join(F.broadcast(blocks), F.expr(" AND ".join(tests)), "left_semi").drop("_hash")
+    """Every row whose `keys` are a row of `wanted`, and about one in a hundred of the others."""
+    return Sieve(wanted, max_blocks).passing(rows, keys)
