@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from keelbook.functions.rules import all_faults
 from keelbook.functions.sailors import IS_SENIOR
-from keelbook.operators.joins import flag_matches, matching, shared_values, union_all, unmatched
+from keelbook.operators.joins import flag_matches, matching, shared_values, union_all
 from keelbook.operators.periods import entangled_periods, overlapping_pairs, overlapping_periods
+from keelbook.operators.sieve import sifted
+from keelbook.operators.sparse import lacking, may_repeat
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import BOAT_KEY, CREW_KEY, RESERVATION_KEY
 from keelbook.sources.workspace import stage
@@ -52,7 +54,8 @@ def unfit_responsibles(registry: Registry) -> DataFrame:
 def unauthorised_skippers(registry: Registry) -> DataFrame:
     """Trips whose skipper is missing or not in the reservation's crew."""
     crew = registry.rows("crew").withColumnRenamed("sailor", "skipper")
-    outsiders = unmatched(registry.rows("trips"), crew, [*RESERVATION_KEY, "skipper"])
+    trips, member = registry.rows("trips"), [*RESERVATION_KEY, "skipper"]
+    outsiders = lacking(trips, sifted(crew, trips, member), member)
     return outsiders.select("trip_id", *RESERVATION_KEY, "takeoff", "skipper").distinct()
 
 
@@ -100,9 +103,10 @@ def double_booked_reservations(registry: Registry) -> DataFrame:
     """The keys in any pair of `double_bookings`, some repeatedly, without forming the pairs."""
     forward = registry.rows("reservations").where("start_date <= end_date")
     staggered = overlapping_periods(forward, BOAT_KEY, "start_date", "end_date")
-    overnight = registry.records("reservations").where("start_date < end_date")
+    overnight = forward.where("start_date < end_date").select(*RESERVATION_KEY)
     first_day = [*BOAT_KEY, "start_date"]
-    simultaneous = matching(overnight, shared_values(overnight, first_day), first_day)
+    suspects = may_repeat(overnight, first_day).distinct()
+    simultaneous = matching(suspects, shared_values(suspects, first_day), first_day)
     return union_all([staggered, simultaneous]).select(*RESERVATION_KEY)
 
 
@@ -112,5 +116,6 @@ def _seniors(registry: Registry) -> DataFrame:
 
 def _named_responsibles(registry: Registry) -> DataFrame:
     named = registry.records("reservations", "responsible").toDF(*CREW_KEY)
-    named = flag_matches(named, registry.rows("crew"), CREW_KEY, "is_in_crew")
+    crew = sifted(registry.rows("crew"), registry.rows("reservations").toDF(*CREW_KEY), CREW_KEY)
+    named = flag_matches(named, crew, CREW_KEY, "is_in_crew")
     return flag_matches(named, _seniors(registry), ["sailor"], "is_senior")

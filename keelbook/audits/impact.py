@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.audits import bookings, certificates
-from keelbook.operators.joins import union_all, unmatched
+from keelbook.operators.joins import union_all
 from keelbook.operators.periods import overlapping_periods
+from keelbook.operators.sparse import lacking
 from keelbook.session import concurrently
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import RESERVATION_KEY
@@ -25,7 +26,7 @@ def violations(registry: Registry) -> DataFrame:
         "trip_within_reservation": bookings.trips_outside_reservation(registry),
         "expired_certificate": certificates.trips_after_expiry(registry),
         "trip_overlap": overlapping_periods(trips, RESERVATION_KEY, "takeoff", "arrival"),
-        "has_crew": unmatched(reservations, registry.rows("crew"), RESERVATION_KEY),
+        "has_crew": lacking(reservations, registry.rows("crew"), RESERVATION_KEY),
         "double_booked": bookings.double_booked_reservations(registry),
     }
     found = [rows.withColumn("rule", F.lit(rule)) for rule, rows in offenders.items()]

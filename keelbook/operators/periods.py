@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelbook.operators.joins import matching, spread
+from keelbook.operators.ordering import gathered
+from keelbook.operators.sieve import sifted
 from keelbook.operators.tiles import tiled_join
 from keelbook.sources.workspace import stage
 
@@ -108,12 +110,14 @@ def entangled_periods(rows: DataFrame, keys: Sequence[str], start: str, end: str
     spares the exact tests most of their input. Only each day's furthest end is put in order.
     """
     periods = rows.where(f"{end} IS NOT NULL").select(*keys, start, end)
-    days = periods.groupBy(*keys, start).agg(F.min(end).alias("_near"), F.max(end).alias("_far"))
+    day, ends = [*keys, start], (F.min(end).alias("_near"), F.max(end).alias("_far"))
+    days = gathered(periods, keys).groupBy(*day).agg(*ends)
     by_day = Window.partitionBy(*keys).orderBy(start)
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     neighbours = {"_reach": F.max("_far").over(earlier), "_next": F.lead(start).over(by_day)}
     meeting = days.withColumns(neighbours).where(f"{start} < _reach OR least(_next, _near) < _far")
-    return matching(periods, meeting, [*keys, start]).distinct()
+    met = stage(meeting.select(*day))
+    return matching(sifted(periods, met, day), met, day).distinct()
 
 
 def overlapping_periods(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:

@@ -5,10 +5,13 @@ from unittest.mock import Mock
 
 import pytest
 
+from keelbook.audits import bookings
+from keelbook.operators import joins, sparse
 from keelbook.operators.sieve import sifted, split
 from keelbook.plans import lookups
 from keelbook.sources import ledger
 from keelbook.sources.registry import Registry
+from keelbook.sources.schema import CREW
 from tests.planting import booking, club_with, member, trip
 from tests.support import rows_of, session_with, write_tables
 
@@ -77,3 +80,19 @@ def test_a_commit_joins_only_rows_that_it_may_remove(large, fleet_dir, watch, sh
 def test_crews_are_shuffled_by_reservation_once_for_their_listing(fleet, shuffles_by):
     # The other two are of the reservations' keys.
     assert shuffles_by(lookups.reservation_crew(fleet), "cni") == 3
+
+
+def test_rows_that_lack_a_match_keep_their_copies_and_null_keys(large):
+    rows = large.range(40).selectExpr("nullif(id % 20, 0) AS k", "id % 2 AS v")
+    other = large.range(18).selectExpr("nullif(id, 0) AS k")
+    expected = sorted(rows_of(joins.unmatched(rows, other, ["k"])), key=repr)
+    assert sorted(rows_of(sparse.lacking(rows, other, ["k"])), key=repr) == expected
+
+
+def test_only_responsible_crew_members_are_joined_to_reservations(fleet, watch):
+    joined = watch(bookings, "flag_matches")
+    others = fleet.rows("crew").replace("s1", "s9", "sailor").toDF(*CREW.stored_columns)
+    registry = Registry(fleet.spark, lambda name: others if name == "crew" else fleet.rows(name))
+    absent = bookings.unfit_responsibles(registry).where("problem = 'responsible_not_in_crew'")
+    assert absent.where("cni LIKE 'c%'").count() == 300
+    assert joined.call_args_list[0].args[1].count() < 30
