@@ -4,7 +4,8 @@ A lifetime begins with the extracts or with an accepted insert. It ends with the
 delete of its key or, for crews and trips, of its reservation. Which requests were accepted is read
 from the outcomes, so none is judged again.
 
-The given records are only looked up among the first deletes. Just the requests are put in order.
+The given records are only looked up among the first deletes, and those that no delete names stay
+where they are read. Just the requests are put in order.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from keelbook.changes import crews, reservations, sailors, trips
 from keelbook.changes.forms import ADD_TO_CREW, REMOVE_FROM_CREW
 from keelbook.changes.outcomes import OUTCOME_LOG
-from keelbook.operators.joins import matching, per_key, union_all
+from keelbook.operators.joins import per_key, union_all
 from keelbook.operators.ordering import with_preceding
+from keelbook.operators.sieve import sifted, split
 from keelbook.session import concurrently
 from keelbook.sources.ledger import EXTRACTS_DIR, Ledger
 from keelbook.sources.registry import Registry, as_stored
@@ -54,9 +56,12 @@ def write_history(ledger: Ledger) -> None:
         inserts, deletes = _accepted_changes(ledger)
 
         def history_of(name: str) -> DataFrame:
-            given = _given_lifetimes(ledger.extracts, name, deletes)
+            given = _given_lifetimes(ledger.extracts.records_in_place(name, "*"), name, deletes)
             created = _created_lifetimes(inserts[name], name, deletes)
-            return given.union(_not_yet_aboard(created, given) if name == "crew" else created)
+            if name == "crew":
+                aboard = sifted(ledger.extracts.rows(name), inserts[name], CREW_KEY).distinct()
+                created = _not_yet_aboard(created, _given_lifetimes(aboard, name, deletes))
+            return given.union(created)
 
         histories = zip(_TRACKED, concurrently(spark, history_of, _TRACKED))
         ledger.store.commit(replace={f"{name}_history": rows for name, rows in histories})
@@ -92,7 +97,8 @@ def registry_as_of(spark: SparkSession, store_dir: str, request_id: int) -> Regi
 def _accepted_changes(ledger: Ledger) -> tuple[dict[str, DataFrame], DataFrame]:
     """The inserts by table, and all deletes. Each has its `event`: the request's id and time."""
     outcomes = ledger.store.read(OUTCOME_LOG).where("kind = 'ok'").select("request_id", "trip_id")
-    accepted = stage(ledger.extracts.records("form_requests", "*").join(outcomes, "request_id"))
+    requests = sifted(ledger.extracts.rows("form_requests"), outcomes, ["request_id"])
+    accepted = stage(requests.join(outcomes, "request_id").distinct())
     events = accepted.selectExpr("request_id", "trip_id", "(request_id, submitted_at) AS event")
     bookings = reservations.parse_creates(accepted)
     in_charge = bookings.selectExpr("*", "responsible AS sailor", "true AS is_responsible")
@@ -114,13 +120,14 @@ def _accepted_changes(ledger: Ledger) -> tuple[dict[str, DataFrame], DataFrame]:
     return {name: changes[name] for name in _TRACKED}, changes["deletes"]
 
 
-def _given_lifetimes(extracts: Registry, name: str, deletes: DataFrame) -> DataFrame:
+def _given_lifetimes(records: DataFrame, name: str, deletes: DataFrame) -> DataFrame:
     no_event = F.lit(None).cast(deletes.schema["event"].dataType)
-    rows = extracts.records(name, "*").withColumn("event", no_event)
-    for job, key in _TRACKED[name].deleted_through.items():
-        firsts = per_key(deletes.where(F.col("job") == job), key, F.min("event").alias(job))
-        rows = rows.join(firsts, list(key), "left")
-    return _as_lifetimes(rows, name)
+    keys = _TRACKED[name].deleted_through
+    ends = {job: deletes.where(F.col("job") == job) for job in keys}
+    named, others = split(records, [ends[job].select(*key) for job, key in keys.items()])
+    for job, key in keys.items():
+        named = named.join(per_key(ends[job], key, F.min("event").alias(job)), list(key), "left")
+    return _as_lifetimes(union_all([others, named]).withColumn("event", no_event), name)
 
 
 def _created_lifetimes(inserts: DataFrame, name: str, deletes: DataFrame) -> DataFrame:
@@ -146,8 +153,6 @@ def _as_lifetimes(rows: DataFrame, name: str) -> DataFrame:
 
 def _not_yet_aboard(created: DataFrame, given: DataFrame) -> DataFrame:
     """Without the responsible sailors whom the extracts had in the crew before it was booked."""
-    aboard = matching(given, created, CREW_KEY).selectExpr(
-        *CREW_KEY, "true AS was_aboard", "deleted_by AS left_by"
-    )
+    aboard = given.selectExpr(*CREW_KEY, "true AS was_aboard", "deleted_by AS left_by")
     checked = created.join(aboard, list(CREW_KEY), "left")
     return checked.where("was_aboard IS NULL OR left_by < created_by").select(*created.columns)

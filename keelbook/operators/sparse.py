@@ -37,6 +37,13 @@ def may_repeat(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _repeats(rows, columns).passing(rows, [F.xxhash64(*columns)])
 
 
+def distinct_in_place(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows. One whose `keys` have a hash of their own has no copy, and stays put."""
+    flagged = _repeats(rows, keys).flag(rows, [F.xxhash64(*keys)], "_may_repeat")
+    single, suspects = (flagged.where(f"_may_repeat = {is_so}") for is_so in ("false", "true"))
+    return single.drop("_may_repeat").union(suspects.drop("_may_repeat").distinct())
+
+
 def lacking(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`unmatched` for rows of which most have a match. Each task sends each of its keys once."""
     asked = rows.selectExpr(*keys, "false AS _is_known")

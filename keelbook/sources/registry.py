@@ -7,6 +7,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelbook.operators.sparse import distinct_in_place
 from keelbook.session import apply_defaults
 from keelbook.sources.schema import TABLES
 
@@ -64,6 +65,11 @@ class Registry:
         rows = self._with_key(name, columns)
         return rows.distinct() if self._has_copies(name) else rows
 
+    def records_in_place(self, name: str, *columns: str) -> DataFrame:
+        """`records` for a caller with no other need to shuffle them; it costs a pass over keys."""
+        rows = self._with_key(name, columns)
+        return distinct_in_place(rows, TABLES[name].key) if self._has_copies(name) else rows
+
     def _with_key(self, name: str, columns: Collection[str]) -> DataFrame:
         wanted = columns if "*" in columns else dict.fromkeys((*TABLES[name].key, *columns))
         return self.rows(name).select(*wanted)

@@ -96,3 +96,9 @@ def test_only_responsible_crew_members_are_joined_to_reservations(fleet, watch):
     absent = bookings.unfit_responsibles(registry).where("problem = 'responsible_not_in_crew'")
     assert absent.where("cni LIKE 'c%'").count() == 300
     assert joined.call_args_list[0].args[1].count() < 30
+
+
+def test_copies_are_dropped_in_place_and_other_rows_of_their_key_stay(large):
+    rows = large.range(200).selectExpr("nullif(id % 190, 0) AS k", "array(id = 195) AS v")
+    expected = sorted(rows_of(rows.distinct()), key=repr)
+    assert sorted(rows_of(sparse.distinct_in_place(rows, ["k"])), key=repr) == expected
