@@ -6,13 +6,14 @@ from unittest.mock import Mock
 import pytest
 
 from keelbook.audits import bookings
+from keelbook.changes.replay import booking_side, sailor_side
 from keelbook.operators import joins, sparse
 from keelbook.operators.sieve import sifted, split
 from keelbook.plans import lookups
 from keelbook.sources import ledger
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import CREW
-from tests.planting import booking, club_with, member, trip
+from tests.planting import booking, club_with, member, request, trip
 from tests.support import rows_of, session_with, write_tables
 
 
@@ -102,3 +103,12 @@ def test_copies_are_dropped_in_place_and_other_rows_of_their_key_stay(large):
     rows = large.range(200).selectExpr("nullif(id % 190, 0) AS k", "array(id = 195) AS v")
     expected = sorted(rows_of(rows.distinct()), key=repr)
     assert sorted(rows_of(sparse.distinct_in_place(rows, ["k"])), key=repr) == expected
+
+
+def test_mentions_that_no_request_can_end_are_kept_as_one(large, fleet, tmp_path):
+    sent = write_tables(tmp_path, {"form_requests": [request(1, "sailors", "delete", email="s1")]})
+    requests = Registry.read(large, sent).rows("form_requests")
+    no_bookings = large.createDataFrame([], booking_side.parse(requests, fleet).schema)
+    side = sailor_side.SailorSide(sailor_side.parse(requests), no_bookings.limit(0), fleet)
+    assert side._stored.count() == 1
+    assert rows_of(side.decide(None)[0], "reason") == [("referenced",)]
