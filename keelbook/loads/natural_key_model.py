@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from keelbook.functions.sailors import IS_JUNIOR, IS_SENIOR
-from keelbook.loads.rebuild import Model, ModelTable, Parent, extract
-from keelbook.operators.joins import flag_matches
+from keelbook.loads.rebuild import Model, ModelTable, Parent, extract, extract_in_place
 from keelbook.operators.periods import overlapping_periods
 from keelbook.sources import schema
 from keelbook.sources.registry import Registry
@@ -34,9 +33,8 @@ def _periods(registry: Registry, reservations: DataFrame) -> DataFrame:
     return reservations.select("start_date", "end_date").distinct()
 
 
-def _flag_overlaps(trips: DataFrame, registry: Registry) -> DataFrame:
-    overlapping = overlapping_periods(registry.rows("trips"), RESERVATION_KEY, "takeoff", "arrival")
-    return flag_matches(trips, overlapping, overlapping.columns, "is_overlapping")
+def _overlaps(registry: Registry) -> DataFrame:
+    return overlapping_periods(registry.rows("trips"), RESERVATION_KEY, "takeoff", "arrival")
 
 
 _TABLES = (
@@ -143,7 +141,7 @@ _TABLES = (
     ),
     ModelTable(
         "trip",
-        extract("trips", *RESERVATION_KEY, "takeoff", *_TRIP_VALUES),
+        extract_in_place("trips", *RESERVATION_KEY, "takeoff", *_TRIP_VALUES),
         columns=[
             "takeoff",
             *_TRIP_VALUES,
@@ -154,7 +152,7 @@ _TABLES = (
         ],
         required=_TRIP_VALUES,
         widths=schema.TRIPS.widths,
-        annotate=_flag_overlaps,
+        flags={"is_overlapping": _overlaps},
         checks={"takeoff_from_start": "takeoff >= start_date", "no_overlap": "NOT is_overlapping"},
         unique=[[*RESERVATION_KEY, "takeoff"]],
         parents={
@@ -164,6 +162,7 @@ _TABLES = (
             "destination": Parent("location", dict(zip(DESTINATION, POINT))),
         },
         link_columns=["trip_id"],
+        in_place=True,
     ),
 )
 

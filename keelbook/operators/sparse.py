@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keelbook.functions.rules import any_null
 from keelbook.operators.joins import flag_matches, matching, union_all, unmatched
 from keelbook.operators.ordering import has_large_group, large_groups
-from keelbook.operators.sieve import Sieve, sifted
+from keelbook.operators.sieve import Sieve, sifted, split
 from keelbook.session import SHUFFLE_PARTITIONS
 from keelbook.sources.workspace import stage
 
@@ -54,6 +54,14 @@ def lacking(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return suspects.where(f"_is_unknown OR {any_null(*keys)}").drop("_is_unknown")
 
 
+def join_rare(rows: DataFrame, lookups: Sequence[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """`rows` left-joined to each table on its keys. The tables are read thrice, so stage them."""
+    suspects, others = split(rows, [table.select(*keys) for table, keys in lookups])
+    for table, keys in lookups:
+        suspects = suspects.join(table, keys, "left")
+    return union_all([others, suspects])
+
+
 def _repeats(rows: DataFrame, columns: Sequence[str]) -> Sieve:
     """A sieve for the hashes of `columns` that occur more than once."""
     hashes = rows.select(F.xxhash64(*columns).alias("digest"))

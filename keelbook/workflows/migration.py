@@ -12,12 +12,14 @@ from keelbook.loads.rebuild import rebuild
 from keelbook.opening import model_extracts
 from keelbook.session import concurrently
 from keelbook.sources.registry import Registry
+from keelbook.sources.schema import TABLES
 from keelbook.sources.workspace import scratch_scope, stage
 
 NAMESPACE_PREFIX = "migration_"
 
 # Where the models differ in more than their keys. A certificate holds in the countries of its
 # waters, up to the limit of its class. A reservation needs exactly one responsible participant.
+# A trip's crossings have no place in the other model.
 _CONVERSIONS = {
     "certificates": """
         SELECT certificate_id, email AS sailor, class_name AS boat_class, issue_date, expiry_date,
@@ -34,9 +36,19 @@ _CONVERSIONS = {
             SELECT reservation_id, min(sailor_id) AS sailor_id FROM {participates}
             WHERE is_responsible GROUP BY reservation_id HAVING count(*) = 1
         ) USING (reservation_id) LEFT JOIN {sailor} USING (sailor_id)""",
+    "trips": """
+        SELECT trip_id, start_date, end_date, country, boat_cni AS cni, takeoff_date AS takeoff,
+            arrival_date AS arrival, email AS skipper, insurance_ref AS insurance,
+            origin.latitude AS from_latitude, origin.longitude AS from_longitude,
+            dest.latitude AS to_latitude, dest.longitude AS to_longitude
+        FROM {trip}
+        JOIN {location} origin ON origin.location_id = start_location
+        JOIN {location} dest ON dest.location_id = end_location
+        JOIN {sailor} ON sailor_id = skipper_id
+        JOIN {reservation} USING (reservation_id)""",
 }
-# Their rules compare rows with each other, which would otherwise repeat their joins.
-_READ_SEVERAL_TIMES = ("certificates", "trips")
+# The load reads these once for each rule, which would otherwise repeat their joins.
+_READ_SEVERAL_TIMES = ("certificates", "reservations", "crew", "trips")
 
 
 def migrate(spark: SparkSession, model_dir: str, namespace: str, output_dir: str) -> DataFrame:
@@ -48,5 +60,9 @@ def migrate(spark: SparkSession, model_dir: str, namespace: str, output_dir: str
     with scratch_scope(spark):
         written = concurrently(spark, lambda name: stage(convert(name)), _READ_SEVERAL_TIMES)
         staged = dict(zip(_READ_SEVERAL_TIMES, written))
-        converted = Registry(spark, lambda name: staged[name] if name in staged else convert(name))
+        converted = Registry(
+            spark,
+            lambda name: staged[name] if name in staged else convert(name),
+            free_of_copies=TABLES,
+        )
         return rebuild(converted, natural_key_model.MODEL, namespace, output_dir)

@@ -13,6 +13,7 @@ from keelbook.plans import lookups
 from keelbook.sources import ledger
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import CREW
+from keelbook.workflows import migration
 from tests.planting import booking, club_with, member, request, trip
 from tests.support import rows_of, session_with, write_tables
 
@@ -112,3 +113,23 @@ def test_mentions_that_no_request_can_end_are_kept_as_one(large, fleet, tmp_path
     side = sailor_side.SailorSide(sailor_side.parse(requests), no_bookings.limit(0), fleet)
     assert side._stored.count() == 1
     assert rows_of(side.decide(None)[0], "reason") == [("referenced",)]
+
+
+def test_a_join_with_rare_keys_is_a_left_join(large):
+    rows = large.range(100).selectExpr("nullif(id, 0) AS k")
+    rare = large.range(3).selectExpr("id AS k", "-id AS v")
+    expected = sorted(rows_of(rows.join(rare, ["k"], "left")), key=repr)
+    assert sorted(rows_of(sparse.join_rare(rows, [(rare, ["k"])])), key=repr) == expected
+
+
+def test_a_migration_converts_each_large_table_once(large, fleet_dir, monkeypatch, shuffles_by):
+    def convert(name):
+        return large.read.parquet(f"{fleet_dir}/{name}.parquet").distinct()
+
+    def count_shuffles(converted, *_):
+        names = ("reservations", "crew", "trips")
+        return [shuffles_by(converted.records(name, "*"), "cni") for name in names]
+
+    monkeypatch.setattr(migration, "model_extracts", lambda *_: convert)
+    monkeypatch.setattr(migration, "rebuild", count_shuffles)
+    assert migration.migrate(large, "model", "moved", "output") == [0, 0, 0]
