@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from keelbook.audits import bookings
+from keelbook.changes import crews
 from keelbook.changes.replay import booking_side, sailor_side
 from keelbook.operators import joins, sparse
 from keelbook.operators.sieve import sifted, split
@@ -133,3 +134,11 @@ def test_a_migration_converts_each_large_table_once(large, fleet_dir, monkeypatc
     monkeypatch.setattr(migration, "model_extracts", lambda *_: convert)
     monkeypatch.setattr(migration, "rebuild", count_shuffles)
     assert migration.migrate(large, "model", "moved", "output") == [0, 0, 0]
+
+
+def test_only_crews_with_a_removal_are_counted(fleet, watch):
+    counted = watch(crews, "per_key")
+    requests = fleet.rows("crew").selectExpr("*", "0L AS booking_no", "cni != 'c7' AS adds")
+    known = crews._with_stored_crew(requests, fleet).where("NOT adds")
+    assert rows_of(known, "was_member", "crew_size") == [(True, 1)]
+    assert counted.call_args.args[0].count() < 10
