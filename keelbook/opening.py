@@ -28,7 +28,7 @@ def open_registry(spark: SparkSession, folder: str) -> Registry:
     if EXTRACTS_DIR in store.notes:
         return Ledger(Registry.read(spark, store.notes[EXTRACTS_DIR]), store).current()
     if MODEL_NAME in store.notes:
-        return Registry(spark, _from_model(store, {}))
+        return Registry(spark, _from_model(store, {}), free_of_copies=TABLES)
     return Registry.read(spark, folder)
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.operators.joins import matching, per_key, union_all, unmatched
+from keelbook.operators.joins import matching, per_key, union_all
 from keelbook.operators.relational import divide, top_with_ties
+from keelbook.operators.sparse import lacking
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import DESTINATION, ORIGIN, POINT, RESERVATION_KEY
 from keelbook.sources.workspace import stage
@@ -54,7 +55,7 @@ def skipper_country_coverage(registry: Registry) -> DataFrame:
 
 def sailors_with_most_tripless_reservations(registry: Registry) -> DataFrame:
     """Every sailor tied for the most places in crews whose reservation has no trip."""
-    ashore = unmatched(registry.rows("crew"), registry.rows("trips"), RESERVATION_KEY)
+    ashore = lacking(registry.rows("crew"), registry.rows("trips"), RESERVATION_KEY)
     counts = ashore.select(*RESERVATION_KEY, "sailor").distinct().groupBy("sailor").count()
     return top_with_ties(stage(counts), "count").select("sailor")
 

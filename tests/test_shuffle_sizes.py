@@ -8,12 +8,15 @@ import pytest
 from keelbook.audits import bookings
 from keelbook.changes import crews
 from keelbook.changes.replay import booking_side, sailor_side
+from keelbook.loads import natural_key_model, rebuild
+from keelbook.opening import open_registry
 from keelbook.operators import joins, sparse
 from keelbook.operators.sieve import sifted, split
 from keelbook.plans import lookups
 from keelbook.sources import ledger
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import CREW
+from keelbook.sources.store import Store
 from keelbook.workflows import migration
 from tests.planting import booking, club_with, member, request, trip
 from tests.support import rows_of, session_with, write_tables
@@ -142,3 +145,16 @@ def test_only_crews_with_a_removal_are_counted(fleet, watch):
     known = crews._with_stored_crew(requests, fleet).where("NOT adds")
     assert rows_of(known, "was_member", "crew_size") == [(True, 1)]
     assert counted.call_args.args[0].count() < 10
+
+
+def test_a_model_is_not_searched_for_copies(large, fleet, tmp_path, shuffles_by):
+    reservations, home = fleet.rows("reservations"), Store(large, tmp_path)
+    reservations.write.parquet(f"{tmp_path}/load/reservation/verdict=loaded")
+    home.notes = {
+        rebuild.MODEL_NAME: natural_key_model.MODEL.name,
+        rebuild.LOAD_DIR: "load",
+        rebuild.SCHEMAS: {"reservation": reservations.schema.toDDL()},
+    }
+    home.commit()
+    records = open_registry(large, str(tmp_path)).records("reservations")
+    assert records.count() == reservations.count() and shuffles_by(records, "cni") == 0
