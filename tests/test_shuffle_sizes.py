@@ -158,3 +158,10 @@ def test_a_model_is_not_searched_for_copies(large, fleet, tmp_path, shuffles_by)
     home.commit()
     records = open_registry(large, str(tmp_path)).records("reservations")
     assert records.count() == reservations.count() and shuffles_by(records, "cni") == 0
+
+
+def test_a_batch_too_large_to_broadcast_still_cuts_the_table_down(large, watch):
+    grouped = watch(joins, "per_key")
+    flagged = joins.flag_stored(large.range(-1, 2), large.range(5000), ["id"], "found")
+    assert sorted(rows_of(flagged)) == [(-1, False), (0, True), (1, True)]
+    assert grouped.call_args.args[0].count() < 100
