@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keelbook.functions.keys import encode_key
 from keelbook.functions.rules import all_faults, any_null
 from keelbook.operators.joins import matching, shared_values, union_all, unmatched
+from keelbook.operators.sparse import may_repeat, repeated_values
 from keelbook.session import concurrently
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import (
@@ -42,15 +43,15 @@ MODEL_RULES = {"boats": ["one_boat_per_cni"], **_MODEL_FAULTS}
 
 def repeated_keys(registry: Registry) -> DataFrame:
     """Keys that occur in more than one row, exact copies included, with `n_rows`."""
-    return union_all(
-        registry.rows(table.name)
-        .groupBy(*table.key)
-        .agg(F.expr("count(*) AS n_rows"))
-        .where("n_rows > 1")
-        .select(*_identify(table), "n_rows")
-        for table in EXTRACTS
-        if table.has_copies
-    )
+
+    def repeats(table: Table) -> DataFrame:
+        rows = registry.rows(table.name)
+        # A key of one column takes little more room than its hash.
+        suspects = may_repeat(rows, table.key) if len(table.key) > 1 else rows
+        return repeated_values(suspects, table.key).select(*_identify(table), "n_rows")
+
+    with_copies = (table for table in EXTRACTS if table.has_copies)
+    return union_all(concurrently(registry.spark, repeats, with_copies))
 
 
 def shared_second_keys(registry: Registry) -> DataFrame:

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from keelbook.audits import bookings
+from keelbook.audits import bookings, declared
 from keelbook.changes import crews
 from keelbook.changes.replay import booking_side, sailor_side
 from keelbook.loads import natural_key_model, rebuild
@@ -19,7 +19,7 @@ from keelbook.sources.schema import CREW
 from keelbook.sources.store import Store
 from keelbook.workflows import migration
 from tests.planting import booking, club_with, member, request, trip
-from tests.support import rows_of, session_with, write_tables
+from tests.support import rows_of, session_with, splitting_groups, write_tables
 
 
 @pytest.fixture
@@ -165,3 +165,16 @@ def test_a_batch_too_large_to_broadcast_still_cuts_the_table_down(large, watch):
     flagged = joins.flag_stored(large.range(-1, 2), large.range(5000), ["id"], "found")
     assert sorted(rows_of(flagged)) == [(-1, False), (0, True), (1, True)]
     assert grouped.call_args.args[0].count() < 100
+
+
+def test_short_keys_are_not_all_counted_in_one_task(large, tmp_path):
+    data_dir = write_tables(tmp_path, {"trips": [trip(n // 2, 1, 2) for n in range(400)]})
+    repeated = declared.repeated_keys(Registry.read(large, data_dir))
+    found = rows_of(repeated.selectExpr("int(row_key)", "n_rows", "spark_partition_id()"))
+    assert sorted(row[:2] for row in found) == [(n, 2) for n in range(200)]
+    assert len({row[2] for row in found}) > 4
+
+
+def test_a_hot_value_is_counted_with_the_others(spark):
+    rows = splitting_groups(spark, 20).range(105).selectExpr("least(id div 2, 2) AS k")
+    assert sorted(rows_of(sparse.repeated_values(rows, ["k"]))) == [(0, 2), (1, 2), (2, 101)]
