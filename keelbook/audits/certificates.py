@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelbook.operators.ordering import gathered
 from keelbook.operators.periods import furthest_reach
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import BOAT_KEY, DESTINATION, ORIGIN
@@ -43,7 +44,8 @@ def expired_certificates(registry: Registry) -> DataFrame:
 def uncovered_crossings(registry: Registry) -> DataFrame:
     """Crossings for which no one certificate has the class, the waters and the trip's dates."""
     scope = (*LICENCE, "jurisdiction_code")
-    waters = _certificates(registry).withColumn("jurisdiction_code", F.explode("valid_in"))
+    held = gathered(_certificates(registry), ["skipper"])
+    waters = held.withColumn("jurisdiction_code", F.explode("valid_in"))
     crossings = _with_class(registry.rows("trips"), registry).selectExpr(
         "*", "posexplode(crosses) AS (place, jurisdiction_code)"
     )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from keelbook.functions.keys import encode_key
 from keelbook.functions.rules import all_faults, any_null
-from keelbook.operators.joins import matching, shared_values, union_all, unmatched
-from keelbook.operators.sparse import may_repeat, repeated_values
+from keelbook.operators.joins import matching, shared_values, union_all
+from keelbook.operators.sparse import lacking, may_repeat, repeated_values
 from keelbook.session import concurrently
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import (
@@ -59,7 +59,9 @@ def shared_second_keys(registry: Registry) -> DataFrame:
     parts = []
     for table in EXTRACTS:
         for rule, columns in table.second_keys.items():
-            records = registry.records(table.name, *columns)
+            records = registry.rows(table.name).select(*dict.fromkeys((*table.key, *columns)))
+            if table.has_copies:
+                records = may_repeat(records, columns).distinct()
             sharers = records.join(shared_values(records, columns), list(columns))
             parts.append(sharers.select(*_identify(table, F.lit(rule)), "n_sharing"))
     return union_all(parts)
@@ -91,7 +93,7 @@ def orphans(registry: Registry) -> DataFrame:
 
 def missing_participation(registry: Registry) -> DataFrame:
     """Reservations without crew, certificates without a country and trips without a crossing."""
-    crewless = unmatched(registry.rows("reservations"), registry.rows("crew"), RESERVATION_KEY)
+    crewless = lacking(registry.rows("reservations"), registry.rows("crew"), RESERVATION_KEY)
     has_no_entry = "exists({}, entry -> entry IS NOT NULL) IS NOT TRUE".format
     return union_all(
         [

@@ -12,6 +12,7 @@ from keelbook.functions.keys import encode_key
 from keelbook.operators.joins import matching, union_all
 from keelbook.operators.periods import overlapping_periods
 from keelbook.operators.proximity import crowded_points
+from keelbook.operators.sieve import sifted
 from keelbook.session import concurrently
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import EXTRACTS, RESERVATION_KEY, TABLES, Table
@@ -60,8 +61,9 @@ def _repeated_keys(registry: Registry) -> DataFrame:
 
 def _trips_in_overlap(registry: Registry) -> DataFrame:
     periods = overlapping_periods(registry.rows("trips"), RESERVATION_KEY, "takeoff", "arrival")
-    trips = matching(registry.rows("trips"), periods, periods.columns)
-    return trips.select("trip_id", *periods.columns).distinct()
+    periods, period = stage(periods), periods.columns
+    trips = matching(sifted(registry.rows("trips"), periods, period), periods, period)
+    return trips.select("trip_id", *period).distinct()
 
 
 def _crowded_locations(registry: Registry) -> DataFrame:

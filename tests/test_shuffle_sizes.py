@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from keelbook.audits import bookings, declared
+from keelbook.audits import bookings, certificates, declared
 from keelbook.changes import crews
 from keelbook.changes.replay import booking_side, sailor_side
 from keelbook.loads import natural_key_model, rebuild
@@ -178,3 +178,8 @@ def test_short_keys_are_not_all_counted_in_one_task(large, tmp_path):
 def test_a_hot_value_is_counted_with_the_others(spark):
     rows = splitting_groups(spark, 20).range(105).selectExpr("least(id div 2, 2) AS k")
     assert sorted(rows_of(sparse.repeated_values(rows, ["k"]))) == [(0, 2), (1, 2), (2, 101)]
+
+
+def test_the_waters_of_certificates_are_shuffled_only_for_their_join(fleet, shuffles_by):
+    # The other two are of the crossings and of the result.
+    assert shuffles_by(certificates.uncovered_crossings(fleet), "jurisdiction_code") == 3
