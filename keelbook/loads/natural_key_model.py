@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from keelbook.functions.sailors import IS_JUNIOR, IS_SENIOR
 from keelbook.loads.rebuild import Model, ModelTable, Parent, extract, extract_in_place
+from keelbook.operators.ordering import gathered
 from keelbook.operators.periods import overlapping_periods
 from keelbook.sources import schema
 from keelbook.sources.registry import Registry
@@ -26,7 +27,8 @@ def _subtype(name: str, condition: str) -> ModelTable:
 
 def _certificate_countries(registry: Registry) -> DataFrame:
     entries = "inline(array_distinct(array_compact(valid_for)))"
-    return registry.records("certificates", "valid_for").selectExpr("certificate_id", entries)
+    scopes = registry.rows("certificates").select("certificate_id", "valid_for")
+    return gathered(scopes, ["certificate_id"]).distinct().selectExpr("certificate_id", entries)
 
 
 def _periods(registry: Registry, reservations: DataFrame) -> DataFrame:
@@ -123,7 +125,7 @@ _TABLES = (
     ),
     ModelTable(
         "reservation",
-        extract("reservations"),
+        extract_in_place("reservations"),
         columns=[*RESERVATION_KEY, "responsible"],
         required=["responsible"],
         widths=schema.RESERVATIONS.widths,
@@ -131,13 +133,15 @@ _TABLES = (
             "boat": Parent("boat", dict(zip(BOAT_KEY, BOAT_KEY))),
             "senior": Parent("senior", {"responsible": "email"}),
         },
+        in_place=True,
     ),
     ModelTable(
         "authorised",
-        extract("crew", "sailor"),
+        extract_in_place("crew", "sailor"),
         columns=["start_date", "end_date", "country AS boat_country", "cni", "sailor"],
         widths=schema.CREW.widths,
         parents={"reservation": _RESERVATION, "sailor": Parent("sailor", {"sailor": "email"})},
+        in_place=True,
     ),
     ModelTable(
         "trip",

@@ -183,3 +183,13 @@ def test_a_hot_value_is_counted_with_the_others(spark):
 def test_the_waters_of_certificates_are_shuffled_only_for_their_join(fleet, shuffles_by):
     # The other two are of the crossings and of the result.
     assert shuffles_by(certificates.uncovered_crossings(fleet), "jurisdiction_code") == 3
+
+
+def test_a_load_joins_only_the_crew_rows_whose_parent_may_be_missing(fleet, watch):
+    sieved = watch(sparse, "split")
+    (table,) = (table for table in natural_key_model.MODEL.tables if table.name == "authorised")
+    reservations = fleet.rows("reservations").where("cni != 'c7'")
+    loaded = {"reservation": reservations, "sailor": fleet.rows("sailors")}
+    refused = rebuild._judge(table, table.source(fleet), {}, loaded).where("verdict = 'refused'")
+    assert rows_of(refused, "cni", "reason") == [("c7", "reservation_not_loaded")]
+    assert [keys.count() for keys in sieved.call_args.args[1]] == [1, 0]
