@@ -1,14 +1,19 @@
 """The twelve tables in which records are identified by ids, ISO codes and registration numbers.
 
-Ids are unique within one load and cost no sort. Children take them from the parent's written
-table, so a retried task cannot set them apart. Positions and certificate times keep the precision
-of the extracts, so that no two collapse into one.
+Ids are unique within one load and cost no sort. Those of sailors, locations and reservations are
+hashes of their keys, so that crews and trips need no join to learn them. Records whose hashes clash
+are numbered instead, and children take such ids from the parent's written table, so a retried task
+cannot set them apart. Positions and certificate times keep the precision of the extracts, so that
+no two collapse into one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from keelbook.functions.sailors import IS_JUNIOR, IS_SENIOR
-from keelbook.loads.rebuild import Model, ModelTable, Parent, extract
+from keelbook.loads.rebuild import Model, ModelTable, Parent, extract, extract_in_place, usual_id
+from keelbook.operators.ordering import gathered
 from keelbook.sources import schema
 from keelbook.sources.registry import Registry
 from keelbook.sources.schema import BOAT_KEY, DESTINATION, ORIGIN, POINT, RESERVATION_KEY
@@ -16,6 +21,7 @@ from keelbook.sources.schema import BOAT_KEY, DESTINATION, ORIGIN, POINT, RESERV
 NAMESPACE = "id_key_model"
 
 _NEW_ID = "monotonically_increasing_id() + 1"
+_KEY_ID = f"if(_n_alike = 1, _usual_id, {_NEW_ID})"
 _TRIP_VALUES = ("arrival", "insurance", *ORIGIN, *DESTINATION, "skipper")
 
 _BOAT_CLASS = Parent("boat_class", {"boat_class": "class_name"})
@@ -40,10 +46,28 @@ def _location(point: tuple[str, str], id_column: str) -> Parent:
     return Parent("location", dict(zip(point, POINT)), takes={id_column: "location_id"})
 
 
+def _identified(name: str, *columns: str) -> Callable[[Registry], DataFrame]:
+    """A source of an extract's records with what `_KEY_ID` needs, all from one shuffle."""
+
+    def source(registry: Registry) -> DataFrame:
+        hashed = f"{usual_id(schema.TABLES[name].key)} AS _usual_id"
+        rows = registry.rows(name).selectExpr(*(columns or "*"), hashed)
+        records = gathered(rows, ["_usual_id"]).distinct()
+        return records.selectExpr("*", "count(*) OVER (PARTITION BY _usual_id) AS _n_alike")
+
+    return source
+
+
+def _lists(registry: Registry, name: str, column: str) -> DataFrame:
+    """Each record's list once, laid out for the join with the record that owns it."""
+    key = schema.TABLES[name].key
+    return gathered(registry.rows(name).select(*key, column), key).distinct()
+
+
 def _crossings(registry: Registry) -> DataFrame:
     elements = "posexplode(crosses) AS (place, jurisdiction_code)"
     return (
-        registry.records("trips", "crosses")
+        _lists(registry, "trips", "crosses")
         .selectExpr("trip_id", elements)
         .selectExpr("trip_id", "place + 1 AS sequence_no", "jurisdiction_code")
     )
@@ -51,7 +75,7 @@ def _crossings(registry: Registry) -> DataFrame:
 
 def _certificate_waters(registry: Registry) -> DataFrame:
     elements = "explode(array_distinct(valid_in)) AS jurisdiction_code"
-    return registry.records("certificates", "valid_in").selectExpr("certificate_id", elements)
+    return _lists(registry, "certificates", "valid_in").selectExpr("certificate_id", elements)
 
 
 _TABLES = (
@@ -92,9 +116,9 @@ _TABLES = (
     ),
     ModelTable(
         "sailor",
-        extract("sailors"),
+        _identified("sailors"),
         columns=[
-            f"{_NEW_ID} AS sailor_id",
+            f"{_KEY_ID} AS sailor_id",
             "firstname AS first_name",
             "surname",
             "email",
@@ -106,8 +130,8 @@ _TABLES = (
     ),
     ModelTable(
         "location",
-        extract("locations"),
-        columns=[f"{_NEW_ID} AS location_id", "location_name AS name", *POINT, "iso_code"],
+        _identified("locations"),
+        columns=[f"{_KEY_ID} AS location_id", "location_name AS name", *POINT, "iso_code"],
         required=["location_name", "country_name"],
         widths={"location_name": 80},
         parents={"country": _country("country_name")},
@@ -128,22 +152,23 @@ _TABLES = (
     ),
     ModelTable(
         "reservation",
-        extract("reservations", *RESERVATION_KEY),
-        columns=[f"{_NEW_ID} AS reservation_id", "cni AS boat_cni", "start_date", "end_date"],
+        _identified("reservations", *RESERVATION_KEY),
+        columns=[f"{_KEY_ID} AS reservation_id", "cni AS boat_cni", "start_date", "end_date"],
         checks=schema.RESERVATIONS.checks,
         parents={"boat": Parent("boat", dict(zip(BOAT_KEY, BOAT_KEY)))},
         link_columns=["country"],
     ),
     ModelTable(
         "participates",
-        extract("crew"),
+        extract_in_place("crew"),
         columns=["reservation_id", "sailor_id", "is_responsible"],
         required=["is_responsible"],
         parents={"reservation": _RESERVATION, "sailor": _SAILOR},
+        in_place=True,
     ),
     ModelTable(
         "trip",
-        extract("trips", *RESERVATION_KEY, "takeoff", *_TRIP_VALUES),
+        extract_in_place("trips", *RESERVATION_KEY, "takeoff", *_TRIP_VALUES),
         columns=[
             *("trip_id", "reservation_id", "skipper_id", "start_location", "end_location"),
             "takeoff AS takeoff_date",
@@ -159,6 +184,7 @@ _TABLES = (
             "origin": _location(ORIGIN, "start_location"),
             "destination": _location(DESTINATION, "end_location"),
         },
+        in_place=True,
     ),
     ModelTable(
         "crosses",

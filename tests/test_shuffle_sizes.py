@@ -8,7 +8,7 @@ import pytest
 from keelbook.audits import bookings, certificates, declared
 from keelbook.changes import crews
 from keelbook.changes.replay import booking_side, sailor_side
-from keelbook.loads import natural_key_model, rebuild
+from keelbook.loads import id_key_model, natural_key_model, rebuild
 from keelbook.opening import open_registry
 from keelbook.operators import joins, sparse
 from keelbook.operators.sieve import sifted, split
@@ -193,3 +193,21 @@ def test_a_load_joins_only_the_crew_rows_whose_parent_may_be_missing(fleet, watc
     refused = rebuild._judge(table, table.source(fleet), {}, loaded).where("verdict = 'refused'")
     assert rows_of(refused, "cni", "reason") == [("c7", "reservation_not_loaded")]
     assert [keys.count() for keys in sieved.call_args.args[1]] == [1, 0]
+
+
+def test_ids_stay_unique_and_references_right_when_hashes_clash(
+    spark, club_dir, tmp_path, monkeypatch
+):
+    def weak_id(key):
+        return f"(pmod(xxhash64({', '.join(key)}), 4) + {1 << 62}L)"
+
+    for module in (rebuild, id_key_model):
+        monkeypatch.setattr(module, "usual_id", weak_id)
+    club = Registry.read(spark, club_dir)
+    rebuild.rebuild(club, id_key_model.MODEL, "clashing", str(tmp_path))
+    for table in ("sailor", "location", "reservation"):
+        ids = rows_of(spark.table(f"clashing.{table}"), f"{table}_id")
+        assert len(set(ids)) == len(ids)
+    model = open_registry(spark, f"{tmp_path}/clashing")
+    for name in ("crew", "trips"):
+        assert sorted(rows_of(model.rows(name))) == sorted(rows_of(club.rows(name)))
