@@ -211,3 +211,7 @@ def test_ids_stay_unique_and_references_right_when_hashes_clash(
     model = open_registry(spark, f"{tmp_path}/clashing")
     for name in ("crew", "trips"):
         assert sorted(rows_of(model.rows(name))) == sorted(rows_of(club.rows(name)))
+
+
+def test_trips_are_shuffled_by_reservation_once_for_their_listing(fleet, shuffles_by):
+    assert shuffles_by(lookups.reservation_trips(fleet), "cni") == 3
