@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.operators.joins import flag_matches, matching, union_all
 from keelbook.operators.ordering import distinct_in_ranges
-from keelbook.operators.sieve import split
+from keelbook.operators.sieve import sifted, split
 from keelbook.session import Result, concurrently
 from keelbook.sources.files import Files
 from keelbook.sources.pruning import may_match
@@ -99,8 +99,12 @@ class Ledger:
             return []
         rows = from_stored(name, self.store.read(name, with_part=True), PART)
         leading = TABLES[name].sort_key[0]
-        hits = (matching(rows.where(may_match(k, leading)), k, k.columns) for k in delta.removed)
-        return [row[PART] for row in union_all(hits).select(PART).distinct().collect()]
+
+        def hits(keys: DataFrame) -> DataFrame:
+            named = sifted(rows.where(may_match(keys, leading)), keys, keys.columns)
+            return matching(named, keys, keys.columns).select(PART)
+
+        return [row[PART] for row in union_all(map(hits, delta.removed)).distinct().collect()]
 
     def _rows_to_write(self, name: str, delta: Delta, parts: list[str] | None) -> DataFrame | None:
         """What is added, with what stays of the retired `parts` or, given None, of the extract."""

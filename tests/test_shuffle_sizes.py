@@ -215,3 +215,13 @@ def test_ids_stay_unique_and_references_right_when_hashes_clash(
 
 def test_trips_are_shuffled_by_reservation_once_for_their_listing(fleet, shuffles_by):
     assert shuffles_by(lookups.reservation_trips(fleet), "cni") == 3
+
+
+def test_parts_that_lose_a_row_are_found_without_joining_the_table(large, fleet_dir, watch):
+    book, joined = ledger.Ledger.open(large, fleet_dir), watch(ledger, "matching")
+    trips = book.extracts.rows("trips")
+    book.commit({"trips": ledger.Delta()}, logs={})
+    gone = trips.where("cni = 'c7'").select("start_date", "cni")
+    book.commit({"trips": ledger.Delta(removed=[gone])}, logs={})
+    assert book.current().rows("trips").count() == trips.count() - 1
+    assert joined.call_args.args[0].count() < 10
