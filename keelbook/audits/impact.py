@@ -8,18 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.audits import bookings, certificates
+from keelbook.changes.forms import RESERVATION_FORMS, SAILOR_FORMS, is_for
 from keelbook.operators.joins import union_all
 from keelbook.operators.periods import overlapping_periods
+from keelbook.operators.sieve import Sieve, sifted, split
 from keelbook.operators.sparse import lacking
 from keelbook.session import concurrently
-from keelbook.sources.registry import Registry
-from keelbook.sources.schema import RESERVATION_KEY
+from keelbook.sources.registry import Registry, as_stored
+from keelbook.sources.schema import BOAT_KEY, RESERVATION_KEY
+from keelbook.sources.workspace import stage
 
 VIOLATION = ("rule", *RESERVATION_KEY, "takeoff")
 
+# The two arguments of `violations`.
+_State = tuple[Registry, Registry]
 
-def violations(registry: Registry) -> DataFrame:
-    """Every violation, some more than once. Overlaps are found without forming their pairs."""
+
+def violations(registry: Registry, timetable: Registry | None = None) -> DataFrame:
+    """Every violation, some more than once. Overlaps are found without forming their pairs.
+
+    With `timetable`, double bookings are sought among the reservations of that registry instead.
+    """
     trips, reservations = registry.rows("trips"), registry.rows("reservations")
     offenders = {
         "skipper_authorised": bookings.unauthorised_skippers(registry),
@@ -27,16 +36,29 @@ def violations(registry: Registry) -> DataFrame:
         "expired_certificate": certificates.trips_after_expiry(registry),
         "trip_overlap": overlapping_periods(trips, RESERVATION_KEY, "takeoff", "arrival"),
         "has_crew": lacking(reservations, registry.rows("crew"), RESERVATION_KEY),
-        "double_booked": bookings.double_booked_reservations(registry),
+        "double_booked": bookings.double_booked_reservations(timetable or registry),
     }
     found = [rows.withColumn("rule", F.lit(rule)) for rule, rows in offenders.items()]
     unfit = bookings.unfit_responsibles(registry).withColumnRenamed("problem", "rule")
     return union_all([*found, unfit]).select(*VIOLATION)
 
 
-def changed_violations(before: Registry, after: Registry) -> DataFrame:
-    """The violations of just one state, with the `effect` `resolved` or `introduced`."""
-    earlier, later = concurrently(before.spark, violations, (before, after))
+def accepted_keys(decided: DataFrame) -> DataFrame:
+    """Of the decided requests of all pages, each accepted one's `job`, reservation and `email`."""
+    return decided.where("reason IS NULL").select("job", *RESERVATION_KEY, "email")
+
+
+def changed_violations(
+    before: Registry, after: Registry, changes: DataFrame | None = None
+) -> DataFrame:
+    """The violations of just one state, with the `effect` `resolved` or `introduced`.
+
+    If the states differ only through requests, pass their `accepted_keys` as `changes`. The result
+    is the same, but what no change can bear on is not audited twice just to cancel out.
+    """
+    whole = [(before, before), (after, after)]
+    states = whole if changes is None else _within_reach(before, after, changes)
+    earlier, later = concurrently(before.spark, lambda state: violations(*state), states)
     return (
         earlier.withColumn("is_later", F.lit(False))
         .unionByName(later.withColumn("is_later", F.lit(True)))
@@ -45,3 +67,49 @@ def changed_violations(before: Registry, after: Registry) -> DataFrame:
         .where("held != holds")
         .selectExpr(*VIOLATION, "if(holds, 'introduced', 'resolved') AS effect")
     )
+
+
+def _within_reach(before: Registry, after: Registry, changes: DataFrame) -> list[_State]:
+    """Both states, cut down to the rows on which the changes can bear.
+
+    Those are the rows of a changed reservation key and the reservations whose responsible sailor
+    came or went; for double bookings, all reservations of a boat that gained or lost one. Both
+    states go through the same sieves, so what is found for any other key still cancels out.
+    """
+    keys = changes.where(f"NOT {is_for(*SAILOR_FORMS)}").select(*RESERVATION_KEY)
+    sailors = changes.where(is_for(*SAILOR_FORMS)).selectExpr("email AS responsible")
+    rebooked = changes.where(is_for(*RESERVATION_FORMS))
+
+    def both(name: str, *columns: str) -> DataFrame:
+        return union_all(
+            state.rows(name).select(*RESERVATION_KEY, *columns, F.lit(is_later).alias("is_later"))
+            for state, is_later in ((before, False), (after, True))
+        )
+
+    changed, trips = Sieve(keys), both("trips", "trip_id", "takeoff", "arrival", "skipper")
+    within_reach = [
+        split(both("reservations", "responsible"), [keys, sailors])[0],
+        changed.passing(both("crew", "sailor"), RESERVATION_KEY),
+        changed.passing(trips, RESERVATION_KEY),
+        sifted(both("reservations"), rebooked, BOAT_KEY),
+    ]
+    reservations, crew, trips, by_boat = concurrently(before.spark, stage, within_reach)
+    return [
+        (
+            _replacing(state, is_later, reservations=reservations, crew=crew, trips=trips),
+            _replacing(state, is_later, reservations=by_boat),
+        )
+        for state, is_later in ((before, False), (after, True))
+    ]
+
+
+def _replacing(state: Registry, is_later: bool, **tables: DataFrame) -> Registry:
+    """A state with its own share of `tables` in their place. The columns they lack are null."""
+
+    def open_table(name: str) -> DataFrame:
+        rows = state.rows(name)
+        if name in tables:
+            rows = union_all([rows.limit(0), tables[name].where(F.col("is_later") == is_later)])
+        return as_stored(name, rows)
+
+    return Registry(state.spark, open_table)
