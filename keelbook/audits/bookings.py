@@ -102,8 +102,9 @@ def double_bookings(registry: Registry) -> DataFrame:
 def double_booked_reservations(registry: Registry) -> DataFrame:
     """The keys in any pair of `double_bookings`, some repeatedly, without forming the pairs."""
     forward = registry.rows("reservations").where("start_date <= end_date")
-    staggered = overlapping_periods(forward, BOAT_KEY, "start_date", "end_date")
-    overnight = forward.where("start_date < end_date").select(*RESERVATION_KEY)
+    held = stage(entangled_periods(forward, BOAT_KEY, "start_date", "end_date"))
+    staggered = overlapping_periods(held, BOAT_KEY, "start_date", "end_date", is_entangled=True)
+    overnight = held.where("start_date < end_date").select(*RESERVATION_KEY)
     first_day = [*BOAT_KEY, "start_date"]
     suspects = may_repeat(overnight, first_day).distinct()
     simultaneous = matching(suspects, shared_values(suspects, first_day), first_day)

@@ -4,7 +4,7 @@ A lifetime begins with the extracts or with an accepted insert. It ends with the
 delete of its key or, for crews and trips, of its reservation. Which requests were accepted is read
 from the outcomes, so none is judged again.
 
-The given records are only looked up among the first deletes, and those that no delete names stay
+The given records are only looked up among the first deletes, and those that no request names stay
 where they are read. Just the requests are put in order.
 """
 
@@ -46,22 +46,32 @@ _TRACKED = {
 }
 
 
-def write_history(ledger: Ledger) -> None:
+def write_history(ledger: Ledger, only_replayed: bool = False) -> None:
     """Replace the store's four tables `<table>_history`: each record's values and its `LIFETIME`.
 
     The store must hold the outcomes of the extracts' requests, applied in the order of their ids.
+    `only_replayed` says that nothing else has changed its tables. They then hold each record that
+    no request names exactly once, so the extracts need not be searched for copies again.
     """
     spark = ledger.store.spark
+    # What a request without an id has changed cannot be traced back from its outcome.
+    untraceable = ledger.store.read(OUTCOME_LOG).where("request_id IS NULL")
+    untouched = ledger.current() if only_replayed and not untraceable.count() else ledger.extracts
     with scratch_scope(spark):
         inserts, deletes = _accepted_changes(ledger)
 
         def history_of(name: str) -> DataFrame:
-            given = _given_lifetimes(ledger.extracts.records_in_place(name, "*"), name, deletes)
+            named, others = _split_given(
+                ledger.extracts.rows(name),
+                untouched.records_in_place(name, "*"),
+                _changed_keys(inserts[name], name, deletes),
+            )
+            given = _given_lifetimes(named, name, deletes)
             created = _created_lifetimes(inserts[name], name, deletes)
             if name == "crew":
-                aboard = sifted(ledger.extracts.rows(name), inserts[name], CREW_KEY).distinct()
-                created = _not_yet_aboard(created, _given_lifetimes(aboard, name, deletes))
-            return given.union(created)
+                given = stage(given)
+                created = _not_yet_aboard(created, sifted(given, inserts[name], CREW_KEY))
+            return union_all([given, created, others])
 
         histories = zip(_TRACKED, concurrently(spark, history_of, _TRACKED))
         ledger.store.commit(replace={f"{name}_history": rows for name, rows in histories})
@@ -120,14 +130,34 @@ def _accepted_changes(ledger: Ledger) -> tuple[dict[str, DataFrame], DataFrame]:
     return {name: changes[name] for name in _TRACKED}, changes["deletes"]
 
 
-def _given_lifetimes(records: DataFrame, name: str, deletes: DataFrame) -> DataFrame:
-    no_event = F.lit(None).cast(deletes.schema["event"].dataType)
+def _changed_keys(inserts: DataFrame, name: str, deletes: DataFrame) -> list[DataFrame]:
+    """Tables of keys, such that every row that came or went matches a row of one of them."""
     keys = _TRACKED[name].deleted_through
-    ends = {job: deletes.where(F.col("job") == job) for job in keys}
-    named, others = split(records, [ends[job].select(*key) for job, key in keys.items()])
-    for job, key in keys.items():
-        named = named.join(per_key(ends[job], key, F.min("event").alias(job)), list(key), "left")
-    return _as_lifetimes(union_all([others, named]).withColumn("event", no_event), name)
+    first, *others = (deletes.where(F.col("job") == job).select(*key) for job, key in keys.items())
+    return [first.union(inserts.select(*first.columns)), *others]
+
+
+def _split_given(
+    extract: DataFrame, records: DataFrame, changed: Sequence[DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The extract's records that may have a `changed` key, and the others, taken from `records`.
+
+    Both tables go through the same sieves, so no record is lost or taken twice.
+    """
+    both = union_all([extract.withColumn("in_extract", F.lit(True)), records])
+    named, others = split(both, changed)
+    return (
+        named.where("in_extract").drop("in_extract").distinct(),
+        others.where("in_extract IS NULL").drop("in_extract"),
+    )
+
+
+def _given_lifetimes(records: DataFrame, name: str, deletes: DataFrame) -> DataFrame:
+    rows = records.withColumn("event", F.lit(None).cast(deletes.schema["event"].dataType))
+    for job, key in _TRACKED[name].deleted_through.items():
+        ends = per_key(deletes.where(F.col("job") == job), key, F.min("event").alias(job))
+        rows = rows.join(ends, list(key), "left")
+    return _as_lifetimes(rows, name)
 
 
 def _created_lifetimes(inserts: DataFrame, name: str, deletes: DataFrame) -> DataFrame:

@@ -165,6 +165,7 @@ _TABLES = (
         required=["is_responsible"],
         parents={"reservation": _RESERVATION, "sailor": _SAILOR},
         in_place=True,
+        keys_from="crew",
     ),
     ModelTable(
         "trip",
@@ -185,6 +186,7 @@ _TABLES = (
             "destination": _location(DESTINATION, "end_location"),
         },
         in_place=True,
+        keys_from="trips",
     ),
     ModelTable(
         "crosses",

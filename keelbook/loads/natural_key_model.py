@@ -134,6 +134,7 @@ _TABLES = (
             "senior": Parent("senior", {"responsible": "email"}),
         },
         in_place=True,
+        keys_from="reservations",
     ),
     ModelTable(
         "authorised",
@@ -142,6 +143,7 @@ _TABLES = (
         widths=schema.CREW.widths,
         parents={"reservation": _RESERVATION, "sailor": Parent("sailor", {"sailor": "email"})},
         in_place=True,
+        keys_from="crew",
     ),
     ModelTable(
         "trip",
@@ -167,6 +169,7 @@ _TABLES = (
         },
         link_columns=["trip_id"],
         in_place=True,
+        keys_from="trips",
     ),
 )
 

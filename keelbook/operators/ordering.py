@@ -31,6 +31,17 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.where(F.col("count") > limit * share).drop("count")
 
 
+class GroupSizes:
+    """One measurement of a table's groups, for all steps whose own groups are no larger."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._has_large_group = has_large_group(rows, keys)
+
+    def to_measure(self, rows: DataFrame) -> DataFrame:
+        """Such a step's `sized_by`: none of its rows, if the whole table has no large group."""
+        return rows if self._has_large_group else rows.limit(0)
+
+
 def gathered(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None) -> DataFrame:
     """The rows partitioned by `keys`, so that later groupings and joins on them share one shuffle.
 

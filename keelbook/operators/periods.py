@@ -120,15 +120,18 @@ def entangled_periods(rows: DataFrame, keys: Sequence[str], start: str, end: str
     return matching(sifted(periods, met, day), met, day).distinct()
 
 
-def overlapping_periods(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+def overlapping_periods(
+    rows: DataFrame, keys: Sequence[str], start: str, end: str, is_entangled: bool = False
+) -> DataFrame:
     """The periods in some pair of `overlapping_pairs`, once or twice, without forming the pairs.
 
     A period `a` pairs with a later `b` exactly if `a.start < least(b.start, b.end)` and
     `b.start < a.end`. So each distinct period is put on a line of days twice: as `a` at its start
     and as `b` at that minimum. A running maximum from the left and minimum from the right, over
-    one row per day, do the rest.
+    one row per day, do the rest. With `is_entangled`, `rows` are staged `entangled_periods`.
     """
-    roles = stage(entangled_periods(rows, keys, start, end)).selectExpr(
+    entangled = rows if is_entangled else stage(entangled_periods(rows, keys, start, end))
+    roles = entangled.selectExpr(
         "*", f"stack(2, {start}, true, least({start}, {end}), false) AS (_day, _is_first)"
     )
     days = roles.groupBy(*keys, spread(keys), "_day").agg(

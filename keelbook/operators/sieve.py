@@ -51,6 +51,14 @@ def sifted(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     return Sieve(wanted).passing(rows, keys) if _hash_alike(rows, wanted) else rows
 
 
+def flag_sifted(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """All rows, with a column `flag` that is true for those that `sifted` would keep."""
+    wanted = other.select(*keys)
+    if not _hash_alike(rows, wanted):
+        return rows.withColumn(flag, F.lit(True))
+    return Sieve(wanted).flag(rows, keys, flag)
+
+
 def split(rows: DataFrame, key_tables: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The rows that may match a row of some table on all its columns, and those that cannot."""
     if not key_tables or not all(_hash_alike(rows, keys) for keys in key_tables):

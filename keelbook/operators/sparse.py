@@ -5,18 +5,22 @@ their rows where these are read, and the rest of the table is never shuffled. Sh
 concerned after all, the results stay the same and only the saving is lost.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook.functions.rules import any_null
 from keelbook.operators.joins import flag_matches, matching, union_all, unmatched
 from keelbook.operators.ordering import has_large_group, large_groups
 from keelbook.operators.sieve import Sieve, sifted, split
-from keelbook.session import SHUFFLE_PARTITIONS
+from keelbook.session import SHUFFLE_PARTITIONS, concurrently
 from keelbook.sources.workspace import stage
 
+_searched: ContextVar[Sequence[tuple[DataFrame, Sieve]]] = ContextVar("searched", default=())
+
 
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of `columns` that several rows have, nulls alike, and `n_rows`, how many."""
@@ -32,9 +36,28 @@ def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return union_all(counts).where("n_rows > 1")
 
 
-def may_repeat(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """All rows that share their `columns` with another, and few besides; only hashes travel."""
-    return _repeats(rows, columns).passing(rows, [F.xxhash64(*columns)])
+def may_repeat(
+    rows: DataFrame, columns: Sequence[str], among: DataFrame | None = None
+) -> DataFrame:
+    """All rows that share their `columns` with another, and few besides; only hashes travel.
+
+    `among` may name a table that is cheaper to search and holds all the rows, such as one that
+    still has its copies. What repeats only there passes too.
+    """
+    return _repeats(rows if among is None else among, columns).passing(rows, [F.xxhash64(*columns)])
+
+
+@contextmanager
+def searched_once(
+    spark: SparkSession, tables: Sequence[tuple[DataFrame, Sequence[str]]]
+) -> Iterator[None]:
+    """Search each table for repeats of its keys now, for all steps in the block that need them."""
+    found = concurrently(spark, lambda table: (_digests(*table), _repeats(*table)), tables)
+    token = _searched.set(found)
+    try:
+        yield
+    finally:
+        _searched.reset(token)
 
 
 def distinct_in_place(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,5 +87,18 @@ def join_rare(rows: DataFrame, lookups: Sequence[tuple[DataFrame, list[str]]]) -
 
 def _repeats(rows: DataFrame, columns: Sequence[str]) -> Sieve:
     """A sieve for the hashes of `columns` that occur more than once."""
-    hashes = rows.select(F.xxhash64(*columns).alias("digest"))
+    hashes = _digests(rows, columns)
+    for searched, repeats in _searched.get():
+        if _is_same_query(searched, hashes):
+            return repeats
     return Sieve(stage(repeated_values(hashes, ["digest"]).select("digest")))
+
+
+def _digests(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(F.xxhash64(*columns).alias("digest"))
+
+
+def _is_same_query(one: DataFrame, other: DataFrame) -> bool:
+    """Unlike `sameSemantics`, this disregards columns that are selected on the way but not used."""
+    first, second = (rows._jdf.queryExecution().optimizedPlan() for rows in (one, other))
+    return first.sameResult(second)

@@ -14,9 +14,11 @@ from keelbook.loads import id_key_model, natural_key_model
 from keelbook.loads.rebuild import rebuild
 from keelbook.opening import model_tables, open_registry
 from keelbook.operators.joins import union_all
+from keelbook.operators.sparse import searched_once
 from keelbook.plans import fleet_usage_by_id, sailing_records
 from keelbook.session import concurrently
 from keelbook.sources.registry import Registry
+from keelbook.sources.schema import CREW, TRIPS
 from keelbook.sources.store import Store
 from keelbook.sources.workspace import scratch_scope
 
@@ -26,7 +28,8 @@ ANSWERS = "answers"
 
 def load_models(extracts: Registry, models_dir: str, prefix: str = NAMESPACE_PREFIX) -> None:
     """Rebuild both models side by side, each in the namespace and folder `<prefix><model>`."""
-    with scratch_scope(extracts.spark):
+    in_both = [(extracts.rows(table.name), table.key) for table in (CREW, TRIPS)]
+    with scratch_scope(extracts.spark), searched_once(extracts.spark, in_both):
         concurrently(
             extracts.spark,
             lambda model: rebuild(extracts, model, prefix + model.name, models_dir),

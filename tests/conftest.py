@@ -3,9 +3,10 @@
 import os
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import PurePosixPath
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from keelbook.session import build_session
 from tests.messy_tables import messy_tables
@@ -70,6 +71,22 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def scanned(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The name of a file, such as `crew`, for each scan of it in the plan of a written table."""
+    names, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        leaves = writer._df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                names.extend([PurePosixPath(file).stem for file in leaf.relation().inputFiles()])
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return names
+
+
 @pytest.fixture
 def for_each(subtests: pytest.Subtests) -> Callable[[Iterable, Callable], None]:
     """Check several cases side by side, as a tiny job leaves most cores idle; one subtest each."""

@@ -3,10 +3,15 @@
 from contextlib import nullcontext
 from unittest.mock import Mock
 
-from keelbook.audits import impact
+from keelbook.audits import bookings, impact
+from keelbook.changes.forms import FORMS
+from keelbook.changes.replay import all_pages
+from keelbook.operators.ordering import GroupSizes, has_large_group
+from keelbook.sources.ledger import Ledger
+from keelbook.sources.registry import Registry
 from keelbook.workflows import jobs
 from tests.planting import booking, club_with, june, key, member, request, trip
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, rows_of, splitting_groups, write_tables
 from tests.test_workflows import changed_one_by_one, impact_by_sql, rkey
 
 
@@ -51,3 +56,50 @@ def test_the_impact_on_a_new_store_is_that_of_whole_audits(spark, messy_dir, tmp
     after_dir = changed_one_by_one(messy_dir, tmp_path)
     report = jobs.change_impact_report(spark, messy_dir)
     assert_same_rows(rows_of(report), impact_by_sql(messy_dir, after_dir))
+
+
+def test_no_judge_or_further_pass_of_a_replay_reads_an_extract_again(spark, tmp_path, scanned):
+    voyage = {"rkey": rkey("b1"), "insurance": "i", "from_loc": "38||-9", "to_loc": "41||-8"}
+    voyage |= {"skipper": "s4", "takeoff": "2025-06-02", "arrival": "2025-06-03"}
+    requests = [
+        request(1, "authorised", "remove", rkey=rkey("b1"), sailor="s3"),
+        request(2, "sailors", "delete", email="s3"),
+        request(3, "authorised", "add", rkey=rkey("b2"), sailor="s3"),
+        request(4, "authorised", "remove", rkey=rkey("b1"), sailor="s4"),
+        request(5, "trips", "create", **voyage),
+        request(6, "trips", "delete", rkey=rkey("b1"), takeoff="2025-06-01"),
+        request(7, "trips", "create", **voyage),
+        request(8, "authorised", "add"),
+        request(9, "authorised", "remove", rkey=rkey("b3"), sailor="s5"),
+        request(10, "sailors", "delete", email="s5"),
+    ]
+    planted = {
+        "form_requests": requests * 2,
+        "reservations": [booking(1, 5), booking(1, 5, cni=None, responsible=None)] * 2,
+        "crew": [member(1, 5, "s3"), member(1, 5, "s5") | {"cni": None}] * 2,
+        "trips": [trip(98, 5, None, skipper=None), trip(99, 2, 3, cni=None)] * 2,
+    }
+    registry = Ledger.open(spark, write_tables(tmp_path, club_with(planted))).current()
+    decided = all_pages.change(registry, registry.rows("form_requests"), FORMS).decided
+    refused = {3: "unknown_sailor", 4: "is_responsible", 5: "overlap", 8: "bad_key"}
+    expected = dict.fromkeys(range(1, 10)) | refused | {10: "referenced"}
+    assert_same_rows(rows_of(decided, "request_id", "reason"), expected.items())
+    # Once for the mentions of sailors, and once for the requests' reservations.
+    assert [scanned.count(name) for name in ("reservations", "crew", "trips")] == [2, 2, 2]
+
+
+def test_bookings_that_begin_together_are_sought_among_those_that_meet(spark, tmp_path, scanned):
+    odd = [booking(1, 1), booking(9, 2), booking(1, 5, cni=None), booking(1, 6, cni=None)]
+    planted = {"reservations": [booking(1, 3), booking(4, 7), booking(20, 22), *odd] * 2}
+    registry = Registry.read(spark, write_tables(tmp_path, club_with(planted)))
+    clashing = bookings.double_booked_reservations(registry)
+    periods = {(first.day, last.day, cni) for first, last, _, cni in rows_of(clashing)}
+    assert periods == {(1, 3, "b1"), (1, 5, "b1"), (4, 7, "b1")}
+    assert scanned.count("reservations") == 2
+    assert not any(file.endswith("reservations.parquet") for file in clashing.inputFiles())
+
+
+def test_groups_are_measured_again_only_if_one_is_large(spark):
+    rows = splitting_groups(spark, 20).range(100).selectExpr("id", "if(id < 5, id, NULL) AS k")
+    assert GroupSizes(rows, ["id"]).to_measure(rows).isEmpty()
+    assert has_large_group(GroupSizes(rows, ["k"]).to_measure(rows), ["k"])
