change_impact_report: remove rows in the shuffle that sorts a table

Symptom: Committing the changes read sailors, reservations, crew and trips up to five times each.
Evidence: The first write of a table had one scan for rows that a removal may hit and one for the rest, and finding the ranges repeated both. At sf0.01 the job read 684,762 rows in 257 scans and 368 stages.
Fix: Removed keys now travel through the range shuffle and drop their rows under its one sort, which also drops copies. A hot key, or a removal by other columns, still takes the join.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 4107 -> 3366 s, shuffle 12.61 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 15.89 -> 10.28 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 504 -> 521 MB; at 6 GB of input CPU 14781 -> 10716 s, shuffle 88.81 -> 54.89 GB, spill 0.00 -> 0.00 GB, read 92.68 -> 58.34 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1544 -> 942 MB; with hot keys, at 1 GB of input CPU 4574 -> 3980 s, shuffle 13.93 -> 8.39 GB, spill 0.00 -> 0.00 GB, read 15.80 -> 10.15 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 973 -> 454 MB.

@@ -1,6 +1,6 @@
 """Row numbers and running values that never send a whole table or a large group to one task."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -60,20 +60,31 @@ def range_bounds(rows: DataFrame, column: str, n_ranges: int) -> list:
 
 
 def distinct_in_ranges(
-    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    sized_by: DataFrame | None = None,
+    thin: Callable[[DataFrame], DataFrame] = lambda ranges: ranges,
 ) -> DataFrame:
     """The distinct rows, in sorted partitions that each hold a range of `keys`.
 
-    Copies fall into one range, so the shuffle that makes the ranges also serves to drop them. Only
-    if some row comes too often for one task are they dropped before, at the cost of a second
-    shuffle. See `with_preceding` for `sized_by`.
+    Copies fall into one range, so the shuffle and the sort that make the ranges also serve to drop
+    them. Only if some row comes too often for one task are they dropped before, at the cost of a
+    second shuffle. See `with_preceding` for `sized_by`.
+
+    `thin` may drop rows and trailing columns first. It gets the ranges sorted by `keys` and then by
+    the other columns, so a window over the leading ones costs it neither a shuffle nor a sort.
     """
+
+    def others(table: DataFrame) -> list[str]:
+        return [name for name in table.columns if name not in keys]
+
     n_ranges = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     if has_large_group(rows if sized_by is None else sized_by, keys):
-        ranges = rows.distinct().repartitionByRange(n_ranges, *keys)
-    else:
-        ranges = rows.repartitionByRange(n_ranges, *keys).distinct()
-    return ranges.sortWithinPartitions(*keys)
+        rows = rows.distinct()
+    kept = thin(rows.repartitionByRange(n_ranges, *keys).sortWithinPartitions(*keys, *others(rows)))
+    in_key = Window.partitionBy(*keys).orderBy(*(others(kept) or keys))
+    is_first_copy = F.row_number().over(in_key) == F.rank().over(in_key)
+    return kept.withColumn("_is_first", is_first_copy).where("_is_first").drop("_is_first")
 
 
 def numbered(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:

@@ -7,17 +7,19 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from keelbook.operators.joins import flag_matches, matching, union_all
-from keelbook.operators.ordering import distinct_in_ranges
+from keelbook.operators.ordering import distinct_in_ranges, has_large_group
 from keelbook.operators.sieve import sifted, split
 from keelbook.session import Result, concurrently
 from keelbook.sources.files import Files
 from keelbook.sources.pruning import may_match
 from keelbook.sources.registry import Registry, as_stored, from_stored
-from keelbook.sources.schema import DATE_INTERVALS, TABLES
+from keelbook.sources.schema import DATE_INTERVALS, TABLES, Table
 from keelbook.sources.store import PART, Store
+from keelbook.sources.workspace import stage
 
 EXTRACTS_DIR = "extracts_dir"
 
@@ -112,6 +114,8 @@ class Ledger:
         if parts is None:
             registry = self.current()
             extract = registry.rows(name) if table.sort_key else registry.records(name, "*")
+            if (merged := _merged_in_ranges(table, extract, delta)) is not None:
+                return merged
             pieces.append(_without(extract, delta.removed))
         elif parts:
             pieces.append(_without(from_stored(name, self.store.read(name, parts)), delta.removed))
@@ -133,6 +137,44 @@ class Ledger:
         return as_stored(name, self.extracts.rows(name))
 
 
+def _merged_in_ranges(table: Table, extract: DataFrame, delta: Delta) -> DataFrame | None:
+    """The extract as changed by `delta`, with the removals done in the shuffle that sorts it.
+
+    Each removed key travels as a row of its own and so lands beside the rows that it removes. That
+    spares a join, and reading the extract once more for it. Gives None unless all removals are by
+    leading columns of the sort key, and the rows of any such key fit into one task.
+    """
+    removals = [list(table.sort_key[: len(keys.columns)]) for keys in delta.removed]
+    if not removals or any(
+        dict(keys.dtypes) != dict(extract.select(*leading).dtypes)
+        for keys, leading in zip(delta.removed, removals)
+    ):
+        return None
+    columns = list(dict.fromkeys((*table.sort_key, *table.columns)))
+    stored, shortest = extract.select(*columns), min(removals, key=len)
+    # `_removal` is the place of a key's table in `removed`, -1 if added, and null if stored.
+    marked = [
+        keys.dropna().withColumn("_removal", F.lit(n)) for n, keys in enumerate(delta.removed)
+    ]
+    if delta.added is not None:
+        marked.append(delta.added.select(*columns, F.lit(-1).alias("_removal")))
+    # Beside many small partitions, Spark would sample those of the extract twice to find ranges.
+    changes = stage(union_all([stored.limit(0), *marked]).hint("rebalance"))
+    rows = union_all([stored, changes])
+    if has_large_group(rows, shortest):
+        return None
+
+    def without_removed(ranges: DataFrame) -> DataFrame:
+        goes = F.lit(False)
+        for n, key in enumerate(removals):
+            goes |= F.expr(f"bool_or(_removal <=> {n})").over(Window.partitionBy(*key))
+        kept = ranges.withColumn("_goes", goes).where("_removal <=> -1 OR NOT _goes")
+        return kept.select(*columns)
+
+    merged = distinct_in_ranges(rows, shortest, sized_by=rows.limit(0), thin=without_removed)
+    return merged.select(*table.columns)
+
+
 def _without(rows: DataFrame, removed: Sequence[DataFrame]) -> DataFrame:
     """Only the rows that may be removed are shuffled."""
     if not removed:
