load_and_answer_questions: share lookups and copies between the models

Symptom: Each model scanned crew and trips again for every reference to a parent, and once more for their copies.
Evidence: Twelve lookups asked the same few questions about reservations, sailors and locations. At sf0.01 the job read 746,351 rows in 210 scans and 314 stages.
Fix: All references to one parent share one lookup. The referenced keys and the repeated rows are set aside once for both models; each model still judges them against its own tables.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3113 -> 2646 s, shuffle 7.95 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 14.35 -> 7.40 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 14210 -> 10807 s, shuffle 52.85 -> 46.61 GB, spill 3.08 -> 2.88 GB, read 85.43 -> 43.93 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 2483 -> 2483 MB; with hot keys, at 1 GB of input CPU 3278 -> 2661 s, shuffle 7.92 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 14.22 -> 7.35 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -8,6 +8,7 @@ concerned after all, the results stay the same and only the saving is lost.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,17 @@ from keelbook.operators.sieve import Sieve, sifted, split
 from keelbook.session import SHUFFLE_PARTITIONS, concurrently
 from keelbook.sources.workspace import stage
 
-_searched: ContextVar[Sequence[tuple[DataFrame, Sieve]]] = ContextVar("searched", default=())
+
+class _Search(NamedTuple):
+    """A table, the sieve for its repeated keys, and the distinct rows that pass that sieve."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    repeats: Sieve
+    repeated: DataFrame
+
+
+_searched: ContextVar[Sequence[_Search]] = ContextVar("searched", default=())
 
 
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -51,9 +62,17 @@ def may_repeat(
 def searched_once(
     spark: SparkSession, tables: Sequence[tuple[DataFrame, Sequence[str]]]
 ) -> Iterator[None]:
-    """Search each table for repeats of its keys now, for all steps in the block that need them."""
-    found = concurrently(spark, lambda table: (_digests(*table), _repeats(*table)), tables)
-    token = _searched.set(found)
+    """Search each table for repeats of its keys now, for all steps in the block that need them.
+
+    The rows in question are set aside too, so that no step has to scan the table for them.
+    """
+
+    def search(table: tuple[DataFrame, Sequence[str]]) -> _Search:
+        (rows, keys), repeats = table, _repeats(*table)
+        repeated = stage(repeats.passing(rows, [F.xxhash64(*keys)]).distinct())
+        return _Search(rows, keys, repeats, repeated)
+
+    token = _searched.set(concurrently(spark, search, tables))
     try:
         yield
     finally:
@@ -64,7 +83,10 @@ def distinct_in_place(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows. One whose `keys` have a hash of their own has no copy, and stays put."""
     flagged = _repeats(rows, keys).flag(rows, [F.xxhash64(*keys)], "_may_repeat")
     single, suspects = (flagged.where(f"_may_repeat = {is_so}") for is_so in ("false", "true"))
-    return single.drop("_may_repeat").union(suspects.drop("_may_repeat").distinct())
+    for search in _searched.get():
+        if tuple(search.keys) == tuple(keys) and _is_selection(rows, search.rows):
+            suspects = search.repeated
+    return single.drop("_may_repeat").union(suspects.select(*rows.columns).distinct())
 
 
 def lacking(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,9 +110,9 @@ def join_rare(rows: DataFrame, lookups: Sequence[tuple[DataFrame, list[str]]]) -
 def _repeats(rows: DataFrame, columns: Sequence[str]) -> Sieve:
     """A sieve for the hashes of `columns` that occur more than once."""
     hashes = _digests(rows, columns)
-    for searched, repeats in _searched.get():
-        if _is_same_query(searched, hashes):
-            return repeats
+    for search in _searched.get():
+        if _is_same_query(_digests(search.rows, search.keys), hashes):
+            return search.repeats
     return Sieve(stage(repeated_values(hashes, ["digest"]).select("digest")))
 
 
@@ -98,6 +120,12 @@ def _digests(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(F.xxhash64(*columns).alias("digest"))
 
 
+def _is_selection(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether `rows` are just some of the table's columns, unchanged."""
+    has_all = set(rows.columns) <= set(table.columns)
+    return has_all and _is_same_query(table.select(*rows.columns), rows)
+
+
 def _is_same_query(one: DataFrame, other: DataFrame) -> bool:
     """Unlike `sameSemantics`, this disregards columns that are selected on the way but not used."""
     first, second = (rows._jdf.queryExecution().optimizedPlan() for rows in (one, other))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook.loads import id_key_model, natural_key_model
-from keelbook.loads.rebuild import rebuild
+from keelbook.loads.rebuild import common_references, rebuild
 from keelbook.opening import model_tables, open_registry
 from keelbook.operators.joins import union_all
 from keelbook.operators.sparse import searched_once
@@ -27,13 +27,19 @@ ANSWERS = "answers"
 
 
 def load_models(extracts: Registry, models_dir: str, prefix: str = NAMESPACE_PREFIX) -> None:
-    """Rebuild both models side by side, each in the namespace and folder `<prefix><model>`."""
+    """Rebuild both models side by side, each in the namespace and folder `<prefix><model>`.
+
+    What both need to know about crews and trips, their copies and the keys that they refer to, is
+    worked out once.
+    """
+    models = (id_key_model.MODEL, natural_key_model.MODEL)
     in_both = [(extracts.rows(table.name), table.key) for table in (CREW, TRIPS)]
     with scratch_scope(extracts.spark), searched_once(extracts.spark, in_both):
+        references = common_references(extracts, models)
         concurrently(
             extracts.spark,
-            lambda model: rebuild(extracts, model, prefix + model.name, models_dir),
-            (id_key_model.MODEL, natural_key_model.MODEL),
+            lambda model: rebuild(extracts, model, prefix + model.name, models_dir, references),
+            models,
         )
 
 

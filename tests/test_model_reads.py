@@ -2,10 +2,11 @@
 
 from unittest.mock import Mock
 
+from keelbook.loads import rebuild
 from keelbook.operators import sparse
 from keelbook.sources.registry import Registry
 from keelbook.workflows.model_answers import load_models
-from tests.planting import booking, club_with, member, trip
+from tests.planting import booking, club_with, degrees, member, trip
 from tests.support import assert_same_rows, rows_of, write_tables
 
 
@@ -28,8 +29,10 @@ def test_copies_are_not_dropped_for_each_lookup_nor_sought_for_each_model(spark,
         assert_same_rows(refused, [*((crew, reason) for reason in orphans), *trips])
         assert spark.table(f"once_{model}_model.{crew}").count() == 10
         assert spark.table(f"once_{model}_model.trip").count() == n_trips
-    # One search for copies; then each model has two lookups, and four kinds of rows to write.
-    assert scanned.count("crew") == 1 + 2 * (2 + 4)
+    # Both models share the search for copies, the copies and the keys of two or three kinds of
+    # parents. Each then writes two kinds of rows; crossings, overlaps and clashes add five scans.
+    assert scanned.count("crew") == 2 + 2 + 2 * 2
+    assert scanned.count("trips") == 2 + 3 + 2 * 2 + 5
 
 
 def test_a_search_serves_just_the_same_rows_and_keys_inside_its_block(spark, monkeypatch):
@@ -45,3 +48,37 @@ def test_a_search_serves_just_the_same_rows_and_keys_inside_its_block(spark, mon
         assert searches_after(rows, ["v"]) == 2
         assert searches_after(rows.union(rows), ["k"]) == 3
     assert searches_after(rows, ["k"]) == 4
+
+
+def test_copies_that_were_set_aside_serve_only_unchanged_columns(spark):
+    rows = spark.range(12).selectExpr("nullif(id % 9, 0) AS k", "id % 2 AS v", "id % 3 AS w")
+    with sparse.searched_once(spark, [(rows, ["k"])]):
+        for table, n_scans in [(rows.select("w", "k"), 1), (rows.selectExpr("k", "v AS w"), 2)]:
+            distinct = sparse.distinct_in_place(table, ["k"])
+            assert_same_rows(rows_of(distinct), rows_of(table.distinct()))
+            assert str(distinct._jdf.queryExecution().optimizedPlan()).count("Range") == n_scans
+
+
+def test_references_to_one_parent_share_a_lookup_but_keep_their_own_verdicts(
+    spark, tmp_path, monkeypatch
+):
+    no_origin, no_destination = degrees(1, 2)
+    planted = {
+        "crew": [member(1, 5, "stranger"), member(1, 5, None)] * 2,
+        "trips": [
+            trip(5, 6, 6, from_latitude=no_origin),
+            trip(6, 7, 7, to_latitude=no_destination),
+            trip(7, 8, 8, to_longitude=None),
+            trip(8, 9, 9, skipper="outsider"),
+        ],
+    }
+    monkeypatch.setattr(rebuild, "_odd_keys", lookups := Mock(wraps=rebuild._odd_keys))
+    extracts = Registry.read(spark, write_tables(tmp_path / "data", club_with(planted)))
+    load_models(extracts, str(tmp_path / "models"), "shared_")
+    reasons = ["origin_not_loaded", "destination_not_loaded", "missing_value", "skipper_not_loaded"]
+    for model in ("id_key", "natural_key"):
+        refused = spark.table(f"shared_{model}_model.refused_rows").where("table_name != 'crosses'")
+        expected = [(reason,) for reason in (*reasons, *["sailor_not_loaded"] * 2)]
+        assert_same_rows(rows_of(refused, "reason"), expected)
+    # Reservations, sailors and locations in each model, and boats and seniors in one.
+    assert lookups.call_count == 2 * 3 + 2
