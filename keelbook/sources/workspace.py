@@ -44,7 +44,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(
-    rows: DataFrame, spark: SparkSession | None = None, *, bucket_by: Sequence[str] = ()
+    rows: DataFrame,
+    spark: SparkSession | None = None,
+    *,
+    bucket_by: Sequence[str] = (),
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write `rows` as a scratch table and read it back, in `spark` if that is another session.
 
@@ -54,9 +58,11 @@ def stage(
 
     A table with `bucket_by` is later grouped or joined on those columns without a shuffle. Writing
     it needs none either, but each task makes a file for every bucket that its rows fall into.
+    Alternatively, `partition_by` names columns with a few values each: a step that filters on them
+    then reads only its own share. They come last in the table.
     """
     spark = spark or rows.sparkSession
-    return _stage_in(new_folder(spark, "scratch"), rows, spark, bucket_by)
+    return _stage_in(new_folder(spark, "scratch"), rows, spark, bucket_by, partition_by)
 
 
 class Relay:
@@ -94,12 +100,16 @@ def bucket_count(spark: SparkSession) -> int:
 
 
 def _stage_in(
-    folder: str, rows: DataFrame, spark: SparkSession, bucket_by: Sequence[str]
+    folder: str,
+    rows: DataFrame,
+    spark: SparkSession,
+    bucket_by: Sequence[str],
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     if bucket_by:
         staged = _write_buckets(folder, rows, spark, bucket_by)
     else:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         staged = spark.read.schema(rows.schema).parquet(folder)
     if (scoped := _scoped_folders.get()) is None:
         Files(spark, folder).remove_at_exit(folder)

@@ -9,8 +9,9 @@ from keelbook.changes.replay import all_pages
 from keelbook.operators.ordering import GroupSizes, has_large_group
 from keelbook.sources.ledger import Ledger
 from keelbook.sources.registry import Registry
+from keelbook.sources.workspace import stage
 from keelbook.workflows import jobs
-from tests.planting import booking, club_with, june, key, member, request, trip
+from tests.planting import booking, club_with, june, key, like_first, member, request, trip
 from tests.support import assert_same_rows, rows_of, splitting_groups, write_tables
 from tests.test_workflows import changed_one_by_one, impact_by_sql, rkey
 
@@ -84,8 +85,8 @@ def test_no_judge_or_further_pass_of_a_replay_reads_an_extract_again(spark, tmp_
     refused = {3: "unknown_sailor", 4: "is_responsible", 5: "overlap", 8: "bad_key"}
     expected = dict.fromkeys(range(1, 10)) | refused | {10: "referenced"}
     assert_same_rows(rows_of(decided, "request_id", "reason"), expected.items())
-    # Once for the mentions of sailors, and once for the requests' reservations.
-    assert [scanned.count(name) for name in ("reservations", "crew", "trips")] == [2, 2, 2]
+    # One pass serves both the mentions of sailors and the requests' reservations.
+    assert [scanned.count(name) for name in ("reservations", "crew", "trips")] == [1, 1, 1]
 
 
 def test_bookings_that_begin_together_are_sought_among_those_that_meet(spark, tmp_path, scanned):
@@ -103,3 +104,38 @@ def test_groups_are_measured_again_only_if_one_is_large(spark):
     rows = splitting_groups(spark, 20).range(100).selectExpr("id", "if(id < 5, id, NULL) AS k")
     assert GroupSizes(rows, ["id"]).to_measure(rows).isEmpty()
     assert has_large_group(GroupSizes(rows, ["k"]).to_measure(rows), ["k"])
+
+
+def test_a_step_reads_only_its_own_share_of_a_scratch_table(spark):
+    rows = spark.range(9).selectExpr("id", "if(id < 3, 'crew', NULL) AS page", "id = 0 AS is_asked")
+    staged = stage(rows, partition_by=["page", "is_asked"])
+    assert staged.dtypes == rows.dtypes
+    assert_same_rows(rows_of(staged), rows_of(rows))
+    plan = staged.where("page = 'crew' AND is_asked")._jdf.queryExecution().executedPlan()
+    assert plan.collectLeaves().head().selectedPartitions().totalNumberOfFiles() == 1
+    assert rows_of(stage(rows.where("id < 0"), partition_by=["page"]).where("page = 'crew'")) == []
+
+
+def test_a_history_scans_each_booking_table_for_verdicts_commit_and_lifetimes(
+    spark, tmp_path, scanned
+):
+    period = {"start_date": "2025-06-01", "end_date": "2025-06-05"}
+    requests = [
+        request(1, "sailors", "delete", email="s9"),
+        request(2, "reservations", "delete", country="Portugal", cni="b9", **period),
+        request(3, "sailors", "delete", email="s9"),
+        request(4, "sailors", "delete", email="s8"),
+        request(5, "trips", "create"),
+    ]
+    seats = [("b9", "s9"), ("b9", None), (None, "s8")]
+    planted = {
+        "form_requests": requests * 2,
+        "sailors": [like_first("sailors", email=email) for email in ("s8", "s9")],
+        "reservations": [booking(1, 5, cni="b9", responsible=None)] * 2,
+        "crew": [member(1, 5, sailor) | {"cni": cni} for cni, sailor in seats] * 2,
+    }
+    history = jobs.record_history(spark, write_tables(tmp_path, club_with(planted)))
+    ended = rows_of(history.where("deleted_by IS NOT NULL"), "table_name", "email", "deleted_by")
+    cancelled = [("reservations", None, 2), ("crew", "s9", 2), ("crew", None, 2)]
+    assert_same_rows(ended, [*cancelled, ("sailors", "s9", 3)])
+    assert [scanned.count(name) for name in ("crew", "trips")] == [3, 3]
